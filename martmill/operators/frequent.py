@@ -1,0 +1,57 @@
+"""Finding the values that hold a large share of a table, without shuffling the table."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martmill.operators.scratch import materialize
+
+_CHUNK_ROWS = 1_000_000
+
+
+def frequent_values(frame: DataFrame, share: float, tolerance: float) -> DataFrame:
+    """The values that fill at least `share` of the rows, for each bigint column of the frame.
+
+    Returns `column_name, value, estimated_rows, total_rows`. Every task counts its rows chunk by
+    chunk and passes on only the values above `tolerance` of the chunk. So an estimate is never too
+    high, and too low by at most `tolerance` of all rows. Every value at or above `share` is
+    listed, none below `share - tolerance`, and hence at most `1 / (share - tolerance)` a column.
+    """
+    if not 0 <= tolerance < share:
+        raise ValueError("tolerance must be at least 0 and less than share")
+
+    def summarize(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
+        names = ["column_name", "value", "rows"]
+        for column in chunk.column_names:
+            counts = pc.value_counts(chunk[column])
+            counts = counts.filter(pc.greater(counts.field("counts"), tolerance * chunk.num_rows))
+            yield pa.record_batch([pa.repeat(column, len(counts)), *counts.flatten()], names)
+        # The row without a column name carries the size of the chunk.
+        size = [pa.nulls(1, pa.string()), pa.nulls(1, pa.int64()), pa.array([chunk.num_rows])]
+        yield pa.record_batch(size, names)
+
+    def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, rows = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            rows += batch.num_rows
+            if rows >= _CHUNK_ROWS:
+                yield from summarize(pa.Table.from_batches(chunk))
+                chunk, rows = [], 0
+        if rows:
+            yield from summarize(pa.Table.from_batches(chunk))
+
+    summary = materialize(
+        frame.mapInArrow(summarize_task, "column_name string, value bigint, rows bigint")
+        .groupBy("column_name", "value")
+        .agg(F.sum("rows").alias("estimated_rows"))
+    )
+    is_size = F.col("column_name").isNull()
+    return (
+        summary.where(~is_size)
+        .withColumn("total_rows", summary.where(is_size).select("estimated_rows").scalar())
+        .where(F.col("estimated_rows") >= F.col("total_rows") * (share - tolerance))
+    )
