@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from martmill.functions.dates import month_index, month_of_index, year_of_index
 from martmill.functions.money import cents
-from martmill.operators.joins import Lookup, look_up, split_hot
+from martmill.operators.joins import Lookup, look_up
 from martmill.operators.ordering import running_sum
 from martmill.operators.scratch import materialize
 from martmill.operators.sizing import is_small
+from martmill.operators.skew import find_hot_keys
 from martmill.warehouse.model import Warehouse
 from martmill.warehouse.snowflake import by_id
 
@@ -106,7 +107,9 @@ def running_spend(warehouse: Warehouse) -> DataFrame:
         return look_up(rows.drop("total_price"), Lookup(running, key))
 
     columns = ("sale_id", "customer_id", "full_date", *figures)
-    if is_small(sales):
+    hot = None if is_small(sales) else find_hot_keys(sales, [["customer_id"]])[0]
+    if not hot:
         return sale_by_sale(sales).select(*columns)
-    ordinary, hot = split_hot(sales, ["customer_id"])
-    return sale_by_sale(ordinary).select(*columns).union(day_by_day(hot).select(*columns))
+    is_hot = hot.parts("customer_id") > 1
+    ordinary = sale_by_sale(sales.where(~is_hot)).select(*columns)
+    return ordinary.unionByName(day_by_day(sales.where(is_hot)).select(*columns))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import DataType
 
 from martmill.operators.sets import union_all
 from martmill.schemas import TEXT
@@ -25,31 +25,38 @@ _DESCRIPTIONS = {
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """Per text or numeric column: its nulls, empty texts, exact distinct values and longest text.
+    """Per column: its nulls, its empty texts, its exact distinct values and its longest text.
 
-    The table is scanned once, and only each task's distinct values are shuffled.
+    Each column is read once, together with the others of its type, and only the distinct values
+    of each task are shuffled.
     """
-    cells = ", ".join(f"{i}, {_cell(column)}" for i, column in enumerate(table.schema))
+    kinds = dict.fromkeys(column.dataType for column in table.schema)
+    return union_all(_profile_of_type(table, kind) for kind in kinds)
+
+
+def _profile_of_type(table: DataFrame, kind: DataType) -> DataFrame:
+    names = [column.name for column in table.schema if column.dataType == kind]
     values = (
-        table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (position, text, whole, fraction)")
-        .groupBy("position", "text", "whole", "fraction")
+        table.select(F.posexplode(F.array(*names)).alias("position", "value"))
+        .groupBy("position", "value")
         .agg(F.count("*").alias("rows"))
     )
-    is_null = F.expr("text IS NULL AND whole IS NULL AND fraction IS NULL")
-    counts = {
-        "null_rows": F.sum(F.when(is_null, F.col("rows"))),
-        "empty_rows": F.sum(F.when(F.col("text") == "", F.col("rows"))),
-        "distinct_values": F.count_if(~is_null),
-    }
-    figures = values.groupBy("position").agg(
-        *[count.alias(name) for name, count in counts.items()],
-        F.max(F.length("text")).alias("max_length"),
-    )
-    names = table.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(table.columns)).alias("position", "column_name")
+    # A null that occurs in no row gives each column its line even if the table is empty.
+    blanks = table.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS position", "0 AS rows")
+    rows = F.col("rows")
+    length = F.length("value") if kind == TEXT else F.lit(None).cast("int")
+    return (
+        values.unionByName(blanks, allowMissingColumns=True)
+        .groupBy("position")
+        .agg(
+            F.sum(F.when(F.col("value").isNull(), rows)).alias("null_rows"),
+            F.sum(F.when(length == 0, rows).otherwise(0)).alias("empty_rows"),
+            F.count("value").alias("distinct_values"),
+            F.max(length).alias("max_length"),
+        )
+        .withColumn("position", F.get(F.lit(names), "position"))
+        .withColumnRenamed("position", "column_name")
     )
-    # One row per column on both sides. An empty table has names but no figures.
-    return names.join(F.broadcast(figures), "position", "left").drop("position").fillna(0, list(counts))
 
 
 def key_conflicts(raw: DataFrame) -> DataFrame:
@@ -65,14 +72,3 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
 
     ids = union_all(conflicts(entity, *columns) for entity, columns in _DESCRIPTIONS.items())
     return ids.where(F.col("versions_count") > 1)
-
-
-def _cell(column: StructField) -> str:
-    """SQL for a value in the slot of its kind, so that no number has to be printed."""
-    if column.dataType == TEXT:
-        own = "string"
-    else:
-        own = "bigint" if isinstance(column.dataType, IntegralType) else "double"
-    value = f"`{column.name}`"
-    slots = ("string", "bigint", "double")
-    return ", ".join(f"CAST({value if slot == own else 'NULL'} AS {slot})" for slot in slots)

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # M/d/yyyy with nothing around it. The calendar has no year 0.
-_DELIVERED_DATE = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
+_DELIVERED_DATE = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
 
 
 def parse_date(column: str) -> Column:
@@ -13,7 +13,8 @@ def parse_date(column: str) -> Column:
     Going through ISO text keeps the result independent of the session's time zone, parser policy
     and ANSI mode.
     """
-    iso = F.regexp_replace(column, _DELIVERED_DATE, "$3-$1-$2")
+    year, month_and_day = F.substring_index(column, "/", -1), F.substring_index(column, "/", 2)
+    iso = F.concat_ws("-", year, F.replace(month_and_day, F.lit("/"), F.lit("-")))
     return F.when(F.col(column).rlike(_DELIVERED_DATE), iso.try_cast("date"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from martmill.functions.dates import parse_date
 from martmill.functions.text import present
-from martmill.operators.scratch import materialize
+from martmill.operators.scratch import materialize, reusable
 from martmill.publishing.keyed_store import KeyedStore
 from martmill.publishing.keys import KeyedTable
 from martmill.publishing.marts import TIME_SALES
@@ -52,9 +52,9 @@ def merge_sales(store: KeyedStore, raw: DataFrame, delivery: int) -> None:
 def _month_totals(raw: DataFrame) -> DataFrame:
     """Totals by date text first, so that each text is parsed once rather than once a sale."""
     sales = raw.selectExpr("sale_date", "CAST(sale_total_price AS double) AS total_price")
-    days = totals_by(sales, ["sale_date"]).withColumn("day", parse_date("sale_date"))
-    months = days.groupBy(F.year("day").alias("year"), F.month("day").alias("month")).agg(
-        *sums(*REVENUE), F.max("day").alias("last_day")
+    days = reusable(totals_by(sales, ["sale_date"])).withColumn("day", parse_date("sale_date"))
+    return (
+        days.where(present("day"))
+        .groupBy(F.year("day").alias("year"), F.month("day").alias("month"))
+        .agg(*sums(*REVENUE), F.sum("orders_count").alias("added_orders"))
     )
-    valid = months.where(present("last_day")).drop("last_day")
-    return valid.withColumn("added_orders", F.col("orders_count"))

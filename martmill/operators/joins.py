@@ -3,16 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martmill.operators.frequent import frequent_values
 from martmill.operators.scratch import reusable
 from martmill.operators.sizing import is_small, shuffle_partitions
+from martmill.operators.skew import HotKeys, find_hot_keys
 
-_KEY_HASH = "_key_hash"
+_ROW_HASH = "_row_hash"
 _SALT = "_salt"
-_SALTS = "_salts"
 
 
 @dataclass(frozen=True)
@@ -35,10 +34,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, *lookups: Lookup, how: str = "inner") -> DataFrame:
     """Add the other columns of each lookup table to `rows`, by an inner or a left join.
 
-    Small tables are broadcast. For the others, one pass over the keys of `rows` finds those that
-    would overload a task; their rows are spread over several tasks, each of which gets a copy of
-    the matching table row. All keys must be columns of `rows` itself. Select only the columns
-    needed, on both sides, before calling.
+    Small tables are broadcast and the others shuffled. In a shuffle, the rows of a hot key are
+    spread over several tasks, each of which gets a copy of the matching table row. All keys must be
+    columns of `rows` itself. Select only the columns needed, on both sides, before calling.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -50,54 +48,29 @@ def look_up(rows: DataFrame, *lookups: Lookup, how: str = "inner") -> DataFrame:
     hot_keys = []
     if large:
         rows = reusable(rows)
-        hot_keys = _hot_keys(rows, [lookup.on for lookup in large])
+        hot_keys = find_hot_keys(rows, [lookup.on for lookup in large])
+    if any(hot_keys):
+        # The task number tells exact copies apart, and unlike a random salt it repeats on a retry.
+        rows = rows.withColumn(_ROW_HASH, F.hash(F.spark_partition_id(), *rows.columns))
     for lookup in small:
         rows = _join(rows, replace(lookup, table=F.broadcast(lookup.table)), how)
     for lookup, hot in zip(large, hot_keys):
-        rows = _salted_join(rows, lookup, hot, how)
-    return rows
-
-
-def split_hot(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of the keys that one task can handle whole, and the rows of the other keys."""
-    rows = reusable(rows)
-    (hot,) = _hot_keys(rows, [key])
-    is_hot = F.xxhash64(*key) == F.col(_KEY_HASH)
-    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[DataFrame]:
-    """Per key, the hashes of the values above half a task's share of rows, and their salt counts.
-
-    Each result has at most four rows per shuffle partition, whatever the data, and is broadcast.
-    """
-    slots = 2 * shuffle_partitions(rows.sparkSession)
-    hashes = rows.select(*[F.xxhash64(*key).alias(f"key_{i}") for i, key in enumerate(keys)])
-    frequent = frequent_values(hashes, share=1 / slots, tolerance=0.5 / slots)
-    # Salted groups land on tasks at random, so it takes several per task to even the load out.
-    salts = F.ceil(4 * slots * F.col("estimated_rows").cast("double") / F.col("total_rows"))
-    return [
-        F.broadcast(
-            frequent.where(F.col("column_name") == name).select(
-                F.col("value").alias(_KEY_HASH), salts.alias(_SALTS)
-            )
-        )
-        for name in hashes.columns
-    ]
-
-
-def _salted_join(rows: DataFrame, lookup: Lookup, hot: DataFrame, how: str) -> DataFrame:
-    key = [F.col(name).try_cast(rows.schema[name].dataType) for name in lookup.on]
-    salts = F.coalesce(F.col(_SALTS), F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.xxhash64(*key) == F.col(_KEY_HASH), "left")
-        return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
-
-    # The task number spreads even exact copies, and unlike a random salt it repeats on a retry.
-    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
-    copies = salted(lookup.table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(spread, replace(lookup, table=copies, on=[*lookup.on, _SALT]), how).drop(_SALT)
+        rows = _shuffled_join(rows, lookup, hot, how)
+    return rows.drop(_ROW_HASH) if any(hot_keys) else rows
+
+
+def _shuffled_join(rows: DataFrame, lookup: Lookup, hot: HotKeys, how: str) -> DataFrame:
+    table, on = lookup.table, lookup.on
+    if hot:
+        # Equal values hash equally only if their types are equal too.
+        parts = hot.parts(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+        rows = rows.withColumn(_SALT, F.pmod(_ROW_HASH, parts))
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+        on = [*on, _SALT]
+    if is_small(lookup.table, parts=shuffle_partitions(rows.sparkSession)):
+        # Each task can hold its share of the table in memory, which saves sorting the rows.
+        table = table.hint("shuffle_hash")
+    return _join(rows, replace(lookup, table=table, on=on), how).drop(_SALT)
 
 
 def _join(rows: DataFrame, lookup: Lookup, how: str) -> DataFrame:

@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 _ROW_WISE_STEPS = {"Project", "Filter", "SubqueryAlias", "View"}
 
 
-def is_small(frame: DataFrame) -> bool:
+def is_small(frame: DataFrame, parts: int = 1) -> bool:
     """Whether the frame may be broadcast, or sorted by one task. No job is run to find out.
 
     The limit is the session's `spark.sql.autoBroadcastJoinThreshold`. It is compared with the
     bytes of all tables that the frame reads, and failing that with Spark's estimate of the result.
-    Sources of unknown size, such as database tables, are never small.
+    Sources of unknown size, such as database tables, are never small. With `parts`, the question
+    is asked of each of that many even parts of the frame.
     """
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    limit = settings.autoBroadcastJoinThreshold() * parts
     execution = frame._jdf.queryExecution()
     tables = execution.analyzed().collectLeaves()
     read_bytes = sum(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))

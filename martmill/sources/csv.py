@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructField, StructType
 
 from martmill.operators.joins import Lookup, look_up
 from martmill.operators.scratch import materialize
@@ -91,13 +91,10 @@ def parse_files(files: DataFrame) -> DataFrame:
     records = records.repartition("file_name", F.floor(F.col("record_number") / _RECORDS_PER_BLOCK))
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_FIELD), 1)
-    typed = records.withColumn("fields", F.transform(fields, _unquoted)).withColumns(
-        {
-            column.name: _typed(F.get("fields", position), column.dataType)
-            for position, column in enumerate(RAW_SALES)
-        }
+    typed = records.withColumn("fields", F.transform(fields, _unquoted)).selectExpr(
+        "*", *[_typed_sql(position, column) for position, column in enumerate(RAW_SALES)]
     )
-    checked = typed.withColumn("fault", F.when(F.col("record_number") > 0, _first_fault()))
+    checked = typed.withColumn("fault", F.when(F.col("record_number") > 0, _fault()))
     return checked.withColumns(
         {
             "record_number": F.col("record_number").cast("long"),
@@ -128,37 +125,37 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.contains('"'), content).when(field != "", field)
 
 
-def _typed(value: Column, kind: DataType) -> Column:
-    """The value as its column's type, or null. A bare cast would also take '1f', 'NaN' or 1e99."""
-    if kind == TEXT:
-        return value
-    number = value.try_cast(kind)
-    if kind == FLOAT:
-        return F.when(value.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
-    return F.when(value.rlike(_WHOLE_NUMBER), number)
-
-
-def _first_fault() -> Column:
+def _typed_sql(position: int, column: StructField) -> str:
+    """A field as its column's type, or null. A bare cast would also take '1f', 'NaN' or 1e99."""
+    value = f"get(fields, {position})"
+    if column.dataType == TEXT:
+        return f"{value} AS {column.name}"
+    number = f"try_cast({value} AS {column.dataType.simpleString()})"
+    if column.dataType == FLOAT:
+        is_number = f"{value} RLIKE r'{_DECIMAL_NUMBER}' AND abs({number}) < float('inf')"
+    else:
+        is_number = f"{value} RLIKE r'{_WHOLE_NUMBER}'"
+    return f"if({is_number}, {number}, NULL) AS {column.name}"
+
+
+def _field_fault_sql(position: int, column: StructField) -> str:
+    """What is wrong with a field, or null."""
+    if column.dataType == TEXT:
+        limit = _LONGER_TEXT_LIMITS.get(column.name, _TEXT_LIMIT)
+        is_bad, fault = f"length({column.name}) > {limit}", f"over {limit} characters"
+    else:
+        is_bad = f"{column.name} IS NULL AND get(fields, {position}) IS NOT NULL"
+        fault = f"not a valid {column.dataType.simpleString()}"
+    return f"if({is_bad}, '{column.name}: {fault}', NULL)"
+
+
+def _fault() -> Column:
+    """What is wrong with a record's shape, or else with its first bad field; null if it is sound."""
     quotes = F.octet_length("record") - F.octet_length(F.replace("record", F.lit('"')))
-    field_count = F.size("fields")
+    count, expected = F.size("fields"), len(RAW_SALES)
+    field_faults = ", ".join(_field_fault_sql(*numbered) for numbered in enumerate(RAW_SALES))
     return (
         F.when(quotes % 2 == 1, "unclosed quote")
-        .when(
-            field_count != len(RAW_SALES),
-            F.format_string(f"%d fields instead of {len(RAW_SALES)}", field_count),
-        )
-        .otherwise(_first_field_fault())
+        .when(count != expected, F.format_string(f"%d fields instead of {expected}", count))
+        .otherwise(F.expr(f"get(array_compact(array({field_faults})), 0)"))
     )
-
-
-def _first_field_fault() -> Column:
-    faults = []
-    for position, column in enumerate(RAW_SALES):
-        if column.dataType == TEXT:
-            limit = _LONGER_TEXT_LIMITS.get(column.name, _TEXT_LIMIT)
-            is_bad, fault = f"length({column.name}) > {limit}", f"over {limit} characters"
-        else:
-            is_bad = f"{column.name} IS NULL AND get(fields, {position}) IS NOT NULL"
-            fault = f"not a valid {column.dataType.simpleString()}"
-        faults.append(F.expr(f"if({is_bad}, '{column.name}: {fault}', NULL)"))
-    return F.get(F.array_compact(F.array(*faults)), 0)

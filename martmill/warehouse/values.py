@@ -99,12 +99,9 @@ def pets(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def dates(raw: DataFrame) -> DataFrame:
     """Every valid sale, release or expiry date. `day_of_week` starts with 1 for Sunday."""
-    days = (
-        distinct_text(raw, _DATE_COLUMNS, "text")
-        .select(parse_date("text").alias("full_date"))
-        .distinct()
-        .dropna()
-    )
+    # Written out first, each text is parsed once rather than once a row.
+    texts = reusable(distinct_text(raw, _DATE_COLUMNS, "text"))
+    days = texts.select(parse_date("text").alias("full_date")).dropna().distinct()
     return _with_ids(days, "date_id").withColumns(
         {
             "year": F.year("full_date"),
