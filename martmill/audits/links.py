@@ -1,24 +1,17 @@
 """Ids that point to nothing. No store enforces the links, and joins drop such rows in silence."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martmill.functions.text import present
-from martmill.operators.joins import Lookup, broadcast_if_small, look_up
+from martmill.operators.joins import broadcast_if_small, look_up, membership
 from martmill.operators.sets import union_all
+from martmill.warehouse import fact
 from martmill.warehouse.model import Warehouse, key_column
 
-FACT_DIMENSIONS = (
-    "dim_date",
-    "dim_customer",
-    "dim_seller",
-    "dim_product",
-    "dim_store",
-    "dim_supplier",
-)
-
 # Links between dimensions: the pointing table, its column, and the table pointed to.
 DIMENSION_LINKS = (
     ("dim_customer", "location_id", "dim_location"),
@@ -44,31 +37,26 @@ class BrokenLinkError(RuntimeError):
 
 def broken_fact_rows(warehouse: Warehouse) -> DataFrame:
     """One row: the sales, those that miss each dimension at hand, and those that miss any."""
-    tables = [table for table in FACT_DIMENSIONS if table in warehouse]
-    ids = warehouse["fact_sales"].select(*[key_column(table) for table in tables])
-    lookups = [Lookup(_marked_keys(warehouse, table, table), [key_column(table)]) for table in tables]
-    misses = [
-        F.count_if(F.col(table).isNull()).alias(table.replace("dim_", "missing_")) for table in tables
-    ]
+    keys = {table: key_column(table) for table in fact.DIMENSIONS if table in warehouse}
+    ids = warehouse["fact_sales"].select(*keys.values())
+    lookups, misses = [], {}
+    for table, key in keys.items():
+        lookup, is_known = membership(ids, key, warehouse[table].select(key))
+        lookups.append(lookup)
+        misses[table.replace("dim_", "missing_")] = ~is_known
     return look_up(ids, *lookups, how="left").agg(
-        F.count("*").alias("fact_rows"), *misses, F.count_if(~present(*tables)).alias("broken_fk_rows")
+        F.count("*").alias("fact_rows"),
+        *[F.count_if(miss).alias(name) for name, miss in misses.items()],
+        F.count_if(reduce(or_, misses.values())).alias("broken_fk_rows"),
     )
 
 
 def require_whole_fact(warehouse: Warehouse) -> None:
-    """Raise `BrokenLinkError` unless every fact row matches all six dimensions.
-
-    Cheaper than counting the broken rows, since only distinct ids are shuffled.
-    """
-    keys = [key_column(table) for table in FACT_DIMENSIONS]
-    used = warehouse["fact_sales"].unpivot([], keys, "column", "id").distinct()
-    known = union_all(
-        warehouse[table].select(F.lit(key).alias("column"), F.col(key).alias("id"))
-        for table, key in zip(FACT_DIMENSIONS, keys)
-    )
-    unknown = used.join(broadcast_if_small(known), ["column", "id"], "left_anti")
-    if example := unknown.first():
-        raise BrokenLinkError(f"fact_sales has {example.column} {example.id}, which matches nothing")
+    """Raise `BrokenLinkError` unless every fact row matches all its dimensions."""
+    counts = broken_fact_rows(warehouse).first()
+    if counts.broken_fk_rows:
+        found = ", ".join(f"{name}: {count}" for name, count in counts.asDict().items() if count)
+        raise BrokenLinkError(f"fact_sales refers to ids that match nothing ({found})")
 
 
 def dimension_links(warehouse: Warehouse, names: Mapping[str, str] | None = None) -> DataFrame:
@@ -79,7 +67,7 @@ def dimension_links(warehouse: Warehouse, names: Mapping[str, str] | None = None
 
     def audit(child: str, column: str, parent: str) -> DataFrame:
         used = warehouse[child].groupBy(F.col(column).alias("id")).agg(F.count("*").alias("rows"))
-        known = _marked_keys(warehouse, parent, "known").toDF("id", "known")
+        known = warehouse[parent].selectExpr(f"{key_column(parent)} AS id", "true AS known")
         rows, is_null = F.col("rows"), F.col("id").isNull()
         is_broken = ~is_null & F.col("known").isNull()
         return used.join(broadcast_if_small(known), "id", "left").agg(
@@ -95,8 +83,3 @@ def dimension_links(warehouse: Warehouse, names: Mapping[str, str] | None = None
         for child, column, parent in DIMENSION_LINKS
         if child in warehouse and parent in warehouse
     ).fillna(0)
-
-
-def _marked_keys(warehouse: Warehouse, table: str, mark: str) -> DataFrame:
-    """The table's keys beside a column that a left join leaves null where it finds none."""
-    return warehouse[table].select(key_column(table), F.lit(True).alias(mark))

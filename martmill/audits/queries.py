@@ -32,7 +32,7 @@ def row_reconcile(spark: SparkSession, data_dir: str, target: str | None = None)
 def rejected_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the raw rows that the fact leaves out, and list them with every reason."""
     sales, folder = raw_sales(spark, data_dir), Folder(spark, target)
-    dimensions = build_warehouse(sales, folder, fact.NATURAL_KEYS)
+    dimensions = build_warehouse(sales, folder, fact.DIMENSIONS)
     quarantine = folder.save(QUARANTINE_TABLE, fact.rejected_sales(sales, dimensions))
     ids = ("id", "sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id")
     return quarantine.select(*ids, *fact.REJECTION_FLAGS)

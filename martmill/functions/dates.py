@@ -18,6 +18,13 @@ def parse_date(column: str) -> Column:
     return F.when(F.col(column).rlike(_DELIVERED_DATE), iso.try_cast("date"))
 
 
+def date_spellings(column: str) -> Column:
+    """An array of the one to four texts that `parse_date` reads as this day."""
+    parts = F.month(column), F.day(column), F.year(column)
+    forms = ("%d/%d/%04d", "%02d/%d/%04d", "%d/%02d/%04d", "%02d/%02d/%04d")
+    return F.array_distinct(F.array(*[F.format_string(form, *parts) for form in forms]))
+
+
 def month_index(year: str = "year", month: str = "month") -> Column:
     """Months since January of year 0, so that consecutive months differ by one."""
     return F.col(year) * 12 + F.col(month) - 1

@@ -1,7 +1,7 @@
 """Submitting independent Spark jobs side by side, so that one's tail does not idle the cluster."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -12,18 +12,26 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class SparkThreads(ThreadPoolExecutor):
+    """A thread pool whose calls inherit the caller's job group, tags and scratch scope."""
+
+    def __init__(self, spark: SparkSession, count: int):
+        super().__init__(max(count, 1))
+        self._inheriting = inheritable_thread_target(spark)
+
+    def submit(self, work: Callable[..., Result], /, *args, **kwargs) -> Future[Result]:
+        return super().submit(copy_context().run, self._inheriting(work), *args, **kwargs)
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Call `work` on each of a few items, each in its own thread, and return results in order.
 
-    The threads inherit the caller's job group, tags and scratch scope. A failure is raised only
-    after all calls have ended, so nothing is still writing when the caller handles it.
+    A failure is raised only after all calls have ended, so nothing is still writing when the
+    caller handles it.
     """
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        calls = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
-            for item in items
-        ]
+    with SparkThreads(spark, len(items)) as threads:
+        calls = [threads.submit(work, item) for item in items]
     return [call.result() for call in calls]

@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martmill.operators.scratch import reusable
 from martmill.operators.sizing import is_small, shuffle_partitions
 from martmill.operators.skew import HotKeys, find_hot_keys
 
+# The joins whose result stays the same when a table row is copied to several tasks.
+How = Literal["inner", "left", "anti"]
+
 _ROW_HASH = "_row_hash"
 _SALT = "_salt"
 
@@ -31,19 +35,23 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def look_up(rows: DataFrame, *lookups: Lookup, how: str = "inner") -> DataFrame:
-    """Add the other columns of each lookup table to `rows`, by an inner or a left join.
+def look_up(rows: DataFrame, *lookups: Lookup, how: How = "inner") -> DataFrame:
+    """Add the other columns of each lookup table to `rows`, or keep the rows that match none.
 
     Small tables are broadcast and the others shuffled. In a shuffle, the rows of a hot key are
     spread over several tasks, each of which gets a copy of the matching table row. All keys must be
     columns of `rows` itself. Select only the columns needed, on both sides, before calling.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    if how not in get_args(How):
+        raise ValueError(f"how must be one of {get_args(How)}, not {how!r}")
     small, large = [], []
     for lookup in lookups:
-        table = reusable(lookup.table)
-        (small if is_small(table) else large).append(replace(lookup, table=table))
+        if is_small(lookup.table):
+            small.append(lookup)
+        else:
+            # Written out, a table that comes from large ones may well turn out to be small.
+            table = reusable(lookup.table)
+            (small if is_small(table) else large).append(replace(lookup, table=table))
 
     hot_keys = []
     if large:
@@ -59,7 +67,22 @@ def look_up(rows: DataFrame, *lookups: Lookup, how: str = "inner") -> DataFrame:
     return rows.drop(_ROW_HASH) if any(hot_keys) else rows
 
 
-def _shuffled_join(rows: DataFrame, lookup: Lookup, hot: HotKeys, how: str) -> DataFrame:
+def membership(rows: DataFrame, column: str, members: DataFrame) -> tuple[Lookup, Column]:
+    """A lookup to left-join to `rows`, and the test that then tells if `column` is a member.
+
+    `members` has one column of distinct values. If they are too many to broadcast, the lookup holds
+    the values of `column` that are not among them instead. Those are usually few, and finding them
+    shuffles distinct values rather than rows. Null is never a member.
+    """
+    mark = f"_marked_{column}"
+    listed, is_member = members.toDF(column), F.col(mark).isNotNull()
+    if not is_small(listed):
+        listed = rows.select(column).distinct().join(listed, column, "anti")
+        is_member = F.col(column).isNotNull() & F.col(mark).isNull()
+    return Lookup(listed.withColumn(mark, F.lit(True)), [column]), is_member
+
+
+def _shuffled_join(rows: DataFrame, lookup: Lookup, hot: HotKeys, how: How) -> DataFrame:
     table, on = lookup.table, lookup.on
     if hot:
         # Equal values hash equally only if their types are equal too.
@@ -73,10 +96,9 @@ def _shuffled_join(rows: DataFrame, lookup: Lookup, hot: HotKeys, how: str) -> D
     return _join(rows, replace(lookup, table=table, on=on), how).drop(_SALT)
 
 
-def _join(rows: DataFrame, lookup: Lookup, how: str) -> DataFrame:
+def _join(rows: DataFrame, lookup: Lookup, how: How) -> DataFrame:
+    if not lookup.null_safe:
+        return rows.join(lookup.table, list(lookup.on), how)
     theirs = {name: f"_lookup_{name}" for name in lookup.on}
-    condition = [
-        F.col(ours).eqNullSafe(F.col(other)) if lookup.null_safe else F.col(ours) == F.col(other)
-        for ours, other in theirs.items()
-    ]
+    condition = F.expr(" AND ".join(f"`{ours}` <=> `{other}`" for ours, other in theirs.items()))
     return rows.join(lookup.table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

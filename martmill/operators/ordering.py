@@ -23,14 +23,16 @@ Order = Sequence[str | Column]
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
 
-def numbered(frame: DataFrame, order: Order, name: str, drop: Sequence[str] = ()) -> DataFrame:
-    """Put a bigint column first that numbers the rows from 1, without gaps, in the given order.
+def numbered(
+    frame: DataFrame, order: Order, name: str, first: int = 1, drop: Sequence[str] = ()
+) -> DataFrame:
+    """Put a bigint column in front that numbers the rows, without gaps, in the given order.
 
     `drop` names columns that only serve the order.
     """
     kept = [column for column in frame.columns if column not in drop]
     if is_small(frame):
-        number = F.row_number().over(Window.orderBy(*order)).cast("long")
+        number = F.row_number().over(Window.orderBy(*order)).cast("long") + (first - 1)
         return frame.coalesce(1).select(number.alias(name), *kept)
 
     # Sorting by the task that a row came from lets a long run of equal rows span several slices.
@@ -44,10 +46,15 @@ def numbered(frame: DataFrame, order: Order, name: str, drop: Sequence[str] = ()
         )
     )
     rows = with_carry(sliced, "_slice", F.lit(1), "_before")
-    number = F.coalesce("_before", F.lit(0)) + F.col("_index") + 1
+    number = F.coalesce("_before", F.lit(0)) + F.col("_index") + first
     return rows.select(number.alias(name), *kept)
 
 
+def next_number(frame: DataFrame, column: str) -> int:
+    """One more than the largest number in the column, or 1 without any."""
+    return (frame.agg(F.max(column)).first()[0] or 0) + 1
+
+
 def running_sum(
     frame: DataFrame, value: str, order: Order, name: str, within: Sequence[str] = ()
 ) -> DataFrame:

@@ -19,6 +19,12 @@ def distinct_text(frame: DataFrame, columns: Sequence[str], name: str) -> DataFr
     return frame.select(F.explode(F.array(*columns)).alias(name)).where(filled(name)).distinct()
 
 
+def without_keys_of(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key `known` does not have, null equal to null. Each side has a key once."""
+    same_key = F.expr(" AND ".join(f"ours.`{name}` <=> known.`{name}`" for name in key))
+    return rows.alias("ours").join(known.select(*key).alias("known"), same_key, "anti")
+
+
 def first_per_key(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, the row that sorts first by all other columns from left to right, nulls first.
 

@@ -26,7 +26,8 @@ def is_scan(frame: DataFrame) -> bool:
     step = frame._jdf.queryExecution().analyzed()
     while step.nodeName() in _ROW_WISE_STEPS:
         step = step.child()
-    return step.children().isEmpty()
+    # A micro-batch looks like a table, but stands for whatever its stream computes.
+    return step.children().isEmpty() and step.nodeName() != "LogicalRDD"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

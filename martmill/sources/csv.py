@@ -1,22 +1,18 @@
-"""Loading delivered CSV files into the raw table, each file entirely or not at all.
-
-Spark's CSV reader repairs what it can: it skips blank lines, closes open quotes and changes line
-ends inside fields. A load has to notice these, so records and fields are cut by regular
-expressions instead. That keeps the work in the JVM and every character as it was delivered.
-"""
+"""Loading delivered CSV files into the raw table, each file entirely or not at all."""
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from martmill.operators.concurrency import map_concurrently
 from martmill.operators.joins import Lookup, look_up
-from martmill.operators.scratch import materialize
-from martmill.schemas import BOOLEAN, FLOAT, LONG, RAW_SALES, TEXT, schema_of
+from martmill.operators.scratch import materialize, scratch_scope
+from martmill.schemas import BOOLEAN, LONG, RAW_SALES, TEXT, schema_of
 from martmill.sources.folder import TableStore
+from martmill.sources.records import check_records, parse_records
 
 log = logging.getLogger(__name__)
 
@@ -30,23 +26,6 @@ LOAD_REPORT = schema_of(
 )
 BAD_RECORDS = schema_of(file_name=TEXT, record_number=LONG, fault=TEXT, record=TEXT)
 
-# The most characters that a text field may have.
-_TEXT_LIMIT = 50
-_LONGER_TEXT_LIMITS = {"product_description": 1024}
-
-# A quote switches commas and line ends off until the next quote, or to the end of the text.
-# All repetition is possessive, so matching takes linear time and constant stack.
-_QUOTED = r'"[^"]*+"?'
-_HEADER = r"\A[^\n]*+\n?"
-_RECORD = rf'\G(?!\z)((?:[^"\r\n]++|{_QUOTED}|\r(?!\n))*+)(?:\r?\n|\z)'
-_FIELD = rf',((?:[^",]++|{_QUOTED})*+)'
-_QUOTED_CONTENT = r'"((?:[^"]++|"")*+)"'
-
-_WHOLE_NUMBER = r"\A *+[+-]?\d++ *+\z"
-_DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-
-_RECORDS_PER_BLOCK = 1000
-
 
 @dataclass(frozen=True)
 class Load:
@@ -57,55 +36,26 @@ class Load:
     bad_records: DataFrame
 
 
-def read_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The files under a path or glob as `file_name, content`, by `spark.read` or `readStream`."""
-    files = reader.text(path, wholetext=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content")
-    )
-
-
-def load_files(files: DataFrame, store: TableStore) -> Load:
-    """Validate the files and save the accepted records, a report per file and the bad records."""
-    records = materialize(parse_files(files))
-    report = store.save(REPORT_TABLE, file_report(records))
-    bad = store.save(BAD_RECORDS_TABLE, bad_records(records))
-
-    rejected = Lookup(report.where("NOT accepted").select("file_name", "accepted"), ["file_name"])
-    sound = records.where("record_number > 0 AND fault IS NULL").selectExpr(*LOADED_SALES.names)
-    loaded = look_up(sound, rejected, how="left").where("accepted IS NULL").drop("accepted")
-    sales = store.save(RAW_TABLE, loaded)
-    log.info("Saved %s; %s and %s list what was rejected", RAW_TABLE, REPORT_TABLE, BAD_RECORDS_TABLE)
-    return Load(sales, report, bad)
-
-
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per record: `file_name`, `record_number`, the fifty typed columns and its `fault`.
-
-    Bad records keep their text in `record`. Number 0 stands for the header and has no values; every
-    file has that row, even an empty one. Records are shuffled in blocks before their fields are
-    read, so that many tasks share a large file.
-    """
-    texts = F.regexp_extract_all("content", F.lit(f"{_HEADER}|{_RECORD}"), 1)
-    records = files.select("file_name", F.posexplode(texts).alias("record_number", "record"))
-    records = records.repartition("file_name", F.floor(F.col("record_number") / _RECORDS_PER_BLOCK))
-
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_FIELD), 1)
-    typed = records.withColumn("fields", F.transform(fields, _unquoted)).selectExpr(
-        "*", *[_typed_sql(position, column) for position, column in enumerate(RAW_SALES)]
-    )
-    checked = typed.withColumn("fault", F.when(F.col("record_number") > 0, _fault()))
-    return checked.withColumns(
-        {
-            "record_number": F.col("record_number").cast("long"),
-            "record": F.when(F.col("fault").isNotNull(), F.col("record")),
+def load_records(records: DataFrame, store: TableStore) -> Load:
+    """Check the records of whole files; save the accepted ones, the bad ones and a file report."""
+    spark = records.sparkSession
+    with scratch_scope(spark):
+        checked = materialize(check_records(records))
+        bad = bad_records(checked)
+        rejected_files = Lookup(bad.select("file_name").distinct(), ["file_name"])
+        tables = {
+            RAW_TABLE: parse_records(look_up(checked, rejected_files, how="anti")),
+            REPORT_TABLE: file_report(checked),
+            BAD_RECORDS_TABLE: bad,
         }
-    ).drop("fields")
+        load = Load(*map_concurrently(spark, lambda name: store.save(name, tables[name]), tables))
+    log.info("Saved %s; %s and %s list what was rejected", *tables)
+    return load
 
 
-def file_report(records: DataFrame) -> DataFrame:
-    """Per file, how many of its parsed records there are, how many are bad, and the verdict."""
-    counts = records.groupBy("file_name").agg(
+def file_report(checked: DataFrame) -> DataFrame:
+    """Per file, how many checked records there are, how many are bad, and the verdict."""
+    counts = checked.groupBy("file_name").agg(
         F.max("record_number").alias("records"), F.count("fault").alias("bad_records")
     )
     accepted = F.col("bad_records") == 0
@@ -114,48 +64,6 @@ def file_report(records: DataFrame) -> DataFrame:
     )
 
 
-def bad_records(records: DataFrame) -> DataFrame:
-    """The parsed records that get their file rejected, with the first fault of each."""
-    return records.where("fault IS NOT NULL").select(*BAD_RECORDS.names)
-
-
-def _unquoted(field: Column) -> Column:
-    """The value of a field. Nothing at all is null, whereas a pair of quotes is empty text."""
-    content = F.replace(F.regexp_replace(field, _QUOTED_CONTENT, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.contains('"'), content).when(field != "", field)
-
-
-def _typed_sql(position: int, column: StructField) -> str:
-    """A field as its column's type, or null. A bare cast would also take '1f', 'NaN' or 1e99."""
-    value = f"get(fields, {position})"
-    if column.dataType == TEXT:
-        return f"{value} AS {column.name}"
-    number = f"try_cast({value} AS {column.dataType.simpleString()})"
-    if column.dataType == FLOAT:
-        is_number = f"{value} RLIKE r'{_DECIMAL_NUMBER}' AND abs({number}) < float('inf')"
-    else:
-        is_number = f"{value} RLIKE r'{_WHOLE_NUMBER}'"
-    return f"if({is_number}, {number}, NULL) AS {column.name}"
-
-
-def _field_fault_sql(position: int, column: StructField) -> str:
-    """What is wrong with a field, or null."""
-    if column.dataType == TEXT:
-        limit = _LONGER_TEXT_LIMITS.get(column.name, _TEXT_LIMIT)
-        is_bad, fault = f"length({column.name}) > {limit}", f"over {limit} characters"
-    else:
-        is_bad = f"{column.name} IS NULL AND get(fields, {position}) IS NOT NULL"
-        fault = f"not a valid {column.dataType.simpleString()}"
-    return f"if({is_bad}, '{column.name}: {fault}', NULL)"
-
-
-def _fault() -> Column:
-    """What is wrong with a record's shape, or else with its first bad field; null if it is sound."""
-    quotes = F.octet_length("record") - F.octet_length(F.replace("record", F.lit('"')))
-    count, expected = F.size("fields"), len(RAW_SALES)
-    field_faults = ", ".join(_field_fault_sql(*numbered) for numbered in enumerate(RAW_SALES))
-    return (
-        F.when(quotes % 2 == 1, "unclosed quote")
-        .when(count != expected, F.format_string(f"%d fields instead of {expected}", count))
-        .otherwise(F.expr(f"get(array_compact(array({field_faults})), 0)"))
-    )
+def bad_records(checked: DataFrame) -> DataFrame:
+    """The checked records that get their file rejected, with the first fault of each."""
+    return checked.where("fault IS NOT NULL").select(*BAD_RECORDS.names)

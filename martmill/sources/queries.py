@@ -2,25 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martmill.operators.scratch import materialize
 from martmill.sources import csv
 from martmill.sources.database import Connection, Database
 from martmill.sources.dataset import delivered_files, stored_warehouse
 from martmill.sources.folder import Folder
+from martmill.sources.records import check_records, split_records
 
 
 def csv_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the delivered files that have no bad record into the raw table, and return it."""
-    return csv.load_files(delivered_files(spark, data_dir), Folder(spark, target)).sales
+    records = split_records(delivered_files(spark, data_dir))
+    return csv.load_records(records, Folder(spark, target)).sales
 
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered file, without loading it, whether it would be accepted."""
-    return csv.file_report(csv.parse_files(delivered_files(spark, data_dir)))
+    return csv.file_report(check_records(split_records(delivered_files(spark, data_dir))))
 
 
 def csv_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each record that gets its file rejected, with the fault for the sender to fix."""
-    return csv.bad_records(csv.parse_files(delivered_files(spark, data_dir)))
+    checked = check_records(split_records(delivered_files(spark, data_dir)))
+    # Otherwise Spark moves the filter, and with it the check, to the one task that has the file.
+    return csv.bad_records(materialize(checked))
 
 
 def fact_database_overwrite(spark: SparkSession, data_dir: str, times: int = 2) -> DataFrame:

@@ -1,73 +1,146 @@
-"""Building the warehouse from the raw table and saving it."""
+"""Building the warehouse from the raw table, or adding new raw sales to one, and saving it."""
 
 import logging
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from martmill import schemas
-from martmill.operators.concurrency import map_concurrently
+from martmill.operators.concurrency import SparkThreads
+from martmill.operators.ordering import next_number, numbered
+from martmill.operators.scratch import materialize, reusable, scratch_scope
+from martmill.operators.sets import without_keys_of
 from martmill.sources.folder import TableStore
 from martmill.warehouse import entities, fact, values
-from martmill.warehouse.model import Warehouse
+from martmill.warehouse.model import OpenedWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class _Recipe:
-    """How a table is computed from the raw rows and, if it `needs` any, from saved tables."""
+class _Dimension:
+    """How a dimension is made.
 
-    compute: Callable[..., DataFrame]
+    `gather` reduces the raw table to the dimension's values. `link` then replaces those that other
+    dimensions hold, the ones it `needs`, by their ids. The `identity` columns tell rows apart.
+    Unless the key is among them, rows are numbered in their order, so that ids sort like the values
+    they stand for and do not depend on the order of the raw rows.
+    """
+
+    identity: tuple[str, ...]
+    gather: Callable[[DataFrame], DataFrame]
+    link: Callable[[DataFrame, Warehouse], DataFrame] | None = None
     needs: tuple[str, ...] = ()
 
-    def rows(self, raw: DataFrame, saved: Warehouse) -> DataFrame:
-        return self.compute(raw, saved) if self.needs else self.compute(raw)
 
+def _value_list(table: str) -> _Dimension:
+    _, value = schemas.WAREHOUSE[table].names
+    return _Dimension((value,), partial(values.value_list, table=table))
 
-_RECIPES = {
-    **{name: _Recipe(partial(values.value_list, table=name)) for name in values.VALUE_LISTS},
-    "dim_country": _Recipe(values.countries),
-    "dim_city": _Recipe(values.cities),
-    "dim_date": _Recipe(values.dates),
-    "dim_location": _Recipe(values.locations, ("dim_country", "dim_city")),
-    "dim_pet": _Recipe(values.pets, ("dim_pet_type", "dim_pet_breed")),
-    "dim_product": _Recipe(
-        entities.products, ("dim_category", "dim_pet_category", "dim_brand", "dim_date")
+
+_DIMENSIONS = {
+    **{table: _value_list(table) for table in values.VALUE_LISTS},
+    "dim_country": _Dimension(("country",), values.countries),
+    "dim_city": _Dimension(("city", "state"), values.cities),
+    "dim_date": _Dimension(("full_date",), values.dates),
+    "dim_location": _Dimension(
+        ("country_id", "city_id", "postal_code", "address"),
+        values.places,
+        values.link_places,
+        needs=("dim_country", "dim_city"),
+    ),
+    "dim_pet": _Dimension(
+        ("pet_type_id", "pet_breed_id"),
+        values.pets,
+        values.link_pets,
+        needs=("dim_pet_type", "dim_pet_breed"),
+    ),
+    "dim_customer": _Dimension(
+        ("customer_id",),
+        entities.first_customers,
+        entities.link_customers,
+        needs=("dim_location", "dim_pet"),
+    ),
+    "dim_seller": _Dimension(
+        ("seller_id",), entities.first_sellers, entities.link_sellers, needs=("dim_location",)
+    ),
+    "dim_store": _Dimension(
+        entities.STORE_KEY, entities.first_stores, entities.link_firms, needs=("dim_location",)
+    ),
+    "dim_supplier": _Dimension(
+        entities.SUPPLIER_KEY,
+        entities.first_suppliers,
+        entities.link_firms,
+        needs=("dim_location",),
+    ),
+    "dim_product": _Dimension(
+        ("product_id",),
+        entities.first_products,
+        entities.link_products,
+        needs=("dim_category", "dim_pet_category", "dim_brand", "dim_date"),
     ),
-    "dim_customer": _Recipe(entities.customers, ("dim_location", "dim_pet")),
-    "dim_seller": _Recipe(entities.sellers, ("dim_location",)),
-    "dim_store": _Recipe(entities.stores, ("dim_location",)),
-    "dim_supplier": _Recipe(entities.suppliers, ("dim_location",)),
-    "fact_sales": _Recipe(fact.sales, tuple(fact.NATURAL_KEYS)),
 }
 
+_NEEDS = {"fact_sales": fact.DIMENSIONS} | {name: each.needs for name, each in _DIMENSIONS.items()}
+
 
 def build_warehouse(
-    raw: DataFrame, store: TableStore, tables: Iterable[str] = tuple(schemas.WAREHOUSE)
+    raw: DataFrame,
+    store: TableStore,
+    tables: Iterable[str] = tuple(schemas.WAREHOUSE),
+    onto: Warehouse | None = None,
 ) -> Warehouse:
     """Build the tables and those they depend on, replace them in the store and read them back.
 
-    Later tables are computed from the saved form of earlier ones. So no work is repeated, and
-    every id that a table refers to is an id that was saved. Tables that do not depend on each
-    other are built side by side.
+    All tables start on the raw rows at once, and each then waits for the saved form of those it
+    needs. So no work is repeated, and every id that a table refers to is an id that was saved.
+
+    `onto` is an existing warehouse, kept somewhere else, whose rows and ids are to stay. The store
+    then gets only the rows to add, with ids that continue the existing ones, and the result is the
+    two together.
     """
-    saved: dict[str, DataFrame] = {}
+    wanted = _with_needs(tables)
+    builds: dict[str, Future[DataFrame]] = {}
+    saved = OpenedWarehouse(wanted, lambda name: builds[name].result())
 
     def build(name: str) -> DataFrame:
-        rows = schemas.conform(_RECIPES[name].rows(raw, saved), schemas.WAREHOUSE[name])
-        table = store.save(name, rows)
+        existing = onto[name] if onto else None
+        if name in _DIMENSIONS:
+            rows = _dimension_rows(name, raw, saved, existing)
+        else:
+            rows = fact.sales(raw, saved, next_number(existing, "sale_id") if onto else 1)
+        table = store.save(name, schemas.conform(rows, schemas.WAREHOUSE[name]))
         log.info("Saved %s", name)
-        return table
-
-    wanted = _with_needs(tables)
-    while missing := sorted(wanted - saved.keys()):
-        ready = [name for name in missing if saved.keys() >= set(_RECIPES[name].needs)]
-        saved.update(zip(ready, map_concurrently(raw.sparkSession, build, ready)))
-    return saved
-
-
-def _with_needs(tables: Iterable[str]) -> set[str]:
-    return {needed for name in tables for needed in (name, *_with_needs(_RECIPES[name].needs))}
+        return existing.unionByName(table) if onto else table
+
+    spark = raw.sparkSession
+    with scratch_scope(spark), SparkThreads(spark, len(wanted)) as threads:
+        for name in wanted:
+            builds[name] = threads.submit(build, name)
+    return dict(saved)
+
+
+def _dimension_rows(
+    name: str, raw: DataFrame, saved: Warehouse, existing: DataFrame | None
+) -> DataFrame:
+    dimension = _DIMENSIONS[name]
+    key, *columns = schemas.WAREHOUSE[name].names
+    rows = dimension.gather(raw)
+    if dimension.link:
+        rows = dimension.link(materialize(rows), saved)
+    if existing is not None:
+        rows = without_keys_of(rows, existing, dimension.identity)
+    if key in dimension.identity:
+        return rows
+    first = 1 if existing is None else next_number(existing, key)
+    # Most dimensions are far smaller than their source, which shows once they are written out.
+    return numbered(reusable(rows.select(*columns)), dimension.identity, key, first=first)
+
+
+def _with_needs(tables: Iterable[str]) -> list[str]:
+    """The tables and all that they need, each after those it needs."""
+    ordered = (each for name in tables for each in (*_with_needs(_NEEDS[name]), name))
+    return list(dict.fromkeys(ordered))

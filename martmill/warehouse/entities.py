@@ -1,5 +1,4 @@
-"""The dimensions that describe someone or something: customers, sellers, stores, suppliers and
-products.
+"""The dimensions of customers, sellers, stores, suppliers and products.
 
 The raw rows of one key may disagree. The usable row with the lowest `id` wins, and ties go to the
 row that sorts first by the remaining columns, in the order in which they are selected here.
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from martmill.functions.dates import parse_date
 from martmill.functions.text import filled, present
 from martmill.operators.joins import Lookup, look_up
-from martmill.operators.ordering import numbered
 from martmill.operators.sets import first_per_key
 from martmill.warehouse import snowflake
 from martmill.warehouse.model import Warehouse
@@ -22,8 +20,8 @@ STORE_KEY = ("store_name", "email")
 SUPPLIER_KEY = ("name", "email")
 
 
-def customers(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """One row per customer id that comes with a country, a pet type and a breed."""
+def first_customers(raw: DataFrame) -> DataFrame:
+    """The winning values of each customer id that comes with a country, a pet type and a breed."""
     usable = raw.where(filled("customer_country", "customer_pet_type", "customer_pet_breed"))
     rows = usable.selectExpr(
         "sale_customer_id AS customer_id",
@@ -38,15 +36,17 @@ def customers(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
         "customer_pet_breed AS breed",
         "customer_pet_name AS pet_name",
     )
-    return look_up(
-        first_per_key(rows, ["customer_id"]),
-        _homes(warehouse),
-        Lookup(snowflake.pets(warehouse), ["type", "breed"]),
-    )
+    return first_per_key(rows, ["customer_id"])
+
+
+def link_customers(customers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the ids of each customer's location and pet."""
+    pets = Lookup(snowflake.pets(warehouse), ["type", "breed"])
+    return look_up(customers, pets, _homes(warehouse))
 
 
 def first_sellers(raw: DataFrame) -> DataFrame:
-    """The winning raw values of each seller id that comes with a country. Works on streams."""
+    """The winning values of each seller id that comes with a country. Works on streams."""
     rows = raw.where(filled("seller_country")).selectExpr(
         "sale_seller_id AS seller_id",
         "id AS source_id",
@@ -59,9 +59,9 @@ def first_sellers(raw: DataFrame) -> DataFrame:
     return first_per_key(rows, ["seller_id"])
 
 
-def sellers(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The `first_sellers`, linked to their locations."""
-    return look_up(first_sellers(raw), _homes(warehouse))
+def link_sellers(sellers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the id of each seller's location."""
+    return look_up(sellers, _homes(warehouse))
 
 
 def usable_stores(raw: DataFrame) -> DataFrame:
@@ -78,14 +78,13 @@ def usable_stores(raw: DataFrame) -> DataFrame:
     )
 
 
-def stores(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """One numbered row per store name and email."""
-    located = look_up(first_per_key(usable_stores(raw), STORE_KEY), _premises(warehouse))
-    return numbered(located.select(*STORE_KEY, "location_id", "phone"), STORE_KEY, "store_id")
+def first_stores(raw: DataFrame) -> DataFrame:
+    """The winning values of each store name and email among the `usable_stores`."""
+    return first_per_key(usable_stores(raw), STORE_KEY)
 
 
-def suppliers(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """One numbered row per supplier name and email, placed in the city that has no state."""
+def first_suppliers(raw: DataFrame) -> DataFrame:
+    """The winning values of each supplier name and email that come with a country and a city."""
     rows = raw.where(filled("supplier_country", "supplier_city")).selectExpr(
         "supplier_name AS name",
         "supplier_email AS email",
@@ -94,18 +93,28 @@ def suppliers(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
         "supplier_phone AS phone",
         "supplier_country AS country",
         "supplier_city AS city",
-        "CAST(NULL AS string) AS state",
         "supplier_address AS address",
     )
-    located = look_up(first_per_key(rows, SUPPLIER_KEY), _premises(warehouse))
-    described = located.select(*SUPPLIER_KEY, "contact", "phone", "location_id")
-    return numbered(described, SUPPLIER_KEY, "supplier_id")
+    # Of the cities with that name, a supplier stands in the one without a state.
+    return first_per_key(rows, SUPPLIER_KEY).withColumn("state", F.lit(None).cast("string"))
+
+
+def link_firms(firms: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the id of each store's or supplier's full address. Less of it would match many rows."""
+    cities = snowflake.by_id(warehouse, "dim_city", "city", "state")
+    premises = look_up(snowflake.locations(warehouse, "city_id", "address"), cities).drop("city_id")
+    return look_up(firms, Lookup(premises, ["country", "city", "state", "address"], null_safe=True))
 
 
 def first_products(raw: DataFrame) -> DataFrame:
-    """The winning raw values of each product id with both categories, a brand and both dates."""
-    rows = raw.where(filled("product_category", "pet_category", "product_brand")).selectExpr(
+    """The winning values of each product id with both categories, a brand and both dates."""
+    days = {day: parse_date(f"product_{day}") for day in ("release_date", "expiry_date")}
+    described = raw.where(filled("product_category", "pet_category", "product_brand"))
+    # Rows without both dates lose to all others. Filtering them out would parse every date twice.
+    dated = described.withColumns(days).withColumn("undated", ~present(*days))
+    rows = dated.selectExpr(
         "sale_product_id AS product_id",
+        "undated",
         "id",
         "product_name",
         "product_category AS category",
@@ -120,23 +129,20 @@ def first_products(raw: DataFrame) -> DataFrame:
         "product_description AS description",
         "CAST(product_rating AS double) AS rating",
         "product_reviews AS reviews",
-        "product_release_date AS release_date",
-        "product_expiry_date AS expiry_date",
+        *days,
     )
-    days = ("release_date", "expiry_date")
-    dated = rows.withColumns({day: parse_date(day) for day in days}).where(present(*days))
-    return first_per_key(dated, ["product_id"])
+    return first_per_key(rows, ["product_id"]).where("NOT undated").drop("undated")
 
 
-def products(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The `first_products`, linked to their categories, brand and dates."""
+def link_products(products: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the ids of each product's categories, brand and dates."""
 
     def as_role(table: str, role: str) -> Lookup:
         id_and_value = warehouse[table].select(warehouse[table].columns[:2])
         return Lookup(id_and_value.toDF(f"{role}_id", role), [role])
 
     return look_up(
-        first_products(raw),
+        products,
         as_role("dim_category", "category"),
         as_role("dim_pet_category", "pet_category"),
         as_role("dim_brand", "brand"),
@@ -148,14 +154,5 @@ def products(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 def _homes(warehouse: Warehouse) -> Lookup:
     """The `location_id` of a person's country and postal code."""
     places = snowflake.locations(warehouse, "city_id", "postal_code")
-    homes = places.where(F.col("city_id").isNull()).drop("city_id")
+    homes = places.where("city_id IS NULL").drop("city_id")
     return Lookup(homes, ["country", "postal_code"], null_safe=True)
-
-
-def _premises(warehouse: Warehouse) -> Lookup:
-    """The `location_id` of a firm's full address. Matching on less would multiply rows."""
-    places = look_up(
-        snowflake.locations(warehouse, "city_id", "address"),
-        snowflake.by_id(warehouse, "dim_city", "city", "state"),
-    )
-    return Lookup(places.drop("city_id"), ["country", "city", "state", "address"], null_safe=True)

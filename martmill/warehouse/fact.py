@@ -3,29 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martmill.functions.dates import parse_date
+from martmill.functions.dates import date_spellings
 from martmill.functions.text import present
-from martmill.operators.joins import Lookup, look_up
+from martmill.operators.joins import Lookup, look_up, membership
 from martmill.operators.ordering import numbered
 from martmill.operators.sizing import is_small
 from martmill.warehouse.model import Warehouse, key_column
 
-# How a raw sale finds its row in each dimension of the fact: dimension column to raw column.
-NATURAL_KEYS = {
-    "dim_date": {"full_date": "sale_day"},
-    "dim_store": {"store_name": "store_name", "email": "store_email"},
-    "dim_supplier": {"name": "supplier_name", "email": "supplier_email"},
-    "dim_customer": {"customer_id": "sale_customer_id"},
-    "dim_seller": {"seller_id": "sale_seller_id"},
-    "dim_product": {"product_id": "sale_product_id"},
+DIMENSIONS = ("dim_date", "dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier")
+
+# The dimensions that keep the source's ids, and the raw column that holds each.
+_SOURCE_IDS = {
+    "dim_customer": "sale_customer_id",
+    "dim_seller": "sale_seller_id",
+    "dim_product": "sale_product_id",
 }
 
 # The raw columns that decide whether a sale matches the dimensions, and all that the fact needs.
 _MATCH_COLUMNS = (
     "sale_date",
-    "sale_customer_id",
-    "sale_seller_id",
-    "sale_product_id",
+    *_SOURCE_IDS.values(),
     "store_name",
     "store_email",
     "supplier_name",
@@ -58,33 +55,33 @@ _SALE_ORDER = (
 )
 
 
-def resolve_sales(raw: DataFrame, dimensions: Warehouse, how: str) -> DataFrame:
-    """Add `sale_day`, the two measures, and the id from each fact dimension that is given.
+def resolve_sales(raw: DataFrame, dimensions: Warehouse) -> DataFrame:
+    """Add the two measures, and the id from each of the `DIMENSIONS` that is given.
 
-    With `how="left"` an id that cannot be found is null; with `"inner"` the row drops out.
+    An id is null where the sale has no match. No row is dropped or doubled.
     """
-    return _with_ids(raw, dimensions, how).withColumns(
-        {
-            "quantity": F.col("sale_quantity"),
-            "total_price": F.col("sale_total_price").cast("double"),
-        }
-    )
+    lookups = _id_lookups(dimensions)
+    added = {"quantity": F.col("sale_quantity"), "total_price": F.expr("double(sale_total_price)")}
+    for table, column in _SOURCE_IDS.items():
+        if table in dimensions:
+            lookup, is_known = membership(raw, column, dimensions[table].select(key_column(table)))
+            lookups.append(lookup)
+            added[key_column(table)] = F.when(is_known, F.col(column))
+    return look_up(raw, *lookups, how="left").withColumns(added)
 
 
-def sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+def sales(raw: DataFrame, warehouse: Warehouse, first_id: int = 1) -> DataFrame:
     """The fact: every raw row, repeats included, that matches all six dimensions, numbered."""
-    resolved = resolve_sales(raw.select(*SALE_COLUMNS), warehouse, "inner")
+    resolved = resolve_sales(raw.select(*SALE_COLUMNS), warehouse)
+    matched = resolved.where(present(*REJECTION_FLAGS.values())).select("date_id", *_SALE_ORDER)
     return numbered(
-        resolved.select("date_id", *_SALE_ORDER),
-        _SALE_ORDER,
-        "sale_id",
-        drop=["id", "sale_date", "product_name"],
+        matched, _SALE_ORDER, "sale_id", first=first_id, drop=["id", "sale_date", "product_name"]
     )
 
 
 def rejected_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The raw rows that give no fact row, with all their columns and the `REJECTION_FLAGS`."""
-    if all(is_small(lookup.table) for lookup in _lookups(warehouse)):
+    if all(is_small(lookup.table) for lookup in _id_lookups(warehouse)):
         return _unmatched(raw, warehouse)
     # Only the keys go through a shuffle per dimension; the whole rows go through one at most.
     failures = _unmatched(raw.select(*_MATCH_COLUMNS), warehouse).distinct()
@@ -92,20 +89,23 @@ def rejected_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _unmatched(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    flags = [F.col(key).isNull().alias(flag) for flag, key in REJECTION_FLAGS.items()]
-    resolved = _with_ids(raw, warehouse, "left")
-    return resolved.where(~present(*REJECTION_FLAGS.values())).select(*raw.columns, *flags)
-
+    flags = [f"{key} IS NULL AS {flag}" for flag, key in REJECTION_FLAGS.items()]
+    resolved = resolve_sales(raw, warehouse)
+    return resolved.where(~present(*REJECTION_FLAGS.values())).selectExpr(*raw.columns, *flags)
 
-def _with_ids(raw: DataFrame, dimensions: Warehouse, how: str) -> DataFrame:
-    dated = raw.withColumn("sale_day", parse_date("sale_date"))
-    return look_up(dated, *_lookups(dimensions), how=how)
 
+def _id_lookups(dimensions: Warehouse) -> list[Lookup]:
+    """Lookups of the ids that the warehouse made up, by the raw columns that they stand for.
 
-def _lookups(dimensions: Warehouse) -> list[Lookup]:
-    def by_natural_key(table: str) -> Lookup:
-        key = NATURAL_KEYS[table]
-        renamed = [F.col(own).alias(raw_name) for own, raw_name in key.items()]
-        return Lookup(dimensions[table].select(key_column(table), *renamed), list(key.values()))
-
-    return [by_natural_key(table) for table in NATURAL_KEYS if table in dimensions]
+    Each day is listed under all its spellings, which saves parsing a date for every sale.
+    """
+    natural_keys = {
+        "dim_date": {"sale_date": F.explode(date_spellings("full_date"))},
+        "dim_store": {"store_name": F.col("store_name"), "store_email": F.col("email")},
+        "dim_supplier": {"supplier_name": F.col("name"), "supplier_email": F.col("email")},
+    }
+    return [
+        Lookup(dimensions[table].withColumns(key).select(key_column(table), *key), list(key))
+        for table, key in natural_keys.items()
+        if table in dimensions
+    ]

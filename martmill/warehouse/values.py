@@ -1,18 +1,13 @@
-"""The dimensions that list values: countries, cities, locations, pets, dates and plain lists.
+"""The dimensions that list values: countries, cities, locations, pets, dates and plain lists."""
 
-Each numbers its rows in the order of its values. Ids therefore sort like the values they stand
-for, and the same raw rows give the same ids in whatever order they come.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martmill import schemas
 from martmill.functions.dates import parse_date
 from martmill.functions.text import filled
 from martmill.operators.joins import Lookup, look_up
-from martmill.operators.ordering import numbered
-from martmill.operators.scratch import reusable
+from martmill.operators.scratch import materialize
 from martmill.operators.sets import distinct_text
 from martmill.warehouse.model import Warehouse
 
@@ -25,84 +20,84 @@ VALUE_LISTS = {
     "dim_brand": "product_brand",
 }
 
-_COUNTRY_COLUMNS = ("customer_country", "seller_country", "store_country", "supplier_country")
+# The raw columns that hold the parts of each role's address.
+_ADDRESSES = {
+    "customer": {"country": "customer_country", "postal_code": "customer_postal_code"},
+    "seller": {"country": "seller_country", "postal_code": "seller_postal_code"},
+    "store": {
+        "country": "store_country",
+        "city": "store_city",
+        "state": "store_state",
+        "address": "store_location",
+    },
+    "supplier": {
+        "country": "supplier_country",
+        "city": "supplier_city",
+        "address": "supplier_address",
+    },
+}
+_ADDRESS_PARTS = ("country", "city", "state", "postal_code", "address")
+_PEOPLE = ("customer", "seller")
+_FIRMS = ("store", "supplier")
+
 _DATE_COLUMNS = ("sale_date", "product_release_date", "product_expiry_date")
-_PLACE_PARTS = ("country", "city", "state", "postal_code", "address")
 
 
 def value_list(raw: DataFrame, table: str) -> DataFrame:
     """One of the `VALUE_LISTS`: the texts in its raw column that are neither null nor empty."""
-    key, value = schemas.WAREHOUSE[table].names
-    return _with_ids(distinct_text(raw, [VALUE_LISTS[table]], value), key)
+    return distinct_text(raw, [VALUE_LISTS[table]], schemas.WAREHOUSE[table].names[1])
 
 
 def countries(raw: DataFrame) -> DataFrame:
     """Every country of a customer, seller, store or supplier."""
-    return _with_ids(distinct_text(raw, _COUNTRY_COLUMNS, "country"), "country_id")
+    return distinct_text(raw, [parts["country"] for parts in _ADDRESSES.values()], "country")
 
 
 def cities(raw: DataFrame) -> DataFrame:
     """Store cities with their state, and supplier cities, which come without one."""
-    offered = F.array(
-        _place("store", city="store_city", state="store_state"),
-        _place("supplier", city="supplier_city"),
-    )
-    pairs = raw.select(F.inline(offered)).where(filled("city")).select("city", "state")
-    return _with_ids(pairs.distinct(), "city_id")
+    return _addresses(raw, *_FIRMS).where(filled("city")).select("city", "state").distinct()
+
 
+def places(raw: DataFrame) -> DataFrame:
+    """Where people live (country, postal code) and firms stand (country, city, address)."""
+    is_complete = filled("country") & (F.col("role").isin(*_PEOPLE) | filled("city"))
+    return _addresses(raw, *_PEOPLE, *_FIRMS).where(is_complete).distinct()
 
-def locations(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Where people live (country, postal code) and firms stand (country, city, address).
+
+def link_places(places: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The distinct locations of the `places`, with ids for country and city.
 
     A supplier names no state, so its address is listed in every known city of that name.
     """
-    offered = F.array(
-        _place("person", country="customer_country", postal_code="customer_postal_code"),
-        _place("person", country="seller_country", postal_code="seller_postal_code"),
-        _place(
-            "store",
-            country="store_country",
-            city="store_city",
-            state="store_state",
-            address="store_location",
-        ),
-        _place(
-            "supplier", country="supplier_country", city="supplier_city", address="supplier_address"
-        ),
-    )
-    kind = F.col("kind")
-    places = (
-        raw.select(F.inline(offered))
-        .where(filled("country") & ((kind == "person") | filled("city")))
-        .distinct()
-    )
-    resolved = look_up(
+    linked = look_up(
         places,
         Lookup(warehouse["dim_country"], ["country"]),
         Lookup(warehouse["dim_city"].withColumnRenamed("state", "city_state"), ["city"]),
         how="left",
-    ).where((kind == "supplier") | F.col("state").eqNullSafe(F.col("city_state")))
-    distinct = resolved.select("country_id", "city_id", "postal_code", "address").distinct()
-    return numbered(distinct, distinct.columns, "location_id")
+    ).where("role = 'supplier' OR state <=> city_state")
+    return linked.select("country_id", "city_id", "postal_code", "address").distinct()
 
 
-def pets(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+def pets(raw: DataFrame) -> DataFrame:
     """The combinations of pet type and breed that occur."""
-    pairs = raw.selectExpr("customer_pet_type AS type", "customer_pet_breed AS breed").distinct()
-    resolved = look_up(
-        pairs,
+    return raw.selectExpr("customer_pet_type AS type", "customer_pet_breed AS breed").distinct()
+
+
+def link_pets(pets: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The `pets` that have both a type and a breed, with the ids of these."""
+    return look_up(
+        pets,
         Lookup(warehouse["dim_pet_type"], ["type"]),
         Lookup(warehouse["dim_pet_breed"], ["breed"]),
     )
-    return _with_ids(resolved.select("pet_type_id", "pet_breed_id"), "pet_id")
 
 
 def dates(raw: DataFrame) -> DataFrame:
     """Every valid sale, release or expiry date. `day_of_week` starts with 1 for Sunday."""
     # Written out first, each text is parsed once rather than once a row.
-    texts = reusable(distinct_text(raw, _DATE_COLUMNS, "text"))
+    texts = materialize(distinct_text(raw, _DATE_COLUMNS, "text"))
     days = texts.select(parse_date("text").alias("full_date")).dropna().distinct()
-    return _with_ids(days, "date_id").withColumns(
+    return days.withColumns(
         {
             "year": F.year("full_date"),
             "month": F.month("full_date"),
@@ -111,15 +106,12 @@ def dates(raw: DataFrame) -> DataFrame:
     )
 
 
-def _place(kind: str, **columns: str) -> Column:
-    """One role's address as a struct of all `_PLACE_PARTS`, null where the role has none."""
-    parts = [
-        (F.col(columns[part]) if part in columns else F.lit(None).cast("string")).alias(part)
-        for part in _PLACE_PARTS
-    ]
-    return F.struct(F.lit(kind).alias("kind"), *parts)
+def _addresses(raw: DataFrame, *roles: str) -> DataFrame:
+    """One row per raw row and role, from a single scan. The parts that a role lacks are null."""
 
+    def address(role: str) -> str:
+        columns = _ADDRESSES[role]
+        parts = [f"{columns.get(part, 'string(NULL)')} AS {part}" for part in _ADDRESS_PARTS]
+        return f"struct('{role}' AS role, {', '.join(parts)})"
 
-def _with_ids(values: DataFrame, key: str) -> DataFrame:
-    """Number distinct values. They are usually few, which shows once they are written out."""
-    return numbered(reusable(values), values.columns, key)
+    return raw.selectExpr(f"inline(array({', '.join(map(address, roles))}))")
