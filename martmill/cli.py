@@ -15,6 +15,7 @@ from martmill.publishing import exports, graph
 from martmill.ready_made import ready_made_queries
 from martmill.session import start_session
 from martmill.sources import csv
+from martmill.sources.files import read_files, read_records
 from martmill.sources.folder import Folder
 from martmill.streaming.ingest import ingest_files
 from martmill.warehouse.model import open_warehouse
@@ -47,13 +48,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the raw table by the sound files among those delivered."""
-    loaded = csv.load_files(csv.read_files(spark.read, args.files), _raw_folder(spark, args))
+    loaded = csv.load_records(read_records(spark, args.files), _raw_folder(spark, args))
     loaded.report.where("NOT accepted").show(_SHOWN_ROWS, truncate=False)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add to the raw table the delivered files that no earlier ingest has seen."""
-    files = csv.read_files(spark.readStream, args.files)
+    files = read_files(spark.readStream, args.files)
     ingest_files(files, _raw_folder(spark, args), args.every).awaitTermination()
 
 

@@ -10,6 +10,7 @@ from martmill.publishing.marts import TIME_SALES
 from martmill.publishing.sorted_store import SortedStore
 from martmill.sources import csv, dataset
 from martmill.sources.folder import Folder
+from martmill.sources.records import split_records
 from martmill.warehouse.build import build_warehouse
 from martmill.warehouse.model import register_views
 
@@ -45,7 +46,7 @@ def etl_restart(spark: SparkSession, data_dir: str, target: str | None = None) -
 def csv_to_time_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Take the delivered files through the raw table and the warehouse to the time mart."""
     home = Folder(spark, target)
-    loaded = csv.load_files(dataset.delivered_files(spark, data_dir), home / "raw")
+    loaded = csv.load_records(split_records(dataset.delivered_files(spark, data_dir)), home / "raw")
     warehouse = build_warehouse(loaded.sales, home / "warehouse")
     store = SortedStore(home / "sorted")
     store.replace(TIME_SALES, TIME_SALES.compute(warehouse))

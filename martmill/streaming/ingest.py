@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from martmill.functions.dates import parse_date
 from martmill.functions.text import present
 from martmill.operators.scratch import materialize
 from martmill.schemas import DATE, DOUBLE, INT, LONG, RAW_SALES, schema_of
 from martmill.sources import csv
 from martmill.sources.folder import Folder
+from martmill.sources.records import split_records
 from martmill.streaming.batches import BatchFolder, read_batches, start_batches
 from martmill.warehouse import fact
 from martmill.warehouse.model import Warehouse, key_column
@@ -36,10 +38,10 @@ _DIMENSIONS = ("dim_customer", "dim_product", "dim_store", "dim_supplier")
 
 
 def ingest_files(files: DataFrame, folder: Folder, every: str | None = None) -> StreamingQuery:
-    """Load each arriving CSV file once, adding to the three tables of `csv.load_files`."""
+    """Load each arriving CSV file once, adding to the three tables of `csv.load_records`."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        csv.load_files(batch, BatchFolder(folder, batch_id))
+        csv.load_records(split_records(batch), BatchFolder(folder, batch_id))
 
     return start_batches(files, load, folder, "append", every)
 
@@ -65,7 +67,8 @@ def resolve_sales(
     dimensions = {table: warehouse[table] for table in _DIMENSIONS}
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        sales = materialize(fact.resolve_sales(batch, dimensions, "left"))
+        dated = batch.withColumn("sale_day", parse_date("sale_date"))
+        sales = materialize(fact.resolve_sales(dated, dimensions))
         is_resolved = present("sale_day", *[key_column(table) for table in dimensions])
         own = BatchFolder(folder, batch_id)
         own.save(RESOLVED_TABLE, sales.where(is_resolved).select(*RESOLVED_SALES.names))
