@@ -33,7 +33,8 @@ def abc_classes(warehouse: Warehouse) -> DataFrame:
         .agg(F.sum(cents(F.col("total_price"))).alias("cents"))
         .where(F.col("cents") > 0)
     )
-    products = reusable(earning.join(broadcast_if_small(snowflake.products(warehouse)), "product_id"))
+    categories = broadcast_if_small(snowflake.products(warehouse))
+    products = reusable(earning.join(categories, "product_id"))
     placed = running_sum(products, "cents", [F.desc("cents"), "product_id"], "so_far").withColumn(
         "total", products.agg(F.sum("cents")).scalar()
     )

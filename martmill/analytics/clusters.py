@@ -28,8 +28,8 @@ def customer_clusters(sales: DataFrame, clusters: int = 5, seed: int = 1) -> Dat
     if not coordinates:
         return customers.withColumn("cluster", F.lit(0))
     points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def _positive_mean(column: str) -> Column:

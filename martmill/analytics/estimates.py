@@ -1,10 +1,11 @@
 """Figures from mergeable summaries. Every sale is read, but only the summaries are aggregated."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martmill.functions.text import present
-from martmill.operators.frequent import frequent_values
 from martmill.operators.joins import Lookup, look_up
 from martmill.warehouse import snowflake
 from martmill.warehouse.model import Warehouse
@@ -17,6 +18,8 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 5000
 
 _KEY_COLUMNS = ("customer_id", "seller_id", "product_id", "store_id", "supplier_id")
+# A sketch with M counters miscounts by at most this many Mths of all rows.
+_FREQUENT_ITEMS_ERROR = 3.5
 
 
 def buyers_by_country(warehouse: Warehouse) -> DataFrame:
@@ -55,7 +58,18 @@ def check_quantiles(warehouse: Warehouse) -> DataFrame:
 def hot_keys(sales: DataFrame, share: float = 0.005) -> DataFrame:
     """The customers, sellers, products, stores and suppliers with at least `share` of all sales.
 
-    Counts are at most a fifth of that share too low, and keys that close below it may be listed.
+    Each task keeps a frequent-items sketch per column. Counts are off by at most a fifth of the
+    share, and keys within two fifths below it may be listed as well.
     """
-    frequent = frequent_values(sales.select(*_KEY_COLUMNS), share, tolerance=share / 5)
-    return frequent.withColumnsRenamed({"column_name": "key_column", "value": "key_value"})
+    tolerance = share / 5
+    counters = math.ceil(_FREQUENT_ITEMS_ERROR / tolerance)
+    candidates = math.ceil(1 / (share - 2 * tolerance))
+    leading = sales.selectExpr(
+        "count(*) AS total_rows",
+        *[f"approx_top_k({key}, {candidates}, {counters}) AS {key}" for key in _KEY_COLUMNS],
+    )
+    return (
+        leading.unpivot("total_rows", list(_KEY_COLUMNS), "key_column", "keys")
+        .select("key_column", F.inline("keys").alias("key_value", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= F.col("total_rows") * (share - tolerance))
+    )

@@ -31,7 +31,8 @@ def identity_groups(raw: DataFrame) -> DataFrame:
         .where(F.col("users") > 1)
         .drop("users")
     )
-    edges = look_up(addressed, Lookup(shared, ["address"])).selectExpr("customer_id AS source", "target")
+    sharing = look_up(addressed, Lookup(shared, ["address"]))
+    edges = sharing.selectExpr("customer_id AS source", "target")
 
     linked = connected_components(edges).withColumnRenamed("node", "customer_id")
     groups = linked.groupBy("component").agg(

@@ -1,7 +1,6 @@
 """Ready-made analyses of a dataset.
 
-The stored warehouse has no sellers and no pets, so the analyses of these first build a warehouse
-from the raw table, under `target` or in the cluster's scratch space.
+The stored warehouse has no sellers and no pets, so the analyses of these start from the raw table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from martmill.analytics import assortment, behaviour, clusters, estimates, identity, seasons, trade
 from martmill.reports.quality import product_quality
 from martmill.sources.dataset import raw_sales, stored_warehouse
-from martmill.sources.folder import Folder
-from martmill.warehouse.build import build_warehouse
+from martmill.warehouse.build import draft_warehouse
 
 
-def seller_ranking(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def seller_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank sellers by revenue within their country."""
-    warehouse = build_warehouse(raw_sales(spark, data_dir), Folder(spark, target))
-    return trade.seller_ranking(warehouse)
+    return trade.seller_ranking(draft_warehouse(raw_sales(spark, data_dir), "dim_seller"))
 
 
-def pet_category_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def pet_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the owners of each type of pet buy."""
-    warehouse = build_warehouse(raw_sales(spark, data_dir), Folder(spark, target))
+    warehouse = draft_warehouse(raw_sales(spark, data_dir), "dim_customer", "dim_product")
     return trade.pet_category_sales(warehouse)
 
 

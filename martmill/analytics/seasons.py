@@ -7,6 +7,7 @@ from martmill.functions.dates import month_index, month_of_index, year_of_index
 from martmill.functions.money import amount_ratio
 from martmill.operators.joins import Lookup, look_up
 from martmill.operators.scratch import reusable
+from martmill.reports.totals import sums
 from martmill.warehouse import snowflake
 from martmill.warehouse.model import Warehouse
 
@@ -40,7 +41,7 @@ def seasonality(days: DataFrame) -> DataFrame:
         .agg(F.count_distinct("full_date").alias("days"))
         .withColumn("all_days", F.sum("days").over(Window.partitionBy("cycle")))
     )
-    revenues = slots.groupBy("category_name", "cycle", "slot").agg(F.sum("revenue").alias("revenue"))
+    revenues = slots.groupBy("category_name", "cycle", "slot").agg(*sums("revenue"))
     per_day = F.col("revenue") / F.col("days")
     whole = F.sum("revenue").over(Window.partitionBy("category_name", "cycle"))
     return revenues.join(F.broadcast(trading_days), ["cycle", "slot"]).select(

@@ -23,14 +23,13 @@ def key_checks(warehouse: Warehouse) -> DataFrame:
 def inventory(store: ReportStore, warehouse: Warehouse) -> DataFrame:
     """Per expected mart: whether the store has it, its rows, and the sales it covers and loses."""
     fact = warehouse["fact_sales"]
-    listed = store.tables()
-    all_sales = fact.count()
+    spark, listed, all_sales = fact.sparkSession, store.tables(), fact.count()
     # The two product marts carry no order counts, so theirs comes from the warehouse.
     (product_sales,) = products_sold(warehouse).agg(F.sum("orders_count")).first()
 
     def inspect(mart: Mart) -> DataFrame:
         is_present = mart.name in listed
-        rows = store.read(mart) if is_present else fact.sparkSession.createDataFrame([], mart.schema)
+        rows = store.read(mart) if is_present else spark.createDataFrame([], mart.schema)
         if "orders_count" in mart.schema.names:
             covered = F.sum("orders_count")
         else:

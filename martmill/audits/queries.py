@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from martmill.audits import links, published, raw, reconcile
 from martmill.publishing.publish import for_each_mart
 from martmill.publishing.sorted_store import SortedStore
+from martmill.reports.products import sharing_products_sold
 from martmill.sources.dataset import STORED_NAMES, raw_sales, stored_warehouse
 from martmill.sources.folder import Folder
 from martmill.warehouse import fact
-from martmill.warehouse.build import build_warehouse
+from martmill.warehouse.build import draft_warehouse
 
 QUARANTINE_TABLE = "rejected_sales"
 
@@ -23,24 +24,25 @@ def snowflake_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.dimension_links(stored_warehouse(spark, data_dir), STORED_NAMES)
 
 
-def row_reconcile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the warehouse and measure the raw rows and the revenue that its fact lost."""
+def row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the raw rows and the revenue that the fact built from them loses."""
     sales = raw_sales(spark, data_dir)
-    return reconcile.reconcile(sales, build_warehouse(sales, Folder(spark, target))["fact_sales"])
+    return reconcile.reconcile(sales, draft_warehouse(sales)["fact_sales"])
 
 
 def rejected_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the raw rows that the fact leaves out, and list them with every reason."""
-    sales, folder = raw_sales(spark, data_dir), Folder(spark, target)
-    dimensions = build_warehouse(sales, folder, fact.DIMENSIONS)
-    quarantine = folder.save(QUARANTINE_TABLE, fact.rejected_sales(sales, dimensions))
+    sales = raw_sales(spark, data_dir)
+    rejected = fact.rejected_sales(sales, draft_warehouse(sales))
+    quarantine = Folder(spark, target).save(QUARANTINE_TABLE, rejected)
     ids = ("id", "sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id")
     return quarantine.select(*ids, *fact.REJECTION_FLAGS)
 
 
 def mart_inventory(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Save the six marts, then check that all are there and how much of the fact each covers."""
-    warehouse, store = stored_warehouse(spark, data_dir), SortedStore(Folder(spark, target))
+    warehouse = sharing_products_sold(stored_warehouse(spark, data_dir))
+    store = SortedStore(Folder(spark, target))
     for_each_mart(warehouse, store.replace)
     return published.inventory(store, warehouse)
 

@@ -42,7 +42,8 @@ def _profile_of_type(table: DataFrame, kind: DataType) -> DataFrame:
         .agg(F.count("*").alias("rows"))
     )
     # A null that occurs in no row gives each column its line even if the table is empty.
-    blanks = table.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS position", "0 AS rows")
+    positions = table.sparkSession.range(len(names), numPartitions=1)
+    blanks = positions.selectExpr("int(id) AS position", "0 AS rows")
     rows = F.col("rows")
     length = F.length("value") if kind == TEXT else F.lit(None).cast("int")
     return (

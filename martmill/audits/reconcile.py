@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martmill.operators.sets import union_all
+from martmill.operators.tally import Counted, tally
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name, row_count` for each of the tables, empty ones included."""
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    )
+    counted = [Counted({"table_name": name}, rows) for name, rows in tables.items()]
+    return tally(counted).drop("revenue")
 
 
 def reconcile(raw: DataFrame, fact: DataFrame) -> DataFrame:

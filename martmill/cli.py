@@ -130,7 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command) -> argparse.ArgumentParser:
-        own = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        summary = command.__doc__
+        own = commands.add_parser(command.__name__, help=summary, description=summary)
         own.set_defaults(command=command)
         return own
 
@@ -148,7 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("output", help="folder for the export")
 
     own = add(query)
-    own.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
+    names = sorted(ready_made_queries())
+    own.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     own.add_argument("data", help="folder with the dataset's Parquet tables")
     own.add_argument("--output", help="write the whole result here instead of showing its start")
     return parser

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martmill.functions.text import present
-from martmill.operators.ordering import numbered
+from martmill.operators.ordering import next_number, numbered
 from martmill.operators.scratch import materialize, reusable
+from martmill.operators.sets import without_keys_of
 from martmill.publishing.keyed_store import KeyedStore
 from martmill.publishing.keys import KeyedTable
 from martmill.schemas import DOUBLE, INT, LONG, TEXT, schema_of
@@ -39,9 +40,8 @@ def upsert_products(store: KeyedStore, raw: DataFrame) -> DataFrame:
         .when(F.col("stored") == values, "unchanged")
         .otherwise("updated")
     )
-    changes = materialize(
-        incoming.join(stored, "product_id", "left").select(*PRODUCTS.schema.names, action.alias("action"))
-    )
+    compared = incoming.join(stored, "product_id", "left")
+    changes = materialize(compared.select(*PRODUCTS.schema.names, action.alias("action")))
     store.upsert(PRODUCTS, changes.where(F.col("action") != "unchanged"))
     return changes.select("product_id", "action")
 
@@ -53,12 +53,7 @@ def extend_stores(folder: Folder, raw: DataFrame) -> int:
     largest, in order of name and email.
     """
     stored = folder.read(STORE_KEYS_TABLE, STORE_KEYS)
-    largest_id = stored.agg(F.max("store_id")).first()[0] or 0
-
-    # Inside a struct, null equals null.
-    key = F.struct(*STORE_KEY).alias("key")
-    candidates = usable_stores(raw).select(*STORE_KEY).distinct().select(key)
-    unknown = reusable(candidates.join(stored.select(key), "key", "left_anti").select("key.*"))
-    additions = numbered(unknown, STORE_KEY, "store_id")
-    folder.append(STORE_KEYS_TABLE, additions.withColumn("store_id", F.col("store_id") + largest_id))
-    return largest_id + 1
+    first_id = next_number(stored, "store_id")
+    unknown = without_keys_of(usable_stores(raw).select(*STORE_KEY).distinct(), stored, STORE_KEY)
+    folder.append(STORE_KEYS_TABLE, numbered(reusable(unknown), STORE_KEY, "store_id", first_id))
+    return first_id

@@ -36,7 +36,6 @@ def merge_sales(store: KeyedStore, raw: DataFrame, delivery: int) -> None:
     Number the deliveries upwards from 1. A year skips those it has already taken, so a merge can
     be repeated after a failure without counting anything twice.
     """
-    store.recover(MERGEABLE_MONTHS)
     published = store.read(MERGEABLE_MONTHS)
     up_to_date = published.where(F.col("delivery") >= delivery)
     added = materialize(_month_totals(raw).join(up_to_date, "year", "left_anti"))

@@ -2,16 +2,15 @@
 
 import json
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martmill.audits.links import require_whole_fact
-from martmill.audits.reconcile import row_counts
 from martmill.operators.scratch import scratch_scope
-from martmill.operators.sets import union_all
+from martmill.operators.tally import Counted, tally
 from martmill.plans.settings import Targets
 from martmill.publishing.marts import MARTS
 from martmill.publishing.publish import publish_marts
@@ -31,6 +30,7 @@ class RunStatus:
 
     run_id: str
     warehouse_saved: bool = False
+    published: Sequence[str] = ()
     succeeded: bool = False
 
 
@@ -38,26 +38,20 @@ def run_etl(raw: DataFrame, targets: Targets, run_id: str | None = None) -> None
     """Build and save the warehouse, then publish the six marts from the saved tables.
 
     Any failure is raised. Every step replaces what it writes, so a failed run is simply started
-    again, with no cleaning. Under the same `run_id`, which promises the same raw rows, it reuses
-    the warehouse if that had been saved and checked.
+    again, with no cleaning. Under the same `run_id`, which promises the same raw rows, it keeps the
+    warehouse if that had been saved and checked, and the marts that had reached all stores.
     """
     run_id = run_id or uuid4().hex
-    previous = last_run(targets)
     log.info("Run %s started", run_id)
-
-    if previous and previous.run_id == run_id and previous.warehouse_saved:
-        log.info("Reusing the warehouse that this run saved earlier")
-        warehouse = open_warehouse(targets.warehouse)
+    status = last_run(targets)
+    if status and status.run_id == run_id and status.warehouse_saved:
+        log.info("Reusing the warehouse and %d marts from this run", len(status.published))
     else:
         _record(targets, RunStatus(run_id))
         log.info("Source rows: %d", raw.count())
-        warehouse = save_checked_warehouse(raw, targets.warehouse)
-    _record(targets, RunStatus(run_id, warehouse_saved=True))
-
-    publish_marts(warehouse, targets.stores)
-    log.info("Fact rows: %d", warehouse["fact_sales"].count())
-    _record(targets, RunStatus(run_id, warehouse_saved=True, succeeded=True))
-    log.info("Run %s finished", run_id)
+        save_checked_warehouse(raw, targets.warehouse)
+        status = RunStatus(run_id, warehouse_saved=True)
+    _publish(targets, status)
 
 
 def save_checked_warehouse(raw: DataFrame, store: TableStore) -> Warehouse:
@@ -81,29 +75,33 @@ def run_summary(raw: DataFrame, targets: Targets) -> DataFrame:
         ("fact_sales", open_warehouse(targets.warehouse)["fact_sales"], "total_price"),
         *[(mart.name, targets.stores["sorted"].read(mart), mart.amount) for mart in MARTS],
     ]
-    return union_all(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.sum(F.col(amount).cast("double")).alias("revenue"),
-        )
-        for name, rows, amount in amounts
-    )
+    return tally([Counted({"table_name": name}, rows, amount) for name, rows, amount in amounts])
 
 
 def target_contents(targets: Targets) -> DataFrame:
     """`target, table_name, row_count` of every warehouse table and mart that the targets list."""
-    warehouse = open_warehouse(targets.warehouse)
-    saved = [name for name in targets.warehouse.tables() if name in warehouse]
-    found = {"warehouse": {name: warehouse[name] for name in saved}}
+    warehouse, saved = open_warehouse(targets.warehouse), targets.warehouse.tables()
+    found = [("warehouse", name, warehouse[name]) for name in saved if name in warehouse]
     for target, store in targets.stores.items():
         listed = store.tables()
-        found[target] = {mart.name: store.read(mart) for mart in MARTS if mart.name in listed}
-    return union_all(
-        row_counts(tables).select(F.lit(target).alias("target"), "*")
-        for target, tables in found.items()
-        if tables
-    )
+        found += [(target, mart.name, store.read(mart)) for mart in MARTS if mart.name in listed]
+    tables = [Counted({"target": target, "table_name": name}, rows) for target, name, rows in found]
+    return tally(tables).drop("revenue")
+
+
+def _publish(targets: Targets, status: RunStatus) -> None:
+    """Publish the marts that the run still owes from the reloaded warehouse, and close the run."""
+    _record(targets, status)
+    warehouse, published = open_warehouse(targets.warehouse), list(status.published)
+    owed = [mart for mart in MARTS if mart.name not in published]
+    try:
+        publish_marts(warehouse, targets.stores, owed, lambda mart: published.append(mart.name))
+        log.info("Fact rows: %d", warehouse["fact_sales"].count())
+    except Exception:
+        _record(targets, replace(status, published=published))
+        raise
+    _record(targets, replace(status, published=published, succeeded=True))
+    log.info("Run %s finished", status.run_id)
 
 
 def _record(targets: Targets, status: RunStatus) -> None:

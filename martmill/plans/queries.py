@@ -17,7 +17,8 @@ from martmill.warehouse.model import register_views
 
 def warehouse_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build, save and check the sixteen tables, register them as views, and count their rows."""
-    warehouse = etl.save_checked_warehouse(dataset.raw_sales(spark, data_dir), Folder(spark, target))
+    raw = dataset.raw_sales(spark, data_dir)
+    warehouse = etl.save_checked_warehouse(raw, Folder(spark, target))
     register_views(warehouse)
     return row_counts(warehouse)
 

@@ -47,10 +47,9 @@ def export_key_values(warehouse: Warehouse, folder: Folder) -> DataFrame:
 def key_values(mart: Mart, rows: DataFrame) -> DataFrame:
     """One row per field of each mart row. A null is a field that the record does not have."""
     key = F.concat_ws(":", F.lit(mart.name), joined_key(*mart.grain))
-    records = rows.select(
-        key.alias("record_key"), F.array(*[_field(column) for column in mart.schema]).alias("fields")
-    )
-    fields = records.select("record_key", F.inline("fields"))
+    record = F.array(*[_field(column) for column in mart.schema])
+    # In two steps, so that the key is put together once a record rather than once a field.
+    fields = rows.withColumn("record_key", key).select("record_key", F.inline(record))
     return fields.where("text_value IS NOT NULL OR number_value IS NOT NULL")
 
 

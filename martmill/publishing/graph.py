@@ -11,6 +11,7 @@ from martmill.operators.concurrency import map_concurrently
 from martmill.operators.scratch import materialize
 from martmill.operators.sets import union_all
 from martmill.publishing import marts
+from martmill.publishing.publish import for_each_mart
 from martmill.sources.folder import Folder
 from martmill.warehouse.model import Warehouse
 
@@ -71,9 +72,8 @@ Graph = Mapping[str, DataFrame]
 
 def mart_graph(warehouse: Warehouse) -> Graph:
     """Compute the marts, and from them the categories, years and places that they mention."""
-    spark = warehouse["fact_sales"].sparkSession
-    rows = map_concurrently(spark, lambda kind: materialize(kind.mart.compute(warehouse)), MART_NODES)
-    graph = {kind.label: nodes for kind, nodes in zip(MART_NODES, rows)}
+    rows = dict(for_each_mart(warehouse, lambda mart, rows: (mart.name, materialize(rows))))
+    graph = {kind.label: rows[kind.mart.name] for kind in MART_NODES}
     for kind in MENTIONED_NODES:
         graph[kind.label] = union_all(
             graph[edge.source.label].select(*edge.columns).toDF(*kind.identity)

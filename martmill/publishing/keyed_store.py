@@ -1,26 +1,31 @@
-"""A partitioned store that holds one row per key and takes upserts."""
+"""A partitioned store that holds one row per key and takes upserts.
+
+Parquet files cannot be changed in place. So an upsert saves its rows as a change set beside the
+partitions, where they take precedence on reading, until `compact` folds them in.
+"""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martmill.functions.text import present
 from martmill.operators.joins import broadcast_if_small
 from martmill.operators.scratch import materialize
+from martmill.operators.sets import union_all
 from martmill.operators.sizing import is_scan
 from martmill.publishing.keys import KeyedTable, check_keys
 from martmill.publishing.partitioned_store import PartitionedStore
 from martmill.schemas import conform
 from martmill.sources import filesystem
+from martmill.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 
 # Kept inside a table's folder. Readers of Parquet skip names that start with an underscore.
 _REJECTED = "_rejected/rows"
-_MERGED = "_upsert/partitions"
-_UPSERT_STATE = "_upsert/state"
-_SWAPPING = "swapping"
+_CHANGES = "_changes"
+_PENDING_COUNT = "pending"
 
 
 class KeyedStore(PartitionedStore):
@@ -29,67 +34,103 @@ class KeyedStore(PartitionedStore):
     Each table takes one writer at a time.
     """
 
+    def __init__(self, folder: Folder, buckets: int | None = None, max_pending: int = 0):
+        """`max_pending` upserts may wait before the partitions are rewritten.
+
+        With none, the folder is a plain Parquet table after every upsert. Allow some where upserts
+        are small and frequent, so that they share the cost of a rewrite.
+        """
+        super().__init__(folder, buckets)
+        self.max_pending = max_pending
+
     def replace(self, table: KeyedTable, rows: DataFrame) -> int:
         """Create the table or replace all of it. Returns the number of rows set aside."""
-        rows = _computed_once(table, rows)
+        rows = conform(rows, table.schema)
+        if not is_scan(rows):
+            # The rows that are checked must be the rows that are stored.
+            rows = materialize(rows)
         rejected = check_keys(table, rows)
         super().replace(table, rows.where(present(*table.key)))
         self._set_aside(table, rows, rejected)
         return rejected
 
     def upsert(self, table: KeyedTable, rows: DataFrame) -> int:
-        """Replace the stored rows that have the same key and add the others.
+        """Replace the stored rows that have the same key and add the others, all or none.
 
-        Only the partitions that receive a row are rewritten. Their new contents are saved in full
-        before any is swapped in, so an upsert that is cut short loses nothing: the next one, or
-        `recover`, completes it. Returns the number of rows set aside.
+        Returns the number of rows set aside.
         """
         if not self.folder.exists(table.name):
             return self.replace(table, rows)
-        self.recover(table)
-        rows = _computed_once(table, rows)
-        rejected = check_keys(table, rows)
-        self._set_aside(table, rows, rejected)
+        pending = self._pending(table)
+        placed = self._placed(table, conform(rows, table.schema), self._stored_buckets(table))
+        saved = self._changes(table).save(str(pending), placed)
+        rejected = check_keys(table, saved)
+        self._set_aside(table, saved.drop(table.folder_column), rejected)
+        self._record_pending(table, pending + 1)
+        if pending >= self.max_pending:
+            self.compact(table)
+        return rejected
+
+    def compact(self, table: KeyedTable) -> None:
+        """Fold the pending upserts into the partitions that they touch, leaving the others alone.
 
-        incoming = self._placed(table, rows.where(present(*table.key)), self._stored_buckets(table))
+        The new contents of these partitions first become one more change set. So the table reads
+        the same at whatever point the rewrite is cut short.
+        """
+        change_sets = self._change_sets(table)
+        if not change_sets:
+            return
         # At most one name per folder, and Spark holds a list of all files anyway.
-        touched = [name for (name,) in incoming.select(table.folder_column).distinct().collect()]
+        touched = union_all(change_sets).agg(F.collect_set(table.folder_column)).first()[0]
         if touched:
-            stored = self._scan(table, table.name).where(F.col(table.folder_column).isin(touched))
-            keys = broadcast_if_small(incoming.select(*table.key))
-            merged = stored.join(keys, list(table.key), "left_anti").unionByName(incoming)
-            self.folder.save(f"{table.name}/{_MERGED}", merged)
-            filesystem.write_note(self.spark, self._state_path(table), _SWAPPING)
-            self._swap_in(table)
-        return rejected
-
-    def recover(self, table: KeyedTable) -> None:
-        """Complete an upsert that stopped while it was swapping partitions in, if there is one."""
-        if filesystem.read_note(self.spark, self._state_path(table)) == _SWAPPING:
-            log.warning("Completing an interrupted upsert into %s", table.name)
-            self._swap_in(table)
+            contents = self._stored(table).where(F.col(table.folder_column).isin(touched))
+            saved = self._changes(table).save(str(len(change_sets)), contents)
+            self._record_pending(table, len(change_sets) + 1)
+            self._write(table, saved, "dynamic")
+        self._record_pending(table, 0)
 
     def rejected(self, table: KeyedTable) -> DataFrame:
         """The rows set aside since the table was last replaced."""
         name = f"{table.name}/{_REJECTED}"
         if self.folder.exists(name):
             return self.folder.read(name, table.schema)
-        return self.read(table).limit(0)
+        return self.spark.createDataFrame([], table.schema)
+
+    def _stored(self, table: KeyedTable) -> DataFrame:
+        partitions, change_sets = super()._stored(table), self._change_sets(table)
+        if not change_sets:
+            return partitions
+        changed_keys = broadcast_if_small(union_all(change_sets).select(*table.key))
+        unchanged = partitions.join(changed_keys, list(table.key), "anti")
+        return unchanged.unionByName(_latest_rows(table, change_sets))
 
-    def _swap_in(self, table: KeyedTable) -> None:
-        self._write(table, self._scan(table, f"{table.name}/{_MERGED}"), "dynamic")
-        filesystem.write_note(self.spark, self._state_path(table), "done")
+    def _change_sets(self, table: KeyedTable) -> list[DataFrame]:
+        """The accepted rows of each pending upsert, oldest first."""
+        return [
+            self._changes(table).read(str(number), table.placed_schema).where(present(*table.key))
+            for number in range(self._pending(table))
+        ]
+
+    def _changes(self, table: KeyedTable) -> Folder:
+        return self.folder / table.name / _CHANGES
+
+    def _pending(self, table: KeyedTable) -> int:
+        return int(filesystem.read_note(self.spark, self._changes(table).path(_PENDING_COUNT)) or 0)
+
+    def _record_pending(self, table: KeyedTable, count: int) -> None:
+        filesystem.write_note(self.spark, self._changes(table).path(_PENDING_COUNT), str(count))
 
     def _set_aside(self, table: KeyedTable, rows: DataFrame, count: int) -> None:
         if count:
             log.warning("%s: set aside %d rows with a null in the key", table.name, count)
             self.folder.append(f"{table.name}/{_REJECTED}", rows.where(~present(*table.key)))
 
-    def _state_path(self, table: KeyedTable) -> str:
-        return self.folder.path(f"{table.name}/{_UPSERT_STATE}")
-
 
-def _computed_once(table: KeyedTable, rows: DataFrame) -> DataFrame:
-    """The rows are read several times, and those that are checked must be those that are stored."""
-    rows = conform(rows, table.schema)
-    return rows if is_scan(rows) else materialize(rows)
+def _latest_rows(table: KeyedTable, change_sets: list[DataFrame]) -> DataFrame:
+    """Each key's row from the last change set that has it. None of them has a key twice."""
+    if len(change_sets) == 1:
+        return change_sets[0]
+    versions = union_all(rows.withColumn("_set", F.lit(i)) for i, rows in enumerate(change_sets))
+    latest_first = Window.partitionBy(table.folder_column, *table.key).orderBy(F.desc("_set"))
+    aged = versions.withColumn("_age", F.row_number().over(latest_first))
+    return aged.where("_age = 1").drop("_set", "_age")

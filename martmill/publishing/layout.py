@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from martmill.operators.ordering import with_carry
 
+# Spark numbers files by task, and by count where a task writes several.
+_FILE_NUMBERS = (r"^part-(\d+)", r"[.-]c(\d+)\.")
+
 
 def stored_positions(table: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add each row's `position`, from 1 in each `within` group, and its `file_name`.
@@ -15,8 +18,7 @@ def stored_positions(table: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     the rows in them, not from sorting, so they show how the table really is stored.
     """
     name = F.col("_metadata.file_name")
-    # Spark numbers files by task, and by count where a task writes several.
-    numbers = [F.regexp_extract(name, rf"{mark}(\d+)", 1).cast("int") for mark in ("^part-", r"[.-]c(?=\d+\.)")]
+    numbers = [F.regexp_extract(name, pattern, 1).cast("int") for pattern in _FILE_NUMBERS]
     rows = table.select(
         "*",
         name.alias("file_name"),

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from martmill.operators.sizing import is_small
 from martmill.publishing.keys import KeyedTable
@@ -33,7 +32,7 @@ class PartitionedStore:
 
     def read(self, table: KeyedTable) -> DataFrame:
         """All stored rows."""
-        return self._scan(table, table.name).select(*table.schema.names)
+        return self._stored(table).select(*table.schema.names)
 
     def read_partition(self, table: KeyedTable, value: str | int) -> DataFrame:
         """The rows with exactly this value in the partition column, in key order.
@@ -43,7 +42,7 @@ class PartitionedStore:
         wanted = F.lit(value).cast(table.schema[table.partition_column].dataType)
         folder = _folder_name(table, wanted, self._stored_buckets(table))
         return (
-            self._scan(table, table.name)
+            self._stored(table)
             .where(F.col(table.folder_column) == folder)
             .where(F.col(table.partition_column) == wanted)
             .select(*table.schema.names)
@@ -54,9 +53,9 @@ class PartitionedStore:
         """The names of the completely written tables."""
         return self.folder.tables()
 
-    def _scan(self, table: KeyedTable, name: str) -> DataFrame:
-        schema = StructType([*table.schema, StructField(table.folder_column, TEXT)])
-        return self.folder.read(name, schema)
+    def _stored(self, table: KeyedTable) -> DataFrame:
+        """The table's rows with the name of each one's partition."""
+        return self.folder.read(table.name, table.placed_schema)
 
     def _placed(self, table: KeyedTable, rows: DataFrame, buckets: int) -> DataFrame:
         folder = _folder_name(table, F.col(table.partition_column), buckets)

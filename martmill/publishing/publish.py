@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from martmill.operators.concurrency import map_concurrently
 from martmill.operators.scratch import materialize, scratch_scope
-from martmill.operators.sets import union_all
+from martmill.operators.tally import Counted, tally
 from martmill.publishing.marts import MARTS, Mart
+from martmill.reports.products import sharing_products_sold
 from martmill.warehouse.model import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ class Publication:
 
     mart: Mart
     store_name: str
-    rows: DataFrame
+    store: ReportStore
     rejected_rows: int
 
 
@@ -48,26 +49,28 @@ def for_each_mart(
     marts: Sequence[Mart] = MARTS,
 ) -> list[Result]:
     """Compute the marts side by side and hand each, with its rows, to `work`."""
-    spark = warehouse["fact_sales"].sparkSession
-    return map_concurrently(spark, lambda mart: work(mart, mart.compute(warehouse)), marts)
+    spark, shared = warehouse["fact_sales"].sparkSession, sharing_products_sold(warehouse)
+    return map_concurrently(spark, lambda mart: work(mart, mart.compute(shared)), marts)
 
 
 def publish_marts(
-    warehouse: Warehouse, stores: Mapping[str, ReportStore], marts: Sequence[Mart] = MARTS
+    warehouse: Warehouse,
+    stores: Mapping[str, ReportStore],
+    marts: Sequence[Mart] = MARTS,
+    on_published: Callable[[Mart], None] = lambda mart: None,
 ) -> list[Publication]:
     """Replace the marts in each of the named stores, in the order given.
 
     Nothing depends on what a store held before, so after a failure it is enough to call this again.
+    `on_published` hears of each mart that has reached all stores, and so need not be repeated.
     """
 
     def publish(mart: Mart, rows: DataFrame) -> list[Publication]:
         rows = materialize(rows)
         rejected = {name: store.replace(mart, rows) for name, store in stores.items()}
         log.info("Published %s: %d rows", mart.name, rows.count())
-        return [
-            Publication(mart, name, store.read(mart), rejected[name])
-            for name, store in stores.items()
-        ]
+        on_published(mart)
+        return [Publication(mart, name, store, rejected[name]) for name, store in stores.items()]
 
     with scratch_scope(warehouse["fact_sales"].sparkSession):
         return [each for done in for_each_mart(warehouse, publish, marts) for each in done]
@@ -75,13 +78,10 @@ def publish_marts(
 
 def publication_summary(publications: Sequence[Publication]) -> DataFrame:
     """Per mart and store: the rows and the revenue found there, and the rows it rejected."""
-    return union_all(
-        each.rows.agg(
-            F.lit(each.mart.name).alias("report"),
-            F.lit(each.store_name).alias("store"),
-            F.count("*").alias("row_count"),
-            F.sum(each.mart.amount).alias("revenue"),
-            F.lit(each.rejected_rows).cast("long").alias("rejected_rows"),
-        )
-        for each in publications
-    )
+
+    def counted(each: Publication) -> Counted:
+        labels = {"report": each.mart.name, "store": each.store_name, "lost": each.rejected_rows}
+        return Counted(labels, each.store.read(each.mart), each.mart.amount)
+
+    lines = tally([counted(each) for each in publications])
+    return lines.withColumn("rejected_rows", F.col("lost").cast("long")).drop("lost")

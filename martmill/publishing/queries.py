@@ -9,7 +9,13 @@ from martmill.operators.scratch import materialize
 from martmill.publishing import exports, graph
 from martmill.publishing.keyed_store import KeyedStore
 from martmill.publishing.layout import stored_positions
-from martmill.publishing.marts import CUSTOMER_SALES, PRODUCT_QUALITY, PRODUCT_SALES, TIME_SALES, Mart
+from martmill.publishing.marts import (
+    CUSTOMER_SALES,
+    PRODUCT_QUALITY,
+    PRODUCT_SALES,
+    TIME_SALES,
+    Mart,
+)
 from martmill.publishing.publish import publication_summary, publish_marts
 from martmill.publishing.sorted_store import SortedDatabaseStore, SortedStore
 from martmill.sources.database import Connection, Database
@@ -89,13 +95,17 @@ def mart_edges(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return graph.export_edges(nodes, Folder(spark, target))
 
 
-def _in_sorted_store(spark: SparkSession, data_dir: str, target: str | None, mart: Mart) -> DataFrame:
+def _in_sorted_store(
+    spark: SparkSession, data_dir: str, target: str | None, mart: Mart
+) -> DataFrame:
     store = SortedStore(Folder(spark, target))
     store.replace(mart, mart.compute(stored_warehouse(spark, data_dir)))
     return store.read(mart)
 
 
-def _in_keyed_store(spark: SparkSession, data_dir: str, target: str | None, mart: Mart) -> KeyedStore:
+def _in_keyed_store(
+    spark: SparkSession, data_dir: str, target: str | None, mart: Mart
+) -> KeyedStore:
     store = KeyedStore(Folder(spark, target))
     store.replace(mart, mart.compute(stored_warehouse(spark, data_dir)))
     return store

@@ -1,19 +1,26 @@
 """The product mart: what sells, by product name and category."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martmill.functions.statistics import weighted_mean
 from martmill.operators.ordering import ranked, top_ranked
+from martmill.operators.scratch import materialize
 from martmill.reports.totals import sums, totals_with
 from martmill.warehouse import snowflake
-from martmill.warehouse.model import Warehouse
+from martmill.warehouse.model import LazyWarehouse, Warehouse
 
 GRAIN = ("product_name", "category_name")
 
+_PRODUCTS_SOLD = "products_sold"
+
 
 def products_sold(warehouse: Warehouse) -> DataFrame:
     """One row per product id that has sales and a category, with its orders, units and revenue."""
+    if _PRODUCTS_SOLD in warehouse:
+        return warehouse[_PRODUCTS_SOLD]
     return totals_with(
         warehouse["fact_sales"],
         snowflake.products(warehouse, "product_name", "rating", "reviews"),
@@ -22,6 +29,12 @@ def products_sold(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def sharing_products_sold(warehouse: Warehouse) -> Warehouse:
+    """The warehouse, set to compute `products_sold` once for all the reports that start from it."""
+    shared = LazyWarehouse([_PRODUCTS_SOLD], lambda _: materialize(products_sold(warehouse)))
+    return ChainMap(warehouse, shared)
+
+
 def product_totals(warehouse: Warehouse) -> DataFrame:
     """The mart without its rank. Products that share name and category merge.
 

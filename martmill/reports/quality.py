@@ -40,9 +40,8 @@ def rating_extremes(quality: DataFrame) -> DataFrame:
 
 def rating_correlation(quality: DataFrame) -> DataFrame:
     """The correlation of rating and units sold across products, per category and over all."""
-    pairs = reusable(
-        quality.select("category_name", "rating", "total_sold").where(present("rating", "total_sold"))
-    )
+    rated_and_sold = quality.where(present("rating", "total_sold"))
+    pairs = reusable(rated_and_sold.select("category_name", "rating", "total_sold"))
     measures = [
         F.count("*").alias("products_count"),
         correlation_or_zero("rating", "total_sold").alias("correlation"),

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martmill.operators.joins import broadcast_if_small
-
 _AGGREGATES = {
     "orders_count": "count(*)",
     "priced_orders": "count(total_price)",
@@ -28,8 +26,12 @@ def totals_by(sales: DataFrame, key: Sequence[str], measures: Sequence[str] = RE
 def totals_with(
     sales: DataFrame, dimension: DataFrame, key: str, measures: Sequence[str] = REVENUE
 ) -> DataFrame:
-    """The dimension's rows that have sales, with their measures. Both sides have one row a key."""
-    return totals_by(sales, [key], measures).join(broadcast_if_small(dimension), key)
+    """The dimension's rows that have sales, with their measures.
+
+    Both sides have one row a key, and the totals are partitioned by it already. So only the
+    dimension moves, once, which costs less than sending all of it to every executor.
+    """
+    return totals_by(sales, [key], measures).join(dimension.hint("merge"), key)
 
 
 def sums(*measures: str) -> list[Column]:

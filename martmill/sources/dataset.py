@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martmill import schemas
-from martmill.warehouse.model import OpenedWarehouse, Warehouse
+from martmill.warehouse.model import LazyWarehouse, Warehouse
 
 # What a dataset folder calls the tables of its stored warehouse.
 STORED_NAMES = {
@@ -33,7 +33,7 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The fact and the nine dimensions that the reports read."""
-    return OpenedWarehouse(
+    return LazyWarehouse(
         STORED_NAMES,
         lambda table: _read(spark, data_dir, STORED_NAMES[table], schemas.WAREHOUSE[table]),
     )

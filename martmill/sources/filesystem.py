@@ -19,14 +19,21 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text file, replacing its earlier content."""
+    """Write a short text file. It takes the place of an earlier one only when it is complete."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, True)
+    draft = location.suffix(".draft")
+    stream = system.create(draft, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
 
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(system.makeQualified(draft), system.makeQualified(location), options)
+
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a short text file; empty if there is none."""

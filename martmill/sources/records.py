@@ -127,4 +127,5 @@ def _field_fault(value: Column, rule: Column) -> Column:
     too_long = F.format_string("%s: over %d characters", rule.column_name, rule.characters)
     unreadable = F.format_string("%s: not a valid %s", rule.column_name, rule.kind)
     text_fault = F.when(F.length(value) > rule.characters, too_long)
-    return F.when(rule.kind == "string", text_fault).when(value.isNotNull() & ~is_number, unreadable)
+    number_fault = F.when(value.isNotNull() & ~is_number, unreadable)
+    return F.when(rule.kind == "string", text_fault).otherwise(number_fault)

@@ -23,6 +23,9 @@ from martmill.streaming.batches import start_batches
 from martmill.warehouse import entities, snowflake
 from martmill.warehouse.model import Warehouse
 
+# A micro-batch writes only the keys that it changed. This many share one rewrite of the table.
+_BATCHES_PER_REWRITE = 16
+
 CUSTOMER_TOTALS = KeyedTable(
     name="customer_totals",
     schema=schema_of(
@@ -70,7 +73,7 @@ def keep_customer_totals(
 ) -> StreamingQuery:
     """Keep `CUSTOMER_TOTALS` current in a `KeyedStore` on the folder, from arriving fact rows."""
     customers = broadcast_if_small(reusable(snowflake.with_country(warehouse, "dim_customer")))
-    store = KeyedStore(folder)
+    store = KeyedStore(folder, max_pending=_BATCHES_PER_REWRITE)
 
     def upsert(changed: DataFrame, _: int) -> None:
         rows = changed.join(customers, "customer_id").withColumns(
@@ -86,7 +89,7 @@ def keep_first_sellers(raw: DataFrame, folder: Folder, every: str | None = None)
 
     The winner is the one that a rebuild would pick: a row with a lower id replaces the kept one.
     """
-    store = KeyedStore(folder)
+    store = KeyedStore(folder, max_pending=_BATCHES_PER_REWRITE)
 
     def upsert(changed: DataFrame, _: int) -> None:
         store.upsert(FIRST_SELLERS, changed)

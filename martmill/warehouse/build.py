@@ -1,6 +1,7 @@
 """Building the warehouse from the raw table, or adding new raw sales to one, and saving it."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -13,9 +14,9 @@ from martmill.operators.concurrency import SparkThreads
 from martmill.operators.ordering import next_number, numbered
 from martmill.operators.scratch import materialize, reusable, scratch_scope
 from martmill.operators.sets import without_keys_of
-from martmill.sources.folder import TableStore
+from martmill.sources.folder import Folder, TableStore
 from martmill.warehouse import entities, fact, values
-from martmill.warehouse.model import OpenedWarehouse, Warehouse
+from martmill.warehouse.model import LazyWarehouse, Warehouse, key_column
 
 log = logging.getLogger(__name__)
 
@@ -104,14 +105,15 @@ def build_warehouse(
     """
     wanted = _with_needs(tables)
     builds: dict[str, Future[DataFrame]] = {}
-    saved = OpenedWarehouse(wanted, lambda name: builds[name].result())
+    saved = LazyWarehouse(wanted, lambda name: builds[name].result())
 
     def build(name: str) -> DataFrame:
         existing = onto[name] if onto else None
         if name in _DIMENSIONS:
-            rows = _dimension_rows(name, raw, saved, existing)
+            rows = _with_ids(name, _linked_rows(name, raw, saved), existing)
         else:
-            rows = fact.sales(raw, saved, next_number(existing, "sale_id") if onto else 1)
+            first_id = next_number(existing, "sale_id") if onto else 1
+            rows = fact.numbered_sales(fact.matched_sales(raw, saved), first_id)
         table = store.save(name, schemas.conform(rows, schemas.WAREHOUSE[name]))
         log.info("Saved %s", name)
         return existing.unionByName(table) if onto else table
@@ -123,21 +125,46 @@ def build_warehouse(
     return dict(saved)
 
 
-def _dimension_rows(
-    name: str, raw: DataFrame, saved: Warehouse, existing: DataFrame | None
-) -> DataFrame:
+def draft_warehouse(raw: DataFrame, *in_full: str) -> Warehouse:
+    """Just enough of the warehouse for one question about the raw table, in scratch space.
+
+    The dimensions named, and those they depend on, are built in full. Of the others in the fact
+    there are only the ids and the columns that a sale is matched by, which takes neither winning
+    rows nor locations. All ids are those of a full build. The fact is neither numbered nor saved.
+    """
+
+    def keys_only(name: str) -> DataFrame:
+        dimension = _DIMENSIONS[name]
+        return materialize(_with_ids(name, dimension.gather(raw).select(*dimension.identity)))
+
+    spark = raw.sparkSession
+    others = [name for name in fact.DIMENSIONS if name not in _with_needs(in_full)]
+    with SparkThreads(spark, len(others)) as threads:
+        keys = threads.map(keys_only, others)
+        dimensions = {**build_warehouse(raw, Folder(spark), in_full), **dict(zip(others, keys))}
+    sales = LazyWarehouse(["fact_sales"], lambda _: fact.matched_sales(raw, dimensions))
+    return ChainMap(dimensions, sales)
+
+
+def _linked_rows(name: str, raw: DataFrame, saved: Warehouse) -> DataFrame:
+    """The dimension's rows with all its columns, but for a key that is yet to be handed out."""
     dimension = _DIMENSIONS[name]
-    key, *columns = schemas.WAREHOUSE[name].names
     rows = dimension.gather(raw)
     if dimension.link:
         rows = dimension.link(materialize(rows), saved)
+    return rows.select(*[each for each in schemas.WAREHOUSE[name].names if each in rows.columns])
+
+
+def _with_ids(name: str, rows: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The rows that the `existing` dimension lacks, numbered unless they bring their own key."""
+    key, identity = key_column(name), _DIMENSIONS[name].identity
     if existing is not None:
-        rows = without_keys_of(rows, existing, dimension.identity)
-    if key in dimension.identity:
+        rows = without_keys_of(rows, existing, identity)
+    if key in identity:
         return rows
     first = 1 if existing is None else next_number(existing, key)
     # Most dimensions are far smaller than their source, which shows once they are written out.
-    return numbered(reusable(rows.select(*columns)), dimension.identity, key, first=first)
+    return numbered(reusable(rows), identity, key, first=first)
 
 
 def _with_needs(tables: Iterable[str]) -> list[str]:

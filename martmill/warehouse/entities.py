@@ -108,13 +108,13 @@ def link_firms(firms: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def first_products(raw: DataFrame) -> DataFrame:
     """The winning values of each product id with both categories, a brand and both dates."""
-    days = {day: parse_date(f"product_{day}") for day in ("release_date", "expiry_date")}
+    days = ("release_date", "expiry_date")
     described = raw.where(filled("product_category", "pet_category", "product_brand"))
-    # Rows without both dates lose to all others. Filtering them out would parse every date twice.
-    dated = described.withColumns(days).withColumn("undated", ~present(*days))
-    rows = dated.selectExpr(
+    # Without the generator, Spark would parse each date once for the filter and once for the row.
+    parsed = F.inline(F.array(F.struct(*[parse_date(f"product_{day}").alias(day) for day in days])))
+    usable = described.select("*", parsed).where(present(*days))
+    rows = usable.selectExpr(
         "sale_product_id AS product_id",
-        "undated",
         "id",
         "product_name",
         "product_category AS category",
@@ -131,7 +131,7 @@ def first_products(raw: DataFrame) -> DataFrame:
         "product_reviews AS reviews",
         *days,
     )
-    return first_per_key(rows, ["product_id"]).where("NOT undated").drop("undated")
+    return first_per_key(rows, ["product_id"])
 
 
 def link_products(products: DataFrame, warehouse: Warehouse) -> DataFrame:

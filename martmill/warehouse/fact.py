@@ -70,13 +70,16 @@ def resolve_sales(raw: DataFrame, dimensions: Warehouse) -> DataFrame:
     return look_up(raw, *lookups, how="left").withColumns(added)
 
 
-def sales(raw: DataFrame, warehouse: Warehouse, first_id: int = 1) -> DataFrame:
-    """The fact: every raw row, repeats included, that matches all six dimensions, numbered."""
+def matched_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The fact without sale ids: each raw row, repeats included, that matches all dimensions."""
     resolved = resolve_sales(raw.select(*SALE_COLUMNS), warehouse)
-    matched = resolved.where(present(*REJECTION_FLAGS.values())).select("date_id", *_SALE_ORDER)
-    return numbered(
-        matched, _SALE_ORDER, "sale_id", first=first_id, drop=["id", "sale_date", "product_name"]
-    )
+    return resolved.where(present(*REJECTION_FLAGS.values())).select("date_id", *_SALE_ORDER)
+
+
+def numbered_sales(matched: DataFrame, first_id: int = 1) -> DataFrame:
+    """The fact: the `matched_sales` with consecutive sale ids."""
+    only_for_order = ["id", "sale_date", "product_name"]
+    return numbered(matched, _SALE_ORDER, "sale_id", first=first_id, drop=only_for_order)
 
 
 def rejected_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:

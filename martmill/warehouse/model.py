@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -11,31 +12,30 @@ from martmill.sources.folder import TableStore
 Warehouse = Mapping[str, DataFrame]
 
 
-class OpenedWarehouse(Mapping[str, DataFrame]):
-    """Opens each table on first use, so that a job lists only the files that it reads."""
+class LazyWarehouse(Mapping[str, DataFrame]):
+    """Gets each table on first use, and once only, however many threads ask for it."""
 
-    def __init__(self, names: Iterable[str], read: Callable[[str], DataFrame]):
-        self._names = tuple(names)
-        self._read = cache(read)
+    def __init__(self, names: Iterable[str], get: Callable[[str], DataFrame]):
+        self._locks = {name: Lock() for name in names}
+        self._get = cache(get)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            raise KeyError(name)
-        return self._read(name)
+        with self._locks[name]:
+            return self._get(name)
 
     def __contains__(self, name: object) -> bool:
-        return name in self._names
+        return name in self._locks
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._names)
+        return iter(self._locks)
 
     def __len__(self) -> int:
-        return len(self._names)
+        return len(self._locks)
 
 
 def open_warehouse(store: TableStore) -> Warehouse:
-    """The sixteen tables that an earlier build saved in the store."""
-    return OpenedWarehouse(schemas.WAREHOUSE, lambda name: store.read(name, schemas.WAREHOUSE[name]))
+    """The sixteen tables that an earlier build saved. A job lists only the files that it reads."""
+    return LazyWarehouse(schemas.WAREHOUSE, lambda name: store.read(name, schemas.WAREHOUSE[name]))
 
 
 def register_views(warehouse: Warehouse) -> None:

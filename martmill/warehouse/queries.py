@@ -1,7 +1,7 @@
 """Ready-made builds from a dataset's raw table.
 
-Each saves its table, and the tables it depends on, under `target` and returns it as read back.
-Without a target they go to the cluster's scratch space.
+Each saves its table under `target`, by default in the cluster's scratch space, and returns it as
+read back. A dimension is saved together with the dimensions that it points to.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from martmill.operators.sets import union_all
 from martmill.sources.dataset import raw_sales
 from martmill.sources.folder import Folder
-from martmill.warehouse.build import build_warehouse
+from martmill.warehouse.build import build_warehouse, draft_warehouse
+from martmill.warehouse.fact import numbered_sales
 from martmill.warehouse.values import VALUE_LISTS
 
 
@@ -75,7 +76,8 @@ def dim_product(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def fact_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the fact: the raw sales that match all six dimensions, with ids from 1."""
-    return _build(spark, data_dir, target, "fact_sales")
+    matched = draft_warehouse(raw_sales(spark, data_dir))["fact_sales"]
+    return Folder(spark, target).save("fact_sales", numbered_sales(matched))
 
 
 def _build(spark: SparkSession, data_dir: str, target: str | None, table: str) -> DataFrame:

@@ -27,18 +27,15 @@ def locations(warehouse: Warehouse, *columns: str) -> DataFrame:
 
 def with_country(warehouse: Warehouse, table: str, *columns: str) -> DataFrame:
     """Customers, sellers, stores or suppliers with the `country` of their location."""
-    rows = warehouse[table].select(key_column(table), "location_id", *columns)
-    return look_up(rows, Lookup(locations(warehouse), ["location_id"])).drop("location_id")
+    return _located(warehouse, warehouse[table].select(key_column(table), "location_id", *columns))
 
 
 def stores(warehouse: Warehouse, *columns: str) -> DataFrame:
     """Stores with `country` and `city`. A store without a known city stays, in 'Unknown'."""
-    places = look_up(locations(warehouse, "city_id"), by_id(warehouse, "dim_city", "city"), how="left")
-    places = places.select(
-        "location_id", F.coalesce("city", F.lit(UNKNOWN_CITY)).alias("city"), "country"
-    )
     rows = warehouse["dim_store"].select("store_id", "location_id", *columns)
-    return look_up(rows, Lookup(places, ["location_id"])).drop("location_id")
+    cities = by_id(warehouse, "dim_city", "city")
+    placed = look_up(_located(warehouse, rows, "city_id"), cities, how="left")
+    return placed.withColumn("city", F.coalesce("city", F.lit(UNKNOWN_CITY))).drop("city_id")
 
 
 def products(warehouse: Warehouse, *columns: str) -> DataFrame:
@@ -54,3 +51,10 @@ def pets(warehouse: Warehouse) -> DataFrame:
         by_id(warehouse, "dim_pet_type", "type"),
         by_id(warehouse, "dim_pet_breed", "breed"),
     ).select("pet_id", "type", "breed")
+
+
+def _located(warehouse: Warehouse, rows: DataFrame, *columns: str) -> DataFrame:
+    """Replace `location_id` by the location's `country` and its other columns asked for."""
+    placed = look_up(rows, by_id(warehouse, "dim_location", "country_id", *columns))
+    named = look_up(placed, by_id(warehouse, "dim_country", "country"))
+    return named.drop("location_id", "country_id")
