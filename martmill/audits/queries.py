@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martmill.audits import links, published, raw, reconcile
+from martmill.audits import links, published, raw, reconcile, repeats
 from martmill.publishing.publish import for_each_mart
 from martmill.publishing.sorted_store import SortedStore
 from martmill.reports.products import sharing_products_sold
-from martmill.sources.dataset import STORED_NAMES, raw_sales, stored_warehouse
+from martmill.sources.dataset import STORED_NAMES, delivered_files, raw_sales, stored_warehouse
 from martmill.sources.folder import Folder
 from martmill.warehouse import fact
 from martmill.warehouse.build import draft_warehouse
@@ -60,3 +60,15 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customer, seller and product ids whose raw rows disagree."""
     return raw.key_conflicts(raw_sales(spark, data_dir))
+
+
+def csv_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that were delivered again under another name."""
+    return repeats.repeated_files(delivered_files(spark, data_dir))
+
+
+def raw_repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the raw sales that have exact copies, and the revenue that the copies add."""
+    ids = ("id", "sale_date", "sale_customer_id", "sale_product_id")
+    repeated = repeats.repeated_sales(raw_sales(spark, data_dir))
+    return repeated.select(*ids, "copies", "repeated_revenue")

@@ -5,26 +5,30 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martmill.audits import links, published, reconcile
 from martmill.operators.scratch import scratch_scope
 from martmill.plans import etl
 from martmill.plans.settings import open_targets, read_source
 from martmill.publishing import exports, graph
+from martmill.publishing.marts import MARTS
 from martmill.ready_made import ready_made_queries
+from martmill.reports.products import sharing_products_sold
+from martmill.schemas import RAW_SALES
 from martmill.session import start_session
 from martmill.sources import csv
 from martmill.sources.files import read_files, read_records
-from martmill.sources.folder import Folder
+from martmill.sources.folder import BatchFolder, Folder
 from martmill.streaming.ingest import ingest_files
-from martmill.warehouse.model import open_warehouse
+from martmill.warehouse.model import open_warehouse, register_views
 
 log = logging.getLogger("martmill")
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _SHOWN_ROWS = 50
+_OUTPUT_HELP = "write the whole result here as Parquet instead of showing its start"
 
 
 class VerificationError(RuntimeError):
@@ -47,8 +51,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the raw table by the sound files among those delivered."""
-    loaded = csv.load_records(read_records(spark, args.files), _raw_folder(spark, args))
+    """Put the sound files of a delivery into the raw table, replacing one of the same name."""
+    batch = BatchFolder(_raw_folder(spark, args), args.name)
+    loaded = csv.load_records(read_records(spark, args.files), batch)
     loaded.report.where("NOT accepted").show(_SHOWN_ROWS, truncate=False)
 
 
@@ -59,11 +64,16 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the warehouse from the raw table and publish the six marts."""
-    raw = read_source(spark, _raw_folder(spark, args).path(csv.RAW_TABLE))
-    targets = open_targets(_home(spark, args))
+    """Build the warehouse from the whole raw table and publish the six marts."""
+    raw, targets = _raw_table(spark, args), open_targets(_home(spark, args))
     etl.run_etl(raw, targets, args.run_id)
-    etl.run_summary(raw, targets).show(truncate=False)
+    etl.run_summary(raw, targets).orderBy("table_name").show(truncate=False)
+
+
+def add(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add one loaded delivery to the warehouse, keeping all ids, and publish the six marts."""
+    raw = BatchFolder(_raw_folder(spark, args), args.name).read(csv.RAW_TABLE, RAW_SALES)
+    etl.run_delivery(raw, open_targets(_home(spark, args)), args.name)
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,9 +82,8 @@ def verify(spark: SparkSession, args: argparse.Namespace) -> None:
     status = etl.last_run(targets)
     if not (status and status.succeeded):
         raise VerificationError("The last run did not finish")
-    warehouse = open_warehouse(targets.warehouse)
-    raw = read_source(spark, _raw_folder(spark, args).path(csv.RAW_TABLE))
-    reconcile.reconcile(raw, warehouse["fact_sales"]).show()
+    warehouse = sharing_products_sold(open_warehouse(targets.warehouse))
+    reconcile.reconcile(_raw_table(spark, args), warehouse["fact_sales"]).show()
 
     links.require_whole_fact(warehouse)
     broken = links.dimension_links(warehouse).where("broken_rows > 0")
@@ -102,11 +111,22 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
         graph.export_edges(nodes, folder)
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL over the warehouse tables and the published marts, under their names."""
+    targets = open_targets(_home(spark, args))
+    register_views(open_warehouse(targets.warehouse))
+    register_views({mart.name: targets.stores[args.store].read(mart) for mart in MARTS})
+    _deliver(spark.sql(args.statement), args.output)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a dataset folder."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(ready_made_queries()[args.name](spark, args.data), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(_SHOWN_ROWS, truncate=False)
 
@@ -119,6 +139,16 @@ def _raw_folder(spark: SparkSession, args: argparse.Namespace) -> Folder:
     return _home(spark, args) / "raw"
 
 
+def _raw_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_source(spark, _raw_folder(spark, args).path(csv.RAW_TABLE))
+
+
+def _delivery_name(text: str) -> str:
+    if text.isdigit():
+        raise argparse.ArgumentTypeError("plain numbers are kept for the batches of ingest")
+    return text
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martmill", description=__doc__)
     parser.add_argument(
@@ -129,28 +159,36 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Command) -> argparse.ArgumentParser:
+    def parser_of(command: Command) -> argparse.ArgumentParser:
         summary = command.__doc__
         own = commands.add_parser(command.__name__, help=summary, description=summary)
         own.set_defaults(command=command)
         return own
 
-    add(load).add_argument("files", help="folder or glob of CSV files")
+    own = parser_of(load)
+    own.add_argument("files", help="folder or glob of CSV files")
+    own.add_argument("--name", type=_delivery_name, default="initial", help="the delivery's name")
 
-    own = add(ingest)
+    own = parser_of(ingest)
     own.add_argument("files", help="folder or glob of CSV files")
     own.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
 
-    add(run).add_argument("--run-id", help="repeat an id to resume that run after a failure")
-    add(verify)
+    parser_of(run).add_argument("--run-id", help="repeat an id to resume that run after a failure")
+    parser_of(add).add_argument("name", help="a delivery loaded since the last full run")
+    parser_of(verify)
 
-    own = add(export)
+    own = parser_of(export)
     own.add_argument("shape", choices=["documents", "key-values", "graph"])
     own.add_argument("output", help="folder for the export")
 
-    own = add(query)
+    own = parser_of(sql)
+    own.add_argument("statement")
+    own.add_argument("--store", choices=["sorted", "keyed"], default="sorted", help="whose marts")
+    own.add_argument("--output", help=_OUTPUT_HELP)
+
+    own = parser_of(query)
     names = sorted(ready_made_queries())
     own.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     own.add_argument("data", help="folder with the dataset's Parquet tables")
-    own.add_argument("--output", help="write the whole result here instead of showing its start")
+    own.add_argument("--output", help=_OUTPUT_HELP)
     return parser

@@ -1,4 +1,4 @@
-"""Ready-made merges of a dataset's raw sales into its stored warehouse.
+"""Ready-made merges of a dataset's newer sales into tables made from its older ones.
 
 The dataset itself is never changed: each works on a copy under `target`, or in scratch space.
 """
@@ -6,11 +6,16 @@ The dataset itself is never changed: each works on a copy under `target`, or in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martmill.audits.reconcile import row_counts
 from martmill.incremental import dimensions, months
+from martmill.incremental.deliveries import add_delivery
+from martmill.operators.scratch import materialize
 from martmill.publishing.keyed_store import KeyedStore
 from martmill.publishing.marts import TIME_SALES
-from martmill.sources.dataset import raw_sales, stored_warehouse
+from martmill.sources import csv
+from martmill.sources.dataset import delivered_files, raw_sales, stored_warehouse
 from martmill.sources.folder import Folder
+from martmill.warehouse.build import build_warehouse
 
 
 def dim_product_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -38,3 +43,15 @@ def time_report_late_merge(
     months.publish_months(store, stored_warehouse(spark, data_dir))
     months.merge_sales(store, raw_sales(spark, data_dir), delivery=1)
     return store.read(months.MERGEABLE_MONTHS).select(*TIME_SALES.schema.names, "added_orders")
+
+
+def warehouse_extend(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Add the delivered files to the raw table's warehouse, and count what each table gains."""
+    home = Folder(spark, target)
+    stored = build_warehouse(raw_sales(spark, data_dir), home / "warehouse")
+    before = materialize(row_counts(stored).withColumnRenamed("row_count", "stored_rows"))
+    load = csv.load_files(delivered_files(spark, data_dir), home / "delivery")
+    extended = add_delivery(home / "warehouse", load.sales, "csv_files")
+    return before.join(row_counts(extended), "table_name").selectExpr(
+        "table_name", "stored_rows", "row_count - stored_rows AS added_rows"
+    )

@@ -9,13 +9,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from martmill.audits.links import require_whole_fact
+from martmill.incremental.deliveries import add_delivery
 from martmill.operators.scratch import scratch_scope
 from martmill.operators.tally import Counted, tally
 from martmill.plans.settings import Targets
 from martmill.publishing.marts import MARTS
 from martmill.publishing.publish import publish_marts
 from martmill.sources import filesystem
-from martmill.sources.folder import TableStore
+from martmill.sources.folder import Folder, TableStore
 from martmill.warehouse.build import build_warehouse
 from martmill.warehouse.model import Warehouse, open_warehouse
 
@@ -54,6 +55,19 @@ def run_etl(raw: DataFrame, targets: Targets, run_id: str | None = None) -> None
     _publish(targets, status)
 
 
+def run_delivery(raw: DataFrame, targets: Targets, name: str) -> None:
+    """Add a named delivery of raw sales to the saved warehouse, then publish the six marts again.
+
+    Repeating it, after a failure or not, adds nothing twice. The warehouse must be in a folder.
+    """
+    if not isinstance(targets.warehouse, Folder):
+        raise ValueError("Only a warehouse in a folder can be extended")
+    status = RunStatus(f"{name}-{uuid4().hex}")
+    _record(targets, status)
+    add_delivery(targets.warehouse, raw, name)
+    _publish(targets, replace(status, warehouse_saved=True))
+
+
 def save_checked_warehouse(raw: DataFrame, store: TableStore) -> Warehouse:
     """Build all sixteen tables, and fail unless each saved fact row matches all six dimensions."""
     with scratch_scope(raw.sparkSession):

@@ -15,13 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from martmill import schemas
-from martmill.operators.scratch import materialize
 from martmill.publishing.catalog_store import CatalogStore
 from martmill.publishing.keyed_store import KeyedStore
 from martmill.publishing.publish import ReportStore
 from martmill.publishing.sorted_store import SortedDatabaseStore, SortedStore
 from martmill.sources.csv import RAW_TABLE
-from martmill.sources.database import Connection, Database
+from martmill.sources.database import Connection, Database, StagedDatabase
 from martmill.sources.folder import Folder, TableStore
 
 Environment = Mapping[str, str]
@@ -37,20 +36,22 @@ class Targets:
 
 
 def read_source(spark: SparkSession, default_path: str, env: Environment = os.environ) -> DataFrame:
-    """The raw table. From a database, `MARTMILL_SOURCE_TABLE` is copied to scratch space first.
+    """The raw table.
 
-    A build reads the raw table a dozen times. The copy spares the database all but one of these,
-    and makes sure that each sees the same rows.
+    In a database it is `MARTMILL_SOURCE_TABLE`, sliced by `MARTMILL_SOURCE_RANGE_COLUMN` if set.
     """
     place = _place(spark, "MARTMILL_SOURCE", default_path, env)
     if isinstance(place, Database):
-        return materialize(place.read(env.get("MARTMILL_SOURCE_TABLE", RAW_TABLE), schemas.RAW_SALES))
-    return spark.read.schema(schemas.RAW_SALES).parquet(place.root)
+        source = StagedDatabase(place, env.get("MARTMILL_SOURCE_RANGE_COLUMN"))
+        return source.read(env.get("MARTMILL_SOURCE_TABLE", RAW_TABLE), schemas.RAW_SALES)
+    raw = spark.read.schema(schemas.RAW_SALES).parquet(place.root)
+    return raw.selectExpr(*schemas.RAW_SALES.names)
 
 
 def open_targets(home: Folder, env: Environment = os.environ) -> Targets:
     """The targets that the environment names; the others are folders inside `home`."""
-    warehouse = _place(home.spark, "MARTMILL_WAREHOUSE", home.path("warehouse"), env)
+    place = _place(home.spark, "MARTMILL_WAREHOUSE", home.path("warehouse"), env)
+    warehouse = StagedDatabase(place) if isinstance(place, Database) else place
     stores = {"sorted": _sorted_store(home, env), "keyed": _keyed_store(home, env)}
     return Targets(home, warehouse, stores)
 

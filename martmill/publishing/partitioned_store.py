@@ -68,12 +68,9 @@ class PartitionedStore:
             spread = placed.repartition(self.spark.sparkContext.defaultParallelism, order[0])
         else:
             spread = placed.repartitionByRange(*order)
-        (
-            spread.sortWithinPartitions(*order)
-            .write.partitionBy(table.folder_column)
-            .option("partitionOverwriteMode", overwrite_mode)
-            .mode("overwrite")
-            .parquet(self.folder.path(table.name))
+        writer = self.folder.writer(table.name, spread.sortWithinPartitions(*order))
+        writer.partitionBy(table.folder_column).save(
+            mode="overwrite", partitionOverwriteMode=overwrite_mode
         )
 
     def _stored_buckets(self, table: KeyedTable) -> int:

@@ -12,7 +12,7 @@ from martmill.operators.joins import Lookup, look_up
 from martmill.operators.scratch import materialize, scratch_scope
 from martmill.schemas import BOOLEAN, LONG, RAW_SALES, TEXT, schema_of
 from martmill.sources.folder import TableStore
-from martmill.sources.records import check_records, parse_records
+from martmill.sources.records import check_records, parse_records, split_records
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,11 @@ class Load:
     bad_records: DataFrame
 
 
+def load_files(files: DataFrame, store: TableStore) -> Load:
+    """Load files that are given as rows of `file_name, content`."""
+    return load_records(split_records(files), store)
+
+
 def load_records(records: DataFrame, store: TableStore) -> Load:
     """Check the records of whole files; save the accepted ones, the bad ones and a file report."""
     spark = records.sparkSession

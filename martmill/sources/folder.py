@@ -1,13 +1,16 @@
 """Named Parquet tables in a folder."""
 
+import re
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from martmill.operators.scratch import scratch_path
 from martmill.sources import filesystem
 
+_BATCH_NAME = re.compile(r"[\w.-]+", re.ASCII)
+
 
 class TableStore(Protocol):
     """A place that keeps whole tables by name: a `Folder` or a `Database`."""
@@ -40,12 +43,17 @@ class Folder:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table and return it as read back."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        self.writer(name, rows).mode("overwrite").save()
         return self.read(name, rows.schema)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table, leaving its files as they are."""
-        rows.write.mode("append").parquet(self.path(name))
+        self.writer(name, rows).mode("append").save()
+
+    def writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
+        """A writer of the table that marks it as complete, whatever the cluster's default."""
+        writer = rows.write.format("parquet").option("path", self.path(name))
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table. Giving its schema saves the job that would look it up."""
@@ -59,3 +67,26 @@ class Folder:
     def tables(self) -> list[str]:
         """The names of all complete tables."""
         return [name for name in filesystem.subfolders(self.spark, self.root) if self.exists(name)]
+
+
+class BatchFolder(Folder):
+    """A folder in which each table is narrowed to the part that one batch of rows adds to it.
+
+    Saving a batch again replaces that part, so a load can be repeated without doubling a row.
+    """
+
+    def __init__(self, folder: Folder, batch: int | str):
+        if not _BATCH_NAME.fullmatch(str(batch)):
+            raise ValueError(f"Not a plain batch name: {batch!r}")
+        super().__init__(folder.spark, folder.root)
+        self.batch = batch
+
+    def path(self, name: str) -> str:
+        return f"{super().path(name)}/batch={self.batch}"
+
+
+def read_batches(folder: Folder, name: str, schema: StructType) -> DataFrame:
+    """The rows that all batches so far have added to a table; none before the first."""
+    if not filesystem.exists(folder.spark, folder.path(name)):
+        return folder.spark.createDataFrame([], schema)
+    return folder.read(name, schema).selectExpr(*schema.names)

@@ -9,33 +9,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from martmill.operators.scratch import scratch_scope
-from martmill.sources import filesystem
 from martmill.sources.folder import Folder
 
 _PROGRESS = "_progress"
 
 
-class BatchFolder(Folder):
-    """A folder in which each table is narrowed to the part that one micro-batch adds to it."""
-
-    def __init__(self, folder: Folder, batch_id: int):
-        super().__init__(folder.spark, folder.root)
-        self.batch_id = batch_id
-
-    def path(self, name: str) -> str:
-        return f"{super().path(name)}/batch={self.batch_id}"
-
-
-def read_batches(folder: Folder, name: str, schema: StructType) -> DataFrame:
-    """The rows that all micro-batches so far have added to a table; none before the first."""
-    if not filesystem.exists(folder.spark, folder.path(name)):
-        return folder.spark.createDataFrame([], schema)
-    return folder.read(name, schema).selectExpr(*schema.names)
-
-
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -10,9 +10,8 @@ from martmill.functions.text import present
 from martmill.operators.scratch import materialize
 from martmill.schemas import DATE, DOUBLE, INT, LONG, RAW_SALES, schema_of
 from martmill.sources import csv
-from martmill.sources.folder import Folder
-from martmill.sources.records import split_records
-from martmill.streaming.batches import BatchFolder, read_batches, start_batches
+from martmill.sources.folder import BatchFolder, Folder, read_batches
+from martmill.streaming.batches import start_batches
 from martmill.warehouse import fact
 from martmill.warehouse.model import Warehouse, key_column
 
@@ -38,10 +37,10 @@ _DIMENSIONS = ("dim_customer", "dim_product", "dim_store", "dim_supplier")
 
 
 def ingest_files(files: DataFrame, folder: Folder, every: str | None = None) -> StreamingQuery:
-    """Load each arriving CSV file once, adding to the three tables of `csv.load_records`."""
+    """Load each arriving CSV file once, adding to the three tables of `csv.load_files`."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        csv.load_records(split_records(batch), BatchFolder(folder, batch_id))
+        csv.load_files(batch, BatchFolder(folder, batch_id))
 
     return start_batches(files, load, folder, "append", every)
 

@@ -16,7 +16,7 @@ from martmill.operators.scratch import materialize, reusable, scratch_scope
 from martmill.operators.sets import without_keys_of
 from martmill.sources.folder import Folder, TableStore
 from martmill.warehouse import entities, fact, values
-from martmill.warehouse.model import LazyWarehouse, Warehouse, key_column
+from martmill.warehouse.model import LazyWarehouse, Warehouse, key_column, open_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -89,40 +89,24 @@ _NEEDS = {"fact_sales": fact.DIMENSIONS} | {name: each.needs for name, each in _
 
 
 def build_warehouse(
-    raw: DataFrame,
-    store: TableStore,
-    tables: Iterable[str] = tuple(schemas.WAREHOUSE),
-    onto: Warehouse | None = None,
+    raw: DataFrame, store: TableStore, tables: Iterable[str] = tuple(schemas.WAREHOUSE)
 ) -> Warehouse:
-    """Build the tables and those they depend on, replace them in the store and read them back.
+    """Build the tables and those they depend on, replace them in the store and read them back."""
+    return _build_tables(raw, tables, store.save, existing={})
 
-    All tables start on the raw rows at once, and each then waits for the saved form of those it
-    needs. So no work is repeated, and every id that a table refers to is an id that was saved.
 
-    `onto` is an existing warehouse, kept somewhere else, whose rows and ids are to stay. The store
-    then gets only the rows to add, with ids that continue the existing ones, and the result is the
-    two together.
+def extend_warehouse(raw: DataFrame, folder: Folder) -> Warehouse:
+    """Append new raw sales to the warehouse saved in the folder, and return all of it.
+
+    Stored rows and ids stay as they are. A dimension gets only the members that it lacks, with ids
+    that continue its own, so that part can be repeated. The fact is appended last.
     """
-    wanted = _with_needs(tables)
-    builds: dict[str, Future[DataFrame]] = {}
-    saved = LazyWarehouse(wanted, lambda name: builds[name].result())
 
-    def build(name: str) -> DataFrame:
-        existing = onto[name] if onto else None
-        if name in _DIMENSIONS:
-            rows = _with_ids(name, _linked_rows(name, raw, saved), existing)
-        else:
-            first_id = next_number(existing, "sale_id") if onto else 1
-            rows = fact.numbered_sales(fact.matched_sales(raw, saved), first_id)
-        table = store.save(name, schemas.conform(rows, schemas.WAREHOUSE[name]))
-        log.info("Saved %s", name)
-        return existing.unionByName(table) if onto else table
+    def append(name: str, rows: DataFrame) -> DataFrame:
+        folder.append(name, rows)
+        return folder.read(name, rows.schema)
 
-    spark = raw.sparkSession
-    with scratch_scope(spark), SparkThreads(spark, len(wanted)) as threads:
-        for name in wanted:
-            builds[name] = threads.submit(build, name)
-    return dict(saved)
+    return _build_tables(raw, schemas.WAREHOUSE, append, existing=open_warehouse(folder))
 
 
 def draft_warehouse(raw: DataFrame, *in_full: str) -> Warehouse:
@@ -135,7 +119,8 @@ def draft_warehouse(raw: DataFrame, *in_full: str) -> Warehouse:
 
     def keys_only(name: str) -> DataFrame:
         dimension = _DIMENSIONS[name]
-        return materialize(_with_ids(name, dimension.gather(raw).select(*dimension.identity)))
+        members = dimension.gather(raw).select(*dimension.identity)
+        return materialize(_with_ids(name, members, existing={}))
 
     spark = raw.sparkSession
     others = [name for name in fact.DIMENSIONS if name not in _with_needs(in_full)]
@@ -146,6 +131,37 @@ def draft_warehouse(raw: DataFrame, *in_full: str) -> Warehouse:
     return ChainMap(dimensions, sales)
 
 
+def _build_tables(
+    raw: DataFrame,
+    tables: Iterable[str],
+    save: Callable[[str, DataFrame], DataFrame],
+    existing: Warehouse,
+) -> Warehouse:
+    """Hand the rows that each table lacks to `save`, which returns the whole table.
+
+    All tables start on the raw rows at once, and each then waits for the saved form of those it
+    needs. So no work is repeated, and every id that a table refers to is an id that was saved.
+    """
+    wanted = _with_needs(tables)
+    builds: dict[str, Future[DataFrame]] = {}
+    saved = LazyWarehouse(wanted, lambda name: builds[name].result())
+
+    def build(name: str) -> DataFrame:
+        if name in _DIMENSIONS:
+            rows = _with_ids(name, _linked_rows(name, raw, saved), existing)
+        else:
+            rows = fact.numbered_sales(fact.matched_sales(raw, saved), _first_id(name, existing))
+        table = save(name, schemas.conform(rows, schemas.WAREHOUSE[name]))
+        log.info("Saved %s", name)
+        return table
+
+    spark = raw.sparkSession
+    with scratch_scope(spark), SparkThreads(spark, len(wanted)) as threads:
+        for name in wanted:
+            builds[name] = threads.submit(build, name)
+    return dict(saved)
+
+
 def _linked_rows(name: str, raw: DataFrame, saved: Warehouse) -> DataFrame:
     """The dimension's rows with all its columns, but for a key that is yet to be handed out."""
     dimension = _DIMENSIONS[name]
@@ -155,16 +171,19 @@ def _linked_rows(name: str, raw: DataFrame, saved: Warehouse) -> DataFrame:
     return rows.select(*[each for each in schemas.WAREHOUSE[name].names if each in rows.columns])
 
 
-def _with_ids(name: str, rows: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """The rows that the `existing` dimension lacks, numbered unless they bring their own key."""
+def _with_ids(name: str, rows: DataFrame, existing: Warehouse) -> DataFrame:
+    """The rows that the dimension does not have yet, numbered unless they bring their own key."""
     key, identity = key_column(name), _DIMENSIONS[name].identity
-    if existing is not None:
-        rows = without_keys_of(rows, existing, identity)
+    if name in existing:
+        rows = without_keys_of(rows, existing[name], identity)
     if key in identity:
         return rows
-    first = 1 if existing is None else next_number(existing, key)
     # Most dimensions are far smaller than their source, which shows once they are written out.
-    return numbered(reusable(rows), identity, key, first=first)
+    return numbered(reusable(rows), identity, key, first=_first_id(name, existing))
+
+
+def _first_id(name: str, existing: Warehouse) -> int:
+    return next_number(existing[name], key_column(name)) if name in existing else 1
 
 
 def _with_needs(tables: Iterable[str]) -> list[str]:

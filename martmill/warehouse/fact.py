@@ -60,14 +60,8 @@ def resolve_sales(raw: DataFrame, dimensions: Warehouse) -> DataFrame:
 
     An id is null where the sale has no match. No row is dropped or doubled.
     """
-    lookups = _id_lookups(dimensions)
-    added = {"quantity": F.col("sale_quantity"), "total_price": F.expr("double(sale_total_price)")}
-    for table, column in _SOURCE_IDS.items():
-        if table in dimensions:
-            lookup, is_known = membership(raw, column, dimensions[table].select(key_column(table)))
-            lookups.append(lookup)
-            added[key_column(table)] = F.when(is_known, F.col(column))
-    return look_up(raw, *lookups, how="left").withColumns(added)
+    measures = ("sale_quantity AS quantity", "double(sale_total_price) AS total_price")
+    return _with_ids(raw, dimensions).selectExpr("*", *measures)
 
 
 def matched_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -93,10 +87,20 @@ def rejected_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _unmatched(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     flags = [f"{key} IS NULL AS {flag}" for flag, key in REJECTION_FLAGS.items()]
-    resolved = resolve_sales(raw, warehouse)
+    resolved = _with_ids(raw, warehouse)
     return resolved.where(~present(*REJECTION_FLAGS.values())).selectExpr(*raw.columns, *flags)
 
 
+def _with_ids(raw: DataFrame, dimensions: Warehouse) -> DataFrame:
+    lookups, known_ids = _id_lookups(dimensions), {}
+    for table, column in _SOURCE_IDS.items():
+        if table in dimensions:
+            lookup, is_known = membership(raw, column, dimensions[table].select(key_column(table)))
+            lookups.append(lookup)
+            known_ids[key_column(table)] = F.when(is_known, F.col(column))
+    return look_up(raw, *lookups, how="left").withColumns(known_ids)
+
+
 def _id_lookups(dimensions: Warehouse) -> list[Lookup]:
     """Lookups of the ids that the warehouse made up, by the raw columns that they stand for.
 

@@ -12,6 +12,7 @@ from martmill.sources.dataset import raw_sales
 from martmill.sources.folder import Folder
 from martmill.warehouse.build import build_warehouse, draft_warehouse
 from martmill.warehouse.fact import numbered_sales
+from martmill.warehouse.history import price_history
 from martmill.warehouse.values import VALUE_LISTS
 
 
@@ -80,5 +81,13 @@ def fact_sales(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return Folder(spark, target).save("fact_sales", numbered_sales(matched))
 
 
+def product_price_history(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Build the periods in which each product kept its list price."""
+    history = price_history(raw_sales(spark, data_dir))
+    return Folder(spark, target).save("product_price_history", history)
+
+
 def _build(spark: SparkSession, data_dir: str, target: str | None, table: str) -> DataFrame:
     return build_warehouse(raw_sales(spark, data_dir), Folder(spark, target), [table])[table]
