@@ -1,12 +1,14 @@
 """Building small inputs and comparing results."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from martmill import schemas
@@ -118,6 +120,23 @@ def assert_same_rows(actual, expected):
         assert all(map(_same_value, ours, theirs)), f"{ours} is not {theirs}"
 
 
+def column_values(rows, name):
+    """The values of one column, in the order in which the rows come."""
+    return [row[name] for row in rows.collect()]
+
+
+def largest_task_share(rows):
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = Counter(column_values(rows.select("*", F.spark_partition_id().alias("task")), "task"))
+    return max(tasks.values()) / tasks.total()
+
+
+def data_files(path):
+    """The Parquet files that a reader of the folder sees."""
+    files = Path(path).rglob("*.parquet")
+    return {file for file in files if "/_" not in f"/{file.relative_to(path)}"}
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
