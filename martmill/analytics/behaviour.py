@@ -8,7 +8,6 @@ from martmill.functions.money import cents
 from martmill.operators.joins import Lookup, look_up
 from martmill.operators.ordering import running_sum
 from martmill.operators.scratch import materialize
-from martmill.operators.sizing import is_small
 from martmill.operators.skew import find_hot_keys
 from martmill.warehouse.model import Warehouse
 from martmill.warehouse.snowflake import by_id
@@ -107,7 +106,7 @@ def running_spend(warehouse: Warehouse) -> DataFrame:
         return look_up(rows.drop("total_price"), Lookup(running, key))
 
     columns = ("sale_id", "customer_id", "full_date", *figures)
-    hot = None if is_small(sales) else find_hot_keys(sales, [["customer_id"]])[0]
+    (hot,) = find_hot_keys(sales, [["customer_id"]])
     if not hot:
         return sale_by_sale(sales).select(*columns)
     is_hot = hot.parts("customer_id") > 1

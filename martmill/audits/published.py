@@ -8,6 +8,7 @@ from martmill.publishing.keys import KeyedTable, key_profile
 from martmill.publishing.marts import MARTS, STORE_SALES, Mart
 from martmill.publishing.publish import ReportStore, for_each_mart
 from martmill.reports.products import products_sold
+from martmill.schemas import no_rows
 from martmill.warehouse.model import Warehouse
 
 
@@ -29,7 +30,7 @@ def inventory(store: ReportStore, warehouse: Warehouse) -> DataFrame:
 
     def inspect(mart: Mart) -> DataFrame:
         is_present = mart.name in listed
-        rows = store.read(mart) if is_present else spark.createDataFrame([], mart.schema)
+        rows = store.read(mart) if is_present else no_rows(spark, mart.schema)
         if "orders_count" in mart.schema.names:
             covered = F.sum("orders_count")
         else:

@@ -19,7 +19,7 @@ from martmill.schemas import RAW_SALES
 from martmill.session import start_session
 from martmill.sources import csv
 from martmill.sources.files import read_files, read_records
-from martmill.sources.folder import BatchFolder, Folder
+from martmill.sources.folder import BatchFolder, Folder, batch_names
 from martmill.streaming.ingest import ingest_files
 from martmill.warehouse.model import open_warehouse, register_views
 
@@ -66,7 +66,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the warehouse from the whole raw table and publish the six marts."""
     raw, targets = _raw_table(spark, args), open_targets(_home(spark, args))
-    etl.run_etl(raw, targets, args.run_id)
+    etl.run_etl(raw, targets, args.run_id, batch_names(_raw_folder(spark, args), csv.RAW_TABLE))
     etl.run_summary(raw, targets).orderBy("table_name").show(truncate=False)
 
 
@@ -174,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
 
     parser_of(run).add_argument("--run-id", help="repeat an id to resume that run after a failure")
-    parser_of(add).add_argument("name", help="a delivery loaded since the last full run")
+    parser_of(add).add_argument("name", help="as given to load, or the number of a batch")
     parser_of(verify)
 
     own = parser_of(export)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martmill.operators.joins import Lookup, look_up
 from martmill.operators.scratch import materialize
-from martmill.operators.sizing import is_small
+from martmill.operators.sizing import fits_one_task
 
 _LABELS = "node bigint, component bigint"
 
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _simple_edges(edges)
     merges = []
-    while not (is_small(edges) or edges.isEmpty()):
+    while not (fits_one_task(edges) or edges.isEmpty()):
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = _contract(edges, merges[-1])
 

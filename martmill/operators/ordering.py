@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martmill.operators.joins import Lookup, look_up
 from martmill.operators.scratch import materialize, reusable
-from martmill.operators.sizing import is_small
+from martmill.operators.sizing import fits_one_task
 
 Order = Sequence[str | Column]
 
@@ -31,7 +31,7 @@ def numbered(
     `drop` names columns that only serve the order.
     """
     kept = [column for column in frame.columns if column not in drop]
-    if is_small(frame):
+    if fits_one_task(frame):
         number = F.row_number().over(Window.orderBy(*order)).cast("long") + (first - 1)
         return frame.coalesce(1).select(number.alias(name), *kept)
 
@@ -64,7 +64,7 @@ def running_sum(
     """
     frame = reusable(frame)
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if is_small(frame):
+    if fits_one_task(frame):
         return frame.coalesce(1).withColumn(name, F.sum(value).over(so_far.partitionBy(*within)))
 
     sliced = materialize(
@@ -86,7 +86,7 @@ def ranked(frame: DataFrame, score: Column, name: str, within: Sequence[str] = (
     rows can tie.
     """
     frame = reusable(frame)
-    if is_small(frame):
+    if fits_one_task(frame):
         best_first = Window.partitionBy(*within).orderBy(score.desc())
         return frame.coalesce(1).withColumn(name, F.rank().over(best_first))
 

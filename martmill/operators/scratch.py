@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martmill.operators.sizing import is_scan, is_small
+from martmill.operators.sizing import fits_one_task, is_scan
 
 _own_folder = ContextVar("own_folder", default=f"martmill-{uuid4().hex}")
 
@@ -32,7 +32,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def reusable(frame: DataFrame) -> DataFrame:
     """The frame, ready to be read several times: written out unless recomputing it is cheap."""
-    return frame if is_small(frame) or is_scan(frame) else materialize(frame)
+    return frame if fits_one_task(frame) or is_scan(frame) else materialize(frame)
 
 
 @contextmanager

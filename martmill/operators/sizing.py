@@ -1,24 +1,37 @@
-"""What Spark knows about a DataFrame before running it, used to choose between strategies."""
+"""What Spark knows about a DataFrame before running it, used to choose between strategies.
 
+A frame is within a limit if the files that it reads are, or else Spark's estimate of its result.
+No job is run to find out. Sources of unknown size, such as database tables, exceed every limit.
+"""
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _ROW_WISE_STEPS = {"Project", "Filter", "SubqueryAlias", "View"}
 
 
 def is_small(frame: DataFrame, parts: int = 1) -> bool:
-    """Whether the frame may be broadcast, or sorted by one task. No job is run to find out.
+    """Whether the frame is within `spark.sql.autoBroadcastJoinThreshold`, and may be broadcast.
 
-    The limit is the session's `spark.sql.autoBroadcastJoinThreshold`. It is compared with the
-    bytes of all tables that the frame reads, and failing that with Spark's estimate of the result.
-    Sources of unknown size, such as database tables, are never small. With `parts`, the question
-    is asked of each of that many even parts of the frame.
+    With `parts`, the question is asked of each of that many even parts of the frame.
     """
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    limit = settings.autoBroadcastJoinThreshold() * parts
-    execution = frame._jdf.queryExecution()
-    tables = execution.analyzed().collectLeaves()
-    read_bytes = sum(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
-    return read_bytes <= limit or execution.optimizedPlan().stats().sizeInBytes() <= limit
+    return _is_within(frame, _settings(frame).autoBroadcastJoinThreshold() * parts)
+
+
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether the frame is small, and no more than Spark would give to a single task anyway.
+
+    That amount is `spark.sql.files.openCostInBytes`, below which a scan is never split.
+    """
+    settings = _settings(frame)
+    limit = min(settings.autoBroadcastJoinThreshold(), settings.filesOpenCostInBytes())
+    return _is_within(frame, limit)
+
+
+def fills_cluster(frame: DataFrame) -> bool:
+    """Whether the frame is enough to give every core a full task."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return not _is_within(frame, cores * _settings(frame).filesMaxPartitionBytes())
 
 
 def is_scan(frame: DataFrame) -> bool:
@@ -33,3 +46,15 @@ def is_scan(frame: DataFrame) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_within(frame: DataFrame, limit: int) -> bool:
+    execution = frame._jdf.queryExecution()
+    tables = execution.analyzed().collectLeaves()
+    read_bytes = sum(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
+    return read_bytes <= limit or execution.optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _settings(frame: DataFrame) -> JavaObject:
+    """The session's settings, with sizes such as '10MB' already turned into bytes."""
+    return frame.sparkSession._jsparkSession.sessionState().conf()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martmill.operators.sizing import shuffle_partitions
+from martmill.operators.sizing import fits_one_task, shuffle_partitions
 
 # Parts land on tasks by hash, so it takes several to a task for the load to even out.
 _PARTS_PER_TASK = 8
@@ -40,6 +40,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKey
     There are at most about two per shuffle partition, whatever the data. Shares are estimated from
     a random draw, as Spark does for a sort. They only decide where rows go, never which are kept.
     """
+    if fits_one_task(rows):
+        return [HotKeys({}) for _ in keys]
     tasks = shuffle_partitions(rows.sparkSession)
     total = max(rows.count(), 1)
     inspected = min(total, tasks * _INSPECTED_ROWS_PER_TASK)

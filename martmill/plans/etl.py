@@ -30,17 +30,22 @@ class RunStatus:
     """How far the latest run got. Only `succeeded` says that the targets are whole and agree."""
 
     run_id: str
+    built_from: Sequence[str] = ()
     warehouse_saved: bool = False
     published: Sequence[str] = ()
     succeeded: bool = False
 
 
-def run_etl(raw: DataFrame, targets: Targets, run_id: str | None = None) -> None:
+def run_etl(
+    raw: DataFrame, targets: Targets, run_id: str | None = None, deliveries: Sequence[str] = ()
+) -> None:
     """Build and save the warehouse, then publish the six marts from the saved tables.
 
     Any failure is raised. Every step replaces what it writes, so a failed run is simply started
     again, with no cleaning. Under the same `run_id`, which promises the same raw rows, it keeps the
     warehouse if that had been saved and checked, and the marts that had reached all stores.
+
+    `deliveries` names those that the raw rows include, so that `run_delivery` will not add them.
     """
     run_id = run_id or uuid4().hex
     log.info("Run %s started", run_id)
@@ -48,24 +53,27 @@ def run_etl(raw: DataFrame, targets: Targets, run_id: str | None = None) -> None
     if status and status.run_id == run_id and status.warehouse_saved:
         log.info("Reusing the warehouse and %d marts from this run", len(status.published))
     else:
-        _record(targets, RunStatus(run_id))
+        status = RunStatus(run_id, built_from=deliveries)
+        _record(targets, status)
         log.info("Source rows: %d", raw.count())
         save_checked_warehouse(raw, targets.warehouse)
-        status = RunStatus(run_id, warehouse_saved=True)
+        status = replace(status, warehouse_saved=True)
     _publish(targets, status)
 
 
 def run_delivery(raw: DataFrame, targets: Targets, name: str) -> None:
     """Add a named delivery of raw sales to the saved warehouse, then publish the six marts again.
 
-    Repeating it, after a failure or not, adds nothing twice. The warehouse must be in a folder.
+    Repeating it, after a failure or not, adds nothing twice.
     """
-    if not isinstance(targets.warehouse, Folder):
-        raise ValueError("Only a warehouse in a folder can be extended")
-    status = RunStatus(f"{name}-{uuid4().hex}")
+    earlier = last_run(targets)
+    if not (earlier and earlier.warehouse_saved and isinstance(targets.warehouse, Folder)):
+        raise ValueError("A delivery needs a warehouse that an earlier run saved in a folder")
+    status = RunStatus(uuid4().hex, earlier.built_from, warehouse_saved=True)
     _record(targets, status)
-    add_delivery(targets.warehouse, raw, name)
-    _publish(targets, replace(status, warehouse_saved=True))
+    if name not in status.built_from:
+        add_delivery(targets.warehouse, raw, name)
+    _publish(targets, status)
 
 
 def save_checked_warehouse(raw: DataFrame, store: TableStore) -> Warehouse:

@@ -16,7 +16,7 @@ from martmill.operators.sets import union_all
 from martmill.operators.sizing import is_scan
 from martmill.publishing.keys import KeyedTable, check_keys
 from martmill.publishing.partitioned_store import PartitionedStore
-from martmill.schemas import conform
+from martmill.schemas import conform, no_rows
 from martmill.sources import filesystem
 from martmill.sources.folder import Folder
 
@@ -43,6 +43,11 @@ class KeyedStore(PartitionedStore):
         super().__init__(folder, buckets)
         self.max_pending = max_pending
 
+    def create(self, table: KeyedTable) -> None:
+        """Create the table, without rows, unless it is there already."""
+        if not self.folder.exists(table.name):
+            super().replace(table, no_rows(self.spark, table.schema))
+
     def replace(self, table: KeyedTable, rows: DataFrame) -> int:
         """Create the table or replace all of it. Returns the number of rows set aside."""
         rows = conform(rows, table.schema)
@@ -62,10 +67,9 @@ class KeyedStore(PartitionedStore):
         if not self.folder.exists(table.name):
             return self.replace(table, rows)
         pending = self._pending(table)
-        placed = self._placed(table, conform(rows, table.schema), self._stored_buckets(table))
-        saved = self._changes(table).save(str(pending), placed)
+        saved = self._changes(table).save(str(pending), conform(rows, table.schema))
         rejected = check_keys(table, saved)
-        self._set_aside(table, saved.drop(table.folder_column), rejected)
+        self._set_aside(table, saved, rejected)
         self._record_pending(table, pending + 1)
         if pending >= self.max_pending:
             self.compact(table)
@@ -94,7 +98,7 @@ class KeyedStore(PartitionedStore):
         name = f"{table.name}/{_REJECTED}"
         if self.folder.exists(name):
             return self.folder.read(name, table.schema)
-        return self.spark.createDataFrame([], table.schema)
+        return no_rows(self.spark, table.schema)
 
     def _stored(self, table: KeyedTable) -> DataFrame:
         partitions, change_sets = super()._stored(table), self._change_sets(table)
@@ -106,11 +110,9 @@ class KeyedStore(PartitionedStore):
 
     def _change_sets(self, table: KeyedTable) -> list[DataFrame]:
         """The accepted rows of each pending upsert, oldest first."""
-        return [
-            self._changes(table).read(str(number), table.placed_schema).where(present(*table.key))
-            for number in range(self._pending(table))
-        ]
-
+        changes, buckets = self._changes(table), self._stored_buckets(table)
+        saved = [changes.read(str(number), table.schema) for number in range(self._pending(table))]
+        return [self._placed(table, rows.where(present(*table.key)), buckets) for rows in saved]
     def _changes(self, table: KeyedTable) -> Folder:
         return self.folder / table.name / _CHANGES
 

@@ -5,11 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from martmill.functions.text import present
-from martmill.operators.sizing import is_small
-from martmill.schemas import TEXT
+from martmill.operators.sizing import fits_one_task
 
 
 class DuplicateKeyError(ValueError):
@@ -40,11 +39,6 @@ class KeyedTable:
         """The derived column that names a partition's folder."""
         return f"{self.partition_column}_partition"
 
-    @property
-    def placed_schema(self) -> StructType:
-        """The table's columns and the `folder_column`."""
-        return StructType([*self.schema, StructField(self.folder_column, TEXT)])
-
     def key_order(self) -> list[Column]:
         """The order in which rows are stored."""
         return [F.desc(name) if name in self.descending else F.asc(name) for name in self.key]
@@ -73,7 +67,7 @@ def key_profile(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def check_keys(table: KeyedTable, rows: DataFrame) -> int:
     """Refuse duplicate keys, and return the number of rows with a null in the key."""
     keys = rows.select(*table.key)
-    per_key = (keys.coalesce(1) if is_small(keys) else keys).groupBy(*table.key).count()
+    per_key = (keys.coalesce(1) if fits_one_task(keys) else keys).groupBy(*table.key).count()
     complete, count = present(*table.key), F.col("count")
     repeated, incomplete = per_key.agg(
         F.sum(F.when(complete, count - 1)), F.sum(F.when(~complete, count))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from martmill.operators.sizing import is_small
+from martmill.operators.sizing import fits_one_task
 from martmill.publishing.keys import KeyedTable
 from martmill.schemas import TEXT, conform
 from martmill.sources import filesystem
@@ -55,7 +56,8 @@ class PartitionedStore:
 
     def _stored(self, table: KeyedTable) -> DataFrame:
         """The table's rows with the name of each one's partition."""
-        return self.folder.read(table.name, table.placed_schema)
+        schema = StructType([*table.schema, StructField(table.folder_column, TEXT)])
+        return self.folder.read(table.name, schema)
 
     def _placed(self, table: KeyedTable, rows: DataFrame, buckets: int) -> DataFrame:
         folder = _folder_name(table, F.col(table.partition_column), buckets)
@@ -63,7 +65,7 @@ class PartitionedStore:
 
     def _write(self, table: KeyedTable, placed: DataFrame, overwrite_mode: str) -> None:
         order = [F.col(table.folder_column), *table.key_order()]
-        if is_small(placed):
+        if fits_one_task(placed):
             # Creating the files takes longer than filling them, so let every core create some.
             spread = placed.repartition(self.spark.sparkContext.defaultParallelism, order[0])
         else:

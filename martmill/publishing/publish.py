@@ -6,19 +6,21 @@ from dataclasses import dataclass
 from typing import Protocol, TypeVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martmill.operators.concurrency import map_concurrently
 from martmill.operators.scratch import materialize, scratch_scope
 from martmill.operators.tally import Counted, tally
 from martmill.publishing.marts import MARTS, Mart
 from martmill.reports.products import sharing_products_sold
+from martmill.schemas import DOUBLE, LONG, TEXT, conform, schema_of
 from martmill.warehouse.model import Warehouse
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+_SUMMARY = schema_of(report=TEXT, store=TEXT, row_count=LONG, revenue=DOUBLE, rejected_rows=LONG)
+
 
 class ReportStore(Protocol):
     """A place where marts are published."""
@@ -80,8 +82,8 @@ def publication_summary(publications: Sequence[Publication]) -> DataFrame:
     """Per mart and store: the rows and the revenue found there, and the rows it rejected."""
 
     def counted(each: Publication) -> Counted:
-        labels = {"report": each.mart.name, "store": each.store_name, "lost": each.rejected_rows}
-        return Counted(labels, each.store.read(each.mart), each.mart.amount)
+        mart, rejected = each.mart, each.rejected_rows
+        labels = {"report": mart.name, "store": each.store_name, "rejected_rows": rejected}
+        return Counted(labels, each.store.read(mart), mart.amount)
 
-    lines = tally([counted(each) for each in publications])
-    return lines.withColumn("rejected_rows", F.col("lost").cast("long")).drop("lost")
+    return conform(tally([counted(each) for each in publications]), _SUMMARY)

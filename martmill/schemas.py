@@ -1,6 +1,6 @@
 """Declared schemas of the delivered files, the raw table and the warehouse tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -34,6 +34,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty, so that no task is started to read it."""
+    return conform(spark.range(0).selectExpr(*[f"NULL AS `{f.name}`" for f in schema]), schema)
+
+
 DELIVERED_FILES = schema_of(file_name=TEXT, content=TEXT)
 
 # The fifty fields of a delivered sales record, in file order. Dates arrive as M/d/yyyy text.

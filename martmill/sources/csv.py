@@ -54,7 +54,8 @@ def load_records(records: DataFrame, store: TableStore) -> Load:
             BAD_RECORDS_TABLE: bad,
         }
         load = Load(*map_concurrently(spark, lambda name: store.save(name, tables[name]), tables))
-    log.info("Saved %s; %s and %s list what was rejected", *tables)
+    if rejected := load.report.where("NOT accepted").count():
+        log.warning("Rejected %d files; see %s and %s", rejected, REPORT_TABLE, BAD_RECORDS_TABLE)
     return load
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from martmill.operators.scratch import scratch_path
+from martmill.schemas import no_rows
 from martmill.sources import filesystem
 
+_BATCH_PREFIX = "batch="
 _BATCH_NAME = re.compile(r"[\w.-]+", re.ASCII)
 
 
@@ -82,11 +84,17 @@ class BatchFolder(Folder):
         self.batch = batch
 
     def path(self, name: str) -> str:
-        return f"{super().path(name)}/batch={self.batch}"
+        return f"{super().path(name)}/{_BATCH_PREFIX}{self.batch}"
 
 
 def read_batches(folder: Folder, name: str, schema: StructType) -> DataFrame:
     """The rows that all batches so far have added to a table; none before the first."""
     if not filesystem.exists(folder.spark, folder.path(name)):
-        return folder.spark.createDataFrame([], schema)
+        return no_rows(folder.spark, schema)
     return folder.read(name, schema).selectExpr(*schema.names)
+
+
+def batch_names(folder: Folder, name: str) -> list[str]:
+    """The names of the batches that a table has so far."""
+    parts = filesystem.subfolders(folder.spark, folder.path(name))
+    return [part.removeprefix(_BATCH_PREFIX) for part in parts if part.startswith(_BATCH_PREFIX)]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from martmill.operators.sizing import fills_cluster
 from martmill.schemas import FLOAT, INT, LONG, RAW_SALES, TEXT
 
 # The most characters that a text field may have.
@@ -41,14 +42,16 @@ def split_records(files: DataFrame) -> DataFrame:
     """Cut `file_name, content` into `file_name, record_number, record`.
 
     Number 0 stands for the header and has no text; every file has that row, even an empty one.
-    Records are shuffled in blocks, so that many tasks share the work on a large file.
+    Input that fills the cluster is never shuffled. Less than that is dealt out in blocks of
+    records, so that all cores share the work even on a single file.
     """
     texts = F.regexp_extract_all("content", F.lit(f"{_HEADER}|{_RECORD}"), 1)
-    return (
-        files.select("file_name", F.posexplode(texts).alias("record_number", "record"))
-        .withColumn("record_number", F.col("record_number").cast("long"))
-        .repartition("file_name", F.expr(f"record_number div {_RECORDS_PER_BLOCK}"))
+    records = files.select("file_name", F.posexplode(texts)).selectExpr(
+        "file_name", "bigint(pos) AS record_number", "col AS record"
     )
+    if fills_cluster(files):
+        return records
+    return records.repartition("file_name", F.expr(f"record_number div {_RECORDS_PER_BLOCK}"))
 
 
 def check_records(records: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from martmill.publishing.marts import TIME_SALES
 from martmill.publishing.sorted_store import SortedStore
 from martmill.reports import periods
 from martmill.reports.totals import mean_check, totals_by
-from martmill.schemas import DOUBLE, LONG, TEXT, schema_of
+from martmill.schemas import DOUBLE, LONG, TEXT, no_rows, schema_of
 from martmill.sources.folder import Folder
 from martmill.streaming.batches import start_batches
 from martmill.warehouse import entities, snowflake
@@ -61,6 +61,8 @@ def keep_time_report(
     """
     dated = sales.join(broadcast_if_small(warehouse["dim_date"]), "date_id")
     store = SortedStore(folder)
+    if not folder.exists(TIME_SALES.name):
+        store.replace(TIME_SALES, no_rows(folder.spark, TIME_SALES.schema))
 
     def publish(months: DataFrame, _: int) -> None:
         store.replace(TIME_SALES, periods.time_report(months))
@@ -73,7 +75,7 @@ def keep_customer_totals(
 ) -> StreamingQuery:
     """Keep `CUSTOMER_TOTALS` current in a `KeyedStore` on the folder, from arriving fact rows."""
     customers = broadcast_if_small(reusable(snowflake.with_country(warehouse, "dim_customer")))
-    store = KeyedStore(folder, max_pending=_BATCHES_PER_REWRITE)
+    store = _store_with(CUSTOMER_TOTALS, folder)
 
     def upsert(changed: DataFrame, _: int) -> None:
         rows = changed.join(customers, "customer_id").withColumns(
@@ -89,10 +91,17 @@ def keep_first_sellers(raw: DataFrame, folder: Folder, every: str | None = None)
 
     The winner is the one that a rebuild would pick: a row with a lower id replaces the kept one.
     """
-    store = KeyedStore(folder, max_pending=_BATCHES_PER_REWRITE)
+    store = _store_with(FIRST_SELLERS, folder)
 
     def upsert(changed: DataFrame, _: int) -> None:
         store.upsert(FIRST_SELLERS, changed)
 
     sellers = entities.first_sellers(raw.where(present("sale_seller_id")))
     return start_batches(sellers, upsert, folder, "update", every)
+
+
+def _store_with(table: KeyedTable, folder: Folder) -> KeyedStore:
+    """The folder's store, in which readers find the table even before any row has arrived."""
+    store = KeyedStore(folder, max_pending=_BATCHES_PER_REWRITE)
+    store.create(table)
+    return store

@@ -15,6 +15,7 @@ from tests.helpers import (
     csv_text,
     frame,
     largest_task_share,
+    physical_plan,
     raw_frame,
     sale,
     session_settings,
@@ -131,6 +132,13 @@ def test_many_tasks_check_one_long_file(spark):
         assert largest_task_share(checked(spark, {"long": f"{record()}\n" * 40_000})) < 0.3
 
 
+def test_input_that_fills_the_cluster_is_not_shuffled(spark):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        loaded = parse_records(checked(spark, {str(i): csv_text(sale()) for i in range(50)}))
+    assert "Exchange" not in physical_plan(loaded)
+    assert loaded.count() == 50
+
+
 def test_files_read_in_blocks_give_the_same_records(spark, tmp_path):
     draw = random.Random(11)
     texts = ["".join(draw.choices('ab",\n\r', k=draw.randrange(900))) for _ in range(60)]

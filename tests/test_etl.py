@@ -84,6 +84,7 @@ def test_the_commands_from_files_to_answers(spark, tmp_path):
 
     assert martmill("load", tmp_path / "june.csv", "--name", "june") == 0
     assert martmill("add", "june") == 0
+    assert martmill("add", "initial") == 0
     assert revenue() == 330.0
     assert martmill("verify") == 0
     assert martmill("export", "graph", tmp_path / "graph") == 0

@@ -56,7 +56,7 @@ def test_a_key_with_half_of_the_rows_is_spread(spark, distributed, payload):
         assert largest_task_share(look_up(rows, Lookup(table, ["key"]))) < 0.25
 
 
-def test_hot_keys_are_found_per_key(spark):
+def test_hot_keys_are_found_per_key(spark, distributed):
     rows = spark.range(90_000).selectExpr("id AS even", "if(id % 3 = 0, 0, id) AS skewed")
     even, skewed = find_hot_keys(rows, [["even"], ["skewed"]])
     parts = column_values(spark.range(3).select(skewed.parts("id").alias("parts")), "parts")

@@ -7,7 +7,7 @@ import pytest
 
 from martmill.operators.concurrency import map_concurrently
 from martmill.operators.scratch import materialize, reusable, scratch_path, scratch_scope
-from martmill.operators.sizing import is_scan, is_small
+from martmill.operators.sizing import fits_one_task, is_scan, is_small
 from tests.helpers import session_settings
 
 
@@ -50,6 +50,12 @@ def test_size_follows_the_broadcast_limit(spark):
         assert is_small(spark.range(1000), parts=8)
 
 
+def test_a_generous_broadcast_limit_gives_one_task_no_more(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        assert is_small(spark.range(1_000_000))
+        assert not fits_one_task(spark.range(1_000_000))
+
+
 def test_only_work_worth_saving_is_written_out(spark, distributed):
     scan = spark.range(10).where("id > 2")
     assert reusable(scan) is scan
