@@ -7,6 +7,9 @@ from pyspark.sql.types import DataType
 from martmill.operators.sets import union_all
 from martmill.schemas import TEXT
 
+# A task holds the distinct values of all the columns that it reads.
+_COLUMNS_PER_SCAN = 8
+
 # Per entity, its id and the columns that should agree in all rows with that id.
 _DESCRIPTIONS = {
     "customer": (
@@ -27,7 +30,7 @@ _DESCRIPTIONS = {
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: its nulls, its empty texts, its exact distinct values and its longest text.
 
-    Each column is read once, together with the others of its type, and only the distinct values
+    Each column is read once, together with a few others of its type, and only the distinct values
     of each task are shuffled.
     """
     kinds = dict.fromkeys(column.dataType for column in table.schema)
@@ -35,9 +38,13 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 
 def _profile_of_type(table: DataFrame, kind: DataType) -> DataFrame:
+    def scan(start: int) -> DataFrame:
+        cells = table.select(F.posexplode(F.array(*names[start : start + _COLUMNS_PER_SCAN])))
+        return cells.selectExpr(f"pos + {start} AS position", "col AS value")
+
     names = [column.name for column in table.schema if column.dataType == kind]
     values = (
-        table.select(F.posexplode(F.array(*names)).alias("position", "value"))
+        union_all(scan(start) for start in range(0, len(names), _COLUMNS_PER_SCAN))
         .groupBy("position", "value")
         .agg(F.count("*").alias("rows"))
     )

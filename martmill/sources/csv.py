@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martmill.operators.concurrency import map_concurrently
 from martmill.operators.joins import Lookup, look_up
 from martmill.operators.scratch import materialize, scratch_scope
 from martmill.schemas import BOOLEAN, LONG, RAW_SALES, TEXT, schema_of
-from martmill.sources.folder import TableStore
+from martmill.sources.folder import TableStore, save_all
 from martmill.sources.records import check_records, parse_records, split_records
 
 log = logging.getLogger(__name__)
@@ -43,8 +42,7 @@ def load_files(files: DataFrame, store: TableStore) -> Load:
 
 def load_records(records: DataFrame, store: TableStore) -> Load:
     """Check the records of whole files; save the accepted ones, the bad ones and a file report."""
-    spark = records.sparkSession
-    with scratch_scope(spark):
+    with scratch_scope(records.sparkSession):
         checked = materialize(check_records(records))
         bad = bad_records(checked)
         rejected_files = Lookup(bad.select("file_name").distinct(), ["file_name"])
@@ -53,7 +51,7 @@ def load_records(records: DataFrame, store: TableStore) -> Load:
             REPORT_TABLE: file_report(checked),
             BAD_RECORDS_TABLE: bad,
         }
-        load = Load(*map_concurrently(spark, lambda name: store.save(name, tables[name]), tables))
+        load = Load(*save_all(store, tables))
     if rejected := load.report.where("NOT accepted").count():
         log.warning("Rejected %d files; see %s and %s", rejected, REPORT_TABLE, BAD_RECORDS_TABLE)
     return load

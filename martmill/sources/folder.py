@@ -1,11 +1,13 @@
 """Named Parquet tables in a folder."""
 
 import re
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from martmill.operators.concurrency import map_concurrently
 from martmill.operators.scratch import scratch_path
 from martmill.schemas import no_rows
 from martmill.sources import filesystem
@@ -87,6 +89,12 @@ class BatchFolder(Folder):
         return f"{super().path(name)}/{_BATCH_PREFIX}{self.batch}"
 
 
+def save_all(store: TableStore, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Replace the tables side by side, and return them as read back."""
+    spark = next(iter(tables.values())).sparkSession
+    return map_concurrently(spark, lambda name: store.save(name, tables[name]), tables)
+
+
 def read_batches(folder: Folder, name: str, schema: StructType) -> DataFrame:
     """The rows that all batches so far have added to a table; none before the first."""
     if not filesystem.exists(folder.spark, folder.path(name)):

@@ -10,7 +10,7 @@ from martmill.functions.text import present
 from martmill.operators.scratch import materialize
 from martmill.schemas import DATE, DOUBLE, INT, LONG, RAW_SALES, schema_of
 from martmill.sources import csv
-from martmill.sources.folder import BatchFolder, Folder, read_batches
+from martmill.sources.folder import BatchFolder, Folder, read_batches, save_all
 from martmill.streaming.batches import start_batches
 from martmill.warehouse import fact
 from martmill.warehouse.model import Warehouse, key_column
@@ -69,9 +69,11 @@ def resolve_sales(
         dated = batch.withColumn("sale_day", parse_date("sale_date"))
         sales = materialize(fact.resolve_sales(dated, dimensions))
         is_resolved = present("sale_day", *[key_column(table) for table in dimensions])
-        own = BatchFolder(folder, batch_id)
-        own.save(RESOLVED_TABLE, sales.where(is_resolved).select(*RESOLVED_SALES.names))
-        own.save(PARKED_TABLE, sales.where(~is_resolved).select(*PARKED_SALES.names))
+        tables = {
+            RESOLVED_TABLE: sales.where(is_resolved).select(*RESOLVED_SALES.names),
+            PARKED_TABLE: sales.where(~is_resolved).select(*PARKED_SALES.names),
+        }
+        save_all(BatchFolder(folder, batch_id), tables)
 
     return start_batches(raw.select(*fact.SALE_COLUMNS), route, folder, "append", every)
 

@@ -4,8 +4,6 @@ import logging
 from collections import ChainMap
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future
-from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,84 +13,20 @@ from martmill.operators.ordering import next_number, numbered
 from martmill.operators.scratch import materialize, reusable, scratch_scope
 from martmill.operators.sets import without_keys_of
 from martmill.sources.folder import Folder, TableStore
-from martmill.warehouse import entities, fact, values
+from martmill.warehouse import fact
+from martmill.warehouse.dimensions import DIMENSIONS
 from martmill.warehouse.model import LazyWarehouse, Warehouse, key_column, open_warehouse
 
 log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class _Dimension:
-    """How a dimension is made.
-
-    `gather` reduces the raw table to the dimension's values. `link` then replaces those that other
-    dimensions hold, the ones it `needs`, by their ids. The `identity` columns tell rows apart.
-    Unless the key is among them, rows are numbered in their order, so that ids sort like the values
-    they stand for and do not depend on the order of the raw rows.
-    """
-
-    identity: tuple[str, ...]
-    gather: Callable[[DataFrame], DataFrame]
-    link: Callable[[DataFrame, Warehouse], DataFrame] | None = None
-    needs: tuple[str, ...] = ()
-
-
-def _value_list(table: str) -> _Dimension:
-    _, value = schemas.WAREHOUSE[table].names
-    return _Dimension((value,), partial(values.value_list, table=table))
-
-
-_DIMENSIONS = {
-    **{table: _value_list(table) for table in values.VALUE_LISTS},
-    "dim_country": _Dimension(("country",), values.countries),
-    "dim_city": _Dimension(("city", "state"), values.cities),
-    "dim_date": _Dimension(("full_date",), values.dates),
-    "dim_location": _Dimension(
-        ("country_id", "city_id", "postal_code", "address"),
-        values.places,
-        values.link_places,
-        needs=("dim_country", "dim_city"),
-    ),
-    "dim_pet": _Dimension(
-        ("pet_type_id", "pet_breed_id"),
-        values.pets,
-        values.link_pets,
-        needs=("dim_pet_type", "dim_pet_breed"),
-    ),
-    "dim_customer": _Dimension(
-        ("customer_id",),
-        entities.first_customers,
-        entities.link_customers,
-        needs=("dim_location", "dim_pet"),
-    ),
-    "dim_seller": _Dimension(
-        ("seller_id",), entities.first_sellers, entities.link_sellers, needs=("dim_location",)
-    ),
-    "dim_store": _Dimension(
-        entities.STORE_KEY, entities.first_stores, entities.link_firms, needs=("dim_location",)
-    ),
-    "dim_supplier": _Dimension(
-        entities.SUPPLIER_KEY,
-        entities.first_suppliers,
-        entities.link_firms,
-        needs=("dim_location",),
-    ),
-    "dim_product": _Dimension(
-        ("product_id",),
-        entities.first_products,
-        entities.link_products,
-        needs=("dim_category", "dim_pet_category", "dim_brand", "dim_date"),
-    ),
-}
-
-_NEEDS = {"fact_sales": fact.DIMENSIONS} | {name: each.needs for name, each in _DIMENSIONS.items()}
+_NEEDS = {"fact_sales": fact.DIMENSIONS} | {name: each.needs for name, each in DIMENSIONS.items()}
 
 
 def build_warehouse(
     raw: DataFrame, store: TableStore, tables: Iterable[str] = tuple(schemas.WAREHOUSE)
 ) -> Warehouse:
     """Build the tables and those they depend on, replace them in the store and read them back."""
-    return _build_tables(raw, tables, store.save, existing={})
+    return _Build(raw, store.save, existing={}).run(tables)
 
 
 def extend_warehouse(raw: DataFrame, folder: Folder) -> Warehouse:
@@ -106,7 +40,7 @@ def extend_warehouse(raw: DataFrame, folder: Folder) -> Warehouse:
         folder.append(name, rows)
         return folder.read(name, rows.schema)
 
-    return _build_tables(raw, schemas.WAREHOUSE, append, existing=open_warehouse(folder))
+    return _Build(raw, append, existing=dict(open_warehouse(folder))).run(schemas.WAREHOUSE)
 
 
 def draft_warehouse(raw: DataFrame, *in_full: str) -> Warehouse:
@@ -118,8 +52,7 @@ def draft_warehouse(raw: DataFrame, *in_full: str) -> Warehouse:
     """
 
     def keys_only(name: str) -> DataFrame:
-        dimension = _DIMENSIONS[name]
-        members = dimension.gather(raw).select(*dimension.identity)
+        members = DIMENSIONS[name].gather(raw).select(*DIMENSIONS[name].identity)
         return materialize(_with_ids(name, members, existing={}))
 
     spark = raw.sparkSession
@@ -131,49 +64,76 @@ def draft_warehouse(raw: DataFrame, *in_full: str) -> Warehouse:
     return ChainMap(dimensions, sales)
 
 
-def _build_tables(
-    raw: DataFrame,
-    tables: Iterable[str],
-    save: Callable[[str, DataFrame], DataFrame],
-    existing: Warehouse,
-) -> Warehouse:
-    """Hand the rows that each table lacks to `save`, which returns the whole table.
+class _Build:
+    """Hands the rows that each table lacks to `save`, which returns the whole table.
 
-    All tables start on the raw rows at once, and each then waits for the saved form of those it
-    needs. So no work is repeated, and every id that a table refers to is an id that was saved.
+    All tables start on the raw rows at once, and none is saved before those it points to. So no
+    work is repeated, and every id that a saved table refers to is an id that was saved.
     """
-    wanted = _with_needs(tables)
-    builds: dict[str, Future[DataFrame]] = {}
-    saved = LazyWarehouse(wanted, lambda name: builds[name].result())
-
-    def build(name: str) -> DataFrame:
-        if name in _DIMENSIONS:
-            rows = _with_ids(name, _linked_rows(name, raw, saved), existing)
-        else:
-            rows = fact.numbered_sales(fact.matched_sales(raw, saved), _first_id(name, existing))
-        table = save(name, schemas.conform(rows, schemas.WAREHOUSE[name]))
+
+    def __init__(
+        self, raw: DataFrame, save: Callable[[str, DataFrame], DataFrame], existing: Warehouse
+    ):
+        self._raw = raw
+        self._save = save
+        self._existing = existing
+        self._gathered: dict[str, Future[DataFrame]] = {}
+        self._saved: dict[str, Future[DataFrame]] = {}
+
+    def run(self, tables: Iterable[str]) -> Warehouse:
+        """Build the tables and all that they need."""
+        spark, wanted = self._raw.sparkSession, _with_needs(tables)
+        with scratch_scope(spark), SparkThreads(spark, 2 * len(wanted)) as threads:
+            for name in wanted:
+                if name in DIMENSIONS:
+                    self._gathered[name] = threads.submit(self._gather, name)
+                self._saved[name] = threads.submit(self._build, name)
+        return self._wait_for(wanted)
+
+    def _gather(self, name: str) -> DataFrame:
+        """The dimension's values, with their ids unless these depend on other dimensions."""
+        dimension = DIMENSIONS[name]
+        rows = dimension.gather(self._raw)
+        if set(dimension.identity) <= set(rows.columns):
+            rows = _with_ids(name, rows, self._existing)
+        return materialize(rows) if dimension.link else rows
+
+    def _build(self, name: str) -> DataFrame:
+        rows = self._dimension_rows(name) if name in DIMENSIONS else self._fact_rows()
+        self._wait_for(_NEEDS[name])
+        table = self._save(name, schemas.conform(rows, schemas.WAREHOUSE[name]))
         log.info("Saved %s", name)
         return table
 
-    spark = raw.sparkSession
-    with scratch_scope(spark), SparkThreads(spark, len(wanted)) as threads:
-        for name in wanted:
-            builds[name] = threads.submit(build, name)
-    return dict(saved)
+    def _dimension_rows(self, name: str) -> DataFrame:
+        dimension, rows = DIMENSIONS[name], self._gathered[name].result()
+        if dimension.link:
+            rows = dimension.link(rows, self._wait_for(_with_needs(dimension.needs)))
+        if key_column(name) in rows.columns:
+            return rows
+        return _with_ids(name, rows.select(*dimension.identity), self._existing)
+
+    def _fact_rows(self) -> DataFrame:
+        """Matching needs only the members' ids, so it runs while they are still being linked."""
+        members = {name: self._members(name) for name in fact.DIMENSIONS}
+        matched = fact.matched_sales(self._raw, members)
+        return fact.numbered_sales(matched, _first_id("fact_sales", self._existing))
 
+    def _members(self, name: str) -> DataFrame:
+        if not DIMENSIONS[name].link:
+            return self._saved[name].result()
+        added = self._gathered[name].result()
+        if name not in self._existing:
+            return added
+        return self._existing[name].unionByName(added, allowMissingColumns=True)
 
-def _linked_rows(name: str, raw: DataFrame, saved: Warehouse) -> DataFrame:
-    """The dimension's rows with all its columns, but for a key that is yet to be handed out."""
-    dimension = _DIMENSIONS[name]
-    rows = dimension.gather(raw)
-    if dimension.link:
-        rows = dimension.link(materialize(rows), saved)
-    return rows.select(*[each for each in schemas.WAREHOUSE[name].names if each in rows.columns])
+    def _wait_for(self, names: Iterable[str]) -> Warehouse:
+        return {name: self._saved[name].result() for name in names}
 
 
 def _with_ids(name: str, rows: DataFrame, existing: Warehouse) -> DataFrame:
     """The rows that the dimension does not have yet, numbered unless they bring their own key."""
-    key, identity = key_column(name), _DIMENSIONS[name].identity
+    key, identity = key_column(name), DIMENSIONS[name].identity
     if name in existing:
         rows = without_keys_of(rows, existing[name], identity)
     if key in identity:

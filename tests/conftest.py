@@ -9,8 +9,8 @@ from martmill.sources.folder import Folder
 from tests import odd_dataset
 from tests.helpers import NOTHING_IS_SMALL, session_settings
 
-# Jobs this short are over before the optimizing compiler would pay off.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests generate thousands of classes, more than the default code cache holds.
+_JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {_QUICK_JVM}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {_JVM_OPTIONS}",
         },
     )
     session.sparkContext.setLogLevel("OFF")
