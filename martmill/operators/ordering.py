@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martmill.operators.joins import Lookup, look_up
 from martmill.operators.scratch import materialize, reusable
-from martmill.operators.sizing import fits_one_task
+from martmill.operators.sizing import fits_one_task, task_count
 
 Order = Sequence[str | Column]
 
@@ -36,9 +36,11 @@ def numbered(
         return frame.coalesce(1).select(number.alias(name), *kept)
 
     # Sorting by the task that a row came from lets a long run of equal rows span several slices.
+    # Such rows compress to nearly nothing, so without a fixed count Spark would merge those again.
     sliced = materialize(
         frame.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order, "_origin")
+        .repartitionByRange(task_count(frame), *order, "_origin")
+        .sortWithinPartitions(*order)
         .select(
             *kept,
             F.spark_partition_id().alias("_slice"),

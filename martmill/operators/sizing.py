@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _ROW_WISE_STEPS = {"Project", "Filter", "SubqueryAlias", "View"}
 
+# Sorting rows costs several times as much as reading them.
+_TASKS_PER_SPLIT = 4
+
 
 def is_small(frame: DataFrame, parts: int = 1) -> bool:
     """Whether the frame is within `spark.sql.autoBroadcastJoinThreshold`, and may be broadcast.
@@ -23,9 +26,13 @@ def fits_one_task(frame: DataFrame) -> bool:
 
     That amount is `spark.sql.files.openCostInBytes`, below which a scan is never split.
     """
-    settings = _settings(frame)
-    limit = min(settings.autoBroadcastJoinThreshold(), settings.filesOpenCostInBytes())
-    return _is_within(frame, limit)
+    return _is_within(frame, _one_task_bytes(frame))
+
+
+def task_count(frame: DataFrame) -> int:
+    """How many tasks should sort the frame: all shuffle partitions, unless they would be tiny."""
+    worthwhile = _TASKS_PER_SPLIT * _read_bytes(frame) // max(_one_task_bytes(frame), 1)
+    return max(1, min(worthwhile, shuffle_partitions(frame.sparkSession)))
 
 
 def fills_cluster(frame: DataFrame) -> bool:
@@ -49,10 +56,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _is_within(frame: DataFrame, limit: int) -> bool:
-    execution = frame._jdf.queryExecution()
-    tables = execution.analyzed().collectLeaves()
-    read_bytes = sum(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
-    return read_bytes <= limit or execution.optimizedPlan().stats().sizeInBytes() <= limit
+    if _read_bytes(frame) <= limit:
+        return True
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _read_bytes(frame: DataFrame) -> int:
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
+
+
+def _one_task_bytes(frame: DataFrame) -> int:
+    settings = _settings(frame)
+    return min(settings.autoBroadcastJoinThreshold(), settings.filesOpenCostInBytes())
 
 
 def _settings(frame: DataFrame) -> JavaObject:

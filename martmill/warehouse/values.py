@@ -69,12 +69,16 @@ def link_places(places: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     A supplier names no state, so its address is listed in every known city of that name.
     """
+    known = warehouse["dim_city"]
+    as_named = known.withColumn("role", F.lit("store")).unionByName(
+        known.drop("state").withColumn("role", F.lit("supplier")), allowMissingColumns=True
+    )
     linked = look_up(
         places,
         Lookup(warehouse["dim_country"], ["country"]),
-        Lookup(warehouse["dim_city"].withColumnRenamed("state", "city_state"), ["city"]),
+        Lookup(as_named, ["role", "city", "state"], null_safe=True),
         how="left",
-    ).where("role = 'supplier' OR state <=> city_state")
+    )
     return linked.select("country_id", "city_id", "postal_code", "address").distinct()
 
 

@@ -50,7 +50,9 @@ def test_numbers_follow_the_order_without_gaps(spark, either_size, rows):
 
 
 def test_equal_rows_are_numbered_by_several_tasks(spark, distributed):
-    result = numbered(spark.range(0, 4000, 1, 32).select(F.lit("same").alias("x")), ["x"], "n")
+    copies = spark.range(0, 4000, 1, 32).select(F.lit("same").alias("x"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        result = numbered(copies, ["x"], "n")
     assert sorted(column_values(result, "n")) == list(range(1, 4001))
     assert largest_task_share(result) < 0.3
 
