@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martmill.functions.text import present
 from martmill.operators.sets import union_all
 from martmill.publishing.keys import KeyedTable, key_profile
 from martmill.publishing.marts import MARTS, STORE_SALES, Mart
 from martmill.publishing.publish import ReportStore, for_each_mart
 from martmill.reports.products import products_sold
+from martmill.reports.totals import sums
 from martmill.schemas import no_rows
 from martmill.warehouse.model import Warehouse
 
@@ -47,6 +49,18 @@ def inventory(store: ReportStore, warehouse: Warehouse) -> DataFrame:
     return inspected.withColumn("lost_sales", all_sales - F.col("covered_sales"))
 
 
+def store_differences(mart: Mart, one: ReportStore, other: ReportStore) -> DataFrame:
+    """The mart's rows that the two stores hold unequally often, with the first one's `surplus`.
+
+    Rows with a null in the key are not compared, as a keyed store cannot hold them.
+    """
+    signed = union_all(
+        store.read(mart).where(present(*mart.key)).withColumn("surplus", F.lit(sign))
+        for store, sign in ((one, 1), (other, -1))
+    )
+    return signed.groupBy(*mart.schema.names).agg(*sums("surplus")).where("surplus != 0")
+
+
 def mark_stale(table: KeyedTable, stored: DataFrame, latest: DataFrame) -> DataFrame:
     """The stored rows, with `stale` true for each key that the latest version does not have.
 

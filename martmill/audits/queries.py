@@ -11,8 +11,6 @@ from martmill.sources.folder import Folder
 from martmill.warehouse import fact
 from martmill.warehouse.build import draft_warehouse
 
-QUARANTINE_TABLE = "rejected_sales"
-
 
 def broken_fk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored sales whose ids match no dimension row."""
@@ -34,7 +32,7 @@ def rejected_sales(spark: SparkSession, data_dir: str, target: str | None = None
     """Quarantine the raw rows that the fact leaves out, and list them with every reason."""
     sales = raw_sales(spark, data_dir)
     rejected = fact.rejected_sales(sales, draft_warehouse(sales))
-    quarantine = Folder(spark, target).save(QUARANTINE_TABLE, rejected)
+    quarantine = Folder(spark, target).save(fact.QUARANTINE_TABLE, rejected)
     ids = ("id", "sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id")
     return quarantine.select(*ids, *fact.REJECTION_FLAGS)
 

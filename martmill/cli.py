@@ -7,20 +7,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martmill.audits import links, published, reconcile
+from martmill.audits.reconcile import reconcile
 from martmill.operators.scratch import scratch_scope
 from martmill.plans import etl
-from martmill.plans.settings import open_targets, read_source
+from martmill.plans.settings import Targets, open_targets, read_source
+from martmill.plans.verification import verify_targets
 from martmill.publishing import exports, graph
 from martmill.publishing.marts import MARTS
 from martmill.ready_made import ready_made_queries
-from martmill.reports.products import sharing_products_sold
 from martmill.schemas import RAW_SALES
 from martmill.session import start_session
 from martmill.sources import csv
 from martmill.sources.files import read_files, read_records
 from martmill.sources.folder import BatchFolder, Folder, batch_names
 from martmill.streaming.ingest import ingest_files
+from martmill.warehouse import fact
 from martmill.warehouse.model import open_warehouse, register_views
 
 log = logging.getLogger("martmill")
@@ -31,10 +32,6 @@ _SHOWN_ROWS = 50
 _OUTPUT_HELP = "write the whole result here as Parquet instead of showing its start"
 
 
-class VerificationError(RuntimeError):
-    """The targets are not what a finished run leaves."""
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0 if it succeeded and 1 if not."""
     args = _parser().parse_args(argv)
@@ -65,7 +62,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the warehouse from the whole raw table and publish the six marts."""
-    raw, targets = _raw_table(spark, args), open_targets(_home(spark, args))
+    raw, targets = _raw_table(spark, args), _targets(spark, args)
     etl.run_etl(raw, targets, args.run_id, batch_names(_raw_folder(spark, args), csv.RAW_TABLE))
     etl.run_summary(raw, targets).orderBy("table_name").show(truncate=False)
 
@@ -73,33 +70,32 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 def add(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add one loaded delivery to the warehouse, keeping all ids, and publish the six marts."""
     raw = BatchFolder(_raw_folder(spark, args), args.name).read(csv.RAW_TABLE, RAW_SALES)
-    etl.run_delivery(raw, open_targets(_home(spark, args)), args.name)
+    etl.run_delivery(raw, _targets(spark, args), args.name)
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the six marts from the saved warehouse, without rebuilding it."""
+    etl.run_publication(_targets(spark, args))
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check that the last run finished, every link holds and every store has all marts."""
-    targets = open_targets(_home(spark, args))
-    status = etl.last_run(targets)
-    if not (status and status.succeeded):
-        raise VerificationError("The last run did not finish")
-    warehouse = sharing_products_sold(open_warehouse(targets.warehouse))
-    reconcile.reconcile(_raw_table(spark, args), warehouse["fact_sales"]).show()
-
-    links.require_whole_fact(warehouse)
-    broken = links.dimension_links(warehouse).where("broken_rows > 0")
-    faults = [f"{row.link} has {row.broken_rows} broken rows" for row in broken.collect()]
-    for name, store in targets.stores.items():
-        for mart in published.inventory(store, warehouse).collect():
-            log.info("%s store, %s: %d rows", name, mart.report, mart.row_count)
-            if not mart.has_rows:
-                faults.append(f"{mart.report} has no rows in the {name} store")
-    if faults:
-        raise VerificationError("; ".join(faults))
+    """Check that the last run finished, every link holds and the stores have the same marts."""
+    targets = _targets(spark, args)
+    verify_targets(targets)
+    reconcile(_raw_table(spark, args), open_warehouse(targets.warehouse)["fact_sales"]).show()
+
+
+def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the raw sales that match no fact row beside the raw table, and count them by reason."""
+    warehouse = open_warehouse(_targets(spark, args).warehouse)
+    rejected = fact.rejected_sales(_raw_table(spark, args), warehouse)
+    saved = _raw_folder(spark, args).save(fact.QUARANTINE_TABLE, rejected)
+    saved.groupBy(*fact.REJECTION_FLAGS).count().orderBy("count", ascending=False).show(_SHOWN_ROWS)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the marts of the saved warehouse as documents, key-value records or a graph."""
-    warehouse = open_warehouse(open_targets(_home(spark, args)).warehouse)
+    warehouse = open_warehouse(_targets(spark, args).warehouse)
     folder = Folder(spark, args.output)
     if args.shape == "documents":
         exports.export_documents(warehouse, folder)
@@ -113,7 +109,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL over the warehouse tables and the published marts, under their names."""
-    targets = open_targets(_home(spark, args))
+    targets = _targets(spark, args)
     register_views(open_warehouse(targets.warehouse))
     register_views({mart.name: targets.stores[args.store].read(mart) for mart in MARTS})
     _deliver(spark.sql(args.statement), args.output)
@@ -135,6 +131,10 @@ def _home(spark: SparkSession, args: argparse.Namespace) -> Folder:
     return Folder(spark, args.home or f"{spark.conf.get('spark.sql.warehouse.dir')}/martmill")
 
 
+def _targets(spark: SparkSession, args: argparse.Namespace) -> Targets:
+    return open_targets(_home(spark, args))
+
+
 def _raw_folder(spark: SparkSession, args: argparse.Namespace) -> Folder:
     return _home(spark, args) / "raw"
 
@@ -175,7 +175,9 @@ def _parser() -> argparse.ArgumentParser:
 
     parser_of(run).add_argument("--run-id", help="repeat an id to resume that run after a failure")
     parser_of(add).add_argument("name", help="as given to load, or the number of a batch")
+    parser_of(publish)
     parser_of(verify)
+    parser_of(quarantine)
 
     own = parser_of(export)
     own.add_argument("shape", choices=["documents", "key-values", "graph"])

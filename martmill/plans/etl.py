@@ -58,6 +58,7 @@ def run_etl(
         log.info("Source rows: %d", raw.count())
         save_checked_warehouse(raw, targets.warehouse)
         status = replace(status, warehouse_saved=True)
+        _record(targets, status)
     _publish(targets, status)
 
 
@@ -66,16 +67,19 @@ def run_delivery(raw: DataFrame, targets: Targets, name: str) -> None:
 
     Repeating it, after a failure or not, adds nothing twice.
     """
-    earlier = last_run(targets)
-    if not (earlier and earlier.warehouse_saved and isinstance(targets.warehouse, Folder)):
-        raise ValueError("A delivery needs a warehouse that an earlier run saved in a folder")
-    status = RunStatus(uuid4().hex, earlier.built_from, warehouse_saved=True)
-    _record(targets, status)
+    if not isinstance(targets.warehouse, Folder):
+        raise ValueError("Only a warehouse in a folder can be extended")
+    status = _start_on_saved_warehouse(targets)
     if name not in status.built_from:
         add_delivery(targets.warehouse, raw, name)
     _publish(targets, status)
 
 
+def run_publication(targets: Targets) -> None:
+    """Publish the six marts from the saved warehouse, say to a new store, without a rebuild."""
+    _publish(targets, _start_on_saved_warehouse(targets))
+
+
 def save_checked_warehouse(raw: DataFrame, store: TableStore) -> Warehouse:
     """Build all sixteen tables, and fail unless each saved fact row matches all six dimensions."""
     with scratch_scope(raw.sparkSession):
@@ -111,9 +115,17 @@ def target_contents(targets: Targets) -> DataFrame:
     return tally(tables).drop("revenue")
 
 
+def _start_on_saved_warehouse(targets: Targets) -> RunStatus:
+    earlier = last_run(targets)
+    if not (earlier and earlier.warehouse_saved):
+        raise ValueError("No run has saved a whole warehouse to these targets")
+    status = RunStatus(uuid4().hex, earlier.built_from, warehouse_saved=True)
+    _record(targets, status)
+    return status
+
+
 def _publish(targets: Targets, status: RunStatus) -> None:
     """Publish the marts that the run still owes from the reloaded warehouse, and close the run."""
-    _record(targets, status)
     warehouse, published = open_warehouse(targets.warehouse), list(status.published)
     owed = [mart for mart in MARTS if mart.name not in published]
     try:

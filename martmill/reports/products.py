@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from martmill.functions.statistics import weighted_mean
 from martmill.operators.ordering import ranked, top_ranked
-from martmill.operators.scratch import materialize
 from martmill.reports.totals import sums, totals_with
+from martmill.sources.folder import Folder
 from martmill.warehouse import snowflake
 from martmill.warehouse.model import LazyWarehouse, Warehouse
 
@@ -31,8 +31,12 @@ def products_sold(warehouse: Warehouse) -> DataFrame:
 
 def sharing_products_sold(warehouse: Warehouse) -> Warehouse:
     """The warehouse, set to compute `products_sold` once for all the reports that start from it."""
-    shared = LazyWarehouse([_PRODUCTS_SOLD], lambda _: materialize(products_sold(warehouse)))
-    return ChainMap(warehouse, shared)
+    scratch = Folder(warehouse["fact_sales"].sparkSession)
+
+    def compute(name: str) -> DataFrame:
+        return scratch.save(name, products_sold(warehouse))
+
+    return ChainMap(warehouse, LazyWarehouse([_PRODUCTS_SOLD], compute))
 
 
 def product_totals(warehouse: Warehouse) -> DataFrame:

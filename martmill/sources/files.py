@@ -24,7 +24,10 @@ _RECORD = ("file_name", "record_number")
 
 
 def read_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The files under a path or glob as `file_name, content`, by `spark.read` or `readStream`."""
+    """The files under a path or glob as `file_name, content`, by `spark.read` or `readStream`.
+
+    Spark passes over files of zero bytes.
+    """
     files = reader.text(path, wholetext=True)
     return files.selectExpr("_metadata.file_path AS file_name", "value AS content")
 

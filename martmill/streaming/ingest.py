@@ -27,7 +27,7 @@ RESOLVED_SALES = schema_of(
     total_price=DOUBLE,
 )
 
-# Parked sales keep what they were delivered with, so that they can be resolved again later.
+# Parked sales keep what they were delivered with, so the table can be fed to `resolve_sales` again.
 PARKED_TABLE = "parked_sales"
 PARKED_SALES = StructType(
     [*RESOLVED_SALES, *[RAW_SALES[name] for name in fact.SALE_COLUMNS if name != "id"]]

@@ -10,9 +10,11 @@ from martmill import cli
 from martmill.plans import etl
 from martmill.plans.drill import StagedOutage, StoreWithOutage
 from martmill.plans.settings import open_targets, read_source
-from martmill.publishing.marts import MARTS, TIME_SALES
+from martmill.plans.verification import VerificationError, verify_targets
+from martmill.publishing.marts import MARTS, STORE_SALES, TIME_SALES
+from martmill.schemas import WAREHOUSE
 from martmill.sources.database import Connection, Database
-from tests.helpers import assert_same_rows, csv_text, data_files, raw_frame, sale
+from tests.helpers import assert_same_rows, csv_text, data_files, frame, raw_frame, sale
 
 SALES = [sale(), sale(id=2, sale_total_price=1.0), sale(id=3, sale_date=None)]
 SUMMARY = [("raw_sales", 3, 19.0), ("fact_sales", 2, 10.0), *[(m.name, 1, 10.0) for m in MARTS]]
@@ -36,6 +38,25 @@ def test_a_resumed_run_redoes_only_what_was_unfinished(spark, folder, caplog):
     assert_same_rows(etl.run_summary(raw, targets), SUMMARY)
 
 
+def test_damage_is_reported_and_publishing_repairs_the_stores(spark, folder):
+    targets = open_targets(folder, env={})
+    etl.run_etl(raw_frame(spark, *SALES), targets)
+    sorted_store, keyed_store = targets.stores.values()
+    keyed_store.upsert(TIME_SALES, frame(spark, [(1999, 1)], TIME_SALES.schema))
+    sorted_store.replace(STORE_SALES, frame(spark, [], STORE_SALES.schema))
+    targets.warehouse.save("dim_brand", frame(spark, [], WAREHOUSE["dim_brand"]))
+
+    with pytest.raises(VerificationError) as failure:
+        verify_targets(targets)
+    assert str(failure.value).split("; ") == [
+        "dim_product.brand_id has 1 broken rows",
+        "report_store_sales has no rows in the sorted store",
+        "report_time_sales differs between the stores in 1 rows",
+    ]
+    etl.run_publication(targets)
+    assert keyed_store.read(TIME_SALES).count() == sorted_store.read(STORE_SALES).count() == 1
+
+
 def test_a_run_from_database_to_databases(spark, folder):
     def new_database():
         return f"jdbc:derby:memory:{uuid4().hex};create=true"
@@ -87,6 +108,8 @@ def test_the_commands_from_files_to_answers(spark, tmp_path):
     assert martmill("add", "initial") == 0
     assert revenue() == 330.0
     assert martmill("verify") == 0
+    assert martmill("quarantine") == 0
+    assert spark.read.parquet(str(tmp_path / "home/raw/rejected_sales")).first().bad_date
     assert martmill("export", "graph", tmp_path / "graph") == 0
     assert data_files(tmp_path / "graph" / "edges")
 
@@ -98,4 +121,5 @@ def test_a_query_is_run_by_name(spark, odd_data, capsys):
 
 def test_a_failing_step_ends_with_a_failure_status(spark, tmp_path):
     assert cli.main(["--home", str(tmp_path), "run"]) == 1
+    assert cli.main(["--home", str(tmp_path), "publish"]) == 1
     assert cli.main(["--home", str(tmp_path), "load", str(tmp_path), "--name", "../escape"]) == 1

@@ -135,5 +135,15 @@ def test_each_sale_is_resolved_or_parked_once(deliver, warehouse, folder, either
     )
 
 
+def test_parked_sales_resolve_once_the_warehouse_knows_them(spark, deliver, warehouse, folder):
+    unknown = [sale(sale_product_id=2)]
+    deliver(lambda raw: ingest.resolve_sales(raw, warehouse, folder), schemas.RAW_SALES, unknown)
+    parked = spark.readStream.schema(ingest.PARKED_SALES).parquet(folder.path(ingest.PARKED_TABLE))
+    extended = {**warehouse, **warehouse_of(spark, dim_product=[(1,), (2,)])}
+    ingest.resolve_sales(parked, extended, folder / "retry").awaitTermination()
+    retried = ingest.routed_sales(folder / "retry")
+    assert_same_rows(retried.select("product_id", "resolved"), [(2, True)])
+
+
 def test_tables_are_empty_before_the_first_batch(folder):
     assert ingest.routed_sales(folder).isEmpty()
