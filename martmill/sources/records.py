@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from martmill.operators.sizing import fills_cluster
+from martmill.operators.sizing import fills_cluster, fits_one_task
 from martmill.schemas import FLOAT, INT, LONG, RAW_SALES, TEXT
 
 # The most characters that a text field may have.
@@ -42,15 +42,12 @@ def split_records(files: DataFrame) -> DataFrame:
     """Cut `file_name, content` into `file_name, record_number, record`.
 
     Number 0 stands for the header and has no text; every file has that row, even an empty one.
-    Input that fills the cluster is never shuffled. Less than that is dealt out in blocks of
-    records, so that all cores share the work even on a single file.
+    Input that fills the cluster is never shuffled. Less than that is dealt out, by file and then in
+    blocks of records, so that all cores share the work even on a single file.
     """
-    texts = F.regexp_extract_all("content", F.lit(f"{_HEADER}|{_RECORD}"), 1)
-    records = files.select("file_name", F.posexplode(texts)).selectExpr(
-        "file_name", "bigint(pos) AS record_number", "col AS record"
-    )
     if fills_cluster(files):
-        return records
+        return _records_of(files)
+    records = _records_of(files if fits_one_task(files) else files.repartition("file_name"))
     return records.repartition("file_name", F.expr(f"record_number div {_RECORDS_PER_BLOCK}"))
 
 
@@ -96,6 +93,13 @@ def text_limit(column: StructField) -> int:
     return _LONGER_TEXT_LIMITS.get(column.name, _TEXT_LIMIT)
 
 
+def _records_of(files: DataFrame) -> DataFrame:
+    texts = F.regexp_extract_all("content", F.lit(f"{_HEADER}|{_RECORD}"), 1)
+    return files.select("file_name", F.posexplode(texts)).selectExpr(
+        "file_name", "bigint(pos) AS record_number", "col AS record"
+    )
+
+
 def _plain_field(column: StructField) -> str:
     """A pattern for the usual spellings of a sound value."""
     if column.dataType != TEXT:
