@@ -67,6 +67,4 @@ def csv_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the raw sales that have exact copies, and the revenue that the copies add."""
-    ids = ("id", "sale_date", "sale_customer_id", "sale_product_id")
-    repeated = repeats.repeated_sales(raw_sales(spark, data_dir))
-    return repeated.select(*ids, "copies", "repeated_revenue")
+    return repeats.repeated_sales(raw_sales(spark, data_dir))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from martmill.operators.joins import Lookup, look_up
 from martmill.operators.scratch import materialize
 
+_SALE = ("id", "sale_date", "sale_customer_id", "sale_product_id")
+
 
 def repeated_files(files: DataFrame) -> DataFrame:
     """Each file with the same text as one whose name sorts earlier, and the first such name.
@@ -26,15 +28,16 @@ def repeated_files(files: DataFrame) -> DataFrame:
 def repeated_sales(raw: DataFrame) -> DataFrame:
     """Each raw row that occurs more than once, its `copies`, and the revenue of all but one.
 
-    A fingerprint of every row is shuffled first. Whole rows follow only where fingerprints repeat,
-    and are then compared exactly.
+    The columns that name the sale and its amount are compared exactly. The others cross the shuffle
+    as a 64-bit fingerprint, which need only tell the amended versions of one sale apart.
     """
-    marked = raw.withColumn("fingerprint", F.xxhash64(*raw.columns))
-    repeating = marked.groupBy("fingerprint").count().where("count > 1").drop("count")
+    # The hash passes over nulls, so it is also given where they are.
+    nulls = ", ".join(f"`{name}` IS NULL" for name in raw.columns)
+    fingerprint = F.xxhash64(*raw.columns, F.expr(f"array({nulls})"))
     copies, amount = F.count("*"), F.col("sale_total_price").cast("double")
     return (
-        look_up(marked, Lookup(repeating, ["fingerprint"]))
-        .groupBy(*raw.columns)
+        raw.groupBy(*_SALE, "sale_total_price", fingerprint)
         .agg(copies.alias("copies"), ((copies - 1) * amount).alias("repeated_revenue"))
         .where(F.col("copies") > 1)
+        .select(*_SALE, "copies", "repeated_revenue")
     )

@@ -6,7 +6,10 @@ Looked-up ids sort like the values they stand for, so the winner is chosen on th
 only the winners are joined to the other dimensions.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martmill.functions.dates import parse_date
@@ -19,11 +22,26 @@ from martmill.warehouse.model import Warehouse
 STORE_KEY = ("store_name", "email")
 SUPPLIER_KEY = ("name", "email")
 
+# The texts without which a raw row cannot be linked, and so is of no use to a dimension.
+_REQUIRED = {
+    "customer": ("customer_country", "customer_pet_type", "customer_pet_breed"),
+    "seller": ("seller_country",),
+    "store": ("store_country", "store_city"),
+    "supplier": ("supplier_country", "supplier_city"),
+    "product": ("product_category", "pet_category", "product_brand"),
+}
+_PRODUCT_DATES = ("release_date", "expiry_date")
+
+
+def usable_for_all() -> Column:
+    """Filter condition: the raw row is usable for each of the five dimensions."""
+    texts = [column for columns in _REQUIRED.values() for column in columns]
+    return reduce(and_, [day.isNotNull() for day in _product_dates()], filled(*texts))
+
 
 def first_customers(raw: DataFrame) -> DataFrame:
     """The winning values of each customer id that comes with a country, a pet type and a breed."""
-    usable = raw.where(filled("customer_country", "customer_pet_type", "customer_pet_breed"))
-    rows = usable.selectExpr(
+    rows = raw.where(filled(*_REQUIRED["customer"])).selectExpr(
         "sale_customer_id AS customer_id",
         "id",
         "customer_first_name AS first_name",
@@ -47,7 +65,7 @@ def link_customers(customers: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def first_sellers(raw: DataFrame) -> DataFrame:
     """The winning values of each seller id that comes with a country. Works on streams."""
-    rows = raw.where(filled("seller_country")).selectExpr(
+    rows = raw.where(filled(*_REQUIRED["seller"])).selectExpr(
         "sale_seller_id AS seller_id",
         "id AS source_id",
         "seller_first_name AS first_name",
@@ -66,7 +84,7 @@ def link_sellers(sellers: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def usable_stores(raw: DataFrame) -> DataFrame:
     """What each raw row says about its store, if it names a country and a city."""
-    return raw.where(filled("store_country", "store_city")).selectExpr(
+    return raw.where(filled(*_REQUIRED["store"])).selectExpr(
         "store_name",
         "store_email AS email",
         "id",
@@ -85,7 +103,7 @@ def first_stores(raw: DataFrame) -> DataFrame:
 
 def first_suppliers(raw: DataFrame) -> DataFrame:
     """The winning values of each supplier name and email that come with a country and a city."""
-    rows = raw.where(filled("supplier_country", "supplier_city")).selectExpr(
+    rows = raw.where(filled(*_REQUIRED["supplier"])).selectExpr(
         "supplier_name AS name",
         "supplier_email AS email",
         "id",
@@ -108,11 +126,10 @@ def link_firms(firms: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def first_products(raw: DataFrame) -> DataFrame:
     """The winning values of each product id with both categories, a brand and both dates."""
-    days = ("release_date", "expiry_date")
-    described = raw.where(filled("product_category", "pet_category", "product_brand"))
+    described = raw.where(filled(*_REQUIRED["product"]))
     # Without the generator, Spark would parse each date once for the filter and once for the row.
-    parsed = F.inline(F.array(F.struct(*[parse_date(f"product_{day}").alias(day) for day in days])))
-    usable = described.select("*", parsed).where(present(*days))
+    parsed = F.inline(F.array(F.struct(*_product_dates()))).alias(*_PRODUCT_DATES)
+    usable = described.select("*", parsed).where(present(*_PRODUCT_DATES))
     rows = usable.selectExpr(
         "sale_product_id AS product_id",
         "id",
@@ -129,7 +146,7 @@ def first_products(raw: DataFrame) -> DataFrame:
         "product_description AS description",
         "CAST(product_rating AS double) AS rating",
         "product_reviews AS reviews",
-        *days,
+        *_PRODUCT_DATES,
     )
     return first_per_key(rows, ["product_id"])
 
@@ -151,6 +168,10 @@ def link_products(products: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _product_dates() -> list[Column]:
+    return [parse_date(f"product_{day}") for day in _PRODUCT_DATES]
+
+
 def _homes(warehouse: Warehouse) -> Lookup:
     """The `location_id` of a person's country and postal code."""
     places = snowflake.locations(warehouse, "city_id", "postal_code")

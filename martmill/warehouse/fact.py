@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martmill.functions.dates import date_spellings
+from martmill.functions.dates import date_spellings, parse_date
 from martmill.functions.text import present
 from martmill.operators.joins import Lookup, look_up, membership
 from martmill.operators.ordering import numbered
+from martmill.operators.scratch import materialize
 from martmill.operators.sizing import is_small
+from martmill.warehouse.entities import usable_for_all
 from martmill.warehouse.model import Warehouse, key_column
 
 DIMENSIONS = ("dim_date", "dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier")
@@ -79,12 +81,19 @@ def numbered_sales(matched: DataFrame, first_id: int = 1) -> DataFrame:
 
 
 def rejected_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The raw rows that give no fact row, with all their columns and the `REJECTION_FLAGS`."""
+    """Of the raw rows that the warehouse was made from, those that gave no fact row.
+
+    They keep all their columns and get the `REJECTION_FLAGS`.
+    """
     if all(is_small(lookup.table) for lookup in _id_lookups(warehouse)):
         return _unmatched(raw, warehouse)
-    # Only the keys go through a shuffle per dimension; the whole rows go through one at most.
-    failures = _unmatched(raw.select(*_MATCH_COLUMNS), warehouse).distinct()
-    return look_up(raw, Lookup(failures, _MATCH_COLUMNS, null_safe=True))
+
+    # A row without gaps has itself put all its keys into the dimensions, and need not be shuffled.
+    has_no_gap = present(*_MATCH_COLUMNS) & usable_for_all() & parse_date("sale_date").isNotNull()
+    suspects = materialize(raw.where(~F.coalesce(has_no_gap, F.lit(False))))
+    # Of the others, only the keys go through a shuffle per dimension; whole rows go through one.
+    failures = _unmatched(suspects.select(*_MATCH_COLUMNS), warehouse).distinct()
+    return look_up(suspects, Lookup(failures, _MATCH_COLUMNS, null_safe=True))
 
 
 def _unmatched(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
