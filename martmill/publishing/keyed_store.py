@@ -45,7 +45,7 @@ class KeyedStore(PartitionedStore):
 
     def create(self, table: KeyedTable) -> None:
         """Create the table, without rows, unless it is there already."""
-        if not self.folder.exists(table.name):
+        if not self._exists(table):
             super().replace(table, no_rows(self.spark, table.schema))
 
     def replace(self, table: KeyedTable, rows: DataFrame) -> int:
@@ -64,7 +64,7 @@ class KeyedStore(PartitionedStore):
 
         Returns the number of rows set aside.
         """
-        if not self.folder.exists(table.name):
+        if not self._exists(table):
             return self.replace(table, rows)
         pending = self._pending(table)
         saved = self._changes(table).save(str(pending), conform(rows, table.schema))
@@ -110,9 +110,15 @@ class KeyedStore(PartitionedStore):
 
     def _change_sets(self, table: KeyedTable) -> list[DataFrame]:
         """The accepted rows of each pending upsert, oldest first."""
-        changes, buckets = self._changes(table), self._stored_buckets(table)
+        changes = self._changes(table)
         saved = [changes.read(str(number), table.schema) for number in range(self._pending(table))]
+        buckets = self._stored_buckets(table) if saved else self.buckets
         return [self._placed(table, rows.where(present(*table.key)), buckets) for rows in saved]
+
+    def _exists(self, table: KeyedTable) -> bool:
+        """Some committers take the mark of a complete table away while they rewrite partitions."""
+        return self.folder.exists(table.name) or self._pending(table) > 0
+
     def _changes(self, table: KeyedTable) -> Folder:
         return self.folder / table.name / _CHANGES
 

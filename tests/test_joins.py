@@ -56,6 +56,14 @@ def test_a_key_with_half_of_the_rows_is_spread(spark, distributed, payload):
         assert largest_task_share(look_up(rows, Lookup(table, ["key"]))) < 0.25
 
 
+def test_a_repeated_task_sends_each_salted_row_to_the_same_place(spark, distributed):
+    rows = spark.range(0, 2000, 1, 8).selectExpr("if(id % 2 = 0, 1, id) AS key", "id")
+    with session_settings(spark, MANY_TASKS):
+        joined = look_up(rows, Lookup(spark.range(2000).toDF("key"), ["key"]))
+        first, again = [joined.selectExpr("id", "spark_partition_id()").collect() for _ in range(2)]
+    assert_same_rows(again, first)
+
+
 def test_hot_keys_are_found_per_key(spark, distributed):
     rows = spark.range(90_000).selectExpr("id AS even", "if(id % 3 = 0, 0, id) AS skewed")
     even, skewed = find_hot_keys(rows, [["even"], ["skewed"]])

@@ -12,6 +12,7 @@ from tests.helpers import (
     column_values,
     frame,
     largest_task_share,
+    physical_plan,
     session_settings,
 )
 
@@ -57,6 +58,12 @@ def test_equal_rows_are_numbered_by_several_tasks(spark, distributed):
     assert largest_task_share(result) < 0.3
 
 
+def test_numbers_rest_on_written_slices_that_a_lost_executor_cannot_redraw(spark, distributed):
+    result = numbered(spark.range(100), [F.desc("id")], "n")
+    assert result.inputFiles()
+    assert "rangepartitioning" not in physical_plan(result)
+
+
 def test_numbering_continues_after_the_largest(spark):
     assert next_number(spark.range(2**40, 2**40 + 3), "id") == 2**40 + 3
     assert next_number(spark.range(0), "id") == 1

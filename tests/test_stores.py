@@ -1,6 +1,7 @@
 """The sorted, partitioned, keyed and catalog stores: what they hold and how it lies on disk."""
 
 from dataclasses import replace
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -138,7 +139,7 @@ def test_only_compaction_rewrites_and_only_the_touched_partitions(folder, shelve
 
 def test_a_rewrite_that_is_cut_short_loses_no_row(folder, shelves, monkeypatch):
     def lose_the_partitions(*_):
-        for file in data_files(folder.root):
+        for file in [*data_files(folder.root), Path(folder.path(SHELVES.name), "_SUCCESS")]:
             file.unlink()
         raise OSError("stopped between removing the old files and moving in the new")
 

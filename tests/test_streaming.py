@@ -102,10 +102,12 @@ def test_customer_totals_span_batches(deliver, warehouse, folder, either_size):
     )
 
 
-def test_a_lower_id_replaces_a_seller_however_late(deliver, folder):
+@pytest.mark.parametrize("pending", [1, 16], ids=["with a rewrite", "without"])
+def test_a_lower_id_replaces_a_seller_however_late(deliver, folder, monkeypatch, pending):
     def sellers(*rows):
         return [sale(sale_seller_id=key, id=i, seller_first_name=name) for key, i, name in rows]
 
+    monkeypatch.setattr(live_tables, "_BATCHES_PER_REWRITE", pending)
     deliver(
         lambda raw: live_tables.keep_first_sellers(raw, folder),
         schemas.RAW_SALES,
