@@ -157,3 +157,10 @@ def test_a_stray_quote_does_not_pull_a_large_file_into_one_record(spark, tmp_pat
     (tmp_path / "stray.csv").write_text(csv_text(sale()) + '1,"open\n' + f"{record()}\n" * 5000)
     bad = csv.bad_records(check_records(read_records(spark, str(tmp_path), whole_file_bytes=0)))
     assert_same_rows(bad.drop("file_name"), [(2, "unclosed quote", '1,"open')])
+
+
+def test_a_file_of_zero_bytes_is_passed_over(spark, tmp_path):
+    (tmp_path / "nothing.csv").touch()
+    (tmp_path / "header.csv").write_text(HEADER)
+    (line,) = csv.file_report(check_records(read_records(spark, str(tmp_path)))).collect()
+    assert line.file_name.endswith("header.csv") and line.accepted
