@@ -18,9 +18,9 @@ from martmill.ready_made import ready_made_queries
 from martmill.schemas import RAW_SALES
 from martmill.session import start_session
 from martmill.sources import csv
-from martmill.sources.files import read_files, read_records
+from martmill.sources.files import read_records
 from martmill.sources.folder import BatchFolder, Folder, batch_names
-from martmill.streaming.ingest import ingest_files
+from martmill.streaming.ingest import ingest_path
 from martmill.warehouse import fact
 from martmill.warehouse.model import open_warehouse, register_views
 
@@ -56,8 +56,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add to the raw table the delivered files that no earlier ingest has seen."""
-    files = read_files(spark.readStream, args.files)
-    ingest_files(files, _raw_folder(spark, args), args.every).awaitTermination()
+    ingest_path(args.files, _raw_folder(spark, args), args.every).awaitTermination()
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -5,9 +5,8 @@ Files that fit a task are therefore read whole. Larger ones are read line by lin
 blocks, and the count of quotes before each line tells whether it starts a record.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from martmill.operators.joins import Lookup, look_up
 from martmill.operators.scratch import materialize
@@ -19,31 +18,39 @@ WHOLE_FILE_BYTES = 128 * 1024 * 1024
 # Reached if every character of every text field is a line break.
 _MOST_LINES_OF_SOUND_RECORD = 1 + sum(text_limit(f) for f in RAW_SALES if f.dataType == TEXT)
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_CHARACTER = r"[\\{}\[\]*?]"
+
 _BLOCK = ("file_name", "block")
 _RECORD = ("file_name", "record_number")
 
 
-def read_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The files under a path or glob as `file_name, content`, by `spark.read` or `readStream`.
+def read_records(
+    spark: SparkSession, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The records of the files under some paths or globs, in the form that `split_records` gives.
 
     Spark passes over files of zero bytes.
     """
-    files = reader.text(path, wholetext=True)
-    return files.selectExpr("_metadata.file_path AS file_name", "value AS content")
-
-
-def read_records(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The records of the files under a path or glob, in the form that `split_records` gives."""
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    records = split_records(read_files(spark.read, path).where(~is_large))
-    lines = spark.read.text(path, lineSep="\n").where(is_large)
+    whole = spark.read.text(paths, wholetext=True).where(~is_large)
+    files = whole.selectExpr("_metadata.file_path AS file_name", "value AS content")
+    records = split_records(files)
+    lines = spark.read.text(paths, lineSep="\n").where(is_large)
     if lines.isEmpty():
         return records
     return records.unionByName(_joined_lines(_numbered_lines(lines)))
 
 
+def arriving_paths(spark: SparkSession, path: str) -> DataFrame:
+    """A stream with the `path` of each new file under a path or glob, escaped to match only itself.
+
+    No file is opened.
+    """
+    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(path)
+    return files.select(F.regexp_replace("path", _GLOB_CHARACTER, r"\\$0").alias("path"))
+
+
 def _numbered_lines(lines: DataFrame) -> DataFrame:
     """Give each line the number of its record, and tell whether it `starts_record`.
 

@@ -10,6 +10,7 @@ from martmill.functions.text import present
 from martmill.operators.scratch import materialize
 from martmill.schemas import DATE, DOUBLE, INT, LONG, RAW_SALES, schema_of
 from martmill.sources import csv
+from martmill.sources.files import arriving_paths, read_records
 from martmill.sources.folder import BatchFolder, Folder, read_batches, save_all
 from martmill.streaming.batches import start_batches
 from martmill.warehouse import fact
@@ -36,8 +37,19 @@ PARKED_SALES = StructType(
 _DIMENSIONS = ("dim_customer", "dim_product", "dim_store", "dim_supplier")
 
 
+def ingest_path(path: str, folder: Folder, every: str | None = None) -> StreamingQuery:
+    """Load each CSV file that appears under a path or glob once, however large it is."""
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        # Only names, of which Spark holds a list anyway. It repeats them if one looks like a glob.
+        if paths := sorted({row.path for row in batch.collect()}):
+            csv.load_records(read_records(folder.spark, paths), BatchFolder(folder, batch_id))
+
+    return start_batches(arriving_paths(folder.spark, path), load, folder, "append", every)
+
+
 def ingest_files(files: DataFrame, folder: Folder, every: str | None = None) -> StreamingQuery:
-    """Load each arriving CSV file once, adding to the three tables of `csv.load_files`."""
+    """Load each arriving `file_name, content` once, adding to the tables of `csv.load_files`."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
         csv.load_files(batch, BatchFolder(folder, batch_id))

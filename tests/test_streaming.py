@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,6 @@ from martmill.publishing.keyed_store import KeyedStore
 from martmill.publishing.marts import TIME_SALES
 from martmill.publishing.sorted_store import SortedStore
 from martmill.sources import csv
-from martmill.sources.files import read_files
 from martmill.sources.folder import read_batches
 from martmill.streaming import ingest, live_tables
 from tests.helpers import arrow_table, assert_same_rows, csv_text, sale, warehouse_of
@@ -60,20 +60,39 @@ def facts(column, *sales):
     return [{column: key, "total_price": amount} for key, amount in sales]
 
 
-def test_each_file_is_ingested_once(spark, folder, tmp_path):
-    # The file with the unreadable id is corrupted for the test.
-    deliveries = [{"a": [sale(), sale()], "bad": [sale(), sale(id="x")]}, {"b": [sale()]}]
-    for number, files in enumerate(deliveries):
-        for name, sales in files.items():
-            (tmp_path / f"{name}.csv").write_text(csv_text(*sales))
-        arrivals = read_files(spark.readStream, f"{tmp_path}/*.csv")
-        ingest.ingest_files(arrivals, folder).awaitTermination()
-        forget_batch(folder, number)
+# The file with the unreadable id is corrupted for the test. As a glob, "[a]" would match "a".
+FILE_DELIVERIES = [
+    {"a": csv_text(sale(), sale()), "bad": csv_text(sale(), sale(id="x"))},
+    {"[a]": csv_text(sale()), "day (2) 100%": csv_text(sale())},
+]
+
 
-    loaded = {Path(name).stem: totals for name, *totals in ingest.ingested_files(folder).collect()}
-    assert loaded == {"a": [2, 4, 18.0], "b": [1, 2, 9.0]}
+def assert_files_ingested_once(folder):
+    def stem(name):
+        return Path(unquote(name)).stem
+
+    loaded = {stem(name): totals for name, *totals in ingest.ingested_files(folder).collect()}
+    assert loaded == {"a": [2, 4, 18.0], "[a]": [1, 2, 9.0], "day (2) 100%": [1, 2, 9.0]}
     report = read_batches(folder, csv.REPORT_TABLE, csv.LOAD_REPORT).collect()
-    assert [Path(row.file_name).stem for row in report if not row.accepted] == ["bad"]
+    assert [stem(row.file_name) for row in report if not row.accepted] == ["bad"]
+
+
+def test_each_file_in_a_folder_is_ingested_once(folder, tmp_path):
+    for number, files in enumerate(FILE_DELIVERIES):
+        for name, content in files.items():
+            (tmp_path / f"{name}.csv").write_text(content)
+        ingest.ingest_path(f"{tmp_path}/*.csv", folder).awaitTermination()
+        forget_batch(folder, number)
+    assert_files_ingested_once(folder)
+
+
+def test_each_file_in_a_stream_is_ingested_once(deliver, folder):
+    deliveries = [
+        [{"file_name": name, "content": content} for name, content in files.items()]
+        for files in FILE_DELIVERIES
+    ]
+    deliver(lambda files: ingest.ingest_files(files, folder), schemas.DELIVERED_FILES, *deliveries)
+    assert_files_ingested_once(folder)
 
 
 def test_a_late_sale_moves_the_later_months(deliver, warehouse, folder):
