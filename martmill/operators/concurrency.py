@@ -17,10 +17,13 @@ class SparkThreads(ThreadPoolExecutor):
 
     def __init__(self, spark: SparkSession, count: int):
         super().__init__(max(count, 1))
-        self._inheriting = inheritable_thread_target(spark)
+        self._spark = spark
 
     def submit(self, work: Callable[..., Result], /, *args, **kwargs) -> Future[Result]:
-        return super().submit(copy_context().run, self._inheriting(work), *args, **kwargs)
+        # Each wrapper holds one copy of the local properties. Threads that shared a copy would
+        # overwrite each other's SQL execution id.
+        inheriting = inheritable_thread_target(self._spark)(work)
+        return super().submit(copy_context().run, inheriting, *args, **kwargs)
 
 
 def map_concurrently(
