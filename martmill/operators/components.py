@@ -1,23 +1,20 @@
 """Connected components by repeated contraction.
 
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-In each pass every node merges into the lowest of itself and its neighbours, under a fresh
-pseudo-random order. That removes a constant share of the nodes in expectation, so chains of any
-length take a logarithmic number of passes, each over a smaller table than the last.
+In each pass every node merges into the lowest of itself and its neighbours, under a pseudo-random
+order. That removes a constant share of the nodes in expectation, so chains of any length take a
+logarithmic number of passes, each over a smaller table than the last.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martmill.operators.joins import Lookup, look_up
 from martmill.operators.scratch import materialize
-from martmill.operators.sizing import fits_one_task
+from martmill.operators.sizing import task_count
 
-_LABELS = "node bigint, component bigint"
+# The first pass puts the lowest node of a star at its centre, and the second then takes all of it.
+_PASSES_PER_ORDER = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,20 +23,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns `node, component` for every node with an edge to another node. The label is one of the
     component's nodes.
     """
-    edges = _simple_edges(edges)
+    edges = materialize(_simple_edges(edges))
     merges = []
-    while not (fits_one_task(edges) or edges.isEmpty()):
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = _contract(edges, merges[-1])
+    while not edges.isEmpty():
+        tasks = task_count(edges)
+        targets = _merge_targets(edges, seed=len(merges) // _PASSES_PER_ORDER)
+        merges.append(materialize(targets.coalesce(tasks)))
+        edges = materialize(_contract(edges, merges[-1]).coalesce(tasks))
 
-    labels = materialize(_label_remainder(edges))
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merged in reversed(merges):
         later = Lookup(labels.withColumnRenamed("node", "into"), ["into"])
-        labels = materialize(
-            look_up(merged, later, how="left").select(
-                "node", F.coalesce("component", "into").alias("component")
-            )
+        relabelled = look_up(merged, later, how="left").select(
+            "node", F.coalesce("component", "into").alias("component")
         )
+        labels = materialize(relabelled.coalesce(task_count(merged)))
     return labels
 
 
@@ -47,7 +45,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.where(F.col("source") != F.col("target")).select(
         F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
     )
-    return materialize(ordered.distinct())
+    return ordered.distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -65,23 +63,3 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     ends = [Lookup(merged.toDF(end, f"new_{end}"), [end]) for end in ("source", "target")]
     renamed = look_up(edges, *ends).select("new_source", "new_target")
     return _simple_edges(renamed.toDF("source", "target"))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Finish a graph that has become small in one task, which saves the last passes."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["source"], batch["target"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-        yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, _LABELS)
