@@ -7,6 +7,7 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martmill.operators.naming import unused_name
 from martmill.operators.scratch import reusable
 from martmill.operators.sizing import is_small, shuffle_partitions
 from martmill.operators.skew import HotKeys, find_hot_keys
@@ -14,9 +15,6 @@ from martmill.operators.skew import HotKeys, find_hot_keys
 # The joins whose result stays the same when a table row is copied to several tasks.
 How = Literal["inner", "left", "anti"]
 
-_ROW_HASH = "_row_hash"
-_SALT = "_salt"
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -35,12 +33,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def look_up(rows: DataFrame, *lookups: Lookup, how: How = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, *lookups: Lookup, how: How = "inner", spread_by: Sequence[str | Column] = ()
+) -> DataFrame:
     """Add the other columns of each lookup table to `rows`, or keep the rows that match none.
 
     Small tables are broadcast and the others shuffled. In a shuffle, the rows of a hot key are
-    spread over several tasks, each of which gets a copy of the matching table row. All keys must be
-    columns of `rows` itself. Select only the columns needed, on both sides, before calling.
+    spread over several tasks, each of which gets a copy of the matching table row. They are told
+    apart by `spread_by`, or else by all their columns. All keys must be columns of `rows` itself.
+    Select only the columns needed, on both sides, before calling.
     """
     if how not in get_args(How):
         raise ValueError(f"how must be one of {get_args(How)}, not {how!r}")
@@ -57,14 +58,15 @@ def look_up(rows: DataFrame, *lookups: Lookup, how: How = "inner") -> DataFrame:
     if large:
         rows = reusable(rows)
         hot_keys = find_hot_keys(rows, [lookup.on for lookup in large])
+    row_hash = unused_name(rows, "row_hash")
     if any(hot_keys):
         # The task number tells exact copies apart, and unlike a random salt it repeats on a retry.
-        rows = rows.withColumn(_ROW_HASH, F.hash(F.spark_partition_id(), *rows.columns))
+        rows = rows.withColumn(row_hash, F.hash(F.spark_partition_id(), *spread_by or rows.columns))
     for lookup in small:
         rows = _join(rows, replace(lookup, table=F.broadcast(lookup.table)), how)
     for lookup, hot in zip(large, hot_keys):
-        rows = _shuffled_join(rows, lookup, hot, how)
-    return rows.drop(_ROW_HASH) if any(hot_keys) else rows
+        rows = _shuffled_join(rows, lookup, hot, how, row_hash)
+    return rows.drop(row_hash) if any(hot_keys) else rows
 
 
 def membership(rows: DataFrame, column: str, members: DataFrame) -> tuple[Lookup, Column]:
@@ -82,18 +84,20 @@ def membership(rows: DataFrame, column: str, members: DataFrame) -> tuple[Lookup
     return Lookup(listed.withColumn(mark, F.lit(True)), [column]), is_member
 
 
-def _shuffled_join(rows: DataFrame, lookup: Lookup, hot: HotKeys, how: How) -> DataFrame:
-    table, on = lookup.table, lookup.on
+def _shuffled_join(
+    rows: DataFrame, lookup: Lookup, hot: HotKeys, how: How, row_hash: str
+) -> DataFrame:
+    table, on, salt = lookup.table, lookup.on, unused_name(rows, "salt")
     if hot:
         # Equal values hash equally only if their types are equal too.
         parts = hot.parts(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-        rows = rows.withColumn(_SALT, F.pmod(_ROW_HASH, parts))
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
-        on = [*on, _SALT]
+        rows = rows.withColumn(salt, F.pmod(row_hash, parts))
+        table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+        on = [*on, salt]
     if is_small(lookup.table, parts=shuffle_partitions(rows.sparkSession)):
         # Each task can hold its share of the table in memory, which saves sorting the rows.
         table = table.hint("shuffle_hash")
-    return _join(rows, replace(lookup, table=table, on=on), how).drop(_SALT)
+    return _join(rows, replace(lookup, table=table, on=on), how).drop(salt)
 
 
 def _join(rows: DataFrame, lookup: Lookup, how: How) -> DataFrame:
