@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -52,6 +53,17 @@ def cut_bytes(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all the strings in a row, and how many each string has."""
+    wide = byte_view(strings)[0].tobytes().decode().encode("utf-32-le")
+    return np.frombuffer(wide, "<i4"), pc.utf8_length(strings).to_numpy()
+
+
+def utf8_widths(characters: np.ndarray) -> np.ndarray:
+    """How many bytes each code point takes in UTF-8."""
+    return 1 + (characters > 0x7F) + (characters > 0x7FF) + (characters > 0xFFFF)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by an integer key anew, so that no key spans two of them."""
     waiting = []

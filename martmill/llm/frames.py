@@ -65,7 +65,7 @@ def with_text_columns(
     function = F.arrow_udf(over_blocks, fields).asNondeterministic()
     result = unused_name(docs, "result")
     return (
-        docs.withColumn(result, function(whole_text()))
+        docs.withColumn(result, function(F.make_valid_utf8(whole_text())))
         .withColumns({name: F.col(result)[name] for name in fields.names})
         .drop(result)
     )
