@@ -1,22 +1,49 @@
 """Ready-made jobs over a dataset folder with the tables `documents`, `labels` and `embeddings`."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martmill.llm.frames import whole_text
 from martmill.llm.mixing import mix_sources
+from martmill.llm.neighbours import nearest_neighbours
+from martmill.llm.ngram_model import score_texts, train_ngram_model
+from martmill.llm.packing import pack_pieces
 from martmill.llm.quality import judge_quality
 from martmill.llm.secret_scan import BASE_RULES, scan_secrets
 from martmill.llm.simhash import near_duplicate_groups
 from martmill.llm.suffix_dedup import remove_repeated_passages
+from martmill.llm.token_counts import UnigramVocabulary, with_token_counts
+from martmill.llm.token_pieces import token_pieces
+from martmill.llm.toxicity import train_toxicity, with_toxicity
 from martmill.sources.dataset import table_path
 
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+_FOLDS = 5
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     return mix_sources(_documents(spark, data_dir), temperature=2.0)
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to each vector whose id is divisible by 100."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's tokens when it is cut into the likeliest pieces of a 32,000-piece list."""
+    path = _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
+    vocabulary = UnigramVocabulary.from_sentencepiece(path)
+    return with_token_counts(_documents(spark, data_dir), vocabulary).select(
+        "doc_id", "source", "n_pretokens", "n_tokens"
+    )
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once every repeated passage of 400 bytes is cut out."""
     removed = F.aggregate(
@@ -31,6 +58,45 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learnt with a fifth of the labels held out."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0)
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return with_toxicity(docs, train_toxicity(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 4,096 tokens."""
+    return packing_plan(_documents(spark, data_dir))
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`packed_pieces` for any documents. A checksum stands in for the ids of each piece."""
+    path = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json")
+    pieces = token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of four fifths of the documents."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(1)
+    model = train_ngram_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the lowest id it reaches in steps of up to two bits."""
     groups = near_duplicate_groups(_documents(spark, data_dir), shingle_words=3, max_distance=2)
@@ -68,3 +134,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
+
+
+def _in_fold(number: int) -> Column:
+    """Whether a row is in one fifth of the ids. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % _FOLDS).eqNullSafe(number)
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
