@@ -225,11 +225,13 @@ def _build_trie(parcels: pa.Table, routing: Routing, smoothing: Smoothing) -> Ng
         distinct = np.sort(values.unique())
         return distinct, pc.index_in(values, pa.array(distinct)).to_numpy().reshape(len(names), -1)
 
+    def trigram_weight(middle: np.ndarray) -> np.ndarray:
+        return (1 + routing.count(middle) * bigram_weight) / smoothing.trigram_prior
+
     counts = unwrap(parcels["count"].combine_chunks())
     roots, (node,) = numbered("word")
     contexts, (previous, earlier) = numbered("previous", "earlier")
     bigram_weight = 1 / smoothing.bigram_prior
-    trigram_weight = (1 + routing.count(contexts) * bigram_weight) / smoothing.trigram_prior
     # After an end token comes the start of a text, whatever came before it.
     texts = routing.counts[BOUNDARY]
     at_start = 1 / (1 + texts * bigram_weight) / (1 + texts / smoothing.trigram_prior)
@@ -242,8 +244,9 @@ def _build_trie(parcels: pa.Table, routing: Routing, smoothing: Smoothing) -> Ng
     node, parent, word = _deepen(node, previous)
     levels = [Level.encode(len(roots), parent, word)]
     count = np.maximum(np.bincount(node, counts), routing.pair_count(roots[parent], contexts[word]))
-    mass, weight = mass[parent] + count * bigram_weight, trigram_weight[word]
-    backoff = np.where(roots[parent] == BOUNDARY, at_start, 1 / (total[parent] + count * weight))
+    mass, weight = mass[parent] + count * bigram_weight, trigram_weight(contexts)[word]
+    total = total[parent] + count * trigram_weight(roots)[parent]
+    backoff = np.where(roots[parent] == BOUNDARY, at_start, 1 / total)
     weights.append(pack_weights(mass, backoff))
 
     node, parent, word = _deepen(node, earlier)
