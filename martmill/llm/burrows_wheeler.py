@@ -107,7 +107,7 @@ def repeated_windows(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of places where `length` bytes start that also start elsewhere in the strings.
 
-    String `i` counts `copies[i]` times. Returns each run's string, first place and size.
+    String `i` counts `copies[i]` times. Returns each run's string, and its start and end there.
     """
     symbols = np.insert(content.astype(np.int16), offsets[1:], TERMINATOR)
     bounds = offsets + np.arange(len(offsets))
@@ -122,4 +122,4 @@ def repeated_windows(
     edges = np.flatnonzero(np.diff(repeated, prepend=False))
     starts, ends = edges[::2], edges[1::2]
     string = np.searchsorted(bounds, starts, "right") - 1
-    return string, starts - bounds[string], ends - starts
+    return string, starts - bounds[string], ends - bounds[string]

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martmill.llm.arrays import byte_view, changes, offsets_of, slices_by_size, whole_groups
@@ -33,7 +33,7 @@ from martmill.operators.joins import Lookup, broadcast_if_small, look_up
 from martmill.operators.naming import unused_name
 from martmill.operators.sizing import task_count
 
-# Long texts are cut into overlapping stretches of so many windows, which also bounds a segment.
+# Long texts are cut into overlapping stretches of so many windows before they are hashed.
 _STRETCH_WINDOWS = 1 << 15
 # Few enough for the arrays of hashes to stay in the processor's cache.
 _HASHED_BYTES = 1 << 15
@@ -62,12 +62,11 @@ def remove_repeated_passages(
     texts = docs.select(
         document_key().alias("key"), content.alias("text"), F.lit(1).cast("long").alias("copies")
     )
-    runs = _repeated_runs(texts, min_bytes, math.ceil(min_bytes * _FIRST_REACH), shard_bytes)
+    found = _repeated_runs(texts, min_bytes, math.ceil(min_bytes * _FIRST_REACH), shard_bytes)
 
     key = unused_name(docs, "key")
-    span = F.struct("start", (F.col("start") + F.col("windows") + (min_bytes - 1)).alias("end"))
-    spans = runs.groupBy(F.col("key").alias(key)).agg(F.collect_set(span).alias("removed"))
-    spans = saved(spans.withColumn("removed", merge_spans(F.col("removed"))))
+    covered = F.transform("runs", lambda run: run.withField("end", run.end + (min_bytes - 1)))
+    spans = saved(found.select(F.col("key").alias(key), merge_spans(covered).alias("removed")))
     kept = F.transform(
         gaps_between(F.col("removed"), F.octet_length(whole_text())),
         lambda gap: F.substring(F.col("kept_bytes"), gap.start + 1, gap.end - gap.start),
@@ -83,7 +82,7 @@ def remove_repeated_passages(
 
 
 def _repeated_runs(texts: DataFrame, length: int, reach: int, shard_bytes: int) -> DataFrame:
-    """Runs of repeated windows, as `key, start, windows`, in the rows `key, text, copies`.
+    """`key, runs`: where repeated windows start in the rows `key, text, copies`, as maximal spans.
 
     An anchor starts at one of the first `reach` bytes of its window.
     """
@@ -105,13 +104,18 @@ def _repeated_runs(texts: DataFrame, length: int, reach: int, shard_bytes: int)
         again = distinct.join(broadcast_if_small(crowded), "anchor", "semi").select(
             digest("text").alias("key"), "text", "copies"
         )
-        closer = max(reach // _REACH_DIVISOR, 1)
-        found = found.union(_repeated_runs(saved(again), length, closer, shard_bytes))
+        closer = _repeated_runs(saved(again), length, max(reach // _REACH_DIVISOR, 1), shard_bytes)
+        found = found.union(closer.select("key", F.inline("runs")))
 
-    places = segments.select("key", "start", digest("text").alias("segment"))
-    inside = Lookup(saved(found).toDF("segment", "offset", "windows"), ["segment"])
-    return look_up(places, inside).select(
-        "key", (F.col("start") + F.col("offset")).alias("start"), "windows"
+    places = segments.select("key", F.col("start").alias("place"), digest("text").alias("segment"))
+    inside = Lookup(saved(found).withColumnRenamed("key", "segment"), ["segment"])
+    run = F.struct(*[(F.col("place") + F.col(edge)).alias(edge) for edge in ("start", "end")])
+    return (
+        look_up(places, inside)
+        .groupBy("key")
+        .agg(F.collect_set(run).alias("runs"))
+        .withColumn("runs", merge_spans(F.col("runs")))
+        .coalesce(tasks)
     )
 
 
@@ -175,7 +179,11 @@ def _segments(texts: pa.Array, length: int, reach: int) -> tuple[np.ndarray, ...
     starts, row = starts[within_text], row[within_text]
     anchor = hashes[lowest[starts] % (np.uint64(1) << place_bits)].view(np.int64)
 
-    first = np.flatnonzero(changes(anchor) | changes(row))
+    # Periodic text keeps one anchor for as long as it lasts. Cut into short runs that all start in
+    # the same phase, it gives equal segments, which merge.
+    opens = changes(anchor) | changes(row)
+    since_opening = starts - np.maximum.accumulate(starts * opens)
+    first = np.flatnonzero(opens | changes(since_opening // reach))
     places = np.diff(first, append=len(starts))
     starts, row = starts[first], row[first]
     ends = np.minimum(np.append(starts[1:], len(lowest)), text_ends[row])
@@ -208,15 +216,13 @@ def _search_shards(segments: DataFrame, length: int, shard_bytes: int) -> DataFr
             sizes = np.diff(offsets_of(pc.binary_length(batch["text"]).to_numpy() + 1)[groups])
             for chosen in slices_by_size(sizes, shard_bytes):
                 shard = batch[groups[chosen.start] : groups[chosen.stop]]
-                row, start, windows = repeated_windows(
+                row, start, end = repeated_windows(
                     *byte_view(shard["text"]), shard["copies"].to_numpy(), length
                 )
-                yield pa.record_batch(
-                    {"key": shard["key"].take(row), "start": start, "windows": windows}
-                )
+                yield pa.record_batch({"key": shard["key"].take(row), "start": start, "end": end})
 
     return (
         segments.sortWithinPartitions("anchor")
         .withColumn("key", digest("text"))
-        .mapInArrow(search, "key binary, start long, windows long")
+        .mapInArrow(search, "key binary, start long, end long")
     )
