@@ -50,6 +50,7 @@ LOOKALIKES = {
 # Channel costs in nats. Real words often double a letter, so dropping one of two is dear.
 _LOOKALIKE_COST = 2.5
 _SPACER_COST = 0.5
+_GLUED_SYMBOL_COST = 5.0
 _DOUBLE_COST = 7.0
 _STRETCH_COST = 0.5
 
@@ -181,6 +182,9 @@ def _lattice(
     costs[3, repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))] = _STRETCH_COST
     costs[3, (symbols == _BOUNDARY) & (np.roll(characters, -1) != _SPACE)] = _SPACER_COST
     costs[3, np.cumsum(lengths) - 1] = np.inf
+    # A lookalike symbol right before a letter is seldom mere punctuation.
+    glued = (symbols == _BOUNDARY) & np.isfinite(costs[1]) & (np.roll(symbols, -1) >= _LETTER_A)
+    costs[::3, glued] += _GLUED_SYMBOL_COST
     return readings, costs
 
 
