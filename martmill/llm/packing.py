@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from martmill.llm.bin_genetics import Island
 from martmill.llm.frames import saved
-from martmill.operators.naming import unused_name
 from martmill.operators.ordering import numbered
 from martmill.operators.sizing import shuffle_partitions
 
@@ -53,27 +52,26 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     error. Columns named like the new ones are replaced. Ties between lengths go by id and piece, so
     the plan does not depend on row order.
     """
-    pieces = saved(pieces.drop("sequence_id", "offset"))
-    fits = F.col("length").between(1, capacity)
-    count, fitting = pieces.agg(F.count("*"), F.count_if(fits)).first()
+    rows = saved(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
+    length, number, pool = F.col("row.length"), F.col("number"), F.col("pool")
+    count, fitting = rows.agg(F.count("*"), F.count_if(length.between(1, capacity))).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}")
     pools = max(math.ceil(count / evolution.pool_pieces), 1)
 
-    number = unused_name(pieces, "number")
-    pieces = numbered(pieces, ["length", "doc_id", "piece"], number, first=0)
-    lengths = F.sort_array(F.collect_list(F.col("length").cast("int")))
-    by_pool = pieces.groupBy((F.col(number) % pools).alias("pool")).agg(lengths.alias("lengths"))
+    rows = numbered(rows, ["row.length", "row.doc_id", "row.piece"], "number", first=0)
+    lengths = F.sort_array(F.collect_list(length.cast("int")))
+    by_pool = rows.groupBy((number % pools).alias("pool")).agg(lengths.alias("lengths"))
     slots = _evolve(by_pool, capacity, evolution, pools).select(
         "pool", F.posexplode(F.arrays_zip("genome", "lengths")).alias("place", "slot")
     )
-    sequence = Window.partitionBy("sequence_id").orderBy(F.desc(number))
+    sequence = Window.partitionBy("sequence_id").orderBy(number.desc())
     plan = slots.select(
-        (F.col("place").cast("long") * pools + F.col("pool")).alias(number),
-        (F.col("slot.genome").cast("long") * pools + F.col("pool")).alias("sequence_id"),
+        (F.col("place").cast("long") * pools + pool).alias("number"),
+        (F.col("slot.genome").cast("long") * pools + pool).alias("sequence_id"),
         F.col("slot.lengths").alias("length"),
     ).withColumn("offset", F.sum("length").over(sequence) - F.col("length"))
-    return pieces.join(plan.drop("length").hint("merge"), number).drop(number)
+    return rows.join(plan.hint("merge"), "number").select("row.*", "sequence_id", "offset")
 
 
 def build_sequences(packed: DataFrame) -> DataFrame:
