@@ -19,6 +19,7 @@ any order. That lets the tokens travel to the shards of the model, so no task op
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from uuid import uuid4
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martmill.llm.arrays import changes, offsets_of, owners, slices_by_size
+from martmill.llm.arrays import byte_view, changes, cut_bytes, offsets_of, owners, slices_by_size
 from martmill.llm.elias_fano import EliasFano
 from martmill.llm.frames import saved, whole_text
 from martmill.llm.ngram_routing import (
@@ -54,6 +55,7 @@ _PARTS_PER_SHARD = 16
 _BLOCK_BYTES = 3 << 20
 _TOKENS_AT_ONCE = 1 << 16
 _PARCEL = "shard long, size long, word binary, previous binary, earlier binary"
+_SUMS = np.dtype([("known", "<i4"), ("base", "<f8"), ("steps", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -136,51 +138,43 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     one end token. Rows are scored each on its own, also if their ids are null or repeat.
     """
     routing, smoothing = model.routing, model.smoothing
-    document = f"doc_id {docs.select('doc_id').dtypes[0][1]}, n_tokens long"
+    # A block's ids go along in a parcel of their own, which saves joining the documents back.
+    roster = f"block long, doc_id array<{docs.select('doc_id').dtypes[0][1]}>, n_tokens array<long>"
 
     def send_tokens(block: pa.RecordBatch) -> Iterator[dict]:
         grams, per_text = routing.trigrams(block["text"])
-        shard, rows = routing.shard(grams), block["row"].to_numpy()
+        shard, number = routing.shard(grams), block["row"][0].as_py()
         visits, sizes = np.unique(shard * len(block) + owners(per_text), return_counts=True)
         texts = wrap(visits // len(block), {"texts": visits % len(block), "sizes": sizes})
-        yield texts | wrap(shard, grams._asdict()) | {"row": np.full(len(texts["shard"]), rows[0])}
-        # Each document's own columns go along in a row of their own, which saves joining them back.
-        own = {"row": rows, "doc_id": block["doc_id"], "n_tokens": per_text}
-        yield {"shard": rows % routing.shards, **own}
+        yield texts | wrap(shard, grams._asdict()) | {"block": np.full(len(texts["shard"]), number)}
+        own = {"block": [number], "doc_id": [block["doc_id"].to_pylist()], "n_tokens": [per_text]}
+        yield {"shard": [number % routing.shards], **own}
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         location, trie = None, None
         for batch in batches:
-            documents, parcels = (
-                batch.filter(test(batch["size"])) for test in (pc.is_null, pc.is_valid)
-            )
-            yield {name: documents[name] for name in ("row", "doc_id", "n_tokens")}
+            rosters = batch.filter(batch["size"].is_null())
+            yield {name: rosters[name] for name in ("block", "doc_id", "n_tokens")}
+            parcels = batch.filter(batch["size"].is_valid())
             bounds = np.append(np.flatnonzero(changes(parcels["shard"].to_numpy())), len(parcels))
-            for of_shard in (parcels[start:end] for start, end in zip(bounds, bounds[1:])):
-                if location != (location := of_shard["location"][0].as_py()):
-                    trie = location and NgramTrie.open(location)
+            for of_shard in (parcels[start:end] for start, end in pairwise(bounds)):
+                if (wanted := of_shard["location"][0].as_py()) != location:
+                    location, trie = wanted, NgramTrie.open(wanted) if wanted else None
                 for some in slices_by_size(of_shard["size"].to_numpy(), _TOKENS_AT_ONCE):
-                    yield _partial_scores(of_shard[some], trie, smoothing)
+                    yield _answers(of_shard[some], trie, smoothing)
 
     texts = _texts(reusable(docs), "doc_id").withColumn("row", F.monotonically_increasing_id())
-    sent = f"{_PARCEL}, texts binary, sizes binary, row long, {document}"
     parcels = (
-        _map_blocks(texts, send_tokens, sent)
+        _map_blocks(texts, send_tokens, f"{_PARCEL}, texts binary, sizes binary, {roster}")
         .join(broadcast_if_small(model.files), "shard", "left")
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard")
     )
+    scores = StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")
     return (
-        _map_batches(parcels, look_up, f"row long, {document}, known long, base double, steps long")
-        .groupBy("row")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.max("n_tokens").alias("n_tokens"),
-            F.sum("known").alias("n_known"),
-            F.sum("base").alias("base_score"),
-            (F.sum("steps") / STEPS).alias("score"),
-        )
-        .drop("row")
+        _map_batches(parcels, look_up, f"{roster}, texts binary, sums binary")
+        .groupBy("block")
+        .applyInArrow(_add_up, StructType([*texts.select("doc_id").schema, *scores]))
     )
 
 
@@ -266,8 +260,8 @@ def _deepen(node: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return deeper, node[order[new]], word[order[new]]
 
 
-def _partial_scores(parcels: pa.RecordBatch, trie: NgramTrie | None, smoothing: Smoothing) -> dict:
-    """What the tokens in some parcels for one shard add to each of their texts."""
+def _answers(parcels: pa.RecordBatch, trie: NgramTrie | None, smoothing: Smoothing) -> dict:
+    """For each of some parcels to one shard, what its tokens add to each of its texts."""
     word, *before = (unwrap(parcels[name]) for name in Trigrams._fields)
     unknown = quantise(smoothing.unigram(0))
     if trie:
@@ -275,15 +269,26 @@ def _partial_scores(parcels: pa.RecordBatch, trie: NgramTrie | None, smoothing:
     else:
         counts, steps = np.zeros_like(word), np.full(len(word), unknown)
     starts = offsets_of(unwrap(parcels["sizes"]))[:-1]
-    parcel = np.searchsorted(np.cumsum(parcels["size"]), starts, "right")
+    of_tokens = np.sign(counts), np.log10(smoothing.unigram(counts)), steps
+    sums = np.rec.fromarrays([np.add.reduceat(values, starts) for values in of_tokens], _SUMS)
+    bounds = np.searchsorted(starts, offsets_of(parcels["size"].to_numpy())) * _SUMS.itemsize
     return {
-        "row": parcels["row"].to_numpy()[parcel] + unwrap(parcels["texts"]),
-        "known": np.add.reduceat(np.sign(counts), starts),
-        "base": np.add.reduceat(np.log10(smoothing.unigram(counts)), starts),
-        "steps": np.add.reduceat(steps, starts),
+        "block": parcels["block"],
+        "texts": parcels["texts"],
+        "sums": cut_bytes(np.frombuffer(sums, np.uint8), bounds),
     }
 
 
+def _add_up(answers: pa.Table) -> pa.Table:
+    """The scores of one block's texts, from its ids and the answers of all shards."""
+    scored = {name: pc.list_flatten(answers[name]) for name in ("doc_id", "n_tokens")}
+    text = unwrap(answers["texts"].combine_chunks().drop_null())
+    sums = byte_view(answers["sums"].combine_chunks().drop_null())[0].view(_SUMS)
+    known, base, steps = (np.bincount(text, sums[name]) for name in _SUMS.names)
+    scores = {"n_known": known.astype(np.int64), "base_score": base, "score": steps / STEPS}
+    return pa.table(scored | scores).combine_chunks()
+
+
 def _texts(docs: DataFrame, *carried: str) -> DataFrame:
     return docs.select(*carried, whole_text().alias("text"))
 
