@@ -33,6 +33,22 @@ def changes(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, none of them negative, and each value's place among them."""
+    place_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + place_bits > 63:
+        return np.unique(values, return_inverse=True)
+    # Sorting numbers that carry their own place is several times as fast as an argsort.
+    keys = values.astype(np.int64) << place_bits
+    keys |= np.arange(len(values))
+    keys.sort()
+    order = keys & ((1 << place_bits) - 1)
+    keys >>= place_bits
+    new, ranks = changes(keys), np.empty(len(values), np.int32)
+    ranks[order] = np.cumsum(new, dtype=np.int32) - 1
+    return keys[np.flatnonzero(new)], ranks
+
+
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive slices, none larger than `limit` plus the size of one row."""
     starts = np.flatnonzero(changes(np.cumsum(sizes, dtype=np.int64) // limit))

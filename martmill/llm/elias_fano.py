@@ -14,6 +14,7 @@ from martmill.llm.arrays import offsets_of
 
 ABSENT = -1
 
+_HALVINGS_AT_ONCE = 3
 _EACH_BYTE = np.uint64(0x0101010101010101)
 _TOP_BITS = np.uint64(0x8080808080808080)
 # At `8 * byte + n`, the position of the byte's n-th one.
@@ -79,14 +80,16 @@ class EliasFano(NamedTuple):
         bucket, low = np.minimum(values, largest) >> width, values & ((1 << width) - 1)
         first = np.maximum(self._select(bucket, 0) - bucket, begin)
         end = np.minimum(self._select(bucket + 1, 0) - bucket - 1, end)
-        last = end - 1
-        undecided = np.flatnonzero(first < last)
+        undecided = np.flatnonzero(end - first > 1)
+        size = (end - first)[undecided]
         while len(undecided):
-            middle = (first[undecided] + last[undecided]) >> 1
-            smaller = read_bits(self.low, width, middle) < low[undecided]
-            first[undecided[smaller]] = middle[smaller] + 1
-            last[undecided[~smaller]] = middle[~smaller]
-            undecided = undecided[first[undecided] < last[undecided]]
+            start, wanted = first[undecided], low[undecided]
+            for _ in range(_HALVINGS_AT_ONCE):
+                half = size >> 1
+                start += half * (read_bits(self.low, width, start + half - 1) < wanted)
+                size -= half
+            first[undecided], still = start, np.flatnonzero(size > 1)
+            undecided, size = undecided[still], size[still]
         found = (first < end) & (values <= largest) & (read_bits(self.low, width, first) == low)
         return np.where(found, first, ABSENT)
 

@@ -30,7 +30,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martmill.llm.arrays import byte_view, changes, cut_bytes, offsets_of, owners, slices_by_size
+from martmill.llm.arrays import (
+    byte_view,
+    changes,
+    cut_bytes,
+    dense_ranks,
+    offsets_of,
+    owners,
+    slices_by_size,
+)
 from martmill.llm.elias_fano import EliasFano
 from martmill.llm.frames import saved, whole_text
 from martmill.llm.ngram_routing import (
@@ -42,7 +50,7 @@ from martmill.llm.ngram_routing import (
     word_hashes,
     wrap,
 )
-from martmill.llm.ngram_trie import STEPS, Level, NgramTrie, pack_weights, quantise
+from martmill.llm.ngram_trie import STEPS, Level, NgramTrie, pack_steps, quantise
 from martmill.llm.words import row_blocks, split_words
 from martmill.operators.joins import broadcast_if_small
 from martmill.operators.scratch import reusable, scratch_path
@@ -53,7 +61,7 @@ _LISTED_SHARE = 2**-22
 _LEAST_LISTED_COUNT = 32
 _PARTS_PER_SHARD = 16
 _BLOCK_BYTES = 3 << 20
-_TOKENS_AT_ONCE = 1 << 16
+_TOKENS_AT_ONCE = 1 << 17
 _PARCEL = "shard long, size long, word binary, previous binary, earlier binary"
 _SUMS = np.dtype([("known", "<i4"), ("base", "<f8"), ("steps", "<i8")])
 
@@ -214,17 +222,22 @@ def _with_crowded_pairs(routing: Routing, texts: DataFrame) -> Routing:
 def _build_trie(parcels: pa.Table, routing: Routing, smoothing: Smoothing) -> NgramTrie:
     """Add up the trigram counts of one shard, smooth them, and code them level by level."""
 
-    def numbered(*names: str) -> tuple[np.ndarray, np.ndarray]:
-        values = pa.chunked_array([unwrap(parcels[name].combine_chunks()) for name in names])
-        distinct = np.sort(values.unique())
-        return distinct, pc.index_in(values, pa.array(distinct)).to_numpy().reshape(len(names), -1)
+    def column(name: str) -> np.ndarray:
+        return unwrap(parcels[name].combine_chunks())
+
+    def deepen(node: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each trigram's node on the next level, and the parent and the word of each node there."""
+        nodes, deeper = dense_ranks(node.astype(np.int64) * len(contexts) + word)
+        return deeper, *np.divmod(nodes, len(contexts))
 
     def trigram_weight(middle: np.ndarray) -> np.ndarray:
         return (1 + routing.count(middle) * bigram_weight) / smoothing.trigram_prior
 
-    counts = unwrap(parcels["count"].combine_chunks())
-    roots, (node,) = numbered("word")
-    contexts, (previous, earlier) = numbered("previous", "earlier")
+    counts, words = column("count"), pa.array(column("word"))
+    roots = np.sort(words.unique())
+    node = pc.index_in(words, pa.array(roots)).to_numpy()
+    contexts, ranks = dense_ranks(np.append(column("previous"), column("earlier")).astype(np.int32))
+    previous, earlier = ranks.reshape(2, -1)
     bigram_weight = 1 / smoothing.bigram_prior
     # After an end token comes the start of a text, whatever came before it.
     texts = routing.counts[BOUNDARY]
@@ -233,31 +246,21 @@ def _build_trie(parcels: pa.Table, routing: Routing, smoothing: Smoothing) -> Ng
     count = np.maximum(np.bincount(node, counts).astype(np.int64), routing.count(roots))
     cumulative = EliasFano.encode(offsets_of(count))
     mass, total = smoothing.unigram(count), 1 + count * bigram_weight
-    weights = [pack_weights(mass, np.where(roots == BOUNDARY, at_start, 1 / total))]
+    probabilities = [pack_steps(mass)]
+    backoffs = [pack_steps(np.where(roots == BOUNDARY, at_start, 1 / total))]
 
-    node, parent, word = _deepen(node, previous)
+    node, parent, word = deepen(node, previous)
     levels = [Level.encode(len(roots), parent, word)]
     count = np.maximum(np.bincount(node, counts), routing.pair_count(roots[parent], contexts[word]))
     mass, weight = mass[parent] + count * bigram_weight, trigram_weight(contexts)[word]
     total = total[parent] + count * trigram_weight(roots)[parent]
-    backoff = np.where(roots[parent] == BOUNDARY, at_start, 1 / total)
-    weights.append(pack_weights(mass, backoff))
+    probabilities.append(pack_steps(mass))
+    backoffs.append(pack_steps(np.where(roots[parent] == BOUNDARY, at_start, 1 / total)))
 
-    node, parent, word = _deepen(node, earlier)
+    node, parent, word = deepen(node, earlier)
     levels.append(Level.encode(len(mass), parent, word))
-    mass = mass[parent] + np.bincount(node, counts) * weight[parent]
-    weights.append(pack_weights(mass, backoff[parent]))
-    return NgramTrie(roots, cumulative, EliasFano.encode(contexts), levels, weights)
-
-
-def _deepen(node: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each trigram's node on the next level, and the parent and the word of each node there."""
-    keys = node.astype(np.int64) << 32 | word
-    order = np.argsort(keys)
-    new = changes(keys[order])
-    deeper = np.empty_like(node)
-    deeper[order] = np.cumsum(new, dtype=node.dtype) - 1
-    return deeper, node[order[new]], word[order[new]]
+    probabilities.append(pack_steps(mass[parent] + np.bincount(node, counts) * weight[parent]))
+    return NgramTrie(roots, cumulative, contexts.astype(np.int32), levels, probabilities, backoffs)
 
 
 def _answers(parcels: pa.RecordBatch, trie: NgramTrie | None, smoothing: Smoothing) -> dict:

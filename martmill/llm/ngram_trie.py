@@ -3,19 +3,21 @@
 An n-gram is stored backwards: its last word is a root, and each level adds the word before. A level
 is two monotone sequences. `pointers` gives the range of each parent's children. `ids` holds the
 children's word ids, each range raised by the last value before it, so a word is searched relative
-to its context. Each node has two quantised logarithms, one for it as an n-gram and one as a context.
+to its context. Each node has a quantised log probability, and each that can be a context has a
+backoff weight too.
 
 A shard is an Arrow file with one column per array, and is memory-mapped rather than loaded.
 """
 
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-from martmill.llm.arrays import changes, offsets_of
+from martmill.llm.arrays import changes, dense_ranks, offsets_of
 from martmill.llm.elias_fano import ABSENT, EliasFano, pack_bits, read_bits
 
 # Logarithms to base ten, from -16 to 16, are rounded to so many steps per unit.
@@ -38,57 +40,70 @@ class Level(NamedTuple):
         return cls(EliasFano.encode(pointers), EliasFano.encode(offsets_of(steps)))
 
     def child(self, parent: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The node for each word below its parent, or `ABSENT`."""
-        begin, end = self.pointers.at(parent), self.pointers.at(parent + 1)
+        """The node for each word below its parent, or `ABSENT`. The parents are sorted."""
+        firsts = np.flatnonzero(changes(parent))
+        begin, end = self.pointers.at(parent[firsts]), self.pointers.at(parent[firsts] + 1)
         # A leading zero shifts `ids` by one, so the value before a range is at its `begin`.
-        found = self.ids.find(self.ids.at(begin) + word, begin + 1, end + 1)
-        return np.maximum(found - 1, ABSENT)
+        base, begin, end = (
+            np.repeat(each, np.diff(firsts, append=len(parent)))
+            for each in (self.ids.at(begin), begin + 1, end + 1)
+        )
+        return np.maximum(self.ids.find(base + word, begin, end) - 1, ABSENT)
 
 
 class NgramTrie(NamedTuple):
     """Sorted `roots` with their cumulative `counts`, then the deeper `levels`.
 
-    Below the roots, a word's id is its rank in `contexts`. `weights` has one array per depth.
+    Below the roots, a word's id is its rank in `contexts`. There is an array of `probabilities`
+    for each depth, and one of `backoffs` for each but the last.
     """
 
     roots: np.ndarray
     counts: EliasFano
-    contexts: EliasFano
+    contexts: np.ndarray
     levels: Sequence[Level]
-    weights: Sequence[np.ndarray]
+    probabilities: Sequence[np.ndarray]
+    backoffs: Sequence[np.ndarray]
 
     def look_up(
         self, word: np.ndarray, before: Sequence[np.ndarray], unknown: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's count, and the sum of the two logarithms at its longest known n-gram.
+        """Each word's count, and its longest known n-gram's log probability and backoff, summed.
 
         `before` holds the preceding words, nearest first. A word that is no root gets `unknown`.
         """
-        node = np.searchsorted(self.roots, word)
-        matched = np.flatnonzero(node < len(self.roots))
-        matched = matched[self.roots[node[matched]] == word[matched]]
-        node = node[matched]
-        counts, steps = np.zeros(len(word), np.int64), np.full(len(word), unknown)
-        counts[matched] = self.counts.at(node + 1) - self.counts.at(node)
-        steps[matched] = _sum_of_codes(self.weights[0], node)
-
-        for level, weights, earlier in zip(self.levels, self.weights[1:], before):
-            distinct, each = np.unique(earlier[matched], return_inverse=True)
-            ids = self.contexts.find(distinct, 0, self.contexts.size)[each]
-            matched, wanted = matched[ids != ABSENT], (node << 32 | ids)[ids != ABSENT]
-            distinct, each = np.unique(wanted, return_inverse=True)
-            node = level.child(distinct >> 32, distinct & 0xFFFFFFFF)[each]
-            matched, node = matched[node != ABSENT], node[node != ABSENT]
-            steps[matched] = _sum_of_codes(weights, node)
-        return counts, steps
+        encoded = pa.array(word).dictionary_encode()
+        distinct, each = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        order = np.argsort(distinct)
+        nodes, place = _places(self.roots, distinct[order]), np.empty_like(order)
+        place[order] = np.arange(len(order))
+        each = place[each]
+        counts = (self.counts.at(nodes + 1) - self.counts.at(np.maximum(nodes, 0)))[each]
+
+        probability, backoff = np.full(len(word), unknown), np.zeros(len(word), np.int64)
+        matched = np.arange(len(word))
+        for depth, probabilities in enumerate(self.probabilities):
+            found = np.flatnonzero(nodes[each] != ABSENT)
+            matched, each, nodes = matched[found], each[found], np.maximum(nodes, 0)
+            probability[matched] = _read_steps(probabilities, nodes)[each]
+            if depth < len(self.levels):
+                backoff[matched] = _read_steps(self.backoffs[depth], nodes)[each]
+                earlier, ranks = dense_ranks(before[depth][matched])
+                ids = _places(self.contexts, earlier.astype(self.contexts.dtype))[ranks]
+                seen = np.flatnonzero(ids != ABSENT)
+                wanted, each = dense_ranks(nodes[each[seen]] * self.contexts.size + ids[seen])
+                nodes = self.levels[depth].child(*np.divmod(wanted, self.contexts.size))
+                matched = matched[seen]
+        return counts, probability + backoff
 
     def save(self, location: str) -> None:
         """Write the trie to a path or to any URI that Arrow can reach."""
-        sequences = [self.counts, self.contexts, *(part for level in self.levels for part in level)]
-        arrays = [self.roots, *self.weights, *(array for coded in sequences for array in coded)]
+        sequences = [self.counts, *chain(*self.levels)]
+        weights = [*self.probabilities, *self.backoffs]
+        arrays = [self.roots, self.contexts, *weights, *chain(*sequences)]
         table = pa.table(
             {str(i): pa.LargeListArray.from_arrays([0, len(a)], a) for i, a in enumerate(arrays)},
-            metadata={"order": str(len(self.weights))},
+            metadata={"order": str(len(self.probabilities))},
         )
         system, path = FileSystem.from_uri(location)
         system.create_dir(path.rpartition("/")[0])
@@ -103,11 +118,11 @@ class NgramTrie(NamedTuple):
         with open_file(path) as source:
             batch = pa.ipc.open_file(source).get_batch(0)
         order, fields = int(batch.schema.metadata[b"order"]), len(EliasFano._fields)
-        roots, *arrays = (column.values.to_numpy() for column in batch.columns)
-        counts, contexts, *parts = (
-            EliasFano(*arrays[i : i + fields]) for i in range(order, len(arrays), fields)
-        )
-        return cls(roots, counts, contexts, [*map(Level, parts[::2], parts[1::2])], arrays[:order])
+        roots, contexts, *arrays = (column.values.to_numpy() for column in batch.columns)
+        weights, coded = arrays[: 2 * order - 1], arrays[2 * order - 1 :]
+        counts, *parts = (EliasFano(*coded[i : i + fields]) for i in range(0, len(coded), fields))
+        levels = list(map(Level, parts[::2], parts[1::2]))
+        return cls(roots, counts, contexts, levels, weights[:order], weights[order:])
 
 
 def quantise(values: np.ndarray | float) -> np.ndarray:
@@ -115,12 +130,16 @@ def quantise(values: np.ndarray | float) -> np.ndarray:
     return np.rint(np.log10(values) * STEPS).clip(-_ZERO_CODE, _ZERO_CODE - 1).astype(np.int64)
 
 
-def pack_weights(probabilities: np.ndarray, backoffs: np.ndarray) -> np.ndarray:
-    """Both quantised logarithms of each node of a level."""
-    codes = (quantise(probabilities) + _ZERO_CODE) << _CODE_BITS | quantise(backoffs) + _ZERO_CODE
-    return pack_bits(codes, 2 * _CODE_BITS)
+def pack_steps(values: np.ndarray) -> np.ndarray:
+    """The quantised logarithms of the values, side by side."""
+    return pack_bits(quantise(values) + _ZERO_CODE, _CODE_BITS)
+
+
+def _read_steps(packed: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return read_bits(packed, _CODE_BITS, nodes) - _ZERO_CODE
 
 
-def _sum_of_codes(weights: np.ndarray, node: np.ndarray) -> np.ndarray:
-    codes = read_bits(weights, 2 * _CODE_BITS, node)
-    return (codes >> _CODE_BITS) + (codes & (2 * _ZERO_CODE - 1)) - 2 * _ZERO_CODE
+def _places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value is in a sorted array that is not empty, or `ABSENT`."""
+    places = np.searchsorted(known[:-1], wanted)
+    return np.where(known[places] == wanted, places, ABSENT)
