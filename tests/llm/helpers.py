@@ -52,7 +52,7 @@ def odd_rows():
         (6, prose("twice", 90)),
         (6, prose("twice", 90)),
         (6, prose("same id", 90)),
-        (-7, "ÉCOLE é straße 日本語 😀\N{NO-BREAK SPACE}x\x00y \x1c ﻿▁ İ " * 3),
+        (-7, "ÉCOLE e\u0301 straße 日本語 😀\N{NO-BREAK SPACE}x\x00y \x1c \ufeff▁ İ " * 3),
         (2**62, prose("long", 30_000)),
         (8, "a" * 3_000),
         (9, "la " * 2_000),

@@ -90,6 +90,6 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, folder):
 
 
 def test_redaction_covers_overlaps_and_leaves_the_rest(spark):
-    texts = [None, "", "clean 😀", f"﻿😀 token={HEX}﻿ é {HEX}", f"{HEX}AKIA{'X' * 12}!"]
+    texts = [None, "", "clean 😀", f"\ufeff😀 token={HEX}\ufeff é {HEX}", f"{HEX}AKIA{'X' * 12}!"]
     rows = scan_secrets(documents(spark, texts)).orderBy("doc_id").select(redacted_text("#"))
-    assert [row[0] for row in rows.collect()] == [*texts[:3], "﻿😀 #﻿ é #", "#!"]
+    assert [row[0] for row in rows.collect()] == [*texts[:3], "\ufeff😀 #\ufeff é #", "#!"]
