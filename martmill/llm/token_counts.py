@@ -7,8 +7,10 @@ it, and stores the number of tokens at the node where a pre-token ends. A text's
 those terminal counts. Nothing is shuffled.
 """
 
+from collections import deque
 from collections.abc import Mapping
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +29,22 @@ _UNKNOWN_PENALTY = 10.0
 _CODE_POINT_BITS = 21
 _ROOT, _NO_MATCH = 0, -1
 _BLOCK_BYTES = 8 << 20
+# Deeper than this the trie no longer branches, and a step per level would serve a single node.
+_DEEPEST_LEVEL = 256
 
 
 class UnigramVocabulary:
     """Pieces and their log probabilities, as a trie over code points.
 
-    A space may only start a piece or follow another space. A character without a piece is one
-    token, or with `byte_fallback` one for each of its UTF-8 bytes.
+    A character without a piece is one token, or with `byte_fallback` one for each UTF-8 byte.
     """
 
     def __init__(self, log_probabilities: Mapping[str, float], byte_fallback: bool = True):
-        if not log_probabilities or any(" " in piece.lstrip(" ") for piece in log_probabilities):
-            raise ValueError("A vocabulary needs pieces, and none of them may span two words")
+        if not log_probabilities or "" in log_probabilities:
+            raise ValueError("A vocabulary needs pieces, and none of them may be empty")
         self.log_probabilities, self.byte_fallback = dict(log_probabilities), byte_fallback
         self.unknown_score = min(log_probabilities.values()) - _UNKNOWN_PENALTY
+        self.longest = max(map(len, log_probabilities))
 
         edges, ends = {}, []
         for piece in log_probabilities:
@@ -52,6 +56,12 @@ class UnigramVocabulary:
         self.scores = np.full(len(edges) + 2, -np.inf)
         self.scores[ends] = list(log_probabilities.values())
 
+        # Which bytes can be neighbours within one piece or one character.
+        self.joins = np.zeros((256, 256), bool)
+        self.joins[:, 0x80:0xC0] = True
+        for pair in {pair for piece in log_probabilities for pair in pairwise(piece.encode())}:
+            self.joins[pair] = True
+
     @classmethod
     def from_sentencepiece(cls, path: str) -> "UnigramVocabulary":
         """The pieces of a SentencePiece model. Its normalisation rules are not applied.
@@ -84,8 +94,8 @@ class UnigramVocabulary:
 def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add `n_pretokens` and `n_tokens` for each whole text, without begin or end tokens.
 
-    As in SentencePiece, a space is put before the text, and a pre-token is a run of spaces with
-    what follows up to the next space. Of two cuts that score alike, the longer last piece wins.
+    As in SentencePiece, a space is put before the text, and of two cuts that score alike the longer
+    last piece wins. Pre-tokens end wherever no piece could continue, as before a space.
 
     Needs `text`, and returns every row once, repeated or not. A null or empty text has no tokens.
     Columns named like the new ones are replaced.
@@ -95,18 +105,21 @@ def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
 
 
 def _count(texts: pa.Array, vocabulary: UnigramVocabulary) -> dict[str, np.ndarray]:
-    pretokens = _pretokens(texts)
-    order = pc.sort_indices(pretokens.distinct).to_numpy()
-    counts = np.empty(len(order), np.int64)
-    counts[order] = _terminal_counts(pretokens.distinct.take(order), vocabulary)
+    pretokens = _pretokens(texts, vocabulary)
+    distinct, counts = pretokens.distinct, np.empty(len(pretokens.distinct), np.int64)
+    deep = pc.utf8_length(distinct).to_numpy() > _DEEPEST_LEVEL
+    order = pc.sort_indices(distinct).to_numpy()
+    order = order[~deep[order]]
+    counts[order] = _terminal_counts(distinct.take(order), vocabulary)
+    counts[deep] = [_count_chain(text, vocabulary) for text in distinct.filter(deep).to_pylist()]
     return {"n_pretokens": pretokens.per_text, "n_tokens": pretokens.total(counts)}
 
 
-def _pretokens(texts: pa.Array) -> Words:
+def _pretokens(texts: pa.Array, vocabulary: UnigramVocabulary) -> Words:
     led = pc.binary_join_element_wise("", pc.replace_substring(texts, _SPACE_MARK, " "), " ")
     content, offsets = byte_view(pc.if_else(pc.equal(texts, ""), "", led))
-    space = content == ord(" ")
-    is_cut = np.append(space & changes(space), True)
+    is_cut = np.ones(len(content) + 1, bool)
+    is_cut[1:-1] = ~vocabulary.joins.ravel()[content[:-1].astype(np.uint16) << 8 | content[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     encoded = cut_bytes(content, cuts).view(pa.string()).dictionary_encode()
@@ -149,3 +162,19 @@ def _terminal_counts(pretokens: pa.Array, vocabulary: UnigramVocabulary) -> np.n
         scores = np.column_stack([candidates[chosen], scores[:, open_matches]])
         counts = np.column_stack([count, counts[:, open_matches]])
     return terminal
+
+
+def _count_chain(pretoken: str, vocabulary: UnigramVocabulary) -> int:
+    """The same forward pass along one unbranched path, such as a million equal letters."""
+    recent, score_of = deque([(0.0, 0)], vocabulary.longest), vocabulary.log_probabilities.get
+    for end, character in enumerate(pretoken, start=1):
+        options = [
+            (score + piece, count + 1)
+            for start, (score, count) in enumerate(recent, start=end - len(recent))
+            if (piece := score_of(pretoken[start:end])) is not None
+        ]
+        if score_of(character) is None:
+            tokens = len(character.encode()) if vocabulary.byte_fallback else 1
+            options.append((recent[-1][0] + vocabulary.unknown_score, recent[-1][1] + tokens))
+        recent.append(max(options, key=lambda option: option[0]))
+    return recent[-1][1]

@@ -79,5 +79,5 @@ def test_the_likeliest_cut_wins_over_the_shortest(spark):
     docs = with_clashing_columns(docs, "n_tokens")
     rows = with_token_counts(docs, UnigramVocabulary(pieces)).orderBy("doc_id").collect()
     assert [row.n_tokens for row in rows] == [3, 2, 5, 3, 0, 0]
-    assert [row.n_pretokens for row in rows] == [1, 1, 2, 1, 0, 0]
+    assert [row.n_pretokens for row in rows] == [2, 2, 4, 2, 0, 0]
     assert_extras_untouched(rows)
