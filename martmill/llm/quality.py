@@ -59,6 +59,10 @@ RULES = {
         "n_words >= 20 AND n_stop_words < 0.03 * n_words", "n_stop_words > 0.1 * n_words"
     ),
     "stutter": Rule("n_stutter_words > 0.2 * n_words", "n_stutter_words < 0.06 * n_words"),
+    # By Heaps' law, the vocabulary of prose grows as a power of its length.
+    "variety": Rule(
+        "n_distinct_words < 1.2 * pow(n_words, 0.7) - 2", "n_distinct_words > 2 * pow(n_words, 0.7)"
+    ),
     "repeated_lines": Rule("n_dup_lines > 0.4 * n_lines", "n_dup_lines < 0.2 * n_lines"),
     "repeated_passages": Rule("n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.2 * n_words"),
 }

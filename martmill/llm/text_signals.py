@@ -6,12 +6,13 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from martmill.llm.arrays import cut_bytes, offsets_of, owners, ranges
+from martmill.llm.arrays import changes, cut_bytes, offsets_of, owners, ranges
 from martmill.llm.frames import with_text_columns
 from martmill.llm.words import Words, number_parts, split_words
 
 SIGNALS = {
     "n_words": "words",
+    "n_distinct_words": "different words",
     "word_chars": "code points in words",
     "n_symbols": "characters among # * $ % & | < >",
     "n_lines": "lines that hold a word",
@@ -50,6 +51,7 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
     stutters = (np.diff(words.ids, prepend=-1) == 0) & (ranges(0, words.per_text) > 0)
     return {
         "n_words": words.per_text,
+        "n_distinct_words": _distinct_per_text(words),
         "word_chars": words.total(length),
         "n_symbols": words.total(pc.count_substring_regex(distinct, "[#*$%&|<>]")),
         "n_lines": lines.per_text,
@@ -64,8 +66,8 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def _distinct_per_text(parts: Words) -> np.ndarray:
-    pairs = np.unique(owners(parts.per_text) << 32 | parts.ids)
-    return np.bincount(pairs >> 32, minlength=len(parts.per_text))
+    pairs = np.sort(owners(parts.per_text) << 32 | parts.ids)
+    return np.bincount(pairs[changes(pairs)] >> 32, minlength=len(parts.per_text))
 
 
 def _in_repeated_window(words: Words) -> np.ndarray:
