@@ -30,5 +30,13 @@ def add_delivery(folder: Folder, raw: DataFrame, name: str) -> Warehouse:
     if name in added:
         log.info("Delivery %s is in the warehouse already", name)
         return warehouse
-    filesystem.write_note(folder.spark, folder.path(_LEDGER), json.dumps({**added, name: next_id}))
-    return extend_warehouse(raw, folder)
+
+    def enter(first_id: int) -> None:
+        entries = json.dumps({**added, name: first_id})
+        filesystem.write_note(folder.spark, folder.path(_LEDGER), entries)
+
+    enter(next_id)
+    warehouse = extend_warehouse(raw, folder, delivery=len(added) + 1)
+    # A delivery whose sales all have to wait never reaches its first id, but must count too.
+    enter(0)
+    return warehouse

@@ -6,19 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martmill.functions.text import filled
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def distinct_text(frame: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """The different texts in any of the columns, found in one scan, leaving out null and empty."""
-    return frame.select(F.explode(F.array(*columns)).alias(name)).where(filled(name)).distinct()
-
-
 def without_keys_of(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key `known` does not have, null equal to null. Each side has a key once."""
     same_key = F.expr(" AND ".join(f"ours.`{name}` <=> known.`{name}`" for name in key))

@@ -2,8 +2,9 @@
 
 import logging
 from collections import ChainMap
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +12,9 @@ from martmill import schemas
 from martmill.operators.concurrency import SparkThreads
 from martmill.operators.ordering import next_number, numbered
 from martmill.operators.scratch import materialize, reusable, scratch_scope
-from martmill.operators.sets import without_keys_of
+from martmill.operators.sets import union_all, without_keys_of
 from martmill.sources.folder import Folder, TableStore
-from martmill.warehouse import fact
+from martmill.warehouse import fact, values
 from martmill.warehouse.dimensions import DIMENSIONS
 from martmill.warehouse.model import LazyWarehouse, Warehouse, key_column, open_warehouse
 
@@ -21,26 +22,37 @@ log = logging.getLogger(__name__)
 
 _NEEDS = {"fact_sales": fact.DIMENSIONS} | {name: each.needs for name, each in DIMENSIONS.items()}
 
+# The sales without a fact row, as they were after the build (0) and after each delivery since.
+_WAITING = "_waiting_sales"
+
 
 def build_warehouse(
     raw: DataFrame, store: TableStore, tables: Iterable[str] = tuple(schemas.WAREHOUSE)
 ) -> Warehouse:
-    """Build the tables and those they depend on, replace them in the store and read them back."""
-    return _Build(raw, store.save, existing={}).run(tables)
+    """Build the tables and those they depend on, replace them in the store and read them back.
+
+    A folder also gets the sales that the fact leaves out, for `extend_warehouse` to try again.
+    """
+    set_aside = partial((store / _WAITING).save, "0") if isinstance(store, Folder) else None
+    return _Build(raw, store.save, set_aside).run(tables)
 
 
-def extend_warehouse(raw: DataFrame, folder: Folder) -> Warehouse:
+def extend_warehouse(raw: DataFrame, folder: Folder, delivery: int) -> Warehouse:
     """Append new raw sales to the warehouse saved in the folder, and return all of it.
 
     Stored rows and ids stay as they are. A dimension gets only the members that it lacks, with ids
-    that continue its own, so that part can be repeated. The fact is appended last.
+    that continue its own, so that part can be repeated. Sales that found no match earlier are tried
+    again with the new ones; `delivery` counts from 1 since the build. The fact is appended last.
     """
 
     def append(name: str, rows: DataFrame) -> DataFrame:
         folder.append(name, rows)
         return folder.read(name, rows.schema)
 
-    return _Build(raw, append, existing=dict(open_warehouse(folder))).run(schemas.WAREHOUSE)
+    waiting, before = folder / _WAITING, str(delivery - 1)
+    retried = [waiting.read(before)] if waiting.exists(before) else []
+    set_aside, existing = partial(waiting.save, str(delivery)), dict(open_warehouse(folder))
+    return _Build(raw, append, set_aside, existing, retried).run(schemas.WAREHOUSE)
 
 
 def draft_warehouse(raw: DataFrame, *in_full: str) -> Warehouse:
@@ -52,7 +64,8 @@ def draft_warehouse(raw: DataFrame, *in_full: str) -> Warehouse:
     """
 
     def keys_only(name: str) -> DataFrame:
-        members = DIMENSIONS[name].gather(raw).select(*DIMENSIONS[name].identity)
+        source = values.listed_values(raw, [name])[name] if name in values.LISTED else raw
+        members = DIMENSIONS[name].gather(source).select(*DIMENSIONS[name].identity)
         return materialize(_with_ids(name, members, existing={}))
 
     spark = raw.sparkSession
@@ -72,31 +85,40 @@ class _Build:
     """
 
     def __init__(
-        self, raw: DataFrame, save: Callable[[str, DataFrame], DataFrame], existing: Warehouse
+        self,
+        raw: DataFrame,
+        save: Callable[[str, DataFrame], DataFrame],
+        set_aside: Callable[[DataFrame], object] | None,
+        existing: Warehouse | None = None,
+        retried: Sequence[DataFrame] = (),
     ):
         self._raw = raw
         self._save = save
-        self._existing = existing
+        self._set_aside = set_aside
+        self._existing = existing or {}
+        self._retried = retried
         self._gathered: dict[str, Future[DataFrame]] = {}
         self._saved: dict[str, Future[DataFrame]] = {}
 
     def run(self, tables: Iterable[str]) -> Warehouse:
         """Build the tables and all that they need."""
         spark, wanted = self._raw.sparkSession, _with_needs(tables)
-        with scratch_scope(spark), SparkThreads(spark, 2 * len(wanted)) as threads:
+        with scratch_scope(spark), SparkThreads(spark, 2 * len(wanted) + 1) as threads:
+            listed = [name for name in wanted if name in values.LISTED]
+            lists = threads.submit(values.listed_values, self._raw, listed) if listed else None
             for name in wanted:
                 if name in DIMENSIONS:
-                    self._gathered[name] = threads.submit(self._gather, name)
+                    self._gathered[name] = threads.submit(self._gather, name, lists)
                 self._saved[name] = threads.submit(self._build, name)
         return self._wait_for(wanted)
 
-    def _gather(self, name: str) -> DataFrame:
+    def _gather(self, name: str, lists: Future[Warehouse]) -> DataFrame:
         """The dimension's values, with their ids unless these depend on other dimensions."""
         dimension = DIMENSIONS[name]
-        rows = dimension.gather(self._raw)
+        rows = dimension.gather(lists.result()[name] if name in values.LISTED else self._raw)
         if set(dimension.identity) <= set(rows.columns):
             rows = _with_ids(name, rows, self._existing)
-        return materialize(rows) if dimension.link else rows
+        return materialize(rows) if dimension.link and name not in values.LISTED else rows
 
     def _build(self, name: str) -> DataFrame:
         rows = self._dimension_rows(name) if name in DIMENSIONS else self._fact_rows()
@@ -116,7 +138,10 @@ class _Build:
     def _fact_rows(self) -> DataFrame:
         """Matching needs only the members' ids, so it runs while they are still being linked."""
         members = {name: self._members(name) for name in fact.DIMENSIONS}
-        matched = fact.matched_sales(self._raw, members)
+        sales = union_all([self._raw.select(*fact.SALE_COLUMNS), *self._retried])
+        matched, others = fact.sort_out_sales(sales, members)
+        if self._set_aside:
+            self._set_aside(others)
         return fact.numbered_sales(matched, _first_id("fact_sales", self._existing))
 
     def _members(self, name: str) -> DataFrame:

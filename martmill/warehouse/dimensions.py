@@ -15,10 +15,11 @@ from martmill.warehouse.model import Warehouse
 class Dimension:
     """How a dimension is made.
 
-    `gather` reduces the raw table to the dimension's values. `link` then replaces those that other
-    dimensions hold, the ones it `needs`, by their ids. The `identity` columns tell rows apart.
-    Unless the key is among them, rows are numbered in their order, so that ids sort like the values
-    they stand for and do not depend on the order of the raw rows.
+    `gather` reduces the raw table, or the dimension's part of `values.listed_values` if it has one,
+    to the dimension's values. `link` then replaces those that other dimensions hold, the ones it
+    `needs`, by their ids. The `identity` columns tell rows apart. Unless the key is among them,
+    rows are numbered in their order, so that ids sort like the values they stand for and do not
+    depend on the order of the raw rows.
     """
 
     identity: tuple[str, ...]
@@ -27,15 +28,14 @@ class Dimension:
     needs: tuple[str, ...] = ()
 
 
-def _value_list(table: str) -> Dimension:
-    _, value = schemas.WAREHOUSE[table].names
-    return Dimension((value,), partial(values.value_list, table=table))
+def _listing(*columns: str) -> Dimension:
+    return Dimension(columns, partial(values.as_columns, names=columns))
 
 
 DIMENSIONS = {
-    **{table: _value_list(table) for table in values.VALUE_LISTS},
-    "dim_country": Dimension(("country",), values.countries),
-    "dim_city": Dimension(("city", "state"), values.cities),
+    **{table: _listing(schemas.WAREHOUSE[table].names[1]) for table in values.VALUE_LISTS},
+    "dim_country": _listing("country"),
+    "dim_city": _listing("city", "state"),
     "dim_date": Dimension(("full_date",), values.dates),
     "dim_location": Dimension(
         ("country_id", "city_id", "postal_code", "address"),
@@ -45,7 +45,7 @@ DIMENSIONS = {
     ),
     "dim_pet": Dimension(
         ("pet_type_id", "pet_breed_id"),
-        values.pets,
+        partial(values.as_columns, names=("type", "breed")),
         values.link_pets,
         needs=("dim_pet_type", "dim_pet_breed"),
     ),

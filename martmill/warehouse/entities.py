@@ -6,9 +6,6 @@ Looked-up ids sort like the values they stand for, so the winner is chosen on th
 only the winners are joined to the other dimensions.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +30,6 @@ _REQUIRED = {
 _PRODUCT_DATES = ("release_date", "expiry_date")
 
 
-def usable_for_all() -> Column:
-    """Filter condition: the raw row is usable for each of the five dimensions."""
-    texts = [column for columns in _REQUIRED.values() for column in columns]
-    return reduce(and_, [day.isNotNull() for day in _product_dates()], filled(*texts))
-
-
 def first_customers(raw: DataFrame) -> DataFrame:
     """The winning values of each customer id that comes with a country, a pet type and a breed."""
     rows = raw.where(filled(*_REQUIRED["customer"])).selectExpr(

@@ -1,15 +1,14 @@
 """Resolving raw sales against the dimensions: the fact, and the rows that it leaves out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martmill.functions.dates import date_spellings, parse_date
+from martmill.functions.dates import date_spellings
 from martmill.functions.text import present
-from martmill.operators.joins import Lookup, look_up, membership
+from martmill.operators.concurrency import map_concurrently
+from martmill.operators.joins import Lookup, broadcast_if_small, look_up, membership
 from martmill.operators.ordering import numbered
-from martmill.operators.scratch import materialize
-from martmill.operators.sizing import is_small
-from martmill.warehouse.entities import usable_for_all
+from martmill.operators.scratch import materialize, reusable
 from martmill.warehouse.model import Warehouse, key_column
 
 DIMENSIONS = ("dim_date", "dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier")
@@ -70,8 +69,18 @@ def resolve_sales(raw: DataFrame, dimensions: Warehouse) -> DataFrame:
 
 def matched_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The fact without sale ids: each raw row, repeats included, that matches all dimensions."""
-    resolved = resolve_sales(raw.select(*SALE_COLUMNS), warehouse)
-    return resolved.where(present(*REJECTION_FLAGS.values())).select("date_id", *_SALE_ORDER)
+    return _matched(resolve_sales(raw.select(*SALE_COLUMNS), warehouse))
+
+
+def sort_out_sales(raw: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """From one lookup, the `matched_sales` and the `SALE_COLUMNS` of all the others."""
+    resolved = materialize(
+        resolve_sales(raw.select(*SALE_COLUMNS), warehouse).select(
+            *dict.fromkeys([*SALE_COLUMNS, "date_id", *_SALE_ORDER])
+        )
+    )
+    others = resolved.where(~present(*REJECTION_FLAGS.values()))
+    return _matched(resolved), others.select(*SALE_COLUMNS)
 
 
 def numbered_sales(matched: DataFrame, first_id: int = 1) -> DataFrame:
@@ -81,49 +90,63 @@ def numbered_sales(matched: DataFrame, first_id: int = 1) -> DataFrame:
 
 
 def rejected_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Of the raw rows that the warehouse was made from, those that gave no fact row.
+    """The raw rows that fail to match a dimension, with all their columns and `REJECTION_FLAGS`.
 
-    They keep all their columns and get the `REJECTION_FLAGS`.
+    Only distinct keys are shuffled to find those that a dimension lacks. They are usually few, and
+    then the rows themselves never move.
     """
-    if all(is_small(lookup.table) for lookup in _id_lookups(warehouse)):
-        return _unmatched(raw, warehouse)
+    raw, lookups, flags = reusable(raw), [], {}
+    for table, flag in zip(DIMENSIONS, REJECTION_FLAGS):
+        key = _raw_key(table)
+        known = broadcast_if_small(warehouse[table].withColumns(key).select(*key))
+        missing = raw.select(*key).dropna().distinct().join(known, list(key), "anti")
+        lookups.append(Lookup(missing.withColumn(flag, F.lit(True)), list(key)))
+        flags[flag] = present(flag) | ~present(*key)
+    flagged = look_up(raw, *lookups, how="left").withColumns(flags)
+    return flagged.where(" OR ".join(flags)).select(*raw.columns, *flags)
 
-    # A row without gaps has itself put all its keys into the dimensions, and need not be shuffled.
-    has_no_gap = present(*_MATCH_COLUMNS) & usable_for_all() & parse_date("sale_date").isNotNull()
-    suspects = materialize(raw.where(~F.coalesce(has_no_gap, F.lit(False))))
-    # Of the others, only the keys go through a shuffle per dimension; whole rows go through one.
-    failures = _unmatched(suspects.select(*_MATCH_COLUMNS), warehouse).distinct()
-    return look_up(suspects, Lookup(failures, _MATCH_COLUMNS, null_safe=True))
 
+def members_for(raw: DataFrame, dimensions: Warehouse) -> Warehouse:
+    """Each of the `DIMENSIONS` that is given, cut down to the members that the raw rows name.
+
+    While the rows' keys are few enough to broadcast, a dimension is scanned but never shuffled.
+    """
 
-def _unmatched(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    flags = [f"{key} IS NULL AS {flag}" for flag, key in REJECTION_FLAGS.items()]
-    resolved = _with_ids(raw, warehouse)
-    return resolved.where(~present(*REJECTION_FLAGS.values())).selectExpr(*raw.columns, *flags)
+    def named_members(table: str) -> DataFrame:
+        key, dimension = _raw_key(table), dimensions[table]
+        wanted = broadcast_if_small(raw.select(*key).distinct())
+        members = dimension.withColumns(key).join(wanted, list(key), "semi")
+        return materialize(members.select(dimension.columns))
+
+    return dict(zip(dimensions, map_concurrently(raw.sparkSession, named_members, dimensions)))
+
+
+def _matched(resolved: DataFrame) -> DataFrame:
+    return resolved.where(present(*REJECTION_FLAGS.values())).select("date_id", *_SALE_ORDER)
 
 
 def _with_ids(raw: DataFrame, dimensions: Warehouse) -> DataFrame:
-    lookups, known_ids = _id_lookups(dimensions), {}
-    for table, column in _SOURCE_IDS.items():
-        if table in dimensions:
-            lookup, is_known = membership(raw, column, dimensions[table].select(key_column(table)))
-            lookups.append(lookup)
-            known_ids[key_column(table)] = F.when(is_known, F.col(column))
+    lookups, known_ids = [], {}
+    for table in (table for table in DIMENSIONS if table in dimensions):
+        members, key, id_column = dimensions[table], _raw_key(table), key_column(table)
+        if table in _SOURCE_IDS:
+            lookup, is_known = membership(raw, _SOURCE_IDS[table], members.select(id_column))
+            known_ids[id_column] = F.when(is_known, F.col(_SOURCE_IDS[table]))
+        else:
+            lookup = Lookup(members.withColumns(key).select(id_column, *key), list(key))
+        lookups.append(lookup)
     return look_up(raw, *lookups, how="left").withColumns(known_ids)
 
 
-def _id_lookups(dimensions: Warehouse) -> list[Lookup]:
-    """Lookups of the ids that the warehouse made up, by the raw columns that they stand for.
+def _raw_key(table: str) -> dict[str, Column]:
+    """The raw columns that name a member of the dimension, as expressions on its own columns.
 
     Each day is listed under all its spellings, which saves parsing a date for every sale.
     """
-    natural_keys = {
-        "dim_date": {"sale_date": F.explode(date_spellings("full_date"))},
-        "dim_store": {"store_name": F.col("store_name"), "store_email": F.col("email")},
-        "dim_supplier": {"supplier_name": F.col("name"), "supplier_email": F.col("email")},
-    }
-    return [
-        Lookup(dimensions[table].withColumns(key).select(key_column(table), *key), list(key))
-        for table, key in natural_keys.items()
-        if table in dimensions
-    ]
+    if table in _SOURCE_IDS:
+        return {_SOURCE_IDS[table]: F.col(key_column(table))}
+    if table == "dim_date":
+        return {"sale_date": F.explode(date_spellings("full_date"))}
+    if table == "dim_store":
+        return {"store_name": F.col("store_name"), "store_email": F.col("email")}
+    return {"supplier_name": F.col("name"), "supplier_email": F.col("email")}

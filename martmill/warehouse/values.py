@@ -1,14 +1,14 @@
 """The dimensions that list values: countries, cities, locations, pets, dates and plain lists."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martmill import schemas
 from martmill.functions.dates import parse_date
 from martmill.functions.text import filled
 from martmill.operators.joins import Lookup, look_up
 from martmill.operators.scratch import materialize
-from martmill.operators.sets import distinct_text
 from martmill.warehouse.model import Warehouse
 
 # The one-column dimensions, and the raw column that each is taken from.
@@ -42,20 +42,34 @@ _FIRMS = ("store", "supplier")
 
 _DATE_COLUMNS = ("sale_date", "product_release_date", "product_expiry_date")
 
+# The dimensions with few members, and the raw columns, or pairs of them, that list these.
+LISTED = {
+    **{table: [(column,)] for table, column in VALUE_LISTS.items()},
+    "dim_country": [(parts["country"],) for parts in _ADDRESSES.values()],
+    "dim_city": [("store_city", "store_state"), ("supplier_city",)],
+    "dim_pet": [("customer_pet_type", "customer_pet_breed")],
+    "dim_date": [(column,) for column in _DATE_COLUMNS],
+}
 
-def value_list(raw: DataFrame, table: str) -> DataFrame:
-    """One of the `VALUE_LISTS`: the texts in its raw column that are neither null nor empty."""
-    return distinct_text(raw, [VALUE_LISTS[table]], schemas.WAREHOUSE[table].names[1])
 
+def listed_values(raw: DataFrame, tables: Sequence[str]) -> dict[str, DataFrame]:
+    """For some of the `LISTED` tables, from one scan, their distinct `text` and its `detail`.
 
-def countries(raw: DataFrame) -> DataFrame:
-    """Every country of a customer, seller, store or supplier."""
-    return distinct_text(raw, [parts["country"] for parts in _ADDRESSES.values()], "country")
+    The text is neither null nor empty.
+    """
+    entries = [
+        f"struct('{table}' AS listed_in, {text} AS text, {detail} AS detail)"
+        for table in tables
+        for text, detail, *_ in ((*columns, "string(NULL)") for columns in LISTED[table])
+    ]
+    listed = raw.selectExpr(f"inline(array({', '.join(entries)}))")
+    listed = materialize(listed.where(filled("text")).distinct())
+    return {table: listed.where(F.col("listed_in") == table).drop("listed_in") for table in tables}
 
 
-def cities(raw: DataFrame) -> DataFrame:
-    """Store cities with their state, and supplier cities, which come without one."""
-    return _addresses(raw, *_FIRMS).where(filled("city")).select("city", "state").distinct()
+def as_columns(listed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Listed values under the names that a dimension has for the text and, if any, the detail."""
+    return listed.select(*listed.columns[: len(names)]).toDF(*names)
 
 
 def places(raw: DataFrame) -> DataFrame:
@@ -82,13 +96,8 @@ def link_places(places: DataFrame, warehouse: Warehouse) -> DataFrame:
     return linked.select("country_id", "city_id", "postal_code", "address").distinct()
 
 
-def pets(raw: DataFrame) -> DataFrame:
-    """The combinations of pet type and breed that occur."""
-    return raw.selectExpr("customer_pet_type AS type", "customer_pet_breed AS breed").distinct()
-
-
 def link_pets(pets: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The `pets` that have both a type and a breed, with the ids of these."""
+    """The combinations of a `type` and a `breed` that occur, with the ids of these."""
     return look_up(
         pets,
         Lookup(warehouse["dim_pet_type"], ["type"]),
@@ -96,11 +105,9 @@ def link_pets(pets: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def dates(raw: DataFrame) -> DataFrame:
+def dates(listed: DataFrame) -> DataFrame:
     """Every valid sale, release or expiry date. `day_of_week` starts with 1 for Sunday."""
-    # Written out first, each text is parsed once rather than once a row.
-    texts = materialize(distinct_text(raw, _DATE_COLUMNS, "text"))
-    days = texts.select(parse_date("text").alias("full_date")).dropna().distinct()
+    days = listed.select(parse_date("text").alias("full_date")).dropna().distinct()
     return days.withColumns(
         {
             "year": F.year("full_date"),

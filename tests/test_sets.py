@@ -2,14 +2,17 @@
 
 from itertools import permutations
 
-from martmill.operators.sets import distinct_text, first_per_key, without_keys_of
+from martmill.operators.sets import first_per_key, without_keys_of
 from martmill.operators.tally import Counted, tally
+from martmill.warehouse.values import listed_values
 from tests.helpers import assert_same_rows, frame
 
 
 def test_texts_are_gathered_from_all_columns(spark):
-    rows = frame(spark, [("a", "b"), ("b", None), ("", "A"), (" ", "a")], "x string, y string")
-    assert_same_rows(distinct_text(rows, ["x", "y"], "text"), zip(["a", "b", "A", " "]))
+    columns = "sale_date string, product_release_date string, product_expiry_date string"
+    rows = frame(spark, [("a", "b"), ("b", None), ("", "A"), (" ", "a", "c")], columns)
+    texts = listed_values(rows, ["dim_date"])["dim_date"].select("text")
+    assert_same_rows(texts, zip(["a", "b", "c", "A", " "]))
 
 
 def test_the_first_row_does_not_depend_on_row_order(spark):

@@ -121,6 +121,12 @@ def test_each_rejected_sale_carries_its_reason(raw, warehouse, either_size):
     assert reasons == {row["id"]: [flag] for flag, row in REJECTED.items()}
 
 
+def test_rows_that_did_not_build_the_warehouse_are_checked_too(spark, warehouse, either_size):
+    later = raw_frame(spark, sale(), sale(id=2, sale_customer_id=9), sale(id=3, store_name="New"))
+    rejected = fact.rejected_sales(later, warehouse).select("id", "no_customer", "no_store")
+    assert_same_rows(rejected, [(2, True, False), (3, False, True)])
+
+
 def test_the_loss_is_reconciled(raw, warehouse):
     totals = reconcile.reconcile(raw, warehouse["fact_sales"])
     assert_same_rows(totals, [(12, 6, 6, 108.0, 54.0, 54.0, False)])
