@@ -1,8 +1,8 @@
 """Merging new and late raw sales into the published time mart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from martmill.functions.dates import parse_date
 from martmill.functions.text import present
@@ -16,8 +16,8 @@ from martmill.schemas import LONG, schema_of
 from martmill.warehouse.model import Warehouse
 
 # Beside the mart's columns: the divisor of its mean, the orders that came in by merges, and the
-# number of the last delivery that was merged into the year.
-_BOOKKEEPING = schema_of(priced_orders=LONG, added_orders=LONG, delivery=LONG)
+# numbers of all deliveries that were merged into the year.
+_BOOKKEEPING = schema_of(priced_orders=LONG, added_orders=LONG, deliveries=ArrayType(LONG))
 
 MERGEABLE_MONTHS = KeyedTable(
     name="monthly_sales", schema=StructType([*TIME_SALES.schema, *_BOOKKEEPING]), key=GRAIN
@@ -26,26 +26,32 @@ MERGEABLE_MONTHS = KeyedTable(
 
 def publish_months(store: KeyedStore, warehouse: Warehouse) -> None:
     """Publish the warehouse's time mart, one partition a year, in a form that takes merges."""
-    months = month_totals(warehouse).withColumns({"added_orders": F.lit(0), "delivery": F.lit(0)})
+    nothing_merged = {"added_orders": F.lit(0), "deliveries": F.array()}
+    months = month_totals(warehouse).withColumns(nothing_merged)
     store.replace(MERGEABLE_MONTHS, time_report(months, *_BOOKKEEPING.names))
 
 
 def merge_sales(store: KeyedStore, raw: DataFrame, delivery: int) -> None:
     """Add the raw sales with a valid date to their months, rewriting only the years they touch.
 
-    Number the deliveries upwards from 1. A year skips those it has already taken, so a merge can
-    be repeated after a failure without counting anything twice.
+    Each delivery has a number of its own, and they may come in any order. A year skips those it has
+    already taken, so a merge can be repeated after a failure without counting anything twice.
     """
     published = store.read(MERGEABLE_MONTHS)
-    up_to_date = published.where(F.col("delivery") >= delivery)
+    up_to_date = published.where(F.array_contains("deliveries", delivery))
     added = materialize(_month_totals(raw).join(up_to_date, "year", "left_anti"))
 
     measures = (*REVENUE, "added_orders")
     # Later months of a touched year are rewritten too, as their cumulative revenue moves.
-    touched = published.join(added, "year", "left_semi").select(*GRAIN, *measures)
-    months = touched.unionByName(added).groupBy(*GRAIN).agg(*sums(*measures))
-    merged = time_report(months.withColumn("delivery", F.lit(delivery)), *_BOOKKEEPING.names)
-    store.upsert(MERGEABLE_MONTHS, merged)
+    touched = published.join(added, "year", "left_semi").select(*GRAIN, *measures, "deliveries")
+    taken = F.flatten(F.collect_set("deliveries").over(Window.partitionBy("year")))
+    months = (
+        touched.unionByName(added.withColumn("deliveries", F.lit([delivery])))
+        .withColumn("deliveries", F.sort_array(taken))
+        .groupBy(*GRAIN, "deliveries")
+        .agg(*sums(*measures))
+    )
+    store.upsert(MERGEABLE_MONTHS, time_report(months, *_BOOKKEEPING.names))
 
 
 def _month_totals(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from martmill.incremental import dimensions, months, queries
 from martmill.incremental.deliveries import add_delivery
 from martmill.publishing.keyed_store import KeyedStore
 from martmill.sources.dataset import stored_warehouse
-from martmill.warehouse.build import build_warehouse
+from martmill.warehouse.build import build_warehouse, draft_warehouse
+from martmill.warehouse.fact import rejected_sales
 from tests import odd_dataset
 from tests.helpers import assert_same_rows, csv_text, data_files, frame, raw_frame, sale
 
@@ -44,6 +45,22 @@ def test_a_delivery_is_added_once_although_its_first_attempt_failed(spark, folde
     assert_same_rows(sales, [(1, 2, 1, 1), (2, 4, 1, 1), (3, 2, 2, 2)])
 
 
+def test_a_sale_waits_for_the_delivery_that_supplies_its_customer(spark, folder):
+    first = [sale(), sale(id=2, sale_customer_id=2, customer_country=None)]
+    deliveries = {
+        "only waiting": [sale(id=3, sale_customer_id=2, customer_country="")],
+        "supplying": [sale(id=4, sale_customer_id=2), sale(id=5, sale_date="n/a")],
+    }
+    build_warehouse(raw_frame(spark, *first), folder)
+    for name in ["only waiting", "only waiting", "supplying"]:
+        warehouse = add_delivery(folder, raw_frame(spark, *deliveries[name]), name)
+
+    everything = raw_frame(spark, *first, *deliveries["only waiting"], *deliveries["supplying"])
+    assert_same_rows(warehouse["fact_sales"].select("customer_id"), zip([1, 2, 2, 2]))
+    assert_same_rows(rejected_sales(everything, warehouse).select("id"), [(5,)])
+    assert draft_warehouse(everything)["fact_sales"].count() == 4
+
+
 def test_extending_counts_what_each_table_gains(spark, tmp_path):
     # The second file is corrupted for the test, and must add nothing.
     contents = [csv_text(*NEW_SALES), csv_text(sale(product_brand="Other"), sale(id="x"))]
@@ -104,3 +121,18 @@ def test_a_late_sale_rewrites_its_year_and_counts_once(spark, folder, odd_data):
     gain = after[2022, 12].cumulative_revenue - before[2022, 12].cumulative_revenue
     assert gain == pytest.approx(9.0)
     assert {file.parent.name for file in files - data_files(folder.root)} == {"year_partition=2022"}
+
+
+def test_deliveries_give_the_same_months_in_any_order(spark, folder, odd_data):
+    deliveries = {1: sale(sale_date="3/1/2022"), 2: sale(sale_date="4/1/2022")}
+
+    def merged(order):
+        store = KeyedStore(folder / str(order[0]))
+        months.publish_months(store, stored_warehouse(spark, odd_data))
+        for number in order:
+            months.merge_sales(store, raw_frame(spark, deliveries[number]), number)
+        return store.read(months.MERGEABLE_MONTHS).collect()
+
+    in_order = merged([1, 2])
+    assert sum(row.added_orders for row in in_order) == 2
+    assert_same_rows(merged([2, 1, 2]), in_order)
