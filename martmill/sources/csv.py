@@ -23,7 +23,7 @@ LOADED_SALES = StructType([*schema_of(file_name=TEXT), *RAW_SALES])
 LOAD_REPORT = schema_of(
     file_name=TEXT, records=LONG, bad_records=LONG, accepted=BOOLEAN, loaded_rows=LONG
 )
-BAD_RECORDS = schema_of(file_name=TEXT, record_number=LONG, fault=TEXT, record=TEXT)
+BAD_RECORDS = schema_of(file_name=TEXT, record_number=LONG, fault=TEXT, part=LONG, record=TEXT)
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,8 @@ def load_records(records: DataFrame, store: TableStore) -> Load:
 
 def file_report(checked: DataFrame) -> DataFrame:
     """Per file, how many checked records there are, how many are bad, and the verdict."""
-    counts = checked.groupBy("file_name").agg(
+    records = checked.where("part = 0")
+    counts = records.groupBy("file_name").agg(
         F.max("record_number").alias("records"), F.count("fault").alias("bad_records")
     )
     accepted = F.col("bad_records") == 0
@@ -69,5 +70,8 @@ def file_report(checked: DataFrame) -> DataFrame:
 
 
 def bad_records(checked: DataFrame) -> DataFrame:
-    """The checked records that get their file rejected, with the first fault of each."""
+    """The checked records that get their file rejected, with the first fault of each.
+
+    One that is too long to be held together comes line by line, as parts numbered from 0.
+    """
     return checked.where("fault IS NOT NULL").select(*BAD_RECORDS.names)

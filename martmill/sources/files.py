@@ -5,21 +5,21 @@ Files that fit a task are therefore read whole. Larger ones are read line by lin
 blocks, and the count of quotes before each line tells whether it starts a record.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martmill.operators.joins import Lookup, look_up
 from martmill.operators.scratch import materialize
-from martmill.schemas import RAW_SALES, TEXT
-from martmill.sources.records import has_open_quote, split_records, text_limit
+from martmill.sources.records import MOST_LINES, has_open_quote, overrun_fault, split_records
 
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
-
-# Reached if every character of every text field is a line break.
-_MOST_LINES_OF_SOUND_RECORD = 1 + sum(text_limit(f) for f in RAW_SALES if f.dataType == TEXT)
+FILES_PER_BATCH = 10_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOB_CHARACTER = r"[\\{}\[\]*?]"
+# The endings of the files that Spark unpacks. Their stored size says nothing about their text.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 _BLOCK = ("file_name", "block")
 _RECORD = ("file_name", "record_number")
@@ -28,31 +28,41 @@ _RECORD = ("file_name", "record_number")
 def read_records(
     spark: SparkSession, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The records of the files under some paths or globs, in the form that `split_records` gives.
+    """The records of the files under some paths or globs, as `split_records` gives them.
 
-    Spark passes over files of zero bytes.
+    The result is the same whichever files count as large.
     """
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    whole = spark.read.text(paths, wholetext=True).where(~is_large)
-    files = whole.selectExpr("_metadata.file_path AS file_name", "value AS content")
-    records = split_records(files)
+    is_large |= F.col("_metadata.file_name").rlike(_COMPRESSED)
+    whole = spark.read.text(paths, wholetext=True)
+    files = whole.where(~is_large).select("_metadata.file_path", "value")
+    records = split_records(files.toDF("file_name", "content"))
     lines = spark.read.text(paths, lineSep="\n").where(is_large)
-    if lines.isEmpty():
-        return records
-    return records.unionByName(_joined_lines(_numbered_lines(lines)))
+    if not lines.isEmpty():
+        records = records.unionByName(_joined_lines(_numbered_lines(lines)))
+
+    # Spark reads nothing from a file of zero bytes, so the header rows come from its listing.
+    listed = pa.array([path.replace(":///", ":/", 1) for path in whole.inputFiles()], pa.string())
+    headers = spark.createDataFrame(pa.table({"file_name": listed})).selectExpr(
+        "file_name", "0L AS record_number", "0L AS part", "'' AS record", "string(NULL) AS fault"
+    )
+    return records.where("record_number > 0").unionByName(headers)
 
 
-def arriving_paths(spark: SparkSession, path: str) -> DataFrame:
+def arriving_paths(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """A stream with the `path` of each new file under a path or glob, escaped to match only itself.
 
-    No file is opened.
+    No file is opened. Files beyond `files_per_batch` wait for the following batches.
     """
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(path)
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    files = reader.schema(_BINARY_FILE).load(path)
     return files.select(F.regexp_replace("path", _GLOB_CHARACTER, r"\\$0").alias("path"))
 
 
 def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Give each line the number of its record, and tell whether it `starts_record`.
+    """Give each line its `line_number` and that of its record, and tell whether it `starts_record`.
 
     A block does not know whether it begins inside quotes, so it counts its record starts for both
     cases. A table with one row per block then settles which case holds.
@@ -83,28 +93,46 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
         .agg(F.sum("flips"), F.max("lines"), F.max("odd_lines"))
         .toDF(*_BLOCK, "flips", "lines", "odd_lines")
         .withColumn("block_parity", before_block("flips") % 2)
-        .select(*_BLOCK, "block_parity", before_block(starts).alias("earlier_starts"))
+        .withColumn("earlier_lines", before_block("lines"))
+        .withColumn("earlier_starts", before_block(starts))
+        .drop("flips", "lines", "odd_lines")
     )
     return look_up(counted, Lookup(blocks, _BLOCK)).select(
         "file_name",
         (F.col("earlier_starts") + starts - 1).alias("record_number"),
         (F.col("parity") == F.col("block_parity")).alias("starts_record"),
-        F.struct("block", "place", "line").alias("placed_line"),
+        (F.col("earlier_lines") + F.col("lines")).alias("line_number"),
+        "flips",
+        "line",
     )
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
-    """Put each record's lines together again.
+    """Put each record's lines together again, unless they are too many for a sound record.
 
-    A stray quote can turn the rest of a file into one record, too large for any task. A record
-    with too many lines to be sound is represented by its first line, whose quote is unclosed.
+    Such a record's fault follows from counts alone. Its first line opens a quote, which stays open
+    if the other lines flip it an even number of times.
     """
-    continued = lines.where("NOT starts_record").groupBy(*_RECORD, "starts_record").count()
-    runaway = continued.where(F.col("count") >= _MOST_LINES_OF_SOUND_RECORD).drop("count")
-    text = F.array_join(F.sort_array(F.collect_list("placed_line")).line, "\n")
-    record = F.when(F.col("record_number") == 0, "").otherwise(F.regexp_replace(text, r"\r\z", ""))
-    return (
-        look_up(lines, Lookup(runaway, runaway.columns), how="anti")
+    overruns = (
+        lines.where("NOT starts_record")
         .groupBy(*_RECORD)
+        .agg(
+            (F.min("line_number") - 1).alias("first_line"),
+            F.max("line_number").alias("last_line"),
+            (F.sum("flips") % 2 == 0).alias("unclosed"),
+        )
+        .where(F.col("last_line") - F.col("first_line") >= MOST_LINES)
+        .withColumn("fault", overrun_fault(F.col("unclosed")))
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_number", "line"))).line, "\n")
+    record = (
+        F.when(F.col("record_number") == 0, "")
+        .when(F.bool_or(F.expr("unclosed OR line_number < last_line")), text)
+        .otherwise(F.regexp_replace(text, r"\r\z", ""))
+    )
+    return (
+        look_up(lines, Lookup(overruns, _RECORD), how="left", spread_by=["line_number"])
+        .withColumn("part", F.zeroifnull(F.col("line_number") - F.col("first_line")))
+        .groupBy(*_RECORD, "part", "fault")
         .agg(record.alias("record"))
     )

@@ -17,6 +17,11 @@ from martmill.schemas import FLOAT, INT, LONG, RAW_SALES, TEXT
 _TEXT_LIMIT = 50
 _LONGER_TEXT_LIMITS = {"product_description": 1024}
 
+# The most lines of a sound record, reached if every character of every text is a line break.
+MOST_LINES = 1 + sum(
+    _LONGER_TEXT_LIMITS.get(f.name, _TEXT_LIMIT) for f in RAW_SALES if f.dataType == TEXT
+)
+
 # A quote switches commas and line ends off until the next quote, or to the end of the text.
 # All repetition is possessive, so matching takes linear time and constant stack.
 _QUOTED = r'"[^"]*+"?'
@@ -36,12 +41,16 @@ _PARSER_OPTIONS = {"escape": '"', "nullValue": "-" * 2000}
 _RESERVED = ("\x00", "\uffff")
 
 _RECORDS_PER_BLOCK = 1000
+_UNCLOSED = "unclosed quote"
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """Cut `file_name, content` into `file_name, record_number, record`.
+    """Cut `file_name, content` into `file_name, record_number, part, record, fault`.
+
+    Number 0 stands for the header and has no text; every file has that row, even an empty one. A
+    record is one row, part 0, without a fault so far. Only one with over `MOST_LINES`, which a
+    stray quote can make as long as its file, has a row for each line and an `overrun_fault`.
 
-    Number 0 stands for the header and has no text; every file has that row, even an empty one.
     Input that fills the cluster is never shuffled. Less than that is dealt out, by file and then in
     blocks of records, so that all cores share the work even on a single file.
     """
@@ -58,12 +67,13 @@ def check_records(records: DataFrame) -> DataFrame:
     for character in _RESERVED:
         is_plain &= ~record.contains(character)
     pieces = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    taken_apart = F.when((F.col("record_number") > 0) & ~is_plain, F.transform(pieces, _unquoted))
+    in_doubt = F.expr("record_number > 0 AND fault IS NULL") & ~is_plain
+    taken_apart = F.when(in_doubt, F.transform(pieces, _unquoted))
 
     count, expected = F.size(fields), len(RAW_SALES)
     fault = (
-        F.when(fields.isNull(), None)
-        .when(has_open_quote(record), "unclosed quote")
+        F.when(fields.isNull(), F.col("fault"))
+        .when(has_open_quote(record), _UNCLOSED)
         .when(count != expected, F.format_string(f"%d fields instead of {expected}", count))
         .otherwise(F.get(F.array_compact(F.zip_with(fields, _field_rules(), _field_fault)), 0))
     )
@@ -88,6 +98,11 @@ def has_open_quote(text: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
 
 
+def overrun_fault(is_unclosed: Column) -> Column:
+    """The fault of a record with too many lines."""
+    return F.when(is_unclosed, _UNCLOSED).otherwise(f"over {MOST_LINES} lines")
+
+
 def text_limit(column: StructField) -> int:
     """The most characters that a value of the raw table's text column may have."""
     return _LONGER_TEXT_LIMITS.get(column.name, _TEXT_LIMIT)
@@ -95,8 +110,17 @@ def text_limit(column: StructField) -> int:
 
 def _records_of(files: DataFrame) -> DataFrame:
     texts = F.regexp_extract_all("content", F.lit(f"{_HEADER}|{_RECORD}"), 1)
-    return files.select("file_name", F.posexplode(texts)).selectExpr(
-        "file_name", "bigint(pos) AS record_number", "col AS record"
+    text = F.col("text")
+    lines = F.split(F.regexp_replace(text, r"\n\z", ""), "\n")
+    overruns = (F.octet_length(text) >= MOST_LINES) & (F.size(lines) > MOST_LINES)
+    records = files.select("file_name", F.posexplode(texts).alias("number", "text")).select(
+        "file_name",
+        F.col("number").cast("long").alias("record_number"),
+        F.when(overruns, lines).otherwise(F.array(text)).alias("parts"),
+        F.when(overruns, overrun_fault(has_open_quote(text))).alias("fault"),
+    )
+    return records.select("*", F.posexplode("parts")).selectExpr(
+        "file_name", "record_number", "bigint(pos) AS part", "col AS record", "fault"
     )
 
 

@@ -1,7 +1,9 @@
 """Loading delivered files. Every file here, sound or corrupt, is made up for the tests."""
 
+import gzip
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -153,14 +155,26 @@ def test_files_read_in_blocks_give_the_same_records(spark, tmp_path):
         assert_same_rows(read_records(spark, str(tmp_path), whole_file_bytes=5000), whole)
 
 
-def test_a_stray_quote_does_not_pull_a_large_file_into_one_record(spark, tmp_path):
-    (tmp_path / "stray.csv").write_text(csv_text(sale()) + '1,"open\n' + f"{record()}\n" * 5000)
-    bad = csv.bad_records(check_records(read_records(spark, str(tmp_path), whole_file_bytes=0)))
-    assert_same_rows(bad.drop("file_name"), [(2, "unclosed quote", '1,"open')])
-
-
-def test_a_file_of_zero_bytes_is_passed_over(spark, tmp_path):
-    (tmp_path / "nothing.csv").touch()
-    (tmp_path / "header.csv").write_text(HEADER)
-    (line,) = csv.file_report(check_records(read_records(spark, str(tmp_path)))).collect()
-    assert line.file_name.endswith("header.csv") and line.accepted
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["in blocks", "whole"])
+def test_an_endless_record_keeps_its_text_line_by_line(spark, tmp_path, whole_file_bytes):
+    long = record(product_description='"' + 'a ""b""\r\n' * 3000 + '"')
+    stray = '1,"open' + f"\n{record()}" * 5000
+    (tmp_path / "long.csv").write_bytes(f"{HEADER}{long}\r\n{record()}\n{stray}\n".encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        found = check_records(read_records(spark, str(tmp_path), whole_file_bytes))
+        bad, report = csv.bad_records(found).drop("file_name"), csv.file_report(found)
+
+    expected = [(1, "over 2875 lines", *part) for part in enumerate(long.split("\n"))]
+    expected += [(3, "unclosed quote", *part) for part in enumerate(stray.split("\n"))]
+    assert_same_rows(bad, expected)
+    assert_same_rows(report.drop("file_name"), [(3, 2, False, 0)])
+
+
+def test_empty_and_compressed_files_are_reported_like_any_other(spark, tmp_path):
+    (tmp_path / "0 bytes.csv").touch()
+    (tmp_path / "1 header %é.csv").write_text(HEADER)
+    (tmp_path / "2 packed.csv.gz").write_bytes(gzip.compress(csv_text(sale(), sale()).encode()))
+    (tmp_path / "3 plain %é.csv").write_text(csv_text(sale()))
+    report = csv.file_report(check_records(read_records(spark, str(tmp_path))))
+    lines = report.orderBy("file_name").select("accepted", "loaded_rows").collect()
+    assert lines == [(True, 0), (True, 0), (True, 2), (True, 1)]
