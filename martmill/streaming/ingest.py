@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 
 from martmill.functions.dates import parse_date
 from martmill.functions.text import present
-from martmill.operators.scratch import materialize
+from martmill.operators.scratch import materialize, reusable
 from martmill.schemas import DATE, DOUBLE, INT, LONG, RAW_SALES, schema_of
 from martmill.sources import csv
-from martmill.sources.files import arriving_paths, read_records
+from martmill.sources.files import FILES_PER_BATCH, arriving_paths, read_records
 from martmill.sources.folder import BatchFolder, Folder, read_batches, save_all
 from martmill.streaming.batches import start_batches
 from martmill.warehouse import fact
@@ -37,15 +37,18 @@ PARKED_SALES = StructType(
 _DIMENSIONS = ("dim_customer", "dim_product", "dim_store", "dim_supplier")
 
 
-def ingest_path(path: str, folder: Folder, every: str | None = None) -> StreamingQuery:
+def ingest_path(
+    path: str, folder: Folder, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingQuery:
     """Load each CSV file that appears under a path or glob once, however large it is."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # Only names, of which Spark holds a list anyway. It repeats them if one looks like a glob.
+        # Spark repeats the names if one of them looks like a glob.
         if paths := sorted({row.path for row in batch.collect()}):
             csv.load_records(read_records(folder.spark, paths), BatchFolder(folder, batch_id))
 
-    return start_batches(arriving_paths(folder.spark, path), load, folder, "append", every)
+    arriving = arriving_paths(folder.spark, path, files_per_batch)
+    return start_batches(arriving, load, folder, "append", every)
 
 
 def ingest_files(files: DataFrame, folder: Folder, every: str | None = None) -> StreamingQuery:
@@ -78,8 +81,8 @@ def resolve_sales(
     dimensions = {table: warehouse[table] for table in _DIMENSIONS}
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("sale_day", parse_date("sale_date"))
-        sales = materialize(fact.resolve_sales(dated, dimensions))
+        dated = materialize(batch.withColumn("sale_day", parse_date("sale_date")))
+        sales = reusable(fact.resolve_sales(dated, fact.members_for(dated, dimensions)))
         is_resolved = present("sale_day", *[key_column(table) for table in dimensions])
         tables = {
             RESOLVED_TABLE: sales.where(is_resolved).select(*RESOLVED_SALES.names),

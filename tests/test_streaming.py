@@ -1,5 +1,6 @@
 """Streams across restarts, including the worst: after a batch is written, before it is recorded."""
 
+import re
 from datetime import date
 from pathlib import Path
 from urllib.parse import unquote
@@ -8,13 +9,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from martmill import schemas
+from martmill.operators.scratch import materialize
 from martmill.publishing.keyed_store import KeyedStore
 from martmill.publishing.marts import TIME_SALES
 from martmill.publishing.sorted_store import SortedStore
 from martmill.sources import csv
-from martmill.sources.folder import read_batches
+from martmill.sources.folder import batch_names, read_batches
 from martmill.streaming import ingest, live_tables
-from tests.helpers import arrow_table, assert_same_rows, csv_text, sale, warehouse_of
+from martmill.warehouse import fact
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    csv_text,
+    physical_plan,
+    raw_frame,
+    sale,
+    session_settings,
+    warehouse_of,
+)
 
 FACT = schemas.WAREHOUSE["fact_sales"]
 
@@ -168,3 +180,32 @@ def test_parked_sales_resolve_once_the_warehouse_knows_them(spark, deliver, ware
 
 def test_tables_are_empty_before_the_first_batch(folder):
     assert ingest.routed_sales(folder).isEmpty()
+
+
+def test_a_backlog_is_ingested_a_few_files_at_a_time(folder, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    for number in range(5):
+        (landing / f"{number}.csv").write_text(csv_text(sale()))
+    ingest.ingest_path(str(landing), folder, files_per_batch=3).awaitTermination()
+    assert batch_names(folder, csv.RAW_TABLE) == ["0", "1"]
+    assert ingest.ingested_files(folder).count() == 5
+
+
+def test_a_small_batch_shuffles_no_large_dimension(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(fact, "materialize", recorded)
+    batch = raw_frame(spark, sale(store_name="1", store_email=""))
+    large = warehouse_of(
+        spark,
+        dim_customer=zip(range(5000)),
+        dim_store=[(i, str(i), 1, None, "") for i in range(5000)],
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        resolved = recorded(fact.resolve_sales(batch, fact.members_for(batch, large)))
+    assert_same_rows(resolved.select("customer_id", "store_id"), [(1, 1)])
+    assert len(plans) == 3 and not re.search("SortMergeJoin|ShuffledHashJoin", "".join(plans))
