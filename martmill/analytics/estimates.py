@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from martmill.functions.text import present
 from martmill.operators.joins import Lookup, look_up
+from martmill.operators.ordering import running_sum
+from martmill.operators.scratch import reusable
 from martmill.warehouse import snowflake
 from martmill.warehouse.model import Warehouse
 
@@ -14,12 +16,12 @@ from martmill.warehouse.model import Warehouse
 _SKETCH_BITS = 14
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# The rank of an estimate is off by at most one part in this many.
-_QUANTILE_ACCURACY = 5000
 
 _KEY_COLUMNS = ("customer_id", "seller_id", "product_id", "store_id", "supplier_id")
 # A sketch with M counters miscounts by at most this many Mths of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
+# The sketches of the scan tasks are merged in this many groups first, and only then into one.
+_MERGE_GROUPS = 512
 
 
 def buyers_by_country(warehouse: Warehouse) -> DataFrame:
@@ -43,16 +45,29 @@ def buyers_by_country(warehouse: Warehouse) -> DataFrame:
 
 
 def check_quantiles(warehouse: Warehouse) -> DataFrame:
-    """The median, 90th and 99th percentile of the amounts paid in each category."""
+    """The median, 90th and 99th percentile of the amounts paid in each category.
+
+    The summary is a count of each amount, which is summed up in sorted slices. So the result is
+    exact, and no task has to hold a whole category.
+    """
     paid = warehouse["fact_sales"].select("product_id", "total_price").where(present("total_price"))
-    estimate = F.percentile_approx("total_price", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    categories = (
+    amounts = reusable(
         look_up(paid, Lookup(snowflake.products(warehouse), ["product_id"]))
-        .groupBy("category_name")
-        .agg(F.count("*").alias("checks_count"), estimate.alias("quantiles"))
+        .groupBy("category_name", "total_price")
+        .agg(F.count("*").alias("checks"))
+    )
+    totals = amounts.groupBy("category_name").agg(F.sum("checks").alias("checks_count"))
+    ascending = running_sum(amounts, "checks", ["total_price"], "so_far", within=["category_name"])
+    reached = F.col("so_far") / F.col("checks_count")
+    quantiles = [
+        F.min(F.when(reached >= share, F.col("total_price"))).alias(name)
+        for name, share in _QUANTILES.items()
+    ]
+    return (
+        look_up(ascending, Lookup(totals, ["category_name"]))
+        .groupBy("category_name", "checks_count")
+        .agg(*quantiles)
     )
-    named = {name: F.col("quantiles")[i] for i, name in enumerate(_QUANTILES)}
-    return categories.withColumns(named).drop("quantiles")
 
 
 def hot_keys(sales: DataFrame, share: float = 0.005) -> DataFrame:
@@ -64,9 +79,18 @@ def hot_keys(sales: DataFrame, share: float = 0.005) -> DataFrame:
     tolerance = share / 5
     counters = math.ceil(_FREQUENT_ITEMS_ERROR / tolerance)
     candidates = math.ceil(1 / (share - 2 * tolerance))
-    leading = sales.selectExpr(
-        "count(*) AS total_rows",
-        *[f"approx_top_k({key}, {candidates}, {counters}) AS {key}" for key in _KEY_COLUMNS],
+    sketches = [f"approx_top_k_accumulate({key}, {counters}) AS {key}" for key in _KEY_COLUMNS]
+    merged = [
+        f"approx_top_k_estimate(approx_top_k_combine({key}, {counters}), {candidates}) AS {key}"
+        for key in _KEY_COLUMNS
+    ]
+    leading = (
+        sales.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(F.count("*").alias("rows"), *map(F.expr, sketches))
+        # Unlike an aggregate without groups, this one gives no row when there is nothing to merge.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total_rows"), *map(F.expr, merged))
     )
     return (
         leading.unpivot("total_rows", list(_KEY_COLUMNS), "key_column", "keys")

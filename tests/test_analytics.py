@@ -12,7 +12,7 @@ from martmill.analytics.clusters import MEASURES, customer_clusters
 from martmill.analytics.seasons import forecast
 from martmill.plain_sql import plain_sql
 from martmill.schemas import WAREHOUSE
-from tests.helpers import assert_same_rows, frame, run_sql
+from tests.helpers import assert_same_rows, frame, physical_plan, run_sql
 
 KEY_COLUMNS = ("customer_id", "seller_id", "product_id", "store_id", "supplier_id")
 
@@ -60,6 +60,11 @@ def test_hot_keys_agree_with_exact_counts(spark, data):
     assert_hot_keys(queries.approx_hot_keys(spark, data), sales)
 
 
+def test_sketches_are_merged_in_groups_before_they_meet(spark, given_data):
+    plan = physical_plan(queries.approx_hot_keys(spark, given_data))
+    assert plan.count("Exchange") == 2 and "hashpartitioning(group" in plan
+
+
 def test_keys_exactly_at_the_share_are_found_among_more_than_a_sketch_holds(spark):
     sales = spark.range(0, 100_000, 1, 4).selectExpr(
         "if(id % 200 = 0, -1, id) AS customer_id",
