@@ -8,6 +8,7 @@
 A JDBC URL takes its other settings from the same prefix; see `Connection.from_env`.
 """
 
+import json
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -35,6 +36,14 @@ class Targets:
     stores: Mapping[str, ReportStore]
 
 
+def default_home(spark: SparkSession) -> str:
+    """A folder in Spark's warehouse, unless executors could not reach that."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{warehouse} is on this machine only. Set MARTMILL_HOME or --home.")
+    return f"{warehouse}/martmill"
+
+
 def read_source(spark: SparkSession, default_path: str, env: Environment = os.environ) -> DataFrame:
     """The raw table.
 
@@ -59,7 +68,8 @@ def open_targets(home: Folder, env: Environment = os.environ) -> Targets:
 def _sorted_store(home: Folder, env: Environment) -> ReportStore:
     place = _place(home.spark, "MARTMILL_SORTED", home.path("sorted"), env)
     if isinstance(place, Database):
-        return SortedDatabaseStore(place, env.get("MARTMILL_SORTED_TABLE_OPTIONS", ""))
+        types = json.loads(env.get("MARTMILL_SORTED_COLUMN_TYPES", "{}"))
+        return SortedDatabaseStore(place, env.get("MARTMILL_SORTED_TABLE_OPTIONS", ""), types)
     return SortedStore(place)
 
 
