@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from martmill.audits.reconcile import reconcile
 from martmill.operators.scratch import scratch_scope
 from martmill.plans import etl
-from martmill.plans.settings import Targets, open_targets, read_source
+from martmill.plans.settings import Targets, default_home, open_targets, read_source
 from martmill.plans.verification import verify_targets
 from martmill.publishing import exports, graph
 from martmill.publishing.marts import MARTS
+from martmill.publishing.partitioned_store import PartitionedStore
 from martmill.ready_made import ready_made_queries
 from martmill.schemas import RAW_SALES
 from martmill.session import start_session
 from martmill.sources import csv
-from martmill.sources.files import read_records
+from martmill.sources.files import FILES_PER_BATCH, read_records
 from martmill.sources.folder import BatchFolder, Folder, batch_names
 from martmill.streaming.ingest import ingest_path
 from martmill.warehouse import fact
@@ -56,7 +57,8 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add to the raw table the delivered files that no earlier ingest has seen."""
-    ingest_path(args.files, _raw_folder(spark, args), args.every).awaitTermination()
+    folder = _raw_folder(spark, args)
+    ingest_path(args.files, folder, args.every, args.files_per_batch).awaitTermination()
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,7 +112,9 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL over the warehouse tables and the published marts, under their names."""
     targets = _targets(spark, args)
     register_views(open_warehouse(targets.warehouse))
-    register_views({mart.name: targets.stores[args.store].read(mart) for mart in MARTS})
+    store = targets.stores[args.store]
+    read = store.prunable if isinstance(store, PartitionedStore) else store.read
+    register_views({mart.name: read(mart) for mart in MARTS})
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -127,7 +131,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _home(spark: SparkSession, args: argparse.Namespace) -> Folder:
-    return Folder(spark, args.home or f"{spark.conf.get('spark.sql.warehouse.dir')}/martmill")
+    return Folder(spark, args.home or default_home(spark))
 
 
 def _targets(spark: SparkSession, args: argparse.Namespace) -> Targets:
@@ -171,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     own = parser_of(ingest)
     own.add_argument("files", help="folder or glob of CSV files")
     own.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
+    own.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the rest waits")
 
     parser_of(run).add_argument("--run-id", help="repeat an id to resume that run after a failure")
     parser_of(add).add_argument("name", help="as given to load, or the number of a batch")

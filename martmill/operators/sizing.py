@@ -35,6 +35,12 @@ def task_count(frame: DataFrame) -> int:
     return max(1, min(worthwhile, shuffle_partitions(frame.sparkSession)))
 
 
+def split_count(frame: DataFrame) -> int:
+    """How many full scan tasks the frame's files would fill; 0 if their size is not known."""
+    size, settings = _read_bytes(frame), _settings(frame)
+    return size // settings.filesMaxPartitionBytes() if size < settings.defaultSizeInBytes() else 0
+
+
 def fills_cluster(frame: DataFrame) -> bool:
     """Whether the frame is enough to give every core a full task."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

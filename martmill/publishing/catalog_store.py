@@ -35,6 +35,11 @@ class CatalogStore:
         """All stored rows."""
         return self.spark.table(self._qualified(table)).select(*table.schema.names)
 
+    def read_partition(self, table: KeyedTable, value: str | int) -> DataFrame:
+        """The rows of one partition, in key order. The filter is passed on to the database."""
+        rows = self.read(table)
+        return rows.where(rows[table.partition_column] == value).orderBy(*table.key_order())
+
     def tables(self) -> list[str]:
         """The names of the namespace's tables."""
         listed = self.spark.catalog.listTables(self.namespace)

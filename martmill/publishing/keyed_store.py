@@ -42,6 +42,7 @@ class KeyedStore(PartitionedStore):
         """
         super().__init__(folder, buckets)
         self.max_pending = max_pending
+        self._written = filesystem.OwnFolders(self.spark)
 
     def create(self, table: KeyedTable) -> None:
         """Create the table, without rows, unless it is there already."""
@@ -62,12 +63,12 @@ class KeyedStore(PartitionedStore):
     def upsert(self, table: KeyedTable, rows: DataFrame) -> int:
         """Replace the stored rows that have the same key and add the others, all or none.
 
-        Returns the number of rows set aside.
+        Returns the number of rows set aside. Repeating an upsert changes nothing.
         """
         if not self._exists(table):
             return self.replace(table, rows)
         pending = self._pending(table)
-        saved = self._changes(table).save(str(pending), conform(rows, table.schema))
+        saved = self._save_change_set(table, pending, conform(rows, table.schema))
         rejected = check_keys(table, saved)
         self._set_aside(table, saved, rejected)
         self._record_pending(table, pending + 1)
@@ -79,7 +80,8 @@ class KeyedStore(PartitionedStore):
         """Fold the pending upserts into the partitions that they touch, leaving the others alone.
 
         The new contents of these partitions first become one more change set. So the table reads
-        the same at whatever point the rewrite is cut short.
+        the same at whatever point the rewrite is cut short. Afterwards the store removes the change
+        sets that it wrote itself. Those of an earlier run stay until their number is used again.
         """
         change_sets = self._change_sets(table)
         if not change_sets:
@@ -88,10 +90,12 @@ class KeyedStore(PartitionedStore):
         touched = union_all(change_sets).agg(F.collect_set(table.folder_column)).first()[0]
         if touched:
             contents = self._stored(table).where(F.col(table.folder_column).isin(touched))
-            saved = self._changes(table).save(str(len(change_sets)), contents)
+            saved = self._save_change_set(table, len(change_sets), contents)
             self._record_pending(table, len(change_sets) + 1)
             self._write(table, saved, "dynamic")
         self._record_pending(table, 0)
+        for number in range(len(change_sets) + 1):
+            self._written.remove(self._changes(table).path(str(number)))
 
     def rejected(self, table: KeyedTable) -> DataFrame:
         """The rows set aside since the table was last replaced."""
@@ -115,6 +119,11 @@ class KeyedStore(PartitionedStore):
         buckets = self._stored_buckets(table) if saved else self.buckets
         return [self._placed(table, rows.where(present(*table.key)), buckets) for rows in saved]
 
+    def _save_change_set(self, table: KeyedTable, number: int, rows: DataFrame) -> DataFrame:
+        saved = self._changes(table).save(str(number), rows)
+        self._written.record(self._changes(table).path(str(number)))
+        return saved
+
     def _exists(self, table: KeyedTable) -> bool:
         """Some committers take the mark of a complete table away while they rewrite partitions."""
         return self.folder.exists(table.name) or self._pending(table) > 0
@@ -131,7 +140,10 @@ class KeyedStore(PartitionedStore):
     def _set_aside(self, table: KeyedTable, rows: DataFrame, count: int) -> None:
         if count:
             log.warning("%s: set aside %d rows with a null in the key", table.name, count)
-            self.folder.append(f"{table.name}/{_REJECTED}", rows.where(~present(*table.key)))
+            name, rows = f"{table.name}/{_REJECTED}", rows.where(~present(*table.key))
+            if self.folder.exists(name):
+                rows = rows.exceptAll(self.rejected(table))
+            self.folder.append(name, rows)
 
 
 def _latest_rows(table: KeyedTable, change_sets: list[DataFrame]) -> DataFrame:

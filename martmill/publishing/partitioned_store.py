@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import MapType, StructField, StructType
 
-from martmill.operators.sizing import fits_one_task
+from martmill.operators.scratch import reusable
+from martmill.operators.sizing import fits_one_task, split_count
 from martmill.publishing.keys import KeyedTable
 from martmill.schemas import TEXT, conform
 from martmill.sources import filesystem
@@ -21,20 +22,42 @@ class PartitionedStore:
     """
 
     def __init__(self, folder: Folder, buckets: int | None = None):
-        """`buckets` applies to newly written tables; the default is one per core of the cluster."""
+        """A newly written table gets a bucket per scan split of its rows, and at least `buckets`.
+
+        The default is one per core of the cluster.
+        """
         self.folder = folder
         self.spark = folder.spark
         self.buckets = buckets or self.spark.sparkContext.defaultParallelism
 
     def replace(self, table: KeyedTable, rows: DataFrame) -> int:
         """Create the table or replace all of it, so that no earlier partition stays. Returns 0."""
-        self._write(table, self._placed(table, conform(rows, table.schema), self.buckets), "static")
+        rows, buckets = conform(rows, table.schema), self.buckets
+        if table.bucketed:
+            rows = reusable(rows)
+            buckets = max(buckets, split_count(rows))
+        self._write(table, self._placed(table, rows, buckets), "static")
         return 0
 
     def read(self, table: KeyedTable) -> DataFrame:
         """All stored rows."""
         return self._stored(table).select(*table.schema.names)
 
+    def prunable(self, table: KeyedTable) -> DataFrame:
+        """All stored rows, such that any filter on the partition column skips whole folders.
+
+        The column is restated as a function of the folder name, which takes one scan of it and one
+        entry per folder. A hash bucket holds many values, so for those use `read_partition`.
+        """
+        if table.bucketed:
+            return self.read(table)
+        stored, column = self._stored(table), table.partition_column
+        folders = stored.select(table.folder_column, column).dropna().distinct().collect()
+        values = F.create_map(*[F.lit(each) for folder in folders for each in folder])
+        values = values.cast(MapType(TEXT, table.schema[column].dataType))
+        restated = stored.withColumn(column, values[F.col(table.folder_column)])
+        return restated.select(*table.schema.names)
+
     def read_partition(self, table: KeyedTable, value: str | int) -> DataFrame:
         """The rows with exactly this value in the partition column, in key order.
 

@@ -47,6 +47,25 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+class OwnFolders:
+    """Keeps track of the folders that this run writes, and can remove those and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def record(self, path: str) -> None:
+        """Note that this run has just made the folder and all that is in it."""
+        self._made.add(path)
+
+    def remove(self, path: str) -> None:
+        """Remove the folder if it was recorded, and otherwise leave it alone."""
+        if path in self._made:
+            self._made.remove(path)
+            system, location = _resolve(self._spark, path)
+            system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from martmill import cli
 from martmill.plans import etl
 from martmill.plans.drill import StagedOutage, StoreWithOutage
-from martmill.plans.settings import open_targets, read_source
+from martmill.plans.settings import default_home, open_targets, read_source
 from martmill.plans.verification import VerificationError, verify_targets
 from martmill.publishing.marts import MARTS, STORE_SALES, TIME_SALES
 from martmill.schemas import WAREHOUSE
@@ -123,3 +124,14 @@ def test_a_failing_step_ends_with_a_failure_status(spark, tmp_path):
     assert cli.main(["--home", str(tmp_path), "run"]) == 1
     assert cli.main(["--home", str(tmp_path), "publish"]) == 1
     assert cli.main(["--home", str(tmp_path), "load", str(tmp_path), "--name", "../escape"]) == 1
+
+
+def test_a_cluster_gets_no_default_home_on_one_machine():
+    def session(master, warehouse):
+        settings = {"spark.sql.warehouse.dir": warehouse}
+        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master))
+
+    assert default_home(session("yarn", "hdfs:/tables")) == "hdfs:/tables/martmill"
+    assert default_home(session("local[2]", "file:/tables")) == "file:/tables/martmill"
+    with pytest.raises(ValueError, match="MARTMILL_HOME"):
+        default_home(session("yarn", "file:/tables"))

@@ -137,6 +137,33 @@ def test_only_compaction_rewrites_and_only_the_touched_partitions(folder, shelve
     assert folder.read(SHELVES.name).count() == 3
 
 
+def test_a_repeated_upsert_changes_nothing_and_leaves_no_copy(folder, shelves):
+    store = KeyedStore(folder)
+    store.replace(SHELVES, shelves(("Food", 1, "a")))
+    for _ in range(2):
+        assert store.upsert(SHELVES, shelves(("Food", 2, "b"), (None, 1, "b"), (None, 1, "b"))) == 2
+    assert_same_rows(store.rejected(SHELVES), [(None, 1, "b")] * 2)
+    assert not list(Path(folder.path(SHELVES.name), "_changes").rglob("*.parquet"))
+
+
+def test_buckets_grow_with_the_table(spark, folder, shelves):
+    rows, table = shelves(*[(str(i), 1, "a") for i in range(500)]), replace(SHELVES, bucketed=True)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        KeyedStore(folder, buckets=2).replace(table, rows)
+    assert len({file.parent for file in data_files(folder.root)}) > 8
+
+
+def test_a_plain_filter_on_the_partition_column_skips_the_other_folders(folder, shelves):
+    store = KeyedStore(folder)
+    store.replace(SHELVES, shelves(*[(name, 1, "a") for name in ODD_NAMES]))
+    view = store.prunable(SHELVES)
+    assert_same_rows(view, store.read(SHELVES))
+    for file in data_files(folder.root):
+        if pq.read_table(file)["category"].to_pylist() != ["Food"]:
+            file.write_bytes(b"corrupted for the test")
+    assert_same_rows(view.where("category = 'Food'"), [("Food", 1, "a")])
+
+
 def test_a_rewrite_that_is_cut_short_loses_no_row(folder, shelves, monkeypatch):
     def lose_the_partitions(*_):
         for file in [*data_files(folder.root), Path(folder.path(SHELVES.name), "_SUCCESS")]:
@@ -181,5 +208,6 @@ def test_a_catalog_table_is_declared_and_replaced(spark, shelves):
     assert store.replace(SHELVES, shelves(("Food", 1, "old"))) == 0
     assert store.replace(SHELVES, shelves(("Toys", 1, "new"), (None, 1, "new"))) == 1
     assert_same_rows(store.read(SHELVES), [("Toys", 1, "new")])
+    assert store.read_partition(SHELVES, "Toys").collect() == [("Toys", 1, "new")]
     assert store.tables() == ["shelves"]
     assert "clustering_key = 'place.desc'" in store.create_statement(SHELVES)
