@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from martmill.functions.dates import month_index
 from martmill.functions.money import amount_ratio
-from martmill.reports.totals import QUANTITY, REVENUE, mean_check, mean_quantity, sums, totals_with
+from martmill.operators.joins import broadcast_if_small
+from martmill.reports.totals import QUANTITY, REVENUE, mean_check, mean_quantity, sums, totals_by
 from martmill.warehouse.model import Warehouse
 
 GRAIN = ("year", "month")
@@ -15,8 +16,9 @@ GRAIN = ("year", "month")
 
 def month_totals(warehouse: Warehouse, measures: Sequence[str] = REVENUE + QUANTITY) -> DataFrame:
     """The measures of each month with sales. Means are left out, as they cannot be added up."""
-    days = totals_with(warehouse["fact_sales"], warehouse["dim_date"], "date_id", measures)
-    return days.groupBy(*GRAIN).agg(*sums(*measures))
+    days = totals_by(warehouse["fact_sales"], ["date_id"], measures)
+    dated = days.join(broadcast_if_small(warehouse["dim_date"]), "date_id")
+    return dated.groupBy(*GRAIN).agg(*sums(*measures))
 
 
 def time_report(months: DataFrame, *carried: str) -> DataFrame:
