@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martmill.operators.joins import Lookup, look_up
 from martmill.operators.scratch import materialize, reusable
 from martmill.operators.sizing import fits_one_task, task_count
 
@@ -84,21 +83,44 @@ def running_sum(
 def ranked(frame: DataFrame, score: Column, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add 1 plus the number of rows of the same `within` group that have a higher score.
 
-    Null is the lowest score. Large input is ranked by its distinct scores, so that any number of
-    rows can tie.
+    Null is the lowest score. Any number of rows can tie: such a run may span many slices, and each
+    slice learns how many rows of its best score came before it.
     """
     frame = reusable(frame)
     if fits_one_task(frame):
         best_first = Window.partitionBy(*within).orderBy(score.desc())
         return frame.coalesce(1).withColumn(name, F.rank().over(best_first))
 
-    key = [*within, "_score"]
-    scored = frame.withColumn("_score", score)
-    ties = scored.groupBy(*key).agg(F.count("*").alias("_ties"))
-    ranks = running_sum(ties, "_ties", [F.desc("_score")], "_so_far", within).select(
-        *key, (F.col("_so_far") - F.col("_ties") + 1).cast("int").alias(name)
+    sliced = materialize(
+        frame.withColumns({"_score": score, "_origin": F.spark_partition_id()})
+        .repartitionByRange(task_count(frame), *within, F.desc("_score"), "_origin")
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    key = [*within, "_slice"]
+    ends = (
+        sliced.groupBy(*key, "_score")
+        .agg(F.count("*").alias("_ties"))
+        .groupBy(*key)
+        .agg(F.sum("_ties"), F.max("_score"), F.min(F.struct("_score", "_ties")))
+        .toDF(*key, "_rows", "_best", "_worst")
+    )
+    slices = Window.partitionBy(*within).orderBy("_slice")
+    same_worst = Window.partitionBy(*within, "_worst._score").orderBy("_slice")
+    continues_tie = F.lag("_worst._score").over(slices).eqNullSafe(F.col("_best"))
+    # A slice continues at most one group, so this table has at most one row per slice.
+    carried = (
+        ends.withColumn("_tied", F.sum("_worst._ties").over(same_worst))
+        .select(
+            F.struct(*key).alias("_carried_to"),
+            (F.sum("_rows").over(slices) - F.col("_rows")).alias("_before"),
+            F.when(continues_tie, F.lag("_tied").over(slices)).alias("_tied_before"),
+        )
+        .where(F.col("_before") > 0)
     )
-    return look_up(scored, Lookup(ranks, key, null_safe=True)).drop("_score")
+    in_slice = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_score")))
+    higher = F.zeroifnull("_before") - F.zeroifnull(F.when(in_slice == 1, F.col("_tied_before")))
+    rows = sliced.join(F.broadcast(carried), F.struct(*key) == F.col("_carried_to"), "left")
+    return rows.select(*frame.columns, (in_slice + higher).cast("int").alias(name))
 
 
 def top_ranked(
