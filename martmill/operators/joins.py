@@ -103,6 +103,6 @@ def _shuffled_join(
 def _join(rows: DataFrame, lookup: Lookup, how: How) -> DataFrame:
     if not lookup.null_safe:
         return rows.join(lookup.table, list(lookup.on), how)
-    theirs = {name: f"_lookup_{name}" for name in lookup.on}
+    theirs = {name: unused_name(rows, f"lookup_{name}") for name in lookup.on}
     condition = F.expr(" AND ".join(f"`{ours}` <=> `{other}`" for ours, other in theirs.items()))
     return rows.join(lookup.table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

@@ -4,10 +4,11 @@ A written table outlives any executor, cuts the lineage behind it, and has a kno
 later steps use to decide whether they may broadcast it.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,5 +60,11 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martmill-"))
+    context.setCheckpointDir(_local_folder().name)
     return context.getCheckpointDir()
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """For local mode only. It is removed when the process ends."""
+    return TemporaryDirectory(prefix="martmill-", ignore_cleanup_errors=True)

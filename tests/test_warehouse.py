@@ -1,11 +1,14 @@
 """The build on hand-written raw sales, with the expected tables written out."""
 
+import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martmill import schemas
 from martmill.audits import links, reconcile
+from martmill.sources.dataset import raw_sales
 from martmill.sources.folder import Folder
 from martmill.warehouse import fact
 from martmill.warehouse.build import build_warehouse, draft_warehouse
@@ -101,6 +104,18 @@ def test_row_order_and_partitioning_change_no_table(spark, warehouse, folder):
         assert_same_rows(again[name], warehouse[name])
 
 
+def test_a_build_scans_the_raw_table_eight_times(spark, folder, given_data, monkeypatch):
+    plans, writer = [], DataFrameWriter.__init__
+
+    def recorded(self, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        writer(self, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recorded)
+    build_warehouse(raw_sales(spark, given_data), folder)
+    assert len(re.findall(r"Relation \[id#\w+,customer_first_name", "".join(plans))) == 8
+
+
 def test_a_dimension_is_saved_with_those_it_points_to(raw, folder):
     build_warehouse(raw, folder, ["dim_pet"])
     assert folder.tables() == ["dim_pet", "dim_pet_breed", "dim_pet_type"]
