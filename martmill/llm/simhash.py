@@ -75,9 +75,10 @@ def drop_near_duplicates(
     others = F.to_json(F.struct(*map(named, docs.drop("text").columns)))
     return (
         docs.withColumn(key, document_key())
-        .join(broadcast_if_small(saved(winners.distinct())), key, "semi")
+        # Spark applies this limit before the shuffle too, so a repeated row crosses once per task.
         .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(others)))
         .where(F.col(rank) == 1)
+        .join(broadcast_if_small(saved(winners.distinct())), key, "semi")
         .drop(key, rank)
     )
 

@@ -145,14 +145,15 @@ def _shared_segments(texts: DataFrame, length: int, reach: int) -> DataFrame:
     )
     shared = anchors.groupBy("anchor").agg(F.sum("seen").alias("seen")).where("seen > 1")
     shared = saved(shared.select("anchor").coalesce(task_count(anchors)))
-    wanted = (
+    wanted = saved(
         look_up(anchors.drop("seen"), Lookup(shared, ["anchor"]))
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("segments"))
+        .coalesce(task_count(anchors))
     )
     segment = F.substring("text", F.col("start") + 1, F.col("windows") + (length - 1))
     return (
-        texts.join(wanted, "key")
+        texts.join(broadcast_if_small(wanted), "key")
         .select("key", "text", "copies", F.inline("segments"))
         .select("key", "start", "anchor", segment.alias("text"), "copies")
         .coalesce(task_count(texts))
