@@ -18,7 +18,7 @@ any order. That lets the tokens travel to the shards of the model, so no task op
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from itertools import pairwise
 from uuid import uuid4
 
@@ -53,8 +53,9 @@ from martmill.llm.ngram_routing import (
 from martmill.llm.ngram_trie import STEPS, Level, NgramTrie, pack_steps, quantise
 from martmill.llm.words import row_blocks, split_words
 from martmill.operators.joins import broadcast_if_small
-from martmill.operators.scratch import reusable, scratch_path
+from martmill.operators.scratch import reusable
 from martmill.operators.sizing import shuffle_partitions
+from martmill.sources.folder import Folder
 
 # A listed word or pair has at least this share of the tokens, which bounds how many there are.
 _LISTED_SHARE = 2**-22
@@ -62,6 +63,8 @@ _LEAST_LISTED_COUNT = 32
 _PARTS_PER_SHARD = 16
 _BLOCK_BYTES = 3 << 20
 _TOKENS_AT_ONCE = 1 << 17
+_SETTINGS_TABLE = "settings"
+_FILES_TABLE = "files"
 _PARCEL = "shard long, size long, word binary, previous binary, earlier binary"
 _SUMS = np.dtype([("known", "<i4"), ("base", "<f8"), ("steps", "<i8")])
 
@@ -88,16 +91,27 @@ class NgramModel:
     routing: Routing
     files: DataFrame
 
+    @classmethod
+    def load(cls, folder: Folder) -> "NgramModel":
+        """The model that `train_ngram_model` left in the folder, in this session or another."""
+        row = folder.read(_SETTINGS_TABLE).toArrow()
+        values = {
+            name: cell.values.to_numpy() if isinstance(cell, pa.ListScalar) else cell.as_py()
+            for name, (cell,) in zip(row.column_names, row.columns)
+        }
+        parts = [kind(*(values[f.name] for f in fields(kind))) for kind in (Smoothing, Routing)]
+        return cls(*parts, folder.read(_FILES_TABLE))
+
 
 def train_ngram_model(
     docs: DataFrame,
-    folder: str | None = None,
+    folder: Folder | None = None,
     *,
     bigram_prior: float = 300.0,
     trigram_prior: float = 100.0,
     shard_tokens: int = 2_000_000,
 ) -> NgramModel:
-    """Count every trigram of the column `text`, and write the tries to the folder.
+    """Count every trigram of the column `text`, and write the model to the folder.
 
     The folder must be one that executors can write through Arrow; by default it is a new one in the
     shared folder. A null text is empty, repeated rows count each, and without any row every text
@@ -108,7 +122,8 @@ def train_ngram_model(
     routing = _with_crowded_pairs(routing, texts)
     smoothing = Smoothing(tokens, types, bigram_prior, trigram_prior)
     spark = docs.sparkSession
-    folder = folder or scratch_path(spark, "ngrams")
+    folder = folder or Folder(spark)
+    tries = folder.path("tries")
 
     def send_counts(block: pa.RecordBatch) -> Iterator[dict]:
         grams = pa.table(routing.trigrams(block["text"])[0]._asdict())
@@ -120,7 +135,7 @@ def train_ngram_model(
     def build(parcels: pa.Table) -> pa.Table:
         shard = parcels["shard"][0].as_py()
         # A retried task writes a file of its own, and only the attempt that commits is listed.
-        location = f"{folder}/shard-{shard}-{uuid4().hex}.arrow"
+        location = f"{tries}/shard-{shard}-{uuid4().hex}.arrow"
         _build_trie(parcels, routing, smoothing).save(location)
         return pa.table({"shard": [shard], "location": [location]})
 
@@ -130,11 +145,14 @@ def train_ngram_model(
     files = (
         _map_blocks(texts, send_counts, schema)
         .union(spark.createDataFrame(unseen, schema))
-        .repartition(max(routing.shards, shuffle_partitions(spark)), "shard")
+        .repartition(shuffle_partitions(spark), "shard")
         .groupBy("shard")
         .applyInArrow(build, "shard long, location string")
     )
-    return NgramModel(smoothing, routing, saved(files))
+    files = folder.save(_FILES_TABLE, saved(files))
+    settings = pa.Table.from_pylist([vars(smoothing) | vars(routing)])
+    folder.save(_SETTINGS_TABLE, spark.createDataFrame(settings))
+    return NgramModel(smoothing, routing, files)
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -322,12 +340,12 @@ def _map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for work that yields columns by name. Those that it leaves out are null."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    wanted = to_arrow_schema(StructType.fromDDL(schema))
 
     def padded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             size = len(next(iter(columns.values())))
-            nulls = {f.name: pa.nulls(size, f.type) for f in fields if f.name not in columns}
-            yield pa.record_batch(columns | nulls, fields)
+            nulls = {f.name: pa.nulls(size, f.type) for f in wanted if f.name not in columns}
+            yield pa.record_batch(columns | nulls, wanted)
 
     return rows.mapInArrow(padded, schema)

@@ -20,9 +20,9 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from martmill.llm.arrays import changes, dense_ranks, offsets_of
 from martmill.llm.elias_fano import ABSENT, EliasFano, pack_bits, read_bits
 
-# Logarithms to base ten, from -16 to 16, are rounded to so many steps per unit.
+# Logarithms to base ten, from -32 to 32, are rounded to so many steps per unit.
 STEPS = 64
-_CODE_BITS = 11
+_CODE_BITS = 12
 _ZERO_CODE = 1 << (_CODE_BITS - 1)
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from martmill.llm import queries
 from martmill.llm.elias_fano import ABSENT, EliasFano
-from martmill.llm.ngram_model import score_texts, train_ngram_model
+from martmill.llm.ngram_model import NgramModel, score_texts, train_ngram_model
 from martmill.llm.ngram_routing import unwrap, wrap
 from tests.llm.helpers import documents, given_rows, lower_words, prose, with_clashing_columns
 
@@ -104,11 +104,12 @@ def test_context_helps_on_held_out_texts(spark, given_data):
     assert sum(row.score > row.base_score for row in rows) > 0.8 * len(rows)
 
 
-def test_crowded_words_and_pairs_are_spread_without_changing_a_score(spark, distributed):
+def test_crowded_words_and_pairs_are_spread_without_changing_a_score(spark, folder, distributed):
     texts = [prose(seed, 60).replace(" ", " of the ", 25) for seed in range(150)] + ["", None]
     known = documents(spark, texts[::2])
     docs = with_clashing_columns(documents(spark, texts), "n_tokens", "score")
-    whole, sharded = (train_ngram_model(known, shard_tokens=size) for size in (10**6, 200))
+    train_ngram_model(known, folder, shard_tokens=200)
+    whole, sharded = train_ngram_model(known), NgramModel.load(folder)
     assert sharded.files.count() > 30 and len(sharded.routing.pairs)
 
     rows = score_texts(docs, sharded).orderBy("doc_id").collect()
