@@ -21,6 +21,7 @@ from martmill.operators.sizing import shuffle_partitions, task_count
 # Counts further from the mean than this many deviations are too rare for a 53-bit draw to hit.
 _DEVIATIONS = 12
 _COPIES_PER_STEP = 1024
+_TARGETS = ("target_share", "repetition_rate")
 
 
 def mix_sources(
@@ -34,9 +35,10 @@ def mix_sources(
 ) -> DataFrame:
     """Repeat and drop documents until the sources have their target shares, in a random order.
 
-    Adds `copy`, which numbers a document's copies from 0, and `shuffle_key`, by which the result is
-    sorted across all its partitions. See `repetition_rates` for the targets. They are met in
-    expectation: even at a rate of 1 about 37% of the documents get no copy and 26% get several.
+    Adds the source's `target_share` and `repetition_rate`, `copy`, which numbers the copies
+    from 0, and `shuffle_key`, by which the result is sorted across all its partitions. See
+    `repetition_rates` for the targets. They are met in expectation: even at a rate of 1 about 37%
+    of the documents get no copy and 26% get several.
 
     Needs `doc_id`, `text` and `source`. Null is an id and a source like any other, and a null text
     is empty. Rows that agree in all three draw the same number each. Columns named like the new
@@ -45,7 +47,9 @@ def mix_sources(
     docs = reusable(docs)
     rates = repetition_rates(docs, weights, temperature=temperature, epochs=epochs, size=size)
     table, count, step = (unused_name(docs, stem) for stem in ("table", "count", "step"))
-    tables = materialize(rates.select("source", _poisson_table(F.col("rate")).alias(table)))
+    rates = rates.drop("size").toDF("source", *_TARGETS)
+    tables = materialize(rates.withColumn(table, _poisson_table(F.col("repetition_rate"))))
+    by_source = Lookup(tables, ["source"], null_safe=True)
     identity = F.xxhash64(F.lit(seed), "doc_id", "source", whole_text())
 
     # Exploding in two steps keeps the arrays short when a tiny source has a huge rate.
@@ -53,7 +57,7 @@ def mix_sources(
     steps = F.when(last_copy >= 0, F.sequence(F.lit(0), last_copy, F.lit(_COPIES_PER_STEP)))
     copies = F.sequence(step, F.least(F.col(step) + (_COPIES_PER_STEP - 1), last_copy))
     replicated = (
-        look_up(docs, Lookup(tables, ["source"], null_safe=True), spread_by=[identity])
+        look_up(docs.drop(*_TARGETS), by_source, spread_by=[identity])
         .withColumn(count, _invert(F.col(table), _fraction(identity)))
         .withColumn(step, F.explode(steps))
         .withColumn("copy", F.explode(copies))
