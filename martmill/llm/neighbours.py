@@ -109,6 +109,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _search(
     shard: pa.Table, block: pa.Table, k: int, projections: int, stretch: float, seed: int
 ) -> Iterator[pa.RecordBatch]:
+    shard = shard.sort_by("vec_id")
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard)
     projection = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
     tree = KdTree(vectors @ projection)

@@ -72,7 +72,8 @@ def spanning_links(prints: DataFrame, max_distance: int, cell_rows: int = 50_000
         .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .select(meeting.alias("cell"), "point", "fingerprint")
         .repartition(tasks, "cell")
-        .sortWithinPartitions("cell", F.col("point") < 0, "point")
+        # With no tie left, a retried task picks the same edges as the attempt that it replaces.
+        .sortWithinPartitions("cell", F.col("point") < 0, "point", "fingerprint")
         .mapInArrow(link, "source long, target long")
     )
 
