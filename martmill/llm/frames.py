@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martmill.llm.words import BLOCK_BYTES, text_blocks
+from martmill.llm.words import BLOCK_BYTES, row_blocks, text_blocks
 from martmill.operators.naming import unused_name
 from martmill.operators.scratch import materialize
 
@@ -69,3 +69,33 @@ def with_text_columns(
         .withColumns({name: F.col(result)[name] for name in fields.names})
         .drop(result)
     )
+
+
+def map_blocks(
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Iterator[dict]],
+    schema: str,
+    block: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Like `map_batches`, for work on rows with about `block` bytes of `text` at a time."""
+
+    def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for some in row_blocks(batches, block):
+            yield from work(some)
+
+    return map_batches(rows, over_blocks, schema)
+
+
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """`mapInArrow` for work that yields columns by name. Those that it leaves out are null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def padded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(batches):
+            size = len(next(iter(columns.values())))
+            nulls = {f.name: pa.nulls(size, f.type) for f in fields if f.name not in columns}
+            yield pa.record_batch(columns | nulls, fields)
+
+    return rows.mapInArrow(padded, schema)

@@ -1,4 +1,4 @@
-"""A word trigram model over a corpus of any size, and the log probability of texts under it.
+"""Training a word trigram model on a corpus of any size, as shards of `ngram_trie`.
 
 Tokens are the words of a text with A to Z in lower case, and then one end token. Nothing is pruned.
 Smoothing is hierarchical Dirichlet (MacKay and Peto, 1995), on top of add-half unigrams:
@@ -13,13 +13,12 @@ the counts of the context. `A` is the bigram prior. `B(v)` is the trigram prior
 
 A trie node stores the bracket and its own backoff weight as a context. A token's longest match is
 the next token's context, so one lookup gives both, and a text's score is a plain sum over tokens in
-any order. That lets the tokens travel to the shards of the model, so no task opens more than a few.
+any order. That is what lets `ngram_scoring` send each token to a shard on its own.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields, replace
-from itertools import pairwise
 from uuid import uuid4
 
 import numpy as np
@@ -27,22 +26,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from martmill.llm.arrays import (
-    byte_view,
-    changes,
-    cut_bytes,
-    dense_ranks,
-    offsets_of,
-    owners,
-    slices_by_size,
-)
+
+from martmill.llm.arrays import dense_ranks, offsets_of
 from martmill.llm.elias_fano import EliasFano
-from martmill.llm.frames import saved, whole_text
+from martmill.llm.frames import map_blocks, saved, whole_text
 from martmill.llm.ngram_routing import (
+    BLOCK_BYTES,
     BOUNDARY,
+    PARCEL,
     Routing,
     Trigrams,
     pair_keys,
@@ -50,9 +41,8 @@ from martmill.llm.ngram_routing import (
     word_hashes,
     wrap,
 )
-from martmill.llm.ngram_trie import STEPS, Level, NgramTrie, pack_steps, quantise
-from martmill.llm.words import row_blocks, split_words
-from martmill.operators.joins import broadcast_if_small
+from martmill.llm.ngram_trie import Level, NgramTrie, pack_steps
+from martmill.llm.words import split_words
 from martmill.operators.scratch import reusable
 from martmill.operators.sizing import shuffle_partitions
 from martmill.sources.folder import Folder
@@ -61,12 +51,8 @@ from martmill.sources.folder import Folder
 _LISTED_SHARE = 2**-22
 _LEAST_LISTED_COUNT = 32
 _PARTS_PER_SHARD = 16
-_BLOCK_BYTES = 3 << 20
-_TOKENS_AT_ONCE = 1 << 17
 _SETTINGS_TABLE = "settings"
 _FILES_TABLE = "files"
-_PARCEL = "shard long, size long, word binary, previous binary, earlier binary"
-_SUMS = np.dtype([("known", "<i4"), ("base", "<f8"), ("steps", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -117,7 +103,7 @@ def train_ngram_model(
     shared folder. A null text is empty, repeated rows count each, and without any row every text
     gets probability 1. `shard_tokens` bounds the memory of a task and does not change any score.
     """
-    texts = _texts(reusable(docs))
+    texts = reusable(docs).select(whole_text().alias("text"))
     tokens, types, routing = _count_words(texts, shard_tokens)
     routing = _with_crowded_pairs(routing, texts)
     smoothing = Smoothing(tokens, types, bigram_prior, trigram_prior)
@@ -139,11 +125,11 @@ def train_ngram_model(
         _build_trie(parcels, routing, smoothing).save(location)
         return pa.table({"shard": [shard], "location": [location]})
 
-    schema = f"{_PARCEL}, count binary"
+    schema = f"{PARCEL}, count binary"
     shard, residents = routing.residents()
     unseen = pa.table(wrap(shard, {**residents._asdict(), "count": np.zeros_like(shard)}))
     files = (
-        _map_blocks(texts, send_counts, schema)
+        map_blocks(texts, send_counts, schema, BLOCK_BYTES)
         .union(spark.createDataFrame(unseen, schema))
         .repartition(shuffle_partitions(spark), "shard")
         .groupBy("shard")
@@ -155,60 +141,11 @@ def train_ngram_model(
     return NgramModel(smoothing, routing, files)
 
 
-def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """For each row: `doc_id, n_tokens, n_known, base_score, score`.
-
-    `n_known` counts the tokens seen in training. `score` is the log10 probability of the whole text
-    under the trigram model, within 1/64 a token for quantisation, and `base_score` that under its
-    exact unigrams. Needs `doc_id` and `text`; other columns are ignored. A null or empty text is
-    one end token. Rows are scored each on its own, also if their ids are null or repeat.
-    """
-    routing, smoothing = model.routing, model.smoothing
-    # A block's ids go along in a parcel of their own, which saves joining the documents back.
-    roster = f"block long, doc_id array<{docs.select('doc_id').dtypes[0][1]}>, n_tokens array<long>"
-
-    def send_tokens(block: pa.RecordBatch) -> Iterator[dict]:
-        grams, per_text = routing.trigrams(block["text"])
-        shard, number = routing.shard(grams), block["row"][0].as_py()
-        visits, sizes = np.unique(shard * len(block) + owners(per_text), return_counts=True)
-        texts = wrap(visits // len(block), {"texts": visits % len(block), "sizes": sizes})
-        yield texts | wrap(shard, grams._asdict()) | {"block": np.full(len(texts["shard"]), number)}
-        own = {"block": [number], "doc_id": [block["doc_id"].to_pylist()], "n_tokens": [per_text]}
-        yield {"shard": [number % routing.shards], **own}
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        location, trie = None, None
-        for batch in batches:
-            rosters = batch.filter(batch["size"].is_null())
-            yield {name: rosters[name] for name in ("block", "doc_id", "n_tokens")}
-            parcels = batch.filter(batch["size"].is_valid())
-            bounds = np.append(np.flatnonzero(changes(parcels["shard"].to_numpy())), len(parcels))
-            for of_shard in (parcels[start:end] for start, end in pairwise(bounds)):
-                if (wanted := of_shard["location"][0].as_py()) != location:
-                    location, trie = wanted, NgramTrie.open(wanted) if wanted else None
-                for some in slices_by_size(of_shard["size"].to_numpy(), _TOKENS_AT_ONCE):
-                    yield _answers(of_shard[some], trie, smoothing)
-
-    texts = _texts(reusable(docs), "doc_id").withColumn("row", F.monotonically_increasing_id())
-    parcels = (
-        _map_blocks(texts, send_tokens, f"{_PARCEL}, texts binary, sizes binary, {roster}")
-        .join(broadcast_if_small(model.files), "shard", "left")
-        .hint("rebalance", "shard")
-        .sortWithinPartitions("shard")
-    )
-    scores = StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")
-    return (
-        _map_batches(parcels, look_up, f"{roster}, texts binary, sums binary")
-        .groupBy("block")
-        .applyInArrow(_add_up, StructType([*texts.select("doc_id").schema, *scores]))
-    )
-
-
 def _count_words(texts: DataFrame, shard_tokens: int) -> tuple[int, int, Routing]:
     """The numbers of tokens and of types, and a routing that lists the frequent words."""
 
     def count(block: pa.RecordBatch) -> Iterator[dict]:
-        words = split_words(block["text"])
+        words = split_words(pc.ascii_lower(block["text"]))
         yield {"key": [BOUNDARY], "count": [len(block)]}
         yield {"key": word_hashes(words.distinct), "count": np.bincount(words.ids)}
 
@@ -281,71 +218,10 @@ def _build_trie(parcels: pa.Table, routing: Routing, smoothing: Smoothing) -> Ng
     return NgramTrie(roots, cumulative, contexts.astype(np.int32), levels, probabilities, backoffs)
 
 
-def _answers(parcels: pa.RecordBatch, trie: NgramTrie | None, smoothing: Smoothing) -> dict:
-    """For each of some parcels to one shard, what its tokens add to each of its texts."""
-    word, *before = (unwrap(parcels[name]) for name in Trigrams._fields)
-    unknown = quantise(smoothing.unigram(0))
-    if trie:
-        counts, steps = trie.look_up(word, before, unknown)
-    else:
-        counts, steps = np.zeros_like(word), np.full(len(word), unknown)
-    starts = offsets_of(unwrap(parcels["sizes"]))[:-1]
-    of_tokens = np.sign(counts), np.log10(smoothing.unigram(counts)), steps
-    sums = np.rec.fromarrays([np.add.reduceat(values, starts) for values in of_tokens], _SUMS)
-    bounds = np.searchsorted(starts, offsets_of(parcels["size"].to_numpy())) * _SUMS.itemsize
-    return {
-        "block": parcels["block"],
-        "texts": parcels["texts"],
-        "sums": cut_bytes(np.frombuffer(sums, np.uint8), bounds),
-    }
-
-
-def _add_up(answers: pa.Table) -> pa.Table:
-    """The scores of one block's texts, from its ids and the answers of all shards."""
-    scored = {name: pc.list_flatten(answers[name]) for name in ("doc_id", "n_tokens")}
-    text = unwrap(answers["texts"].combine_chunks().drop_null())
-    sums = byte_view(answers["sums"].combine_chunks().drop_null())[0].view(_SUMS)
-    known, base, steps = (np.bincount(text, sums[name]) for name in _SUMS.names)
-    scores = {"n_known": known.astype(np.int64), "base_score": base, "score": steps / STEPS}
-    return pa.table(scored | scores).combine_chunks()
-
-
-def _texts(docs: DataFrame, *carried: str) -> DataFrame:
-    return docs.select(*carried, whole_text().alias("text"))
-
-
 def _totals(texts: DataFrame, count: Callable[[pa.RecordBatch], Iterator[dict]]) -> DataFrame:
-    counts = _map_blocks(texts, count, "key long, count long")
+    counts = map_blocks(texts, count, "key long, count long", BLOCK_BYTES)
     return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
 def _sorted_by_key(totals: DataFrame) -> list[np.ndarray]:
     return [column.to_numpy() for column in totals.toArrow().sort_by("key").columns]
-
-
-def _map_blocks(
-    texts: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
-) -> DataFrame:
-    """Like `_map_batches`, for work on one block at a time, whose texts have A to Z lowered."""
-
-    def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for block in row_blocks(batches, _BLOCK_BYTES):
-            lowered = pc.ascii_lower(block["text"])
-            yield from work(block.drop_columns("text").append_column("text", lowered))
-
-    return _map_batches(texts, over_blocks, schema)
-
-
-def _map_batches(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
-) -> DataFrame:
-    """`mapInArrow` for work that yields columns by name. Those that it leaves out are null."""
-    wanted = to_arrow_schema(StructType.fromDDL(schema))
-
-    def padded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            size = len(next(iter(columns.values())))
-            nulls = {f.name: pa.nulls(size, f.type) for f in wanted if f.name not in columns}
-            yield pa.record_batch(columns | nulls, wanted)
-
-    return rows.mapInArrow(padded, schema)

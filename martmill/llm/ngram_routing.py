@@ -12,11 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from martmill.llm.arrays import byte_view, changes, cut_bytes, offsets_of, owners, ranges
 from martmill.llm.words import split_words
 
+BLOCK_BYTES = 3 << 20
+PARCEL = "shard long, size long, word binary, previous binary, earlier binary"
+
 # The token that ends every text, and that stands for the words before its start.
 BOUNDARY = 0
 
@@ -51,8 +55,8 @@ class Routing:
     pair_counts: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
 
     def trigrams(self, texts: pa.Array) -> tuple[Trigrams, np.ndarray]:
-        """The tokens of texts that are in lower case, and how many each text has."""
-        words = split_words(texts)
+        """The tokens of the texts, and how many each text has."""
+        words = split_words(pc.ascii_lower(texts))
         hashes = word_hashes(words.distinct)
         ids = _mapped(hashes, self.hashes, self.ids, default=hashes)
         word = np.insert(ids[words.ids], words.offsets[1:], BOUNDARY)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from martmill.llm.frames import whole_text
 from martmill.llm.mixing import mix_sources
 from martmill.llm.neighbours import nearest_neighbours
-from martmill.llm.ngram_model import score_texts, train_ngram_model
+from martmill.llm.ngram_model import train_ngram_model
+from martmill.llm.ngram_scoring import score_texts
 from martmill.llm.packing import pack_pieces
 from martmill.llm.quality import judge_quality
 from martmill.llm.secret_scan import BASE_RULES, scan_secrets

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from martmill.llm import queries
 from martmill.llm.elias_fano import ABSENT, EliasFano
-from martmill.llm.ngram_model import NgramModel, score_texts, train_ngram_model
+from martmill.llm.ngram_model import NgramModel, train_ngram_model
 from martmill.llm.ngram_routing import unwrap, wrap
+from martmill.llm.ngram_scoring import score_texts
 from tests.llm.helpers import documents, given_rows, lower_words, prose, with_clashing_columns
 
 END = None
