@@ -24,6 +24,8 @@ from martmill.operators.sizing import shuffle_partitions
 # A term is the first so many characters of a word with its closing space.
 _TERM_LENGTHS = (4, 5, 6, 7, 8, 40)
 _TYPICAL_WORDS = 300
+# A term is decisive if so many toxic examples have it for each clean one that does, plus one.
+_DECISIVE_ODDS = 10
 _L1_PENALTY = 0.3
 _L2_PENALTY = 0.01
 _FITTING_STEPS = 1500
@@ -31,10 +33,13 @@ _FITTING_STEPS = 1500
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, a lexicon, and weights for its terms, the text's length and a constant."""
+    """A character model, a lexicon, and weights for its terms and for a constant.
+
+    The lexicon tells of each term whether it is decisive, which means that clean texts lack it.
+    """
 
     characters: np.ndarray
-    terms: list[str]
+    terms: dict[str, bool]
     weights: np.ndarray
 
 
@@ -88,7 +93,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, keep_restored: bool = F
     return with_text_columns(docs, score, "toxicity double" + ", restored string" * keep_restored)
 
 
-def _strongest_terms(examples: DataFrame, count: int) -> list[str]:
+def _strongest_terms(examples: DataFrame, count: int) -> dict[str, bool]:
     """The terms that lean to toxic documents, by the log-likelihood ratio of Dunning (1993)."""
     by_label = [F.count_if(F.col("toxic")).alias("bad"), F.count_if(~F.col("toxic")).alias("good")]
     all_bad, all_good = examples.agg(*by_label).first()
@@ -110,18 +115,19 @@ def _strongest_terms(examples: DataFrame, count: int) -> list[str]:
         .orderBy(F.desc(fit(bad, good) + fit(all_bad - bad, all_good - good)), "term")
         .limit(count)
     )
-    return [row.term for row in strongest.collect()]
+    return {row.term: row.bad >= _DECISIVE_ODDS * (row.good + 1) for row in strongest.collect()}
 
 
-def _features(restored: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _features(restored: pa.Array, terms: dict[str, bool]) -> tuple[np.ndarray, ...]:
     """A sparse matrix as row, feature and value, sorted by row.
 
-    A term's value grows with its count, more slowly in a long text where it may occur by chance.
+    A term's value grows with its count, more slowly in a long text where it may occur by chance. A
+    decisive term counts in full, so no amount of clean text hides a toxic passage.
     """
-    words, lexicon = split_words(restored), pa.array(terms, pa.string())
+    words, lexicon = split_words(restored), pa.array(list(terms), pa.string())
     closed = pc.binary_join_element_wise(words.distinct, "", " ")
-    text, width = owners(words.per_text), len(terms) + 2
-    cells, shorter = [np.arange(len(restored)) * width + len(terms) + i for i in (0, 1)], -1
+    text, width = owners(words.per_text), len(terms) + 1
+    cells, shorter = [np.arange(len(restored)) * width + len(terms)], -1
     for length in _TERM_LENGTHS:
         term = pc.index_in(pc.utf8_slice_codeunits(closed, 0, length), lexicon)
         term = term.fill_null(-1).to_numpy()
@@ -131,12 +137,12 @@ def _features(restored: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.ndar
 
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     row, feature = np.divmod(cells, width)
-    size = 1 + words.per_text[row] / _TYPICAL_WORDS
-    kinds = [feature < len(terms), feature == len(terms)]
-    return row, feature, np.select(kinds, [np.log1p(counts / size), np.log(size)], 1.0)
+    decisive = np.array([*terms.values(), True])[feature]
+    dilution = np.where(decisive, 1, 1 + words.per_text[row] / _TYPICAL_WORDS)
+    return row, feature, np.where(feature < len(terms), np.log1p(counts / dilution), 1.0)
 
 
-def _fit_weights(examples: DataFrame, terms: list[str]) -> np.ndarray:
+def _fit_weights(examples: DataFrame, terms: dict[str, bool]) -> np.ndarray:
     """Penalised logistic regression by accelerated projected gradient descent."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,11 +163,11 @@ def _fit_weights(examples: DataFrame, terms: list[str]) -> np.ndarray:
     table = hashed.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
     row = owners(pc.list_value_length(table["features"]).to_numpy())
     feature, value = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "values"))
-    toxic, width = table["toxic"].to_numpy(), len(terms) + 2
+    toxic, width = table["toxic"].to_numpy(), len(terms) + 1
 
     # No logistic loss curves more sharply along a weight than this, so its inverse is a safe step.
     curvature = np.bincount(feature, value * np.bincount(row, value)[row], width) / 4 + 1
-    lowest = np.append(np.zeros(len(terms)), [-np.inf, -np.inf])
+    lowest = np.append(np.zeros(len(terms)), -np.inf)
     weights = ahead = np.zeros(width)
     for step in range(_FITTING_STEPS):
         error = _sigmoid(np.bincount(row, value * ahead[feature], len(toxic))) - toxic

@@ -56,6 +56,7 @@ def test_plain_text_keeps_its_words(model):
 
 def test_disguised_insults_score_as_toxic_and_clean_text_does_not(spark, model):
     texts = [f"{prose(-i, 60)} {word} the {word} and {word}" for i, word in enumerate(DISGUISES)]
+    texts.append(prose("long", 30_000) + " stupid idiot")
     docs = documents(spark, [*texts, prose("clean", 60), prose("long", 30_000), "", None])
     scored = with_toxicity(with_clashing_columns(docs, "toxicity"), model, keep_restored=True)
     rows = scored.orderBy("doc_id").collect()
