@@ -12,6 +12,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A run generates several hundred classes, and the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # There is one session and no added code. Isolating it makes executors ask for every class name
+    # that generated code mentions.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
