@@ -2,13 +2,13 @@
 
 import json
 import re
-import string
 import struct
-from functools import cached_property
+import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,8 +19,10 @@ from martmill.llm.words import split_words
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 700_000
-_CLOSING_MARKS = ".,;:!?"
+_BLOCK_BYTES = 4 << 20
+_REMEMBERED_WORDS = 1_000_000
+_CLOSING_MARKS = '.,;:!?)"#$%&*'
+_NO_LETTER = " "
 # What makes a tokenizer treat every word alike wherever it stands: it lower-cases, and it splits
 # letters from other characters by this pattern and drops white space.
 _WORD_NORMALIZERS = [
@@ -50,11 +52,20 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """
     if capacity < 1:
         raise ValueError("A piece holds at least one token")
-    encoder = _Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
+    def encode(texts: pa.Array) -> dict[str, pa.Array]:
+        # A worker keeps its copy of a broadcast, so what the encoder remembers outlasts the task.
+        own = shipped.value
+        if "encoder" not in own:
+            own["encoder"] = _Encoder(own["definition"])
+        return {"ids": own["encoder"].encode(texts)}
+
     piece = F.substring("ids", F.col("start") * ID_BYTES + 1, capacity * ID_BYTES)
     tokens = (F.length("ids") / ID_BYTES).cast("long")
     return (
-        with_text_columns(docs.select("doc_id", "text"), encoder.encode, "ids binary")
+        with_text_columns(docs.select("doc_id", "text"), encode, "ids binary", _BLOCK_BYTES)
         .select("doc_id", F.concat("ids", F.lit(_packed([end_id]))).alias("ids"))
         .select("*", F.posexplode(F.sequence(F.lit(0), tokens - 1, F.lit(capacity))))
         .withColumnsRenamed({"pos": "piece", "col": "start"})
@@ -64,10 +75,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
 
 class _Encoder:
-    """Encodes blocks of texts within one task, word by word if the tokenizer allows it."""
+    """Encodes blocks of texts, word by word if the tokenizer allows it."""
 
     def __init__(self, definition: str):
-        self._definition = definition
+        self._memory = _WordMemory(Tokenizer.from_str(definition))
         parts = json.loads(definition)
         added = [token["content"] for token in parts["added_tokens"]]
         self._by_word = (
@@ -76,44 +87,64 @@ class _Encoder:
             and all(re.fullmatch(r"<\S+>", token) for token in added)
         )
 
-    @cached_property
-    def _memory(self) -> "_WordMemory":
-        return _WordMemory(Tokenizer.from_str(self._definition))
-
-    def encode(self, texts: pa.Array) -> dict[str, pa.Array]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            return {"ids": pa.array(map(self._memory.encode, texts.to_pylist()), pa.binary())}
+            return pa.array(map(self._memory.encode, texts.to_pylist()), pa.binary())
         if len(self._memory) > _REMEMBERED_WORDS:
             self._memory.clear()
         words = split_words(texts)
-        known = list(map(self._memory.__getitem__, np.asarray(words.distinct)))
-        content, offsets = byte_view(pa.array(known, pa.binary()).take(words.ids))
-        return {"ids": cut_bytes(content, offsets[words.offsets])}
+        halves = _stems_and_marks(words.distinct).dictionary_encode()
+        known = list(map(self._memory.__getitem__, np.asarray(halves.dictionary)))
+        content, offsets = byte_view(pa.array(known, pa.binary()).take(halves.indices))
+        content, offsets = byte_view(cut_bytes(content, offsets[::2]).take(words.ids))
+        return cut_bytes(content, offsets[words.offsets])
 
 
 class _WordMemory(dict):
-    """The packed ids of each word met so far. `Word,` reuses those of `word` and of `,`."""
+    """The packed ids of each word met so far."""
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spellings = _Spellings(tokenizer)
 
     def encode(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(_CLOSING_MARKS)
-        if stem and stem != word and stem[-1] in string.ascii_letters:
-            ids = self[stem] + self[word[len(stem) :]]
-        elif word.isalpha() and (lower := word.encode().lower().decode()) != word:
-            ids = self[lower]
-        elif word.isascii() and word.isalpha():
-            ids = _packed([token.id for token in self._model.tokenize(word)])
-        else:
-            ids = self.encode(word)
-        self[word] = ids
-        return ids
+        """A word of letters is one pre-token, and going straight to the model is much faster."""
+        spelled = word.translate(self._spellings)
+        if _NO_LETTER in spelled or not unicodedata.is_normalized("NFC", word):
+            return self.setdefault(word, self.encode(word))
+        return self.setdefault(word, _packed([token.id for token in self._model.tokenize(spelled)]))
+
+
+class _Spellings(dict):
+    """By code point, what the tokenizer hands to its model for a letter inside a word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        framed = self._tokenizer.normalizer.normalize_str(f"a{chr(code)}a")
+        (first, _), *others = self._tokenizer.pre_tokenizer.pre_tokenize_str(framed)
+        is_letter = chr(code).isalpha() and not others
+        return self.setdefault(code, first[1:-1] if is_letter else _NO_LETTER)
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two strings for each word that encode as it does: `word` and `,` for `Word,`.
+
+    Anything but Latin letters followed by closing marks stays whole, with an empty second string.
+    """
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    # From İ on, some letters are normalised to end in an accent, which joins the marks after it.
+    plain = pc.and_(pc.utf8_is_alpha(stems), pc.less(pc.utf8_slice_codeunits(stems, -1), "İ"))
+    content, offsets = byte_view(pc.if_else(plain, pc.ascii_lower(words), words))
+    cuts = np.repeat(offsets, 2)[1:]
+    cuts[1::2] = np.where(plain, offsets[:-1] + pc.binary_length(stems).to_numpy(), offsets[1:])
+    return cut_bytes(content, cuts).view(pa.string())
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -63,7 +63,7 @@ def test_the_job_packs_the_tokenizers_own_ids_tightly(spark, corpus, tokenizer_d
 def test_sequences_give_back_every_document(spark, tokenizer_dir, name):
     draw, path = random.Random(2), f"{tokenizer_dir}/{name}"
     parts = ["It", "'S", "'", "a", "É", "ß", "Σ", "İ", "\u0301", ".", "!?", "7", " ", "\n", "\xa0"]
-    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "\x1c", "😀", " ", "Word"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "\x1c", "😀", " ", "Word", "\u0959", "$$"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 80))) for _ in range(300)]
     docs = with_clashing_columns(documents(spark, texts), "ids", "length")
     packed = pack_pieces(token_pieces(docs, path, 64, end_id=1), 64, Evolution(pool_pieces=200))
