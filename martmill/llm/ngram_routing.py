@@ -108,20 +108,22 @@ def wrap(shard: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, pa.Arra
     order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), stable=True)
     bounds = np.append(np.flatnonzero(changes(shard[order])), len(shard))
     parcels = {"shard": pa.array(shard[order[bounds[:-1]]]), "size": pa.array(np.diff(bounds))}
-    for name, values in columns.items():
-        values = values[order]
-        widths = np.ones(len(values), np.uint8)
-        for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-            widths += values >= 1 << bits
-        offsets = offsets_of(widths)
-        content, place = np.empty(offsets[-1], np.uint8), offsets[:-1]
-        while len(values):
-            content[place] = values.astype(np.uint8) | 128
-            longer = np.flatnonzero(values > 127)
-            values, place = values[longer] >> 7, place[longer] + 1
-        content[offsets[1:] - 1] &= 127
-        parcels[name] = cut_bytes(content, offsets[bounds])
-    return parcels
+    return parcels | {name: pack(values[order], bounds) for name, values in columns.items()}
+
+
+def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One column of parcels: the values between each two bounds, at seven bits to a byte."""
+    widths = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        widths += values >= 1 << bits
+    offsets = offsets_of(widths)
+    content, place = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(values):
+        content[place] = values.astype(np.uint8) | 128
+        longer = np.flatnonzero(values > 127)
+        values, place = values[longer] >> 7, place[longer] + 1
+    content[offsets[1:] - 1] &= 127
+    return cut_bytes(content, offsets[bounds])
 
 
 def unwrap(column: pa.Array) -> np.ndarray:

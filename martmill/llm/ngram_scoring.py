@@ -4,6 +4,9 @@ The tokens go to the model rather than the model to the tokens. Each block of te
 to every shard that it needs. The task that has mapped the shard answers with a sum for each text,
 and the answers are added up by block. Any task can answer any parcel, so Spark is free to split the
 parcels of a busy shard.
+
+With many shards there is an answer for almost every token, so answers hold small integers only. The
+sender knows the counts of the frequent words, and a shard returns just those of the rare ones.
 """
 
 from collections.abc import Iterator
@@ -16,16 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martmill.llm.arrays import byte_view, changes, cut_bytes, offsets_of, owners, slices_by_size
+from martmill.llm.arrays import changes, offsets_of, owners, slices_by_size
 from martmill.llm.frames import map_batches, map_blocks, whole_text
 from martmill.llm.ngram_model import NgramModel, Smoothing
-from martmill.llm.ngram_routing import BLOCK_BYTES, PARCEL, Trigrams, unwrap, wrap
+from martmill.llm.ngram_routing import BLOCK_BYTES, PARCEL, RARE, Trigrams, pack, unwrap, wrap
 from martmill.llm.ngram_trie import STEPS, NgramTrie, quantise
 from martmill.operators.joins import broadcast_if_small
 from martmill.operators.scratch import reusable
 
 _TOKENS_AT_ONCE = 1 << 17
-_SUMS = np.dtype([("known", "<i4"), ("base", "<f8"), ("steps", "<i8")])
+_ROSTER = ("doc_id", "n_tokens", "n_known", "base_score")
+_ANSWER = ("texts", "steps", "rare_words", "rare_counts")
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -38,22 +42,28 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """
     routing, smoothing = model.routing, model.smoothing
     # A block's ids go along in a parcel of their own, which saves joining the documents back.
-    roster = f"block long, doc_id array<{docs.select('doc_id').dtypes[0][1]}>, n_tokens array<long>"
+    roster = (
+        f"block long, doc_id array<{docs.select('doc_id').dtypes[0][1]}>, "
+        "n_tokens array<int>, n_known array<int>, base_score array<double>"
+    )
 
     def send_tokens(block: pa.RecordBatch) -> Iterator[dict]:
         grams, per_text = routing.trigrams(block["text"])
-        shard, number = routing.shard(grams), block["row"][0].as_py()
-        visits, sizes = np.unique(shard * len(block) + owners(per_text), return_counts=True)
+        shard, text, number = routing.shard(grams), owners(per_text), block["row"][0].as_py()
+        visits, sizes = np.unique(shard * len(block) + text, return_counts=True)
         texts = wrap(visits // len(block), {"texts": visits % len(block), "sizes": sizes})
         yield texts | wrap(shard, grams._asdict()) | {"block": np.full(len(texts["shard"]), number)}
-        own = {"block": [number], "doc_id": [block["doc_id"].to_pylist()], "n_tokens": [per_text]}
-        yield {"shard": [number % routing.shards], **own}
+        frequent = grams.word < RARE
+        counts = routing.count(grams.word[frequent])
+        own = {"block": number, "doc_id": block["doc_id"].to_pylist(), "n_tokens": per_text}
+        own |= _unigram_sums(text[frequent], counts, len(block), smoothing)
+        yield {"shard": [number % routing.shards]} | {name: [cell] for name, cell in own.items()}
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         location, trie = None, None
         for batch in batches:
             rosters = batch.filter(batch["size"].is_null())
-            yield {name: rosters[name] for name in ("block", "doc_id", "n_tokens")}
+            yield {name: rosters[name] for name in ("shard", "block", *_ROSTER)}
             parcels = batch.filter(batch["size"].is_valid())
             bounds = np.append(np.flatnonzero(changes(parcels["shard"].to_numpy())), len(parcels))
             for of_shard in (parcels[start:end] for start, end in pairwise(bounds)):
@@ -73,10 +83,12 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
         .sortWithinPartitions("shard")
     )
     scores = StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")
+    scores = StructType([*texts.select("doc_id").schema, *scores])
+    answered = ", ".join(["shard long", roster, *(f"{name} binary" for name in _ANSWER)])
     return (
-        map_batches(parcels, look_up, f"{roster}, texts binary, sums binary")
+        map_batches(parcels, look_up, answered)
         .groupBy("block")
-        .applyInArrow(_add_up, StructType([*texts.select("doc_id").schema, *scores]))
+        .applyInArrow(lambda answers: _add_up(answers, smoothing), scores)
     )
 
 
@@ -88,22 +100,44 @@ def _answers(parcels: pa.RecordBatch, trie: NgramTrie | None, smoothing: Smoothi
         counts, steps = trie.look_up(word, before, unknown)
     else:
         counts, steps = np.zeros_like(word), np.full(len(word), unknown)
-    starts = offsets_of(unwrap(parcels["sizes"]))[:-1]
-    of_tokens = np.sign(counts), np.log10(smoothing.unigram(counts)), steps
-    sums = np.rec.fromarrays([np.add.reduceat(values, starts) for values in of_tokens], _SUMS)
-    bounds = np.searchsorted(starts, offsets_of(parcels["size"].to_numpy())) * _SUMS.itemsize
+    text_starts = offsets_of(unwrap(parcels["sizes"]))[:-1]
+    token_bounds, rare = offsets_of(parcels["size"].to_numpy()), word >= RARE
+    text_bounds = np.searchsorted(text_starts, token_bounds)
+    steps, rare_words = (np.add.reduceat(each, text_starts, dtype=int) for each in (steps, rare))
     return {
-        "block": parcels["block"],
-        "texts": parcels["texts"],
-        "sums": cut_bytes(np.frombuffer(sums, np.uint8), bounds),
+        **{name: parcels[name] for name in ("shard", "block", "texts")},
+        "steps": pack(_zigzag(steps), text_bounds),
+        "rare_words": pack(rare_words, text_bounds),
+        "rare_counts": pack(counts[rare], offsets_of(rare)[token_bounds]),
     }
 
 
-def _add_up(answers: pa.Table) -> pa.Table:
-    """The scores of one block's texts, from its ids and the answers of all shards."""
-    scored = {name: pc.list_flatten(answers[name]) for name in ("doc_id", "n_tokens")}
-    text = unwrap(answers["texts"].combine_chunks().drop_null())
-    sums = byte_view(answers["sums"].combine_chunks().drop_null())[0].view(_SUMS)
-    known, base, steps = (np.bincount(text, sums[name]) for name in _SUMS.names)
-    scores = {"n_known": known.astype(np.int64), "base_score": base, "score": steps / STEPS}
-    return pa.table(scored | scores).combine_chunks()
+def _add_up(answers: pa.Table, smoothing: Smoothing) -> pa.Table:
+    """The scores of one block's texts, from its roster and the answers of all shards."""
+    # Answers arrive in any order, and a retried task must round its sums alike.
+    answers = answers.sort_by("shard")
+    scored = {name: pc.list_flatten(answers[name]) for name in _ROSTER}
+    text, steps, rare_words, rare_counts = (
+        unwrap(answers[name].combine_chunks().drop_null()) for name in _ANSWER
+    )
+    rare = _unigram_sums(np.repeat(text, rare_words), rare_counts, len(scored["doc_id"]), smoothing)
+    scored |= {name: scored[name].to_numpy() + sums for name, sums in rare.items()}
+    scored["n_tokens"] = scored["n_tokens"].cast(pa.int64())
+    return pa.table(scored | {"score": np.bincount(text, _signed(steps)) / STEPS}).combine_chunks()
+
+
+def _unigram_sums(text: np.ndarray, counts: np.ndarray, texts: int, smoothing: Smoothing) -> dict:
+    """What some tokens, each with its text's number and its count, add to each of the texts."""
+    return {
+        "n_known": np.bincount(text[counts > 0], minlength=texts),
+        "base_score": np.bincount(text, np.log10(smoothing.unigram(counts)), texts),
+    }
+
+
+def _zigzag(signed: np.ndarray) -> np.ndarray:
+    """Move the sign to the lowest bit, so that numbers near zero stay short."""
+    return signed << 1 ^ signed >> 63
+
+
+def _signed(zigzag: np.ndarray) -> np.ndarray:
+    return zigzag >> 1 ^ -(zigzag & 1)
