@@ -9,8 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martmill.llm.words import BLOCK_BYTES, row_blocks, text_blocks
+from martmill.operators.joins import Lookup, look_up
 from martmill.operators.naming import unused_name
 from martmill.operators.scratch import materialize
+from martmill.operators.sizing import is_scan
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,6 +47,26 @@ def saved(frame: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def with_row_hash(rows: DataFrame, name: str, *columns: Column | str) -> DataFrame:
+    """Add a 64-bit hash of the columns that differs even between rows that agree in all of them.
+
+    Only such repeated rows have their place in the input mixed in. The hash of any other row does
+    not depend on order or partitioning. Finding the repeats shuffles hashes, not rows.
+    """
+    # A retried task finds each row in the same place only if it reads the rows from files.
+    rows = rows if is_scan(rows) else saved(rows)
+    hashed = rows.withColumn(name, F.xxhash64(*columns))
+    place, count = unused_name(hashed, "place"), unused_name(hashed, "count")
+    counts = hashed.groupBy(name).agg(F.count("*").alias(count))
+    repeats = Lookup(saved(counts.where(F.col(count) > 1)), [name])
+    placed = hashed.withColumn(place, F.monotonically_increasing_id())
+    return (
+        look_up(placed, repeats, how="left", spread_by=[place])
+        .withColumn(name, F.when(F.isnull(count), F.col(name)).otherwise(F.xxhash64(name, place)))
+        .drop(place, count)
+    )
+
+
 def with_text_columns(
     docs: DataFrame, compute: Callable[[pa.Array], dict], schema: str, block: int = BLOCK_BYTES
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martmill.llm.frames import whole_text
+from martmill.llm.frames import whole_text, with_row_hash
 from martmill.operators.joins import Lookup, look_up
 from martmill.operators.naming import unused_name
 from martmill.operators.scratch import materialize, reusable
@@ -41,28 +41,29 @@ def mix_sources(
     of the documents get no copy and 26% get several.
 
     Needs `doc_id`, `text` and `source`. Null is an id and a source like any other, and a null text
-    is empty. Rows that agree in all three draw the same number each. Columns named like the new
-    ones are replaced. The result depends on the seed but not on how the input is partitioned.
+    is empty. Rows that agree in all three draw each on its own, by their place in the input, so the
+    shares hold however often one repeats. The draws of all other rows depend on the seed but not on
+    how the input is partitioned. Columns named like the new ones are replaced.
     """
     docs = reusable(docs)
     rates = repetition_rates(docs, weights, temperature=temperature, epochs=epochs, size=size)
-    table, count, step = (unused_name(docs, stem) for stem in ("table", "count", "step"))
+    draw, table, count, step = (unused_name(docs, s) for s in ("draw", "table", "count", "step"))
     rates = rates.drop("size").toDF("source", *_TARGETS)
     tables = materialize(rates.withColumn(table, _poisson_table(F.col("repetition_rate"))))
     by_source = Lookup(tables, ["source"], null_safe=True)
-    identity = F.xxhash64(F.lit(seed), "doc_id", "source", whole_text())
+    drawn = with_row_hash(docs.drop(*_TARGETS), draw, F.lit(seed), "doc_id", "source", whole_text())
 
     # Exploding in two steps keeps the arrays short when a tiny source has a huge rate.
     last_copy = F.col(count) - 1
     steps = F.when(last_copy >= 0, F.sequence(F.lit(0), last_copy, F.lit(_COPIES_PER_STEP)))
     copies = F.sequence(step, F.least(F.col(step) + (_COPIES_PER_STEP - 1), last_copy))
     replicated = (
-        look_up(docs.drop(*_TARGETS), by_source, spread_by=[identity])
-        .withColumn(count, _invert(F.col(table), _fraction(identity)))
+        look_up(drawn, by_source, spread_by=[draw])
+        .withColumn(count, _invert(F.col(table), _fraction(F.col(draw))))
         .withColumn(step, F.explode(steps))
         .withColumn("copy", F.explode(copies))
-        .withColumn("shuffle_key", _fraction(F.xxhash64(identity, "copy")))
-        .drop(table, count, step)
+        .withColumn("shuffle_key", _fraction(F.xxhash64(draw, "copy")))
+        .drop(draw, table, count, step)
     )
     # The keys are uniform, so the ranges of a global sort are known without sampling the data.
     tasks = shuffle_partitions(docs.sparkSession)

@@ -47,6 +47,15 @@ def test_a_rate_of_thousands_does_not_underflow(spark):
     assert largest_task_share(mixed) < 0.2
 
 
+def test_one_row_repeated_for_half_the_corpus_meets_its_share_in_many_tasks(spark, either_size):
+    rows = [(None, "same", "en", "echo", 4)] * 4_000
+    docs = frame(spark, rows, DOCUMENTS).union(sources(spark, {"web": 4_000}))
+    mixed = mix_sources(docs, {"echo": 3, "web": 1})
+    shares = Counter(row.source for row in mixed.collect())
+    assert shares == pytest.approx({"echo": 6_000, "web": 2_000}, rel=0.06)
+    assert largest_task_share(mixed) < 0.2
+
+
 def test_the_order_is_global_and_depends_only_on_the_seed(spark):
     docs = with_clashing_columns(sources(spark, {"a": 300, "b": 100}), "copy", "shuffle_key")
     rows = mix_sources(docs).collect()
