@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martmill.llm.frames import with_row_hash
 from martmill.llm.kd_tree import KdTree, squared_distances
 from martmill.operators.scratch import reusable
 from martmill.operators.sizing import shuffle_partitions
@@ -45,8 +46,8 @@ def nearest_neighbours(
 
     Both frames need `vec_id` and `embedding`; other columns are ignored. A row takes no part if its
     id is null, or its vector is null, zero, or has a null or non-finite component. Vectors are
-    compared only with those of the same length. Repeated candidates count each, while a repeated
-    query id is searched once, with its lowest vector.
+    compared only with those of the same length. Candidates that share an id count each, and are
+    spread over the shards. A repeated query id is searched once, with its lowest vector.
     """
     if min(k, projections, shard_rows, block_rows) < 1 or not 0 < confidence < 1:
         raise ValueError("Counts must be positive, and the confidence between 0 and 1")
@@ -57,6 +58,8 @@ def nearest_neighbours(
     shards = max(math.ceil(vectors.count() / shard_rows), 1)
     blocks = max(math.ceil(queries.count() / block_rows), math.ceil(tasks / shards))
     stretch = chi_square_quantile(confidence, projections)
+    vectors = with_row_hash(vectors, "hash", "vec_id")
+    queries = queries.withColumn("hash", F.xxhash64("vec_id"))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = _search(shard, block, k, projections, stretch, seed) if shard and block else []
@@ -64,7 +67,7 @@ def nearest_neighbours(
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
         return (
-            rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_count).cast("int"))
+            rows.withColumn(own, F.pmod("hash", own_count).cast("int"))
             .withColumn("dimensions", F.size("embedding"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
             .repartition(tasks, "shard", "block", "dimensions")
@@ -109,7 +112,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _search(
     shard: pa.Table, block: pa.Table, k: int, projections: int, stretch: float, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    shard = shard.sort_by("vec_id")
+    shard = shard.sort_by("hash")
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard)
     projection = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
     tree = KdTree(vectors @ projection)

@@ -61,6 +61,13 @@ def test_recall_holds_over_shards_and_follows_the_confidence(spark):
     assert measured(shard_rows=1_500, block_rows=20) >= 0.98 > measured(confidence=0.2)
 
 
+def test_vectors_under_one_id_are_all_candidates(spark):
+    rows = [(0, [1, 0]), *[(7, [1, step]) for step in range(1, 900)], (7, [1, 1]), (8, [1, 2])]
+    table = frame(spark, rows, VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id = 0"), k=4, shard_rows=100)
+    assert_same_rows(found, [(0, 1, 7, 1.0), (0, 2, 7, 1.0), (0, 3, 7, 2.0), (0, 4, 8, 2.0)])
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     rows = [(0, [1, 0]), (0, [9, 9]), (3, [1, 1]), (2, [1, -1]), (2, [1, -1]), (4, [1, 0])]
     rows += [(5, None), (6, []), (7, [0, 0]), (8, [1, None]), (9, [math.nan, 0]), (None, [1, 0])]
