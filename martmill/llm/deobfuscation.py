@@ -1,4 +1,4 @@
-"""Undoing the disguises that get abuse past word filters: `1d10t`, `i d i o t` and `idiooot`.
+"""Undoing disguises that get abuse past word filters: `1d10t`, `i d i o t`, `id iot`, `idiooot`.
 
 The written text is taken for the output of a noisy channel. Each character may stand for itself,
 for a letter that it resembles, or for nothing, and each reading has a cost. Viterbi decoding finds
@@ -50,6 +50,7 @@ LOOKALIKES = {
 # Channel costs in nats. Real words often double a letter, so dropping one of two is dear.
 _LOOKALIKE_COST = 2.5
 _SPACER_COST = 0.5
+_SPLIT_COST = 9.0
 _GLUED_SYMBOL_COST = 5.0
 _DOUBLE_COST = 7.0
 _STRETCH_COST = 0.5
@@ -97,7 +98,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
 
 def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     """The likeliest intended words of each text, in lower case and each followed by one space."""
-    units = _join_spaced_runs(split_words(texts))
+    units = _join_fragments(split_words(texts), model)
     characters, symbols, lengths = _spelled(units.distinct)
     readings, costs = _lattice(characters, symbols, lengths)
 
@@ -118,20 +119,62 @@ def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     return cut_bytes(content, offsets[units.offsets]).view(pa.string())
 
 
-def _join_spaced_runs(words: Words) -> Words:
-    """The words, with each run of single characters such as `i d i o t,` as one."""
+def _join_fragments(words: Words, model: np.ndarray) -> Words:
+    """The words, with each run that may be the fragments of one word as a single lattice."""
+    first = ranges(0, words.per_text) == 0
+    attached = (_continues_spaced_run(words, first) | _continues_word(words, model)) & ~first
+    in_run = attached | np.roll(attached, -1)
+
+    run_offsets = np.append(np.flatnonzero(~attached[in_run]), in_run.sum()).astype(np.int32)
+    runs = pa.ListArray.from_arrays(run_offsets, words.distinct.take(words.ids[in_run]))
+    ids = words.ids.copy()
+    ids[in_run & ~attached] = len(words.distinct) + np.arange(len(runs))
+    distinct = pa.concat_arrays([words.distinct, pc.binary_join(runs, " ")])
+    return Words(distinct, ids[~attached], offsets_of(~attached)[words.offsets])
+
+
+def _continues_spaced_run(words: Words, first: np.ndarray) -> np.ndarray:
+    """Whether each word is a later one in a run of single characters, such as `i d i o t,`."""
     single = pc.match_substring_regex(words.distinct, r"^\pP*[\pL\pN!$+@]\pP*$")
     single = np.asarray(single)[words.ids]
-    opens = changes(single) | (ranges(0, words.per_text) == 0)
+    opens = changes(single) | first
     sizes = np.diff(np.flatnonzero(opens), append=len(single))
-    spaced = single & np.repeat(sizes >= _MIN_SPACED_RUN, sizes)
+    return single & ~opens & np.repeat(sizes >= _MIN_SPACED_RUN, sizes)
 
-    run_offsets = np.append(np.flatnonzero(opens[spaced]), spaced.sum()).astype(np.int32)
-    runs = pa.ListArray.from_arrays(run_offsets, words.distinct.take(words.ids[spaced]))
-    ids, kept = words.ids.copy(), opens | ~spaced
-    ids[opens & spaced] = len(words.distinct) + np.arange(len(runs))
-    distinct = pa.concat_arrays([words.distinct, pc.binary_join(runs, " ")])
-    return Words(distinct, ids[kept], offsets_of(kept)[words.offsets])
+
+def _continues_word(words: Words, model: np.ndarray) -> np.ndarray:
+    """Whether dropping the space before each word saves more than it costs, as in `id iot`.
+
+    Only the three symbols on either side of a space bear on that, so most spaces are settled here
+    and never enter a lattice.
+    """
+    _, symbols, lengths = _spelled(words.distinct)
+    starts, closings = offsets_of(lengths)[:-1], np.cumsum(lengths) - 1
+    heads = [symbols[np.minimum(starts + step, closings)] for step in range(_ORDER - 1)]
+    tail = np.zeros_like(heads[0])
+    for back in range(_ORDER - 1, 0, -1):
+        tail = _advance(tail, symbols[np.maximum(closings - back, starts - 1)])
+
+    def cost(state: np.ndarray, following: list[np.ndarray]) -> np.ndarray:
+        total, within = 0, True
+        for symbol in following:
+            total += model.take(state * _SYMBOLS + symbol) * within
+            state, within = _advance(state, symbol), within & (symbol != _BOUNDARY)
+        return total
+
+    ending = np.where(tail % _SYMBOLS >= _LETTER_A, model[tail, _BOUNDARY], -np.inf)
+    opening = np.where(heads[0] >= _LETTER_A, cost(np.zeros_like(tail), heads), -np.inf)
+    before = np.roll(words.ids, 1)
+    saving = ending[before] + opening[words.ids] - _SPLIT_COST
+    open_cases = np.flatnonzero(saving > 0)
+    left, right = before[open_cases], words.ids[open_cases]
+    saving[open_cases] -= cost(tail[left], [head[right] for head in heads])
+    return saving > 0
+
+
+def _advance(state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    """The model's state after one more symbol. A boundary makes it forget the word before."""
+    return np.where(symbol == _BOUNDARY, _BOUNDARY, (state * _SYMBOLS + symbol) % _STATES)
 
 
 def _spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,9 +251,8 @@ def _viterbi(
         symbol = np.where(option % 3 == 0, symbols[place], reading - ord("a") + _LETTER_A)
         silent = (reading == _NOTHING) | ((symbol == _BOUNDARY) & (state == _BOUNDARY))
         total = total[path] + costs[option, place] + np.where(silent, 0, model[state, symbol])
-        moved = np.where(symbol == _BOUNDARY, _BOUNDARY, (state * _SYMBOLS + symbol) % _STATES)
         done = sizes[lattice] == step + 1
-        state = np.where(done, _BOUNDARY, np.where(silent, state, moved))
+        state = np.where(done, _BOUNDARY, np.where(silent, state, _advance(state, symbol)))
 
         meeting = lattice * _STATES + state
         order = np.lexsort((total, meeting))

@@ -23,6 +23,8 @@ from tests.llm.helpers import (
 DISGUISES = {
     "1d10t": "idiot",
     "i d i o t": "idiot",
+    "id iot": "idiot",
+    "St up id!": "stupid",
     "I.D.I.O.T.": "idiot",
     "idiooooot!!": "idiot",
     "$tup!d": "stupid",
@@ -47,6 +49,12 @@ def test_disguised_words_are_restored(model):
     assert restored.to_pylist() == [f"the {word} of " for word in DISGUISES.values()]
 
 
+def test_fragments_are_not_joined_across_texts_or_punctuation(model):
+    restored = restore(pa.array(["id", "", "iot", "id, iot"]), model.characters)
+    assert restored.to_pylist() == ["id ", "", "iot ", "id iot "]
+    assert restore(pa.array(["", " "]), model.characters).to_pylist() == ["", ""]
+
+
 def test_plain_text_keeps_its_words(model):
     texts = [prose("unseen", 500) + " Good, 2024!", "", "... ---"]
     expected = [texts[0].lower().translate(dict.fromkeys(map(ord, ".,!"))).split(), [], []]
