@@ -45,7 +45,7 @@ class KdTree:
             burst *= 4
             opened = np.concatenate(leaves)
             rows = np.append(rows, opened)
-            distances = np.append(distances, squared_distances(self._points[opened], query))
+            distances = np.append(distances, squared_distances(self._points.take(opened, 0), query))
             certain = distances <= (cells[0][0] if cells else math.inf)
             order = np.argsort(distances[certain])
             yield rows[certain][order], distances[certain][order]
@@ -77,4 +77,5 @@ class KdTree:
 
 def squared_distances(points: np.ndarray, query: np.ndarray) -> np.ndarray:
     """The squared Euclidean distance of each point from the query."""
-    return np.square(points - query).sum(axis=1)
+    gaps = points - query
+    return np.einsum("ij,ij->i", gaps, gaps)

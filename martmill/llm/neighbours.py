@@ -118,22 +118,24 @@ def _search(
     tree = KdTree(vectors @ projection)
 
     for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block)):
-        best, scores, radius = np.empty(0, np.int64), np.empty(0), math.inf
+        best, scores, worst = np.empty(0, np.int64), np.empty(0), math.inf
+        rounding = _ROUNDING * query @ query
         portions = (
             (rows[start : start + _VERIFIED_AT_ONCE], projected[start])
             for rows, projected in tree.nearest_first(query @ projection)
             for start in range(0, len(rows), _VERIFIED_AT_ONCE)
         )
         for rows, projected in portions:
-            if projected > radius:
+            if projected > stretch * (worst**2 + rounding):
                 break
-            rows = rows[ids[rows] != query_id]
-            best = np.append(best, ids[rows])
-            scores = np.append(scores, np.sqrt(squared_distances(vectors[rows], query)))
-            nearest = np.lexsort((best, scores))[:k]
-            best, scores = best[nearest], scores[nearest]
-            if len(best) == k:
-                radius = stretch * (scores[-1] ** 2 + _ROUNDING * query @ query)
+            distances = np.sqrt(squared_distances(vectors.take(rows, 0), query))
+            rivals = (distances <= worst) & (ids[rows] != query_id)
+            if rivals.any():
+                best = np.concatenate([best, ids[rows[rivals]]])
+                scores = np.concatenate([scores, distances[rivals]])
+                nearest = np.lexsort((best, scores))[:k]
+                best, scores = best[nearest], scores[nearest]
+                worst = scores[-1] if len(best) == k else math.inf
         yield pa.record_batch([np.full(len(best), query_id), best, scores], _FOUND)
 
 
