@@ -1,12 +1,14 @@
 """NumPy and Arrow steps that the tasks of several operators share."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_CACHED_VALUES = 15_000
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of these lengths start, followed by where the last one ends."""
@@ -55,6 +57,18 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
 
 
+def piecewise(work: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """`work` on so few rows at a time that its arrays stay in the processor's cache."""
+    starts = range(0, max(len(columns[0]), 1), _CACHED_VALUES)
+    return np.concatenate([work(*(c[i : i + _CACHED_VALUES] for c in columns)) for i in starts])
+
+
+def integers_at_bytes(content: np.ndarray, size: int) -> np.ndarray:
+    """The little-endian integer of `size` bytes that starts at each byte. Zeros follow the end."""
+    padded = np.append(content, np.zeros(size, np.uint8))
+    return np.ndarray(len(content), f"<u{size}", padded, strides=1)
+
+
 def byte_view(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all the strings in a row, not copied, and the offsets that part them."""
     strings = strings.cast(pa.large_binary())

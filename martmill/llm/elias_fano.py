@@ -34,9 +34,14 @@ def pack_bits(values: np.ndarray, width: int) -> np.ndarray:
 
 def read_bits(packed: np.ndarray, width: int, index: np.ndarray) -> np.ndarray:
     """The packed values at these positions."""
-    word_at_byte = np.ndarray(len(packed) - 7, "<i8", packed, strides=1)
-    start = index * width
-    return word_at_byte[start >> 3] >> (start & 7) & ((1 << width) - 1)
+    return (_bits_from(packed.view("<u8"), index * width) & ((1 << width) - 1)).view(np.int64)
+
+
+def _bits_from(words: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The 64 bits from each of these bits on. Those beyond the last word are arbitrary."""
+    index, shift = start >> 6, (start & 63).astype(np.uint64)
+    bits = words.take(index, mode="clip") >> shift
+    return bits | words[1:].take(index, mode="clip") << 64 - shift
 
 
 class EliasFano(NamedTuple):
@@ -78,8 +83,13 @@ class EliasFano(NamedTuple):
         """
         _, width, largest = self.shape.tolist()
         bucket, low = np.minimum(values, largest) >> width, values & ((1 << width) - 1)
-        first = np.maximum(self._select(bucket, 0) - bucket, begin)
-        end = np.minimum(self._select(bucket + 1, 0) - bucket - 1, end)
+        opening = self._select(bucket, 0)
+        # A bucket is the run of ones after its zero. Only a long run needs a search for its end.
+        following = _bits_from(self.high, opening + 1)
+        run = np.bitwise_count(following & ~(following + 1))
+        closing, long = opening + run, np.flatnonzero(run == 64)
+        closing[long] = self._select(bucket[long] + 1, 0) - 1
+        first, end = np.maximum(opening - bucket, begin), np.minimum(closing - bucket, end)
         undecided = np.flatnonzero(end - first > 1)
         size = (end - first)[undecided]
         while len(undecided):

@@ -35,14 +35,12 @@ from martmill.llm.ngram_routing import (
     BOUNDARY,
     PARCEL,
     Routing,
-    Trigrams,
     pair_keys,
+    token_hashes,
     unwrap,
-    word_hashes,
     wrap,
 )
 from martmill.llm.ngram_trie import Level, NgramTrie, pack_steps
-from martmill.llm.words import split_words
 from martmill.operators.scratch import reusable
 from martmill.operators.sizing import shuffle_partitions
 from martmill.sources.folder import Folder
@@ -112,11 +110,8 @@ def train_ngram_model(
     tries = folder.path("tries")
 
     def send_counts(block: pa.RecordBatch) -> Iterator[dict]:
-        grams = pa.table(routing.trigrams(block["text"])[0]._asdict())
-        grams = grams.group_by(Trigrams._fields, use_threads=False).aggregate([([], "count_all")])
-        *distinct, count = (column.to_numpy() for column in grams.columns)
-        distinct = Trigrams(*distinct)
-        yield wrap(routing.shard(distinct), {**distinct._asdict(), "count": count})
+        grams, count = routing.trigrams(block["text"])[0].tallied()
+        yield wrap(routing.shard(grams), {**grams._asdict(), "count": count})
 
     def build(parcels: pa.Table) -> pa.Table:
         shard = parcels["shard"][0].as_py()
@@ -145,9 +140,8 @@ def _count_words(texts: DataFrame, shard_tokens: int) -> tuple[int, int, Routing
     """The numbers of tokens and of types, and a routing that lists the frequent words."""
 
     def count(block: pa.RecordBatch) -> Iterator[dict]:
-        words = split_words(pc.ascii_lower(block["text"]))
-        yield {"key": [BOUNDARY], "count": [len(block)]}
-        yield {"key": word_hashes(words.distinct), "count": np.bincount(words.ids)}
+        keys, counts = np.unique(token_hashes(block["text"])[0], return_counts=True)
+        yield {"key": keys, "count": counts}
 
     vocabulary = saved(_totals(texts, count))
     tokens, types = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
@@ -165,7 +159,7 @@ def _with_crowded_pairs(routing: Routing, texts: DataFrame) -> Routing:
 
     def count(block: pa.RecordBatch) -> Iterator[dict]:
         word, previous, _ = routing.trigrams(block["text"])[0]
-        both = np.minimum(routing.count(word), routing.count(previous)) >= routing.part_tokens
+        both = np.flatnonzero(np.maximum(word, previous) <= routing.last_crowded())
         keys, counts = np.unique(pair_keys(word[both], previous[both]), return_counts=True)
         yield {"key": keys, "count": counts}
 

@@ -13,10 +13,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from martmill.llm.arrays import byte_view, changes, cut_bytes, offsets_of, owners, ranges
-from martmill.llm.words import split_words
+from martmill.llm.arrays import (
+    byte_view,
+    changes,
+    cut_bytes,
+    integers_at_bytes,
+    offsets_of,
+    owners,
+    piecewise,
+    ranges,
+)
+from martmill.llm.word_hashes import hash_words
+from martmill.llm.words import text_blocks
 
 BLOCK_BYTES = 3 << 20
 PARCEL = "shard long, size long, word binary, previous binary, earlier binary"
@@ -29,6 +38,10 @@ BOUNDARY = 0
 RARE = 1 << 27
 _CONTEXT_MASK = 2 * RARE - 1
 _SPREADING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Few enough for the working arrays to stay in the processor's cache.
+_HASHED_BYTES = 1 << 17
+# Three ids of so many bits fit one integer.
+_TALLIED_BITS = 21
 
 
 class Trigrams(NamedTuple):
@@ -38,6 +51,18 @@ class Trigrams(NamedTuple):
     previous: np.ndarray
     earlier: np.ndarray
 
+    def tallied(self) -> tuple["Trigrams", np.ndarray]:
+        """The trigrams with counts. Those of frequent words merge; the others each count 1."""
+        word, previous, earlier = self
+        bits, largest = _TALLIED_BITS, (1 << _TALLIED_BITS) - 1
+        fits = (word | previous | earlier) <= largest
+        keys = ((word << bits | previous) << bits | earlier).compress(fits)
+        keys, counts = np.unique(keys, return_counts=True)
+        merged = keys >> 2 * bits, keys >> bits & largest, keys & largest
+        others = np.flatnonzero(~fits)
+        columns = (np.append(ids, column[others]) for ids, column in zip(merged, self))
+        return Trigrams(*columns), np.append(counts, np.ones_like(others))
+
 
 @dataclass(frozen=True)
 class Routing:
@@ -56,13 +81,13 @@ class Routing:
 
     def trigrams(self, texts: pa.Array) -> tuple[Trigrams, np.ndarray]:
         """The tokens of the texts, and how many each text has."""
-        words = split_words(pc.ascii_lower(texts))
-        hashes = word_hashes(words.distinct)
-        ids = _mapped(hashes, self.hashes, self.ids, default=hashes)
-        word = np.insert(ids[words.ids], words.offsets[1:], BOUNDARY)
-        previous = np.roll(word, 1) & _CONTEXT_MASK
-        earlier = np.where(previous == BOUNDARY, BOUNDARY, np.roll(previous, 1))
-        return Trigrams(word, previous, earlier), words.per_text + 1
+        hashes, per_text = token_hashes(texts)
+        word = self._word_ids(hashes)
+        previous = np.roll(word, 1)
+        previous &= _CONTEXT_MASK
+        earlier = np.roll(previous, 1)
+        earlier[offsets_of(per_text)[:-1]] = BOUNDARY
+        return Trigrams(word, previous, earlier), per_text
 
     def count(self, word: np.ndarray) -> np.ndarray:
         """The count of each word or context id that is frequent, and 0 for the others."""
@@ -74,10 +99,21 @@ class Routing:
 
     def shard(self, grams: Trigrams) -> np.ndarray:
         """The shard of each trigram."""
-        word_parts = self.count(grams.word) // self.part_tokens + 1
-        pair_parts = self.pair_count(grams.word, grams.previous) // self.part_tokens + 1
-        step = _spread(grams.previous, word_parts) + _spread(grams.earlier, pair_parts)
-        return (_spread(grams.word, self.shards) + step) % self.shards
+
+        def route(word: np.ndarray, previous: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+            word_parts = self.count(word) // self.part_tokens + 1
+            shard = _spread(word, self.shards) + _spread(previous, word_parts)
+            both = np.flatnonzero(np.maximum(word, previous) <= last_crowded)
+            pair_parts = self.pair_count(word[both], previous[both]) // self.part_tokens + 1
+            shard[both] += _spread(earlier[both], pair_parts)
+            return shard - shard // self.shards * self.shards
+
+        last_crowded = self.last_crowded()
+        return piecewise(route, *grams)
+
+    def last_crowded(self) -> int:
+        """The highest id of a word that fills a part, and so could be in a crowded pair."""
+        return np.count_nonzero(self.counts[BOUNDARY + 1 :] >= self.part_tokens)
 
     def residents(self) -> tuple[np.ndarray, Trigrams]:
         """Each crowded word and pair with every shard that may be asked about it."""
@@ -90,12 +126,37 @@ class Routing:
         shard, each = ranges(_spread(word, self.shards) + step, reach), owners(reach)
         return shard % self.shards, Trigrams(word[each], previous[each], np.zeros_like(each))
 
+    def _word_ids(self, hashes: np.ndarray) -> np.ndarray:
+        """Hashes are spread evenly, so their top bits tell nearly where in the list they are."""
+        bits = len(self.hashes).bit_length() + 1
+        firsts = offsets_of(np.bincount(self.hashes >> 63 - bits, minlength=1 << bits))
+        firsts, listed = firsts.astype(np.int32), np.append(self.hashes, np.iinfo(np.int64).max)
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """A positive hash of 62 free bits for each word."""
-    content = np.asarray(words.cast(pa.binary()))
-    hashes = np.fromiter(map(xxh3_64_intdigest, content), np.uint64, len(words))
-    return (hashes >> 1).view(np.int64) | RARE
+        def look_up(wanted: np.ndarray) -> np.ndarray:
+            place = firsts.take(wanted >> 63 - bits).astype(np.intp)
+            behind = np.flatnonzero(listed.take(place) < wanted)
+            while len(behind):
+                place[behind] += 1
+                behind = behind.compress(listed[place[behind]] < wanted[behind])
+            found = np.flatnonzero(self.hashes.take(place, mode="clip") == wanted)
+            ids = wanted.copy()
+            ids[found] = self.ids.take(place[found], mode="clip")
+            return ids
+
+        return piecewise(look_up, hashes)
+
+
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of the texts, and how many each text has.
+
+    A word is a positive hash of 62 free bits, and each text ends with `BOUNDARY`.
+    """
+    tokens, per_text = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for some in text_blocks(texts, _HASHED_BYTES):
+        hashes, offsets = hash_words(pc.ascii_lower(texts[some]))
+        tokens.append(np.insert((hashes >> 1).view(np.int64) | RARE, offsets[1:], BOUNDARY))
+        per_text.append(np.diff(offsets) + 1)
+    return np.concatenate(tokens), np.concatenate(per_text)
 
 
 def pair_keys(word: np.ndarray, previous: np.ndarray) -> np.ndarray:
@@ -129,13 +190,25 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def unwrap(column: pa.Array) -> np.ndarray:
     """The integers in one column of some parcels, one parcel after the other."""
     content, _ = byte_view(column)
-    ends = np.flatnonzero(content < 128)
-    values, widths = content[ends].astype(np.int64), np.diff(ends, prepend=-1)
-    back, longer = 1, np.flatnonzero(widths > 1)
-    while len(longer):
-        values[longer] = values[longer] << 7 | content[ends[longer] - back] & 127
-        back += 1
-        longer = longer[widths[longer] > back]
+    if content.max(initial=0) < 128:
+        return content.astype(np.int64)
+
+    def decode(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return _decode(integers_at_bytes(content[start[0] : end[-1]], 4).copy(), start - start[0])
+
+    starts = np.flatnonzero(np.append(True, content < 128))
+    return piecewise(decode, starts[:-1], starts[1:])
+
+
+def _decode(fours: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The values that start at these bytes, given the four bytes from each byte on."""
+    read = fours.take(start)
+    stops = ~read & 0x80808080
+    read &= stops ^ stops - 1
+    read = read & 0x007F007F | read >> 1 & 0x3F803F80
+    values = (read & 0x3FFF | read >> 2 & 0x0FFFC000).astype(np.int64)
+    if len(long := np.flatnonzero(stops == 0)):
+        values[long] |= _decode(fours, start[long] + 4) << 28
     return values
 
 

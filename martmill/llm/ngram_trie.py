@@ -10,6 +10,7 @@ A shard is an Arrow file with one column per array, and is memory-mapped rather
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-from martmill.llm.arrays import changes, dense_ranks, offsets_of
+from martmill.llm.arrays import changes, dense_ranks, offsets_of, piecewise
 from martmill.llm.elias_fano import ABSENT, EliasFano, pack_bits, read_bits
 
 # Logarithms to base ten, from -32 to 32, are rounded to so many steps per unit.
@@ -77,24 +78,32 @@ class NgramTrie(NamedTuple):
         order = np.argsort(distinct)
         nodes, place = _places(self.roots, distinct[order]), np.empty_like(order)
         place[order] = np.arange(len(order))
-        each = place[each]
+        each = place.take(each)
         counts = (self.counts.at(nodes + 1) - self.counts.at(np.maximum(nodes, 0)))[each]
 
-        probability, backoff = np.full(len(word), unknown), np.zeros(len(word), np.int64)
-        matched = np.arange(len(word))
-        for depth, probabilities in enumerate(self.probabilities):
-            found = np.flatnonzero(nodes[each] != ABSENT)
-            matched, each, nodes = matched[found], each[found], np.maximum(nodes, 0)
-            probability[matched] = _read_steps(probabilities, nodes)[each]
-            if depth < len(self.levels):
-                backoff[matched] = _read_steps(self.backoffs[depth], nodes)[each]
-                earlier, ranks = dense_ranks(before[depth][matched])
-                ids = _places(self.contexts, earlier.astype(self.contexts.dtype))[ranks]
-                seen = np.flatnonzero(ids != ABSENT)
-                wanted, each = dense_ranks(nodes[each[seen]] * self.contexts.size + ids[seen])
-                nodes = self.levels[depth].child(*np.divmod(wanted, self.contexts.size))
-                matched = matched[seen]
-        return counts, probability + backoff
+        steps = np.where(nodes == ABSENT, unknown, self._steps(0, np.maximum(nodes, 0)))[each]
+        matched = np.flatnonzero((nodes != ABSENT)[each])
+        node, id_bits = nodes[each[matched]], self.contexts.size.bit_length()
+        for depth, (level, words) in enumerate(zip(self.levels, before), 1):
+            earlier, ranks = dense_ranks(words[matched])
+            ids = _places(self.contexts, earlier.astype(self.contexts.dtype)).take(ranks)
+            seen = np.flatnonzero(ids != ABSENT)
+            wanted, each = dense_ranks((node << id_bits | ids)[seen])
+            parents = wanted >> id_bits
+            nodes = piecewise(level.child, parents, wanted & ((1 << id_bits) - 1))
+            known = np.flatnonzero(nodes != ABSENT)
+            longer = np.empty_like(nodes)
+            longer[known] = piecewise(partial(self._steps, depth), nodes[known], parents[known])
+            found = np.flatnonzero((nodes != ABSENT).take(each))
+            matched, each = matched[seen[found]], each[found].astype(np.intp)
+            steps[matched], node = longer[each], nodes[each]
+        return counts, steps
+
+    def _steps(self, depth: int, node: np.ndarray, parent: np.ndarray | None = None) -> np.ndarray:
+        """Each node's log probability plus its backoff, which at full depth is its parent's."""
+        at, context = (depth, node) if depth < len(self.backoffs) else (depth - 1, parent)
+        backoff = _read_steps(self.backoffs[at], context)
+        return _read_steps(self.probabilities[depth], node) + backoff
 
     def save(self, location: str) -> None:
         """Write the trie to a path or to any URI that Arrow can reach."""

@@ -1,19 +1,23 @@
 """The coded sequences against lists, and the sharded model against dictionaries of counts."""
 
 import math
+import sys
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from xxhash import xxh3_64_intdigest
 
 from martmill.llm import queries
 from martmill.llm.elias_fano import ABSENT, EliasFano
 from martmill.llm.ngram_model import NgramModel, train_ngram_model
-from martmill.llm.ngram_routing import unwrap, wrap
+from martmill.llm.ngram_routing import BOUNDARY, RARE, Routing, Trigrams, unwrap, wrap
 from martmill.llm.ngram_scoring import score_texts
+from martmill.llm.word_hashes import hash_words
 from tests.llm.helpers import documents, given_rows, lower_words, prose, with_clashing_columns
 
 END = None
@@ -83,6 +87,54 @@ def test_parcels_give_back_their_values_by_shard(rows):
     assert unwrap(wrap(shard, {"values": values})["values"]).tolist() == expected
 
 
+def test_long_parcels_give_back_values_of_every_width():
+    draw = np.random.default_rng(0)
+    values = draw.integers(0, 2**63, 50_000) >> draw.integers(0, 64, 50_000)
+    assert np.array_equal(unwrap(wrap(np.zeros_like(values), {"values": values})["values"]), values)
+
+
+@pytest.mark.parametrize("run", [62, 63, 64, 65, 500])
+def test_values_are_found_in_a_bucket_of_any_length(run):
+    values = np.append(2 * np.arange(run), [2**40, 2**41])
+    coded = EliasFano.encode(values)
+    assert coded.find(values, 0, len(values)).tolist() == list(range(len(values)))
+    assert set(coded.find(values + 1, 0, len(values))) == {ABSENT}
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.binary(max_size=60) | st.text(" \t\r\x08\x0e\x00aé😀").map(str.encode)))
+def test_words_of_any_length_get_their_xxh3(texts):
+    texts = [*texts, b"", b" ".join(bytes(range(255 - size, 255)) for size in range(40))]
+    hashes, offsets = hash_words(pa.array([b"left out", *texts])[1:])
+    assert hashes.tolist() == [xxh3_64_intdigest(word) for text in texts for word in text.split()]
+    assert np.diff(offsets).tolist() == [len(text.split()) for text in texts]
+
+
+def test_only_long_words_are_hashed_one_by_one(monkeypatch):
+    words, hashed = [b"word%d" % i for i in range(40_000)] + [b"x" * 17], []
+    hashes = [xxh3_64_intdigest(word) >> 1 | RARE for word in words] + [BOUNDARY]
+    ids = {listed: i for i, listed in enumerate(sorted(hashes[-5_000:]))}
+    routing = Routing(1, 100, np.array(list(ids)), np.arange(len(ids)), np.full(len(ids), 32))
+
+    def recorded(word):
+        hashed.append(word)
+        return xxh3_64_intdigest(word)
+
+    for name, module in list(sys.modules.items()):
+        if name.startswith("martmill.") and hasattr(module, "xxh3_64_intdigest"):
+            monkeypatch.setattr(module, "xxh3_64_intdigest", recorded)
+    grams, _ = routing.trigrams(pa.array([b" ".join(words).decode().upper()]))
+    assert grams.word.tolist() == [ids.get(each, each) for each in hashes]
+    assert hashed == words[-1:]
+
+
+def test_tallied_trigrams_keep_every_occurrence():
+    ids = np.random.default_rng(0).choice([0, 1, 2**21 - 1, 2**21, RARE | 5], (3, 2_000))
+    grams, counts = Trigrams(*ids).tallied()
+    assert Counter(zip(*np.repeat(grams, counts, axis=1))) == Counter(zip(*ids))
+    assert np.count_nonzero(np.max(grams, axis=0) < 2**21) == 27
+
+
 def test_the_probabilities_after_any_context_add_up_to_one():
     model = PlainModel([prose(seed, 200) for seed in range(20)] + [""])
     for context in [(END, END), (END, "the"), ("of", "the"), ("new", "the"), ("the", "new")]:
