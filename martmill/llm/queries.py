@@ -46,16 +46,25 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document once every repeated passage of 400 bytes is cut out."""
-    removed = F.aggregate(
-        "removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
-    )
-    return remove_repeated_passages(_documents(spark, data_dir), min_bytes=400).select(
+    """What is left of each document once every repeated passage of 400 bytes is cut out.
+
+    `n_shared_words` counts its words in passages of over 50 words that another document has too,
+    including those with too few bytes to be cut.
+    """
+
+    def total_length(spans: str) -> Column:
+        return F.aggregate(
+            spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+        )
+
+    docs = _documents(spark, data_dir)
+    return remove_repeated_passages(docs, min_bytes=400, report_words=51).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        total_length("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        total_length("shared").alias("n_shared_words"),
     )
 
 

@@ -24,9 +24,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martmill.llm.anchors import anchored_runs
 from martmill.llm.arrays import byte_view, changes, offsets_of, slices_by_size, whole_groups
 from martmill.llm.burrows_wheeler import MAX_SYMBOLS, repeated_windows
 from martmill.llm.frames import digest, document_key, saved, whole_text
+from martmill.llm.shared_passages import shared_passages
 from martmill.llm.spans import gaps_between, merge_spans
 from martmill.llm.words import row_blocks
 from martmill.operators.joins import Lookup, broadcast_if_small, look_up
@@ -40,11 +42,13 @@ _HASHED_BYTES = 1 << 15
 # First anchors are a fifth of a window long; each later level has a sixteenth of the freedom.
 _FIRST_REACH = 0.8
 _REACH_DIVISOR = 16
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19
+    docs: DataFrame,
+    min_bytes: int = 400,
+    shard_bytes: int = 1 << 19,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Cut from each text the bytes covered by a `min_bytes` string that also starts elsewhere.
 
@@ -52,12 +56,19 @@ def remove_repeated_passages(
     and are judged on the input. Adds `removed`, the maximal removed runs as `(start, end)` in UTF-8
     bytes, and `kept_bytes`, which is binary because a cut may fall inside a character.
 
+    A passage of short words can be long to a reader and still too short to be cut. With
+    `report_words`, also adds `shared`: the maximal runs, as `(start, end)` in words, covered by so
+    many words in a row that another document has too, whether they are cut or not. Spacing does
+    not count there, and rows equal in both id and text are one document.
+
     Needs `doc_id` and `text`, and returns every row once. A null text is empty. Ids may be null or
     repeat; a repeated row is a second occurrence of its text. Columns named like the new ones are
     replaced. `shard_bytes` bounds the memory of a task and does not change the result.
     """
     if not (0 < min_bytes <= _STRETCH_WINDOWS and 0 < shard_bytes <= MAX_SYMBOLS // 3):
         raise ValueError(f"Out of range: min_bytes {min_bytes} or shard_bytes {shard_bytes}")
+    if report_words is not None and report_words < 1:
+        raise ValueError(f"Out of range: report_words {report_words}")
     content = whole_text().cast("binary")
     texts = docs.select(
         document_key().alias("key"), content.alias("text"), F.lit(1).cast("long").alias("copies")
@@ -71,10 +82,13 @@ def remove_repeated_passages(
         gaps_between(F.col("removed"), F.octet_length(whole_text())),
         lambda gap: F.substring(F.col("kept_bytes"), gap.start + 1, gap.end - gap.start),
     )
+    keyed = docs.drop("removed").withColumn(key, document_key())
+    if report_words:
+        shared = saved(shared_passages(texts.drop("copies"), report_words)).toDF(key, "shared")
+        keyed = keyed.drop("shared").join(broadcast_if_small(shared), key, "left")
+        keyed = keyed.withColumn("shared", F.coalesce("shared", F.array()))
     return (
-        docs.drop("removed")
-        .withColumn(key, document_key())
-        .join(broadcast_if_small(spans), key, "left")
+        keyed.join(broadcast_if_small(spans), key, "left")
         .withColumns({"removed": F.coalesce("removed", F.array()), "kept_bytes": content})
         .withColumn("kept_bytes", F.array_join(kept.cast("array<string>"), "").cast("binary"))
         .drop(key)
@@ -124,7 +138,8 @@ def _shared_segments(texts: DataFrame, length: int, reach: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches, _HASHED_BYTES):
-            row, start, windows, anchor, places = _segments(block["text"], length, reach)
+            content, offsets = byte_view(block["text"])
+            row, start, windows, anchor, places = anchored_runs(content, offsets, length, reach)
             yield pa.record_batch(
                 {
                     "key": block["key"].take(row),
@@ -160,54 +175,6 @@ def _shared_segments(texts: DataFrame, length: int, reach: int) -> DataFrame:
     )
 
 
-def _segments(texts: pa.Array, length: int, reach: int) -> tuple[np.ndarray, ...]:
-    """Cut the windows of texts, none shorter than `length`, into runs with the same anchor.
-
-    Returns each run's text, first window, size, anchor, and at how many places that anchor was met.
-    """
-    content, offsets = byte_view(texts)
-    hashes = _sliding(content.astype(np.uint64), length - reach + 1, _chain) * _HASH_FACTOR
-    place_bits = np.uint64(len(hashes).bit_length())
-    placed = hashes >> place_bits << place_bits | np.arange(len(hashes), dtype=np.uint64)
-    lowest = _sliding(placed, reach, np.minimum)
-
-    text_ends = offsets[1:] - (length - 1)
-    moves = changes(lowest)
-    moves[offsets[:-1]] = True
-    starts = np.flatnonzero(moves)
-    row = np.searchsorted(offsets, starts, "right") - 1
-    within_text = starts < text_ends[row]
-    starts, row = starts[within_text], row[within_text]
-    anchor = hashes[lowest[starts] % (np.uint64(1) << place_bits)].view(np.int64)
-
-    # Periodic text keeps one anchor for as long as it lasts. Cut into short runs that all start in
-    # the same phase, it gives equal segments, which merge.
-    opens = changes(anchor) | changes(row)
-    since_opening = starts - np.maximum.accumulate(starts * opens)
-    first = np.flatnonzero(opens | changes(since_opening // reach))
-    places = np.diff(first, append=len(starts))
-    starts, row = starts[first], row[first]
-    ends = np.minimum(np.append(starts[1:], len(lowest)), text_ends[row])
-    return row, starts - offsets[row], ends - starts, anchor[first], places
-
-
-def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
-    """Fold each `width` consecutive values, in a logarithmic number of overlapping steps."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = combine(values[:-step], values[step:])
-        covered += step
-    return values
-
-
-def _chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left * _HASH_FACTOR
-    mixed ^= mixed >> np.uint64(29)
-    mixed += right
-    return mixed
-
-
 def _search_shards(segments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """Runs of repeated windows by the digest of their segment. No anchor may span two tasks."""
 

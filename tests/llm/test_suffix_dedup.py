@@ -40,6 +40,22 @@ def brute_force(texts, length):
         yield spans, b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
 
 
+def shared_by_brute_force(rows, length):
+    """For each id and text, the spans of words in windows that another document has too."""
+
+    def windows(text):
+        words = tuple((text or "").encode().split())
+        return [hash(words[i : i + length]) for i in range(len(words) - length + 1)]
+
+    seen = Counter(window for _, text in set(rows) for window in set(windows(text)))
+    for _, text in rows:
+        spans = []
+        for start in (i for i, window in enumerate(windows(text)) if seen[window] > 1):
+            opened = spans.pop()[0] if spans and start <= spans[-1][1] else start
+            spans.append((opened, start + length))
+        yield spans
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=25), min_size=1), st.integers(1, 9))
 def test_common_prefixes_are_those_of_the_sorted_suffixes(strings, limit):
@@ -56,9 +72,11 @@ def test_common_prefixes_are_those_of_the_sorted_suffixes(strings, limit):
 
 def test_the_job_matches_brute_force(spark, corpus):
     rows = given_rows(corpus)
+    cuts = brute_force([text for _, text in rows], 400)
+    shared = [sum(end - start for start, end in runs) for runs in shared_by_brute_force(rows, 51)]
     expected = [
-        (i, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for (i, text), (spans, kept) in zip(rows, brute_force([text for _, text in rows], 400))
+        (i, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words)
+        for (i, text), (spans, kept), words in zip(rows, cuts, shared)
         for size in [len((text or "").encode())]
     ]
     assert_same_rows(queries.suffix_dedup(spark, corpus), expected)
@@ -89,3 +107,38 @@ def test_matches_need_the_full_length_and_never_cross_texts(spark):
 def test_an_impossible_length_is_refused(spark):
     with pytest.raises(ValueError):
         remove_repeated_passages(documents(spark, []), min_bytes=0)
+
+
+def test_a_passage_of_over_50_words_is_reported_though_too_short_to_cut(spark, tmp_path):
+    fifty, more = (" ".join(f"{c}{i}" for i in range(n)) for c, n in [("a", 50), ("b", 51)])
+    alone = more.replace("b", "c")
+    texts = [
+        f"one {more} two",
+        "three " + more.replace(" ", " \n"),
+        f"four {fifty}",
+        f"{fifty} five",
+        f"{alone} six {alone}",
+    ]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.suffix_dedup(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_shared_words for row in rows] == [51, 51, 0, 0, 0]
+    assert [row.n_removed for row in rows] == [0] * 5
+
+
+@pytest.mark.parametrize("length", [1, 12])
+def test_shared_words_are_found_in_near_copies_and_periodic_text(spark, distributed, length):
+    draw = random.Random(2)
+    original = prose("original", 60).split()
+    edited = [[w if draw.random() < 0.9 else f"x{i}" for w in original] for i in range(20)]
+    periodic = [draw.choices("abc", k=draw.randint(1, 3)) * draw.randint(2, 30) for _ in range(30)]
+    noise = [draw.choices("ab", k=draw.randint(0, 50)) for _ in range(60)]
+    texts = list(enumerate(" ".join(words) for words in edited + periodic + noise))
+    docs = with_clashing_columns(documents(spark, texts), "shared")
+    rows = remove_repeated_passages(docs, report_words=length).orderBy("doc_id").collect()
+    assert [row.shared for row in rows] == list(shared_by_brute_force(texts, length))
+    assert_extras_untouched(rows)
+
+
+def test_an_impossible_number_of_words_is_refused(spark):
+    with pytest.raises(ValueError, match="report_words"):
+        remove_repeated_passages(documents(spark, []), report_words=0)
