@@ -1,6 +1,6 @@
 """Ids that point to nothing. No store enforces the links, and joins drop such rows in silence."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martmill.operators.joins import broadcast_if_small, look_up, membership
 from martmill.operators.sets import union_all
+from martmill.operators.tally import Total
 from martmill.warehouse import fact
 from martmill.warehouse.model import Warehouse, key_column
 
@@ -35,10 +36,13 @@ class BrokenLinkError(RuntimeError):
     """A fact row refers to a dimension row that does not exist."""
 
 
-def broken_fact_rows(warehouse: Warehouse) -> DataFrame:
-    """One row: the sales, those that miss each dimension at hand, and those that miss any."""
+def broken_fact_rows(warehouse: Warehouse, summed: Sequence[str] = ()) -> DataFrame:
+    """One row: the sales, those that miss each dimension at hand, and those that miss any.
+
+    The same pass adds up the fact's `summed` columns, under their own names.
+    """
     keys = {table: key_column(table) for table in fact.DIMENSIONS if table in warehouse}
-    ids = warehouse["fact_sales"].select(*keys.values())
+    ids = warehouse["fact_sales"].select(*keys.values(), *summed)
     lookups, misses = [], {}
     for table, key in keys.items():
         lookup, is_known = membership(ids, key, warehouse[table].select(key))
@@ -48,15 +52,18 @@ def broken_fact_rows(warehouse: Warehouse) -> DataFrame:
         F.count("*").alias("fact_rows"),
         *[F.count_if(miss).alias(name) for name, miss in misses.items()],
         F.count_if(reduce(or_, misses.values())).alias("broken_fk_rows"),
+        *[F.sum(name).alias(name) for name in summed],
     )
 
 
-def require_whole_fact(warehouse: Warehouse) -> None:
-    """Raise `BrokenLinkError` unless every fact row matches all its dimensions."""
-    counts = broken_fact_rows(warehouse).first()
-    if counts.broken_fk_rows:
-        found = ", ".join(f"{name}: {count}" for name, count in counts.asDict().items() if count)
+def require_whole_fact(warehouse: Warehouse) -> Total:
+    """The fact's total. Raises `BrokenLinkError` unless every row matches all its dimensions."""
+    counts = broken_fact_rows(warehouse, summed=["total_price"]).first().asDict()
+    revenue = counts.pop("total_price")
+    if counts["broken_fk_rows"]:
+        found = ", ".join(f"{name}: {count}" for name, count in counts.items() if count)
         raise BrokenLinkError(f"fact_sales refers to ids that match nothing ({found})")
+    return Total(counts["fact_rows"], revenue)
 
 
 def dimension_links(warehouse: Warehouse, names: Mapping[str, str] | None = None) -> DataFrame:

@@ -64,8 +64,9 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the warehouse from the whole raw table and publish the six marts."""
     raw, targets = _raw_table(spark, args), _targets(spark, args)
-    etl.run_etl(raw, targets, args.run_id, batch_names(_raw_folder(spark, args), csv.RAW_TABLE))
-    etl.run_summary(raw, targets).orderBy("table_name").show(truncate=False)
+    deliveries = batch_names(_raw_folder(spark, args), csv.RAW_TABLE)
+    totals = etl.run_etl(raw, targets, args.run_id, deliveries)
+    etl.run_summary(raw, targets, totals).orderBy("table_name").show(truncate=False)
 
 
 def add(spark: SparkSession, args: argparse.Namespace) -> None:

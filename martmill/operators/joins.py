@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martmill.operators.naming import unused_name
-from martmill.operators.scratch import reusable
+from martmill.operators.scratch import materialize, reusable
 from martmill.operators.sizing import is_small, shuffle_partitions
 from martmill.operators.skew import HotKeys, find_hot_keys
 
@@ -34,14 +34,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, *lookups: Lookup, how: How = "inner", spread_by: Sequence[str | Column] = ()
+    rows: DataFrame,
+    *lookups: Lookup,
+    how: How = "inner",
+    spread_by: Sequence[str | Column] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the other columns of each lookup table to `rows`, or keep the rows that match none.
 
     Small tables are broadcast and the others shuffled. In a shuffle, the rows of a hot key are
     spread over several tasks, each of which gets a copy of the matching table row. They are told
     apart by `spread_by`, or else by all their columns. All keys must be columns of `rows` itself.
-    Select only the columns needed, on both sides, before calling.
+    Select only the columns needed, on both sides, before calling. A `row_count` that is known
+    already saves the search for hot keys a pass over `rows`.
     """
     if how not in get_args(How):
         raise ValueError(f"how must be one of {get_args(How)}, not {how!r}")
@@ -57,7 +62,7 @@ def look_up(
     hot_keys = []
     if large:
         rows = reusable(rows)
-        hot_keys = find_hot_keys(rows, [lookup.on for lookup in large])
+        hot_keys = find_hot_keys(rows, [lookup.on for lookup in large], row_count)
     row_hash = unused_name(rows, "row_hash")
     if any(hot_keys):
         # The task number tells exact copies apart, and unlike a random salt it repeats on a retry.
@@ -69,17 +74,24 @@ def look_up(
     return rows.drop(row_hash) if any(hot_keys) else rows
 
 
-def membership(rows: DataFrame, column: str, members: DataFrame) -> tuple[Lookup, Column]:
+def membership(
+    rows: DataFrame, column: str, members: DataFrame, absent: DataFrame | None = None
+) -> tuple[Lookup, Column]:
     """A lookup to left-join to `rows`, and the test that then tells if `column` is a member.
 
     `members` has one column of distinct values. If they are too many to broadcast, the lookup holds
     the values of `column` that are not among them instead. Those are usually few, and finding them
-    shuffles distinct values rather than rows. Null is never a member.
+    shuffles distinct values rather than rows. If they are given as `absent`, `rows` is not read
+    for them. Null is never a member.
     """
     mark = f"_marked_{column}"
     listed, is_member = members.toDF(column), F.col(mark).isNotNull()
     if not is_small(listed):
-        listed = rows.select(column).distinct().join(listed, column, "anti")
+        if absent is None:
+            listed = rows.select(column).distinct().join(listed, column, "anti")
+        else:
+            # Until they are written out, a few rows of a large table count as large themselves.
+            listed = materialize(absent.toDF(column))
         is_member = F.col(column).isNotNull() & F.col(mark).isNull()
     return Lookup(listed.withColumn(mark, F.lit(True)), [column]), is_member
 

@@ -34,16 +34,19 @@ class HotKeys:
         return F.when(is_hot, F.expr(f"map({entries})")[key_hash]).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[Sequence[str]], row_count: int | None = None
+) -> list[HotKeys]:
     """For each of the keys, its values that fill more than half a task's share of the rows.
 
     There are at most about two per shuffle partition, whatever the data. Shares are estimated from
     a random draw, as Spark does for a sort. They only decide where rows go, never which are kept.
+    The rows are counted first, unless their `row_count` is given.
     """
     if fits_one_task(rows):
         return [HotKeys({}) for _ in keys]
     tasks = shuffle_partitions(rows.sparkSession)
-    total = max(rows.count(), 1)
+    total = max(rows.count() if row_count is None else row_count, 1)
     inspected = min(total, tasks * _INSPECTED_ROWS_PER_TASK)
     hashes = F.array(*[F.xxhash64(*key) for key in keys])
     frequent = (

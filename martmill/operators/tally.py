@@ -18,6 +18,19 @@ class Counted:
     amount: str | None = None
 
 
+@dataclass(frozen=True)
+class Total:
+    """A table's number of rows and its revenue, which is None without any amount."""
+
+    row_count: int
+    revenue: float | None
+
+
+def total_of(rows: DataFrame, amount: str) -> Total:
+    """Count the rows and add up the `amount` column now, in one pass."""
+    return Total(*rows.agg(F.count("*"), F.sum(F.col(amount).cast("double"))).first())
+
+
 def tally(tables: Sequence[Counted]) -> DataFrame:
     """One line per table, empty ones included: its labels, its `row_count` and its `revenue`.
 

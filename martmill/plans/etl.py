@@ -2,16 +2,18 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martmill.audits.links import require_whole_fact
 from martmill.incremental.deliveries import add_delivery
 from martmill.operators.scratch import scratch_scope
-from martmill.operators.tally import Counted, tally
+from martmill.operators.sets import union_all
+from martmill.operators.tally import Counted, Total, tally, total_of
 from martmill.plans.settings import Targets
 from martmill.publishing.marts import MARTS
 from martmill.publishing.publish import publish_marts
@@ -34,11 +36,12 @@ class RunStatus:
     warehouse_saved: bool = False
     published: Sequence[str] = ()
     succeeded: bool = False
+    fact_rows: int | None = None
 
 
 def run_etl(
     raw: DataFrame, targets: Targets, run_id: str | None = None, deliveries: Sequence[str] = ()
-) -> None:
+) -> dict[str, Total]:
     """Build and save the warehouse, then publish the six marts from the saved tables.
 
     Any failure is raised. Every step replaces what it writes, so a failed run is simply started
@@ -46,20 +49,24 @@ def run_etl(
     warehouse if that had been saved and checked, and the marts that had reached all stores.
 
     `deliveries` names those that the raw rows include, so that `run_delivery` will not add them.
+    Returns the totals of the tables that it measured on the way, for `run_summary`.
     """
     run_id = run_id or uuid4().hex
     log.info("Run %s started", run_id)
-    status = last_run(targets)
+    status, totals = last_run(targets), {}
     if status and status.run_id == run_id and status.warehouse_saved:
         log.info("Reusing the warehouse and %d marts from this run", len(status.published))
     else:
         status = RunStatus(run_id, built_from=deliveries)
         _record(targets, status)
-        log.info("Source rows: %d", raw.count())
-        save_checked_warehouse(raw, targets.warehouse)
-        status = replace(status, warehouse_saved=True)
+        source = total_of(raw, "sale_total_price")
+        log.info("Source rows: %d", source.row_count)
+        _, fact = save_checked_warehouse(raw, targets.warehouse, source.row_count)
+        totals = {"raw_sales": source, "fact_sales": fact}
+        status = replace(status, warehouse_saved=True, fact_rows=fact.row_count)
         _record(targets, status)
     _publish(targets, status)
+    return totals
 
 
 def run_delivery(raw: DataFrame, targets: Targets, name: str) -> None:
@@ -80,12 +87,16 @@ def run_publication(targets: Targets) -> None:
     _publish(targets, _start_on_saved_warehouse(targets))
 
 
-def save_checked_warehouse(raw: DataFrame, store: TableStore) -> Warehouse:
-    """Build all sixteen tables, and fail unless each saved fact row matches all six dimensions."""
+def save_checked_warehouse(
+    raw: DataFrame, store: TableStore, row_count: int | None = None
+) -> tuple[Warehouse, Total]:
+    """Build all sixteen tables, and fail unless each saved fact row matches all six dimensions.
+
+    Returns the tables and the total of the saved fact. `row_count` is the raw table's, if known.
+    """
     with scratch_scope(raw.sparkSession):
-        warehouse = build_warehouse(raw, store)
-        require_whole_fact(warehouse)
-    return warehouse
+        warehouse = build_warehouse(raw, store, row_count=row_count)
+        return warehouse, require_whole_fact(warehouse)
 
 
 def last_run(targets: Targets) -> RunStatus | None:
@@ -94,14 +105,26 @@ def last_run(targets: Targets) -> RunStatus | None:
     return RunStatus(**json.loads(note)) if note else None
 
 
-def run_summary(raw: DataFrame, targets: Targets) -> DataFrame:
-    """Rows and revenue of the raw table, the saved fact, and each mart in the sorted store."""
+def run_summary(
+    raw: DataFrame, targets: Targets, totals: Mapping[str, Total] | None = None
+) -> DataFrame:
+    """Rows and revenue of the raw table, the saved fact, and each mart in the sorted store.
+
+    The tables whose `totals` the run has returned are not read again.
+    """
+    totals = totals or {}
     amounts = [
         ("raw_sales", raw, "sale_total_price"),
         ("fact_sales", open_warehouse(targets.warehouse)["fact_sales"], "total_price"),
         *[(mart.name, targets.stores["sorted"].read(mart), mart.amount) for mart in MARTS],
     ]
-    return tally([Counted({"table_name": name}, rows, amount) for name, rows, amount in amounts])
+    unread = [
+        Counted({"table_name": name}, rows, amount)
+        for name, rows, amount in amounts
+        if name not in totals
+    ]
+    known = [_summary_line(raw.sparkSession, name, total) for name, total in totals.items()]
+    return union_all([*known, tally(unread)])
 
 
 def target_contents(targets: Targets) -> DataFrame:
@@ -115,6 +138,14 @@ def target_contents(targets: Targets) -> DataFrame:
     return tally(tables).drop("revenue")
 
 
+def _summary_line(spark: SparkSession, name: str, total: Total) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(
+        F.lit(name).alias("table_name"),
+        F.lit(total.row_count).cast("long").alias("row_count"),
+        F.lit(total.revenue).cast("double").alias("revenue"),
+    )
+
+
 def _start_on_saved_warehouse(targets: Targets) -> RunStatus:
     earlier = last_run(targets)
     if not (earlier and earlier.warehouse_saved):
@@ -130,7 +161,7 @@ def _publish(targets: Targets, status: RunStatus) -> None:
     owed = [mart for mart in MARTS if mart.name not in published]
     try:
         publish_marts(warehouse, targets.stores, owed, lambda mart: published.append(mart.name))
-        log.info("Fact rows: %d", warehouse["fact_sales"].count())
+        log.info("Fact rows: %d", status.fact_rows or warehouse["fact_sales"].count())
     except Exception:
         _record(targets, replace(status, published=published))
         raise

@@ -17,7 +17,7 @@ from martmill.warehouse.model import register_views
 def warehouse_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build, save and check the sixteen tables, register them as views, and count their rows."""
     raw = dataset.raw_sales(spark, data_dir)
-    warehouse = etl.save_checked_warehouse(raw, Folder(spark, target))
+    warehouse, _ = etl.save_checked_warehouse(raw, Folder(spark, target))
     register_views(warehouse)
     return row_counts(warehouse)
 
@@ -29,8 +29,8 @@ def etl_full_run(spark: SparkSession, data_dir: str, target: str | None = None)
     """
     raw = read_source(spark, dataset.table_path(data_dir, "raw_sales"))
     targets = open_targets(Folder(spark, target))
-    etl.run_etl(raw, targets)
-    return etl.run_summary(raw, targets)
+    totals = etl.run_etl(raw, targets)
+    return etl.run_summary(raw, targets, totals)
 
 
 def etl_restart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

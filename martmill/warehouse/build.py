@@ -14,7 +14,7 @@ from martmill.operators.ordering import next_number, numbered
 from martmill.operators.scratch import materialize, reusable, scratch_scope
 from martmill.operators.sets import union_all, without_keys_of
 from martmill.sources.folder import Folder, TableStore
-from martmill.warehouse import fact, values
+from martmill.warehouse import entities, fact, values
 from martmill.warehouse.dimensions import DIMENSIONS
 from martmill.warehouse.model import LazyWarehouse, Warehouse, key_column, open_warehouse
 
@@ -27,14 +27,18 @@ _WAITING = "_waiting_sales"
 
 
 def build_warehouse(
-    raw: DataFrame, store: TableStore, tables: Iterable[str] = tuple(schemas.WAREHOUSE)
+    raw: DataFrame,
+    store: TableStore,
+    tables: Iterable[str] = tuple(schemas.WAREHOUSE),
+    row_count: int | None = None,
 ) -> Warehouse:
     """Build the tables and those they depend on, replace them in the store and read them back.
 
     A folder also gets the sales that the fact leaves out, for `extend_warehouse` to try again.
+    Give the raw table's `row_count` if it is known, so that it is not counted again.
     """
     set_aside = partial((store / _WAITING).save, "0") if isinstance(store, Folder) else None
-    return _Build(raw, store.save, set_aside).run(tables)
+    return _Build(raw, store.save, set_aside, row_count=row_count).run(tables)
 
 
 def extend_warehouse(raw: DataFrame, folder: Folder, delivery: int) -> Warehouse:
@@ -91,14 +95,19 @@ class _Build:
         set_aside: Callable[[DataFrame], object] | None,
         existing: Warehouse | None = None,
         retried: Sequence[DataFrame] = (),
+        row_count: int | None = None,
     ):
         self._raw = raw
         self._save = save
         self._set_aside = set_aside
         self._existing = existing or {}
         self._retried = retried
+        self._row_count = row_count
+        self._absent_ids: dict[str, DataFrame] = {}
         self._gathered: dict[str, Future[DataFrame]] = {}
         self._saved: dict[str, Future[DataFrame]] = {}
+        once_saved = LazyWarehouse(DIMENSIONS, lambda name: self._saved[name].result())
+        self._link_targets = entities.sharing_addresses(once_saved)
 
     def run(self, tables: Iterable[str]) -> Warehouse:
         """Build the tables and all that they need."""
@@ -107,11 +116,24 @@ class _Build:
             listed = [name for name in wanted if name in values.LISTED]
             lists = threads.submit(values.listed_values, self._raw, listed) if listed else None
             for name in wanted:
-                if name in DIMENSIONS:
+                if "fact_sales" in wanted and self._decides_source_ids(name):
+                    self._gathered[name] = threads.submit(self._gather_every_id, name)
+                elif name in DIMENSIONS:
                     self._gathered[name] = threads.submit(self._gather, name, lists)
                 self._saved[name] = threads.submit(self._build, name)
         return self._wait_for(wanted)
 
+    def _decides_source_ids(self, name: str) -> bool:
+        """Whether the table is keyed by source ids, and has only those of the raw rows at hand."""
+        is_new_dimension = name in DIMENSIONS and name not in self._existing
+        return is_new_dimension and key_column(name) in DIMENSIONS[name].identity
+
+    def _gather_every_id(self, name: str) -> DataFrame:
+        """The dimension's values. The ids that it leaves out are noted for matching the sales."""
+        rows = materialize(DIMENSIONS[name].gather(self._raw, every_id=True))
+        self._absent_ids[name] = rows.where(entities.UNUSABLE).select(key_column(name))
+        return entities.only_usable(rows)
+
     def _gather(self, name: str, lists: Future[Warehouse]) -> DataFrame:
         """The dimension's values, with their ids unless these depend on other dimensions."""
         dimension = DIMENSIONS[name]
@@ -130,7 +152,7 @@ class _Build:
     def _dimension_rows(self, name: str) -> DataFrame:
         dimension, rows = DIMENSIONS[name], self._gathered[name].result()
         if dimension.link:
-            rows = dimension.link(rows, self._wait_for(_with_needs(dimension.needs)))
+            rows = dimension.link(rows, self._link_targets)
         if key_column(name) in rows.columns:
             return rows
         return _with_ids(name, rows.select(*dimension.identity), self._existing)
@@ -139,7 +161,8 @@ class _Build:
         """Matching needs only the members' ids, so it runs while they are still being linked."""
         members = {name: self._members(name) for name in fact.DIMENSIONS}
         sales = union_all([self._raw.select(*fact.SALE_COLUMNS), *self._retried])
-        matched, others = fact.sort_out_sales(sales, members)
+        profile = fact.SalesProfile(self._row_count, self._absent_ids)
+        matched, others = fact.sort_out_sales(sales, members, profile)
         if self._set_aside:
             self._set_aside(others)
         return fact.numbered_sales(matched, _first_id("fact_sales", self._existing))

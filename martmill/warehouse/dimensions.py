@@ -19,11 +19,12 @@ class Dimension:
     to the dimension's values. `link` then replaces those that other dimensions hold, the ones it
     `needs`, by their ids. The `identity` columns tell rows apart. Unless the key is among them,
     rows are numbered in their order, so that ids sort like the values they stand for and do not
-    depend on the order of the raw rows.
+    depend on the order of the raw rows. Where the key comes from the source, `gather` also takes
+    `every_id`, as `entities` describes.
     """
 
     identity: tuple[str, ...]
-    gather: Callable[[DataFrame], DataFrame]
+    gather: Callable[..., DataFrame]
     link: Callable[[DataFrame, Warehouse], DataFrame] | None = None
     needs: tuple[str, ...] = ()
 

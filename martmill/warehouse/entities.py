@@ -4,20 +4,28 @@ The raw rows of one key may disagree. The usable row with the lowest `id` wins,
 row that sorts first by the remaining columns, in the order in which they are selected here.
 Looked-up ids sort like the values they stand for, so the winner is chosen on the raw values and
 only the winners are joined to the other dimensions.
+
+Customers, sellers and products can be gathered for `every_id`. An id without any usable row then
+stays too, marked as `UNUSABLE` and without values, so that one pass also tells which are left out.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martmill.functions.dates import parse_date
 from martmill.functions.text import filled, present
 from martmill.operators.joins import Lookup, look_up
+from martmill.operators.scratch import reusable
 from martmill.operators.sets import first_per_key
+from martmill.operators.sizing import is_small
 from martmill.warehouse import snowflake
-from martmill.warehouse.model import Warehouse
+from martmill.warehouse.model import LazyWarehouse, Warehouse
 
 STORE_KEY = ("store_name", "email")
 SUPPLIER_KEY = ("name", "email")
+UNUSABLE = "unusable"
 
 # The texts without which a raw row cannot be linked, and so is of no use to a dimension.
 _REQUIRED = {
@@ -29,11 +37,15 @@ _REQUIRED = {
 }
 _PRODUCT_DATES = ("release_date", "expiry_date")
 
+_HOMES = "homes"
+_PREMISES = "premises"
+
 
-def first_customers(raw: DataFrame) -> DataFrame:
+def first_customers(raw: DataFrame, every_id: bool = False) -> DataFrame:
     """The winning values of each customer id that comes with a country, a pet type and a breed."""
-    rows = raw.where(filled(*_REQUIRED["customer"])).selectExpr(
+    rows = raw.withColumn(UNUSABLE, _lacks_texts("customer")).selectExpr(
         "sale_customer_id AS customer_id",
+        UNUSABLE,
         "id",
         "customer_first_name AS first_name",
         "customer_last_name AS last_name",
@@ -45,19 +57,20 @@ def first_customers(raw: DataFrame) -> DataFrame:
         "customer_pet_breed AS breed",
         "customer_pet_name AS pet_name",
     )
-    return first_per_key(rows, ["customer_id"])
+    return _first_per_id(rows, "customer_id", every_id)
 
 
 def link_customers(customers: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the ids of each customer's location and pet."""
     pets = Lookup(snowflake.pets(warehouse), ["type", "breed"])
-    return look_up(customers, pets, _homes(warehouse))
+    return look_up(customers, pets, _by_home(warehouse))
 
 
-def first_sellers(raw: DataFrame) -> DataFrame:
+def first_sellers(raw: DataFrame, every_id: bool = False) -> DataFrame:
     """The winning values of each seller id that comes with a country. Works on streams."""
-    rows = raw.where(filled(*_REQUIRED["seller"])).selectExpr(
+    rows = raw.withColumn(UNUSABLE, _lacks_texts("seller")).selectExpr(
         "sale_seller_id AS seller_id",
+        UNUSABLE,
         "id AS source_id",
         "seller_first_name AS first_name",
         "seller_last_name AS last_name",
@@ -65,12 +78,12 @@ def first_sellers(raw: DataFrame) -> DataFrame:
         "seller_country AS country",
         "seller_postal_code AS postal_code",
     )
-    return first_per_key(rows, ["seller_id"])
+    return _first_per_id(rows, "seller_id", every_id)
 
 
 def link_sellers(sellers: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the id of each seller's location."""
-    return look_up(sellers, _homes(warehouse))
+    return look_up(sellers, _by_home(warehouse))
 
 
 def usable_stores(raw: DataFrame) -> DataFrame:
@@ -110,19 +123,19 @@ def first_suppliers(raw: DataFrame) -> DataFrame:
 
 def link_firms(firms: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the id of each store's or supplier's full address. Less of it would match many rows."""
-    cities = snowflake.by_id(warehouse, "dim_city", "city", "state")
-    premises = look_up(snowflake.locations(warehouse, "city_id", "address"), cities).drop("city_id")
+    premises = warehouse[_PREMISES] if _PREMISES in warehouse else _premises(warehouse)
     return look_up(firms, Lookup(premises, ["country", "city", "state", "address"], null_safe=True))
 
 
-def first_products(raw: DataFrame) -> DataFrame:
+def first_products(raw: DataFrame, every_id: bool = False) -> DataFrame:
     """The winning values of each product id with both categories, a brand and both dates."""
-    described = raw.where(filled(*_REQUIRED["product"]))
     # Without the generator, Spark would parse each date once for the filter and once for the row.
     parsed = F.inline(F.array(F.struct(*_product_dates()))).alias(*_PRODUCT_DATES)
-    usable = described.select("*", parsed).where(present(*_PRODUCT_DATES))
-    rows = usable.selectExpr(
+    is_unusable = _lacks_texts("product") | ~present(*_PRODUCT_DATES)
+    marked = raw.select("*", parsed).withColumn(UNUSABLE, is_unusable)
+    rows = marked.selectExpr(
         "sale_product_id AS product_id",
+        UNUSABLE,
         "id",
         "product_name",
         "product_category AS category",
@@ -139,7 +152,7 @@ def first_products(raw: DataFrame) -> DataFrame:
         "product_reviews AS reviews",
         *_PRODUCT_DATES,
     )
-    return first_per_key(rows, ["product_id"])
+    return _first_per_id(rows, "product_id", every_id)
 
 
 def link_products(products: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -159,12 +172,51 @@ def link_products(products: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def only_usable(rows: DataFrame) -> DataFrame:
+    """The rows that are not marked as `UNUSABLE`, without that column."""
+    return rows.where(~F.col(UNUSABLE)).drop(UNUSABLE)
+
+
+def sharing_addresses(warehouse: Warehouse) -> Warehouse:
+    """The warehouse, set to list homes and premises once for all dimensions that link to them."""
+    listings = {_HOMES: _homes, _PREMISES: _premises}
+
+    def compute(name: str) -> DataFrame:
+        table = listings[name](warehouse)
+        return table if is_small(table) else reusable(table)
+
+    return ChainMap(warehouse, LazyWarehouse(listings, compute))
+
+
+def _lacks_texts(role: str) -> Column:
+    """True if any text that the role requires is null or empty, else false."""
+    return ~(present(*_REQUIRED[role]) & filled(*_REQUIRED[role]))
+
+
+def _first_per_id(rows: DataFrame, key: str, every_id: bool) -> DataFrame:
+    if not every_id:
+        return first_per_key(only_usable(rows), [key])
+    # Unusable rows sort last, and leave their values behind before they are sorted and shuffled.
+    names = rows.drop(key, UNUSABLE).columns
+    values = [F.when(~F.col(UNUSABLE), F.col(name)).alias(name) for name in names]
+    return first_per_key(rows.select(key, UNUSABLE, *values), [key])
+
+
 def _product_dates() -> list[Column]:
     return [parse_date(f"product_{day}") for day in _PRODUCT_DATES]
 
 
-def _homes(warehouse: Warehouse) -> Lookup:
+def _by_home(warehouse: Warehouse) -> Lookup:
     """The `location_id` of a person's country and postal code."""
-    places = snowflake.locations(warehouse, "city_id", "postal_code")
-    homes = places.where("city_id IS NULL").drop("city_id")
+    homes = warehouse[_HOMES] if _HOMES in warehouse else _homes(warehouse)
     return Lookup(homes, ["country", "postal_code"], null_safe=True)
+
+
+def _homes(warehouse: Warehouse) -> DataFrame:
+    places = snowflake.locations(warehouse, "city_id", "postal_code")
+    return places.where("city_id IS NULL").drop("city_id")
+
+
+def _premises(warehouse: Warehouse) -> DataFrame:
+    cities = snowflake.by_id(warehouse, "dim_city", "city", "state")
+    return look_up(snowflake.locations(warehouse, "city_id", "address"), cities).drop("city_id")

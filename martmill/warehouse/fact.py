@@ -1,5 +1,7 @@
 """Resolving raw sales against the dimensions: the fact, and the rows that it leaves out."""
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,13 +60,29 @@ _SALE_ORDER = (
 )
 
 
-def resolve_sales(raw: DataFrame, dimensions: Warehouse) -> DataFrame:
+@dataclass(frozen=True)
+class SalesProfile:
+    """What earlier passes found out about raw sales. Matching reads them again for all the rest.
+
+    `absent_ids` has, by dimension, all source ids in the sales that this dimension lacks.
+    """
+
+    row_count: int | None = None
+    absent_ids: Warehouse = field(default_factory=dict)
+
+
+_NO_PROFILE = SalesProfile()
+
+
+def resolve_sales(
+    raw: DataFrame, dimensions: Warehouse, profile: SalesProfile = _NO_PROFILE
+) -> DataFrame:
     """Add the two measures, and the id from each of the `DIMENSIONS` that is given.
 
     An id is null where the sale has no match. No row is dropped or doubled.
     """
     measures = ("sale_quantity AS quantity", "double(sale_total_price) AS total_price")
-    return _with_ids(raw, dimensions).selectExpr("*", *measures)
+    return _with_ids(raw, dimensions, profile).selectExpr("*", *measures)
 
 
 def matched_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -72,10 +90,12 @@ def matched_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     return _matched(resolve_sales(raw.select(*SALE_COLUMNS), warehouse))
 
 
-def sort_out_sales(raw: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+def sort_out_sales(
+    raw: DataFrame, warehouse: Warehouse, profile: SalesProfile = _NO_PROFILE
+) -> tuple[DataFrame, DataFrame]:
     """From one lookup, the `matched_sales` and the `SALE_COLUMNS` of all the others."""
     resolved = materialize(
-        resolve_sales(raw.select(*SALE_COLUMNS), warehouse).select(
+        resolve_sales(raw.select(*SALE_COLUMNS), warehouse, profile).select(
             *dict.fromkeys([*SALE_COLUMNS, "date_id", *_SALE_ORDER])
         )
     )
@@ -125,17 +145,18 @@ def _matched(resolved: DataFrame) -> DataFrame:
     return resolved.where(present(*REJECTION_FLAGS.values())).select("date_id", *_SALE_ORDER)
 
 
-def _with_ids(raw: DataFrame, dimensions: Warehouse) -> DataFrame:
+def _with_ids(raw: DataFrame, dimensions: Warehouse, profile: SalesProfile) -> DataFrame:
     lookups, known_ids = [], {}
     for table in (table for table in DIMENSIONS if table in dimensions):
         members, key, id_column = dimensions[table], _raw_key(table), key_column(table)
         if table in _SOURCE_IDS:
-            lookup, is_known = membership(raw, _SOURCE_IDS[table], members.select(id_column))
+            ids, absent = members.select(id_column), profile.absent_ids.get(table)
+            lookup, is_known = membership(raw, _SOURCE_IDS[table], ids, absent)
             known_ids[id_column] = F.when(is_known, F.col(_SOURCE_IDS[table]))
         else:
             lookup = Lookup(members.withColumns(key).select(id_column, *key), list(key))
         lookups.append(lookup)
-    return look_up(raw, *lookups, how="left").withColumns(known_ids)
+    return look_up(raw, *lookups, how="left", row_count=profile.row_count).withColumns(known_ids)
 
 
 def _raw_key(table: str) -> dict[str, Column]:

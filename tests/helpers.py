@@ -4,10 +4,11 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -141,6 +142,28 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def computed_frames(spark):
+    """A list that, after the block, has every frame that it wrote, counted or collected."""
+
+    def watched(owner, name):
+        return patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+    frames, frame_class = [], type(spark.range(0))
+    with (
+        watched(DataFrameWriter, "__init__") as write,
+        watched(frame_class, "count") as count,
+        watched(frame_class, "collect") as collect,
+    ):
+        yield frames
+    frames += [call.args[-1] for action in (write, count, collect) for call in action.mock_calls]
+
+
+def passes_over(frames, table):
+    """How many of the frames read files of the table."""
+    return sum(any(table in Path(file).parts for file in rows.inputFiles()) for rows in frames)
+
+
 @contextmanager
 def session_settings(spark, settings):
     earlier = {name: spark.conf.get(name) for name in settings}

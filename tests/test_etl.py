@@ -15,12 +15,43 @@ from martmill.plans.verification import VerificationError, verify_targets
 from martmill.publishing.marts import MARTS, STORE_SALES, TIME_SALES
 from martmill.schemas import WAREHOUSE
 from martmill.sources.database import Connection, Database
-from tests.helpers import assert_same_rows, csv_text, data_files, frame, raw_frame, sale
+from tests.helpers import (
+    assert_same_rows,
+    computed_frames,
+    csv_text,
+    data_files,
+    frame,
+    passes_over,
+    raw_frame,
+    sale,
+)
 
 SALES = [sale(), sale(id=2, sale_total_price=1.0), sale(id=3, sale_date=None)]
 SUMMARY = [("raw_sales", 3, 19.0), ("fact_sales", 2, 10.0), *[(m.name, 1, 10.0) for m in MARTS]]
 
 
+def test_a_large_run_does_not_read_again_for_what_it_knows(spark, folder, distributed, caplog):
+    raw, targets = folder.save("raw", raw_frame(spark, *SALES)), open_targets(folder, env={})
+    with computed_frames(spark) as frames, caplog.at_level(logging.INFO, "martmill"):
+        assert_same_rows(etl.run_summary(raw, targets, etl.run_etl(raw, targets)), SUMMARY)
+    # The total, seven sets of dimension columns, the hot keys and the matching.
+    assert passes_over(frames, "raw") == 10
+    # Six id columns, two for hot keys and one over the rows in the link check; five for the marts.
+    assert passes_over(frames, "fact_sales") == 14
+    assert {"Source rows: 3", "Fact rows: 2"} <= set(caplog.messages)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_run_without_amounts_has_no_revenue(spark, folder, copies):
+    raw = raw_frame(spark, *[sale(id=None, sale_total_price=None), {}] * copies)
+    targets = open_targets(folder, env={})
+    summary = etl.run_summary(raw, targets, etl.run_etl(raw, targets))
+    marts = [(mart.name, min(copies, 1), None) for mart in MARTS]
+    expected = [("raw_sales", 2 * copies, None), ("fact_sales", copies, None), *marts]
+    assert_same_rows(summary, expected)
+    assert summary.schema == etl.run_summary(raw, targets).schema
+
+
 def test_a_resumed_run_redoes_only_what_was_unfinished(spark, folder, caplog):
     raw, targets = raw_frame(spark, *SALES), open_targets(folder, env={})
     failing = {**targets.stores, "keyed": StoreWithOutage(targets.stores["keyed"], TIME_SALES)}

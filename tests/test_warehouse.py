@@ -10,11 +10,18 @@ from martmill import schemas
 from martmill.audits import links, reconcile
 from martmill.sources.dataset import raw_sales
 from martmill.sources.folder import Folder
-from martmill.warehouse import fact
+from martmill.warehouse import entities, fact
 from martmill.warehouse.build import build_warehouse, draft_warehouse
 from martmill.warehouse.history import price_history
 from martmill.warehouse.model import open_warehouse
-from tests.helpers import assert_same_rows, raw_frame, sale, session_settings
+from tests.helpers import (
+    assert_same_rows,
+    computed_frames,
+    passes_over,
+    raw_frame,
+    sale,
+    session_settings,
+)
 
 MATCHING = [
     sale(id=2),
@@ -116,6 +123,38 @@ def test_a_build_scans_the_raw_table_eight_times(spark, folder, given_data, monk
     assert len(re.findall(r"Relation \[id#\w+,customer_first_name", "".join(plans))) == 8
 
 
+def test_a_large_build_leaves_out_the_same_sales(spark, warehouse, folder, distributed):
+    unusable = [
+        sale(id=10, sale_seller_id=9, seller_country=None),
+        sale(id=11, sale_customer_id=None, customer_country=""),
+        sale(id=12, sale_product_id=8, product_brand=""),
+        {},
+    ] * 2
+    built = build_warehouse(raw_frame(spark, *SALES, *unusable), folder)
+    for name in schemas.WAREHOUSE:
+        assert_same_rows(built[name], warehouse[name])
+    left_out = raw_frame(spark, *REJECTED.values(), *unusable).select(*fact.SALE_COLUMNS)
+    assert_same_rows((folder / "_waiting_sales").read("0"), left_out)
+
+
+def test_only_an_id_without_any_usable_row_is_marked(raw):
+    customers = entities.first_customers(raw, every_id=True)
+    assert_same_rows(entities.only_usable(customers), entities.first_customers(raw))
+    assert_same_rows(customers.where(entities.UNUSABLE), [(9, True, *[None] * 10)])
+
+
+def test_dimensions_share_their_lists_of_addresses(spark, raw, warehouse, distributed):
+    shared = entities.sharing_addresses(warehouse)
+    entities.link_customers(entities.first_customers(raw), shared)
+    entities.link_firms(entities.first_stores(raw), shared)
+    with computed_frames(spark) as frames:
+        sellers = entities.link_sellers(entities.first_sellers(raw), shared)
+        suppliers = entities.link_firms(entities.first_suppliers(raw), shared)
+        assert_same_rows(sellers.select("location_id"), [(1,), (1,)])
+        assert_same_rows(suppliers.select("location_id"), [(6,), (8,)])
+    assert passes_over(frames, "dim_location") == 0
+
+
 def test_a_dimension_is_saved_with_those_it_points_to(raw, folder):
     build_warehouse(raw, folder, ["dim_pet"])
     assert folder.tables() == ["dim_pet", "dim_pet_breed", "dim_pet_type"]
