@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from martmill.audits.links import require_whole_fact
 from martmill.incremental.deliveries import add_delivery
+from martmill.operators.concurrency import map_concurrently
 from martmill.operators.scratch import scratch_scope
 from martmill.operators.sets import union_all
 from martmill.operators.tally import Counted, Total, tally, total_of
 from martmill.plans.settings import Targets
-from martmill.publishing.marts import MARTS
-from martmill.publishing.publish import publish_marts
+from martmill.publishing.marts import MARTS, Mart
+from martmill.publishing.publish import Publication, copy_mart, publish_marts
+from martmill.publishing.sorted_store import SortedStore
 from martmill.sources import filesystem
 from martmill.sources.folder import Folder, TableStore
 from martmill.warehouse.build import build_warehouse
@@ -37,6 +39,7 @@ class RunStatus:
     published: Sequence[str] = ()
     succeeded: bool = False
     fact_rows: int | None = None
+    in_sorted_store: Sequence[str] = ()
 
 
 def run_etl(
@@ -46,7 +49,8 @@ def run_etl(
 
     Any failure is raised. Every step replaces what it writes, so a failed run is simply started
     again, with no cleaning. Under the same `run_id`, which promises the same raw rows, it keeps the
-    warehouse if that had been saved and checked, and the marts that had reached all stores.
+    warehouse if that had been saved and checked, and the marts that had reached all stores. A mart
+    that had only reached a sorted store in a folder is copied from there.
 
     `deliveries` names those that the raw rows include, so that `run_delivery` will not add them.
     Returns the totals of the tables that it measured on the way, for `run_summary`.
@@ -159,16 +163,43 @@ def _publish(targets: Targets, status: RunStatus) -> None:
     """Publish the marts that the run still owes from the reloaded warehouse, and close the run."""
     warehouse, published = open_warehouse(targets.warehouse), list(status.published)
     owed = [mart for mart in MARTS if mart.name not in published]
+    in_sorted_store = _reusable_sorted_marts(targets, status)
+    to_copy = [mart for mart in owed if mart.name in in_sorted_store]
+    to_compute = [mart for mart in owed if mart.name not in in_sorted_store]
+
+    def note_published(mart: Mart) -> None:
+        published.append(mart.name)
+
+    def note_stored(publication: Publication) -> None:
+        if publication.store_name == "sorted":
+            in_sorted_store.append(publication.mart.name)
+
+    def copy(mart: Mart) -> None:
+        copy_mart(mart, "sorted", targets.stores)
+        note_published(mart)
+
     try:
-        publish_marts(warehouse, targets.stores, owed, lambda mart: published.append(mart.name))
+        map_concurrently(targets.home.spark, copy, to_copy)
+        publish_marts(warehouse, targets.stores, to_compute, note_published, note_stored)
         log.info("Fact rows: %d", status.fact_rows or warehouse["fact_sales"].count())
     except Exception:
-        _record(targets, replace(status, published=published))
+        _record(targets, replace(status, published=published, in_sorted_store=in_sorted_store))
         raise
     _record(targets, replace(status, published=published, succeeded=True))
     log.info("Run %s finished", status.run_id)
 
 
+def _reusable_sorted_marts(targets: Targets, status: RunStatus) -> list[str]:
+    """The marts that this run left in the sorted store, and that come back exactly as computed.
+
+    A database may have converted values to its own column types, so only a folder qualifies.
+    """
+    store = targets.stores.get("sorted")
+    if not isinstance(store, SortedStore):
+        return []
+    return [name for name in status.in_sorted_store if store.folder.exists(name)]
+
+
 def _record(targets: Targets, status: RunStatus) -> None:
     path = targets.home.path(_STATUS_FILE)
     filesystem.write_note(targets.home.spark, path, json.dumps(asdict(status)))

@@ -5,7 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from martmill.operators.concurrency import map_concurrently
 from martmill.operators.scratch import materialize, scratch_scope
@@ -60,24 +61,39 @@ def publish_marts(
     stores: Mapping[str, ReportStore],
     marts: Sequence[Mart] = MARTS,
     on_published: Callable[[Mart], None] = lambda mart: None,
+    on_stored: Callable[[Publication], None] = lambda publication: None,
 ) -> list[Publication]:
     """Replace the marts in each of the named stores, in the order given.
 
     Nothing depends on what a store held before, so after a failure it is enough to call this again.
     `on_published` hears of each mart that has reached all stores, and so need not be repeated.
+    `on_stored` hears of each arrival in a single store.
     """
 
     def publish(mart: Mart, rows: DataFrame) -> list[Publication]:
-        rows = materialize(rows)
-        rejected = {name: store.replace(mart, rows) for name, store in stores.items()}
-        log.info("Published %s: %d rows", mart.name, rows.count())
+        written, publications = Observation(), []
+        rows = materialize(rows.observe(written, F.count("*").alias("rows")))
+        for name, store in stores.items():
+            publications.append(Publication(mart, name, store, store.replace(mart, rows)))
+            on_stored(publications[-1])
+        log.info("Published %s: %d rows", mart.name, written.get["rows"])
         on_published(mart)
-        return [Publication(mart, name, store, rejected[name]) for name, store in stores.items()]
+        return publications
 
     with scratch_scope(warehouse["fact_sales"].sparkSession):
         return [each for done in for_each_mart(warehouse, publish, marts) for each in done]
 
 
+def copy_mart(mart: Mart, source: str, stores: Mapping[str, ReportStore]) -> None:
+    """Finish publishing a mart that the `source` store has whole, without computing it again."""
+    rows = stores[source].read(mart)
+    with scratch_scope(rows.sparkSession):
+        for name, store in stores.items():
+            if name != source:
+                store.replace(mart, rows)
+    log.info("Published %s: %d rows", mart.name, rows.count())
+
+
 def publication_summary(publications: Sequence[Publication]) -> DataFrame:
     """Per mart and store: the rows and the revenue found there, and the rows it rejected."""
 

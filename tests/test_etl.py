@@ -12,7 +12,7 @@ from martmill.plans import etl
 from martmill.plans.drill import StagedOutage, StoreWithOutage
 from martmill.plans.settings import default_home, open_targets, read_source
 from martmill.plans.verification import VerificationError, verify_targets
-from martmill.publishing.marts import MARTS, STORE_SALES, TIME_SALES
+from martmill.publishing.marts import MARTS, PRODUCT_QUALITY, STORE_SALES, TIME_SALES
 from martmill.schemas import WAREHOUSE
 from martmill.sources.database import Connection, Database
 from tests.helpers import (
@@ -70,6 +70,46 @@ def test_a_resumed_run_redoes_only_what_was_unfinished(spark, folder, caplog):
     assert_same_rows(etl.run_summary(raw, targets), SUMMARY)
 
 
+def stop_run(raw, targets, run_id, **failing_marts):
+    outages = {name: StoreWithOutage(targets.stores[name], m) for name, m in failing_marts.items()}
+    with pytest.raises(StagedOutage):
+        etl.run_etl(raw, replace(targets, stores={**targets.stores, **outages}), run_id)
+
+
+def test_a_resumed_run_copies_a_mart_instead_of_reading_the_fact(spark, folder, caplog):
+    unrated = sale(id=None, sale_product_id=2, product_name=None, product_rating=None)
+    raw, targets = raw_frame(spark, *SALES, unrated, unrated), open_targets(folder, env={})
+    with caplog.at_level(logging.INFO, "martmill"):
+        stop_run(raw, targets, "nightly", keyed=PRODUCT_QUALITY)
+        with computed_frames(spark) as frames:
+            etl.run_etl(raw, targets, "nightly")
+    assert passes_over(frames, "fact_sales") == 0
+    assert "Published report_product_sales: 2 rows" in caplog.messages
+    assert "Published report_product_quality: 2 rows" in caplog.messages
+
+    sorted_store, keyed_store = targets.stores.values()
+    keyed = (1, "Ball", "Toys", 4.300000190734863, None, 4, 10.0, 0.0)
+    without_key = (2, None, "Toys", None, None, 4, 18.0, 0.0)
+    assert_same_rows(sorted_store.read(PRODUCT_QUALITY), [keyed, without_key])
+    assert_same_rows(keyed_store.read(PRODUCT_QUALITY), [keyed])
+    assert_same_rows(keyed_store.rejected(PRODUCT_QUALITY), [without_key])
+
+
+def test_a_resumed_run_copies_neither_an_older_nor_an_incomplete_mart(spark, folder):
+    raw, targets = raw_frame(spark, *SALES), open_targets(folder, env={})
+    sorted_store = targets.stores["sorted"]
+    sorted_store.replace(TIME_SALES, frame(spark, [(1999, 1)], TIME_SALES.schema))
+    stop_run(raw, targets, "nightly", sorted=TIME_SALES, keyed=STORE_SALES)
+    cut_short = sorted_store.folder.writer(STORE_SALES.name, frame(spark, [], STORE_SALES.schema))
+    cut_short.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    cut_short.save(mode="overwrite")
+
+    etl.run_etl(raw, targets, "nightly")
+    for store in targets.stores.values():
+        assert_same_rows(store.read(TIME_SALES), [(2024, 5, 2, 10.0, 5.0, 10.0)])
+        assert_same_rows(store.read(STORE_SALES), [("Corner", "Ashby", "Arland", 2, 10.0, 5.0, 1)])
+
+
 def test_damage_is_reported_and_publishing_repairs_the_stores(spark, folder):
     targets = open_targets(folder, env={})
     etl.run_etl(raw_frame(spark, *SALES), targets)
