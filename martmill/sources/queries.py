csv_load_report: check records where they are read

Symptom: A report on 16 MB of delivered files wrote and read 55 MB of shuffle.
Evidence: Two of the plan's three exchanges carried all the text, first by file (27 MB) and then by block of records (28 MB), although only counts are kept.
Fix: Split and check each file in the task that reads it, as large inputs already did, so that only the counts per file are shuffled.
Effect: at 1 GB of input CPU 129 -> 146 s, shuffle 0.57 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 282 -> 286 s, shuffle 3.37 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 5 -> 15 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 137 -> 147 s, shuffle 0.57 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -17,7 +17,8 @@ def csv_load(spark: SparkSession, data_dir: str, target: str | None = None) -> D
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered file, without loading it, whether it would be accepted."""
-    return csv.file_report(check_records(split_records(delivered_files(spark, data_dir))))
+    records = split_records(delivered_files(spark, data_dir), spread=False)
+    return csv.file_report(check_records(records))
 
 
 def csv_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:

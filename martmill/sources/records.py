@@ -44,7 +44,7 @@ _RECORDS_PER_BLOCK = 1000
 _UNCLOSED = "unclosed quote"
 
 
-def split_records(files: DataFrame) -> DataFrame:
+def split_records(files: DataFrame, spread: bool = True) -> DataFrame:
     """Cut `file_name, content` into `file_name, record_number, part, record, fault`.
 
     Number 0 stands for the header and has no text; every file has that row, even an empty one. A
@@ -52,9 +52,10 @@ def split_records(files: DataFrame) -> DataFrame:
     stray quote can make as long as its file, has a row for each line and an `overrun_fault`.
 
     Input that fills the cluster is never shuffled. Less than that is dealt out, by file and then in
-    blocks of records, so that all cores share the work even on a single file.
+    blocks of records, so that all cores share the work even on a single file. Without `spread`, the
+    records stay in the task that read their file, which suits a caller that keeps only counts.
     """
-    if fills_cluster(files):
+    if not spread or fills_cluster(files):
         return _records_of(files)
     records = _records_of(files if fits_one_task(files) else files.repartition("file_name"))
     return records.repartition("file_name", F.expr(f"record_number div {_RECORDS_PER_BLOCK}"))

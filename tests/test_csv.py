@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from martmill.schemas import DELIVERED_FILES, FLOAT, INT, LONG, RAW_SALES, TEXT
 from martmill.sources import csv
 from martmill.sources.files import read_records
+from martmill.sources.queries import csv_load_report
 from martmill.sources.records import check_records, parse_records, split_records
 from tests.helpers import (
     MANY_TASKS,
@@ -141,6 +142,35 @@ def test_input_that_fills_the_cluster_is_not_shuffled(spark):
     assert loaded.count() == 50
 
 
+def test_a_report_shuffles_only_its_counts(spark, folder, either_size):
+    contents = [
+        ("sound", csv_text(sale(), sale(), sale(id=None, product_description="two\nlines"))),
+        ("one bad", csv_text(sale(), sale(customer_age="old"))),
+        ("endless", csv_text(sale()) + '1,"open' + "\n" * 3000),
+        ("header only", HEADER),
+        ("empty", ""),
+        ("no content", None),
+        (None, csv_text(sale())),
+        *[("twice", csv_text(sale()) + "\n")] * 2,
+    ]
+    folder.save("csv_files.parquet", frame(spark, contents, DELIVERED_FILES))
+    report = csv_load_report(spark, folder.root)
+    _, *below_exchanges = physical_plan(report).split("Exchange")
+    assert len(below_exchanges) == 1 and "partial_count" in below_exchanges[0]
+    assert_same_rows(
+        report,
+        [
+            ("sound", 3, 0, True, 3),
+            ("one bad", 2, 1, False, 0),
+            ("endless", 2, 1, False, 0),
+            ("header only", 0, 0, True, 0),
+            ("empty", 0, 0, True, 0),
+            (None, 1, 0, True, 1),
+            ("twice", 2, 2, False, 0),
+        ],
+    )
+
+
 def test_files_read_in_blocks_give_the_same_records(spark, tmp_path):
     draw = random.Random(11)
     texts = ["".join(draw.choices('ab",\n\r', k=draw.randrange(900))) for _ in range(60)]
